@@ -1,0 +1,79 @@
+"""Frequent terms per class with a guaranteed count error, from mergeable summaries.
+
+Exact term counts shuffle one row per distinct (class, term) of every
+task, which at scale is the whole vocabulary many times over.  Here every
+task reduces its terms to a Misra-Gries summary of at most ``counters``
+entries per class (Agarwal et al., "Mergeable Summaries", 2012): its local
+counts minus the (counters+1)-th largest count, keeping what stays
+positive.  Summaries are merged by adding them, so only
+``counters * tasks`` rows per class are shuffled.
+
+Guarantee, with T the total term count of a class and m = ``counters``:
+``n - T/(m+1) <= n_est <= n`` for every term.  Terms are reported when
+``n_est >= support * T``, so with m = 2000 and support = 0.002 every term
+with n >= 0.005 T appears, none with n < 0.001 T does, and the count error
+is at most 0.0005 T.
+
+The per-task work is vectorised pandas inside ``mapInPandas``; Spark does
+the partitioning and the merge.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.functions.text import raw_terms
+from postpulse.operators.sizing import broadcast_if_small
+
+DEFAULT_COUNTERS = 2000
+
+_SUMMARY_SCHEMA = "cls string, term string, n long, total long"
+
+
+def _summaries(counters: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        for batch in batches:
+            local = batch.groupby(["cls", "term"], sort=False).size()
+            counts = local if counts is None else counts.add(local, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.astype("int64")
+        out = []
+        for cls, group in counts.groupby(level=0, sort=False):
+            total = int(group.sum())
+            ordered = group.sort_values(ascending=False)
+            if len(ordered) > counters:
+                cut = int(ordered.iloc[counters])
+                ordered = ordered.iloc[:counters] - cut
+                ordered = ordered[ordered > 0]
+            terms = ordered.index.get_level_values(1)
+            out.append(pd.DataFrame({"cls": cls, "term": terms, "n": ordered.to_numpy(), "total": 0}))
+            # The class total of this task travels as one row without a term.
+            out.append(pd.DataFrame({"cls": [cls], "term": [None], "n": [0], "total": [total]}))
+        yield pd.concat(out, ignore_index=True)
+
+    return summarise
+
+
+def frequent_terms(texts: DataFrame, stops: DataFrame, cls: str, support: float = 0.002,
+                   counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """``cls, term, n_est`` for the terms whose estimated count reaches ``support`` of the class total."""
+    occurrences = texts.where(F.col("text").isNotNull()).select(
+        F.col(cls).alias("cls"), F.explode(raw_terms(F.col("text"))).alias("term")
+    )
+    small = broadcast_if_small(stops)
+    kept = occurrences.join(small, F.lower(F.col("term")) == small["stop"], "left_anti")
+    summaries = kept.mapInPandas(_summaries(counters), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("cls", "term").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    totals = merged.where(F.col("term").isNull()).select("cls", F.col("total").alias("_total"))
+    return (
+        merged.where(F.col("term").isNotNull())
+        .join(totals, "cls")
+        .where(F.col("n") >= F.lit(support) * F.col("_total"))
+        .select(F.col("cls").alias(cls), "term", F.col("n").cast("double").alias("n_est"))
+    )
