@@ -87,20 +87,25 @@ def parse_status(df, value_col: str = "value"):
     """Add ``value_text``, ``reason``, ``id``, ``text``, ``created_at``, ``date``.
 
     ``reason`` is null for accepted messages; the field columns are only
-    meaningful for accepted ones.  The JSON is parsed once per message.
+    meaningful for accepted ones.  The JSON is parsed once per message: the
+    results leave a one-row generator, which keeps the optimizer from
+    pushing a later filter on ``reason`` below the parse and repeating it.
     """
     value = F.col(value_col)
-    parsed_df = df.withColumn("value_text", utf8_text(value)).withColumn(
-        "_parsed", json_value(F.col("value_text"))
-    )
+    text = F.col("value_text")
     parsed = F.col("_parsed")
+    fields = F.struct(
+        rejection_reason(value, text, parsed).alias("reason"),
+        F.try_variant_get(parsed, "$.Id", "string").alias("id"),
+        F.try_variant_get(parsed, "$.Text", "string").alias("text"),
+        F.try_variant_get(parsed, "$.CreatedAt", "bigint").alias("created_at"),
+    )
+    rest = [c for c in df.columns if c not in ("value_text", "reason", "id", "text", "created_at", "date")]
     return (
-        parsed_df.withColumn("reason", rejection_reason(value, F.col("value_text"), parsed))
-        .withColumn("id", F.try_variant_get(parsed, "$.Id", "string"))
-        .withColumn("text", F.try_variant_get(parsed, "$.Text", "string"))
-        .withColumn("created_at", F.try_variant_get(parsed, "$.CreatedAt", "bigint"))
+        df.withColumn("value_text", utf8_text(value))
+        .withColumn("_parsed", json_value(text))
+        .select(*rest, "value_text", F.inline(F.array(fields)))
         .withColumn("date", epoch_ms_to_date(F.col("created_at")))
-        .drop("_parsed")
     )
 
 

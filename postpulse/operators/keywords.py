@@ -37,13 +37,26 @@ def active_keywords(tracked: DataFrame) -> DataFrame:
     )
 
 
-def _ngrams(words, n: int):
-    """Distinct n-grams of a word array, each joined by single spaces."""
-    if n == 1:
-        return F.array_distinct(words)
-    starts = F.sequence(F.lit(1), F.size(words) - F.lit(n - 1))
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " "))
-    return F.when(F.size(words) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+def _gram_at(words, n: int):
+    return lambda i: F.array_join(F.slice(words, i, n), " ")
+
+
+def _ngrams(words, lengths: list[int]):
+    """Distinct word n-grams of a word array for every n in ``lengths``, joined by single spaces.
+
+    The number of spaces in a gram tells its length, so grams of different
+    lengths never collide and one join on the gram string matches all
+    keywords at once.
+    """
+    arrays = []
+    for n in lengths:
+        if n == 1:
+            arrays.append(words)
+            continue
+        starts = F.sequence(F.lit(1), F.size(words) - F.lit(n - 1))
+        grams = F.transform(starts, _gram_at(words, n))
+        arrays.append(F.when(F.size(words) >= n, grams).otherwise(F.array().cast("array<string>")))
+    return F.array_distinct(F.concat(*arrays)) if len(arrays) > 1 else F.array_distinct(arrays[0])
 
 
 def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
@@ -51,23 +64,18 @@ def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
     """``(key, *carry, keyword)`` for each post whose ``text`` matches a keyword.
 
     ``key`` must be unique in ``posts``; ``carry`` columns ride along so
-    that callers need no join back to the posts.
+    that callers need no join back to the posts.  Each post is read once:
+    it emits its distinct grams of every keyword length, joined to the
+    keywords on the gram.
     """
     carry = [c for c in (carry or []) if c != key]
     lengths = sorted(r["n_words"] for r in keywords.select("n_words").distinct().collect())
-    kws = broadcast_if_small(keywords.select("keyword", F.col("key").alias("_gram"), "n_words"))
-    words = keyword_words(F.col("text"))
-    parts = []
-    for n in lengths:
-        grams = posts.select(key, *carry, F.explode(_ngrams(words, n)).alias("_gram"))
-        parts.append(grams.join(kws.where(F.col("n_words") == n), "_gram").select(key, *carry, "keyword"))
-    if not parts:
+    if not lengths:
         return posts.select(key, *carry, F.lit(None).cast("string").alias("keyword")).limit(0)
-    # Keywords are distinct and each has one length, so pairs are already unique.
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    kws = broadcast_if_small(keywords.select("keyword", F.col("key").alias("_gram")))
+    grams = posts.select(key, *carry, F.explode(_ngrams(keyword_words(F.col("text")), lengths)).alias("_gram"))
+    # Keywords are distinct and grams are distinct per post, so pairs are unique.
+    return grams.join(kws, "_gram").select(key, *carry, "keyword")
 
 
 def matching_posts(posts: DataFrame, keywords: DataFrame, key: str = "id") -> DataFrame:
