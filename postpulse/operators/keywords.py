@@ -73,7 +73,9 @@ def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
     if not lengths:
         return posts.select(key, *carry, F.lit(None).cast("string").alias("keyword")).limit(0)
     kws = broadcast_if_small(keywords.select("keyword", F.col("key").alias("_gram")))
-    grams = posts.select(key, *carry, F.explode(_ngrams(keyword_words(F.col("text")), lengths)).alias("_gram"))
+    # Words are extracted once into a column; the gram lambdas then index that array.
+    with_words = posts.select(key, *carry, keyword_words(F.col("text")).alias("_words"))
+    grams = with_words.select(key, *carry, F.explode(_ngrams(F.col("_words"), lengths)).alias("_gram"))
     # Keywords are distinct and grams are distinct per post, so pairs are unique.
     return grams.join(kws, "_gram").select(key, *carry, "keyword")
 

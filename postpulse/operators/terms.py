@@ -86,10 +86,11 @@ def llr(c1: Column, c2: Column, c12: Column, total: Column) -> Column:
 
 def adjacent_pairs(texts: DataFrame, cls: str) -> DataFrame:
     """``cls, first, second, c12``: adjacent terms of one text, before stop words are removed."""
-    terms = raw_terms(F.col("text"))
+    with_terms = texts.where(F.col("text").isNotNull()).select(cls, raw_terms(F.col("text")).alias("_terms"))
+    terms = F.col("_terms")
     n_pairs = F.greatest(F.size(terms) - F.lit(1), F.lit(0))
     pairs = F.arrays_zip(F.slice(terms, 1, n_pairs).alias("first"), F.slice(terms, 2, n_pairs).alias("second"))
-    exploded = texts.where(F.col("text").isNotNull()).select(cls, F.explode(pairs).alias("_p"))
+    exploded = with_terms.select(cls, F.explode(pairs).alias("_p"))
     return exploded.groupBy(cls, F.col("_p.first").alias("first"), F.col("_p.second").alias("second")).agg(
         F.count(F.lit(1)).alias("c12")
     )

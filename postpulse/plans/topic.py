@@ -143,7 +143,8 @@ def scored_messages(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rows = inputs.scored().select(*ingest.SCORED_COLUMNS)
     out_dir = out_dir or new_work_dir(spark, "scored_messages")
     rows.write.mode("errorifexists").partitionBy("date").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*ingest.SCORED_COLUMNS)
+    schema = "partition INT, offset BIGINT, id STRING, text STRING, date STRING, score DOUBLE"
+    return spark.read.schema(schema).parquet(out_dir).select(*ingest.SCORED_COLUMNS)
 
 
 SCORED_MESSAGES_SQL = "WITH " + SCORED_CTE + """
