@@ -95,7 +95,7 @@ stop_words AS (
 # Terms of a text (list), before stop words are removed.
 TERMS_EXPR = (
     r"list_filter(list_transform(regexp_extract_all({text}, '[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}_'']*'), "
-    r"t -> regexp_replace(t, '''s$', '')), t -> NOT regexp_matches(t, '^\p{{Nd}}+$'))"
+    r"lambda t: regexp_replace(t, '''s$', '')), lambda t: NOT regexp_matches(t, '^\p{{Nd}}+$'))"
 )
 
 # Unicode white space at either end of a string.
