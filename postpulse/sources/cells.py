@@ -18,8 +18,12 @@ FAMILY = "tweet-data"
 QUALIFIERS = ("id", "text", "date", "score")
 
 
-def encode(posts: DataFrame, family: str = FAMILY) -> DataFrame:
-    """Posts to cells ``row_key, family, qualifier, value``; a null field gives no cell."""
+def encode(posts: DataFrame, family: str = FAMILY, carry: list[str] | None = None) -> DataFrame:
+    """Posts to cells ``row_key, family, qualifier, value``; a null field gives no cell.
+
+    ``carry`` columns (such as a version number) are kept on every cell.
+    """
+    carry = carry or []
     cells = F.array(
         *[
             F.struct(F.lit(q).alias("qualifier"), (double_text(F.col(q)) if q == "score" else F.col(q)).alias("value"))
@@ -27,9 +31,9 @@ def encode(posts: DataFrame, family: str = FAMILY) -> DataFrame:
         ]
     )
     return (
-        posts.select(F.col("id").alias("row_key"), F.inline(cells))
+        posts.select(F.col("id").alias("row_key"), *carry, F.inline(cells))
         .where(F.col("value").isNotNull())
-        .select("row_key", F.lit(family).alias("family"), "qualifier", "value")
+        .select("row_key", F.lit(family).alias("family"), "qualifier", "value", *carry)
     )
 
 
