@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.messages import DELETE_TOPIC, STATUS_TOPIC, parse_status, seq_number
+from postpulse.functions.messages import DELETE_TOPIC, MS_PER_DAY, STATUS_TOPIC, parse_status, seq_number
 from postpulse.operators.scoring import WordSets, score_posts
 
 SCORED_COLUMNS = ["partition", "offset", "id", "text", "date", "score"]
@@ -46,6 +46,7 @@ def score_messages(messages: DataFrame, polarity_words: DataFrame, sets: WordSet
     """
     good = accepted(status_messages(messages)).select(
         "partition", "offset", "timestamp", "id", "text", "created_at", "date",
+        F.floor(F.col("created_at") / F.lit(MS_PER_DAY)).cast("int").alias("day"),
         seq_number(F.col("partition"), F.col("offset")).alias("seq"),
     )
     if sets is not None:
@@ -63,9 +64,29 @@ def latest_per_id(rows: DataFrame, order: list[str], columns: list[str]) -> Data
     return rows.groupBy("id").agg(best).select("id", *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def current_posts(scored: DataFrame) -> DataFrame:
-    """Current posts: one row per id, the latest delivery by (partition, offset)."""
-    return latest_per_id(scored, ["partition", "offset"], ["text", "date", "score"])
+def current_posts(scored: DataFrame, columns: tuple[str, ...] = ("text", "date", "score")) -> DataFrame:
+    """Current posts: one row per id, the latest delivery by (partition, offset).
+
+    Reports that need no text ask for ``("date", "score")`` or less: each
+    column is then its own ``max_by`` over fixed-width values (the day
+    number, the score) ordered by ``seq``, which runs as a hash
+    aggregation and keeps the text out of the shuffle.  With text, the
+    latest row is carried whole.
+    """
+    cols = list(columns)
+    if "text" in cols:
+        return latest_per_id(scored, ["partition", "offset"], cols)
+    aggs = []
+    if "date" in cols:
+        aggs.append(F.max_by("day", "seq").alias("_day"))
+    if "score" in cols:
+        aggs.append(F.max_by("score", "seq").alias("score"))
+    if not aggs:
+        return scored.select("id").distinct()
+    out = scored.groupBy("id").agg(*aggs)
+    if "date" in cols:
+        out = out.withColumn("date", F.date_from_unix_date("_day").cast("string"))
+    return out.select("id", *cols)
 
 
 def delete_notices(messages: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ FROM status_checked GROUP BY 1
 def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, deltas, report) -> DataFrame:
     inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, label)
     view = views.LiveView(spark, deltas(inputs), report, f"{work_dir}/deltas", f"{work_dir}/checkpoint")
-    changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), sets)
+    changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), sets,
+                              tasks=spark.sparkContext.defaultParallelism)
     view.start(changes).awaitTermination()
     return view.result()
 

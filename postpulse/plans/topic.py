@@ -51,8 +51,8 @@ class TopicInputs:
     def scored(self) -> DataFrame:
         return ingest.score_messages(self.messages, self.words, self.sets)
 
-    def current(self) -> DataFrame:
-        return ingest.current_posts(self.scored())
+    def current(self, columns: tuple[str, ...] = ("text", "date", "score")) -> DataFrame:
+        return ingest.current_posts(self.scored(), columns)
 
     def stops(self) -> DataFrame:
         return lexicon_source.stop_words(self.lexicon)
@@ -61,9 +61,10 @@ class TopicInputs:
         return keywords.active_keywords(read_table(self.spark, self.tables_dir, "tracked_keywords"))
 
 
-def topic_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current posts of the topic: ``id, text, date, score``."""
-    return TopicInputs(spark, tables_dir).current()
+def topic_current_posts(spark: SparkSession, tables_dir: str,
+                        columns: tuple[str, ...] = ("text", "date", "score")) -> DataFrame:
+    """Current posts of the topic: ``id`` and the requested columns."""
+    return TopicInputs(spark, tables_dir).current(columns)
 
 
 # ---------------------------------------------------------------- daily split
@@ -83,7 +84,7 @@ def daily_sentiment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A post redelivered or edited counts once, under its latest version.
     """
-    return daily_sentiment(topic_current_posts(spark, tables_dir))
+    return daily_sentiment(topic_current_posts(spark, tables_dir, ("date", "score")))
 
 
 DAILY_SENTIMENT_SPLIT_SQL = "WITH " + CURRENT_POSTS_CTE + """
@@ -97,7 +98,7 @@ FROM current_posts GROUP BY date
 
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current posts per score value: the distribution behind the sentiment bars."""
-    current = topic_current_posts(spark, tables_dir)
+    current = topic_current_posts(spark, tables_dir, ("score",))
     return current.groupBy("score").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
@@ -112,7 +113,7 @@ def extreme_posts_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     Ties go to the smaller id.  A busy day is ranked in hash buckets of ids
     first, so no day is sorted whole in one task.
     """
-    current = topic_current_posts(spark, tables_dir).select("date", "id", "score")
+    current = topic_current_posts(spark, tables_dir, ("date", "score"))
     top = ranking.top_k_per_group(current, ["date"], [F.desc("score"), F.asc("id")], k, bucket_key=["id"])
     bottom = ranking.top_k_per_group(current, ["date"], [F.asc("score"), F.asc("id")], k, bucket_key=["id"])
     cols = ["date", "side", F.col("rank").cast("int").alias("rank"), "id", "score"]
@@ -248,7 +249,7 @@ def unapplied_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("status_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("n_notices"), F.max("timestamp").alias("last_notice_at"))
     )
-    current_ids = inputs.current().select("id")
+    current_ids = inputs.current(()).select("id")
     return notices.join(current_ids, "id", "left_semi")
 
 
@@ -395,7 +396,7 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     ``percentile_approx`` keeps a mergeable summary per task; its rank error
     is at most 1/accuracy, and it reports values that occur in the data.
     """
-    current = topic_current_posts(spark, tables_dir)
+    current = topic_current_posts(spark, tables_dir, ("date", "score"))
     q = F.percentile_approx("score", [0.5, 0.9], accuracy)
     return current.groupBy("date").agg(q.alias("_q")).select(
         "date", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")

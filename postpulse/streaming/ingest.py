@@ -30,7 +30,7 @@ from postpulse.operators import ingest, keywords as keyword_ops
 from postpulse.operators.scoring import WordSets
 from postpulse.operators.store import KeyedStore, as_versions
 from postpulse.sources import cells as cells_source
-from postpulse.sources.tables import MESSAGES_SCHEMA
+from postpulse.sources.tables import MESSAGES_SCHEMA, spread
 
 # Latest delivery wins, whatever batch carried it.
 STREAM_ORDER = ["seq", "batch_id"]
@@ -44,8 +44,9 @@ def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: st
     """The topic as a streaming DataFrame.
 
     With ``kafka_servers`` it subscribes to the comma-separated ``topics``
-    from the earliest offset; otherwise it reads landed topic files from
-    ``path`` (a folder or a glob), ``files_per_trigger`` files per batch.
+    from the earliest offset, splitting topic partitions into at least one
+    task per core; otherwise it reads landed topic files from ``path`` (a
+    folder or a glob), ``files_per_trigger`` files per batch.
     """
     if kafka_servers:
         return (
@@ -53,6 +54,7 @@ def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: st
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topics)
             .option("startingOffsets", "earliest")
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
             .load()
         )
     reader = spark.readStream.schema(MESSAGES_SCHEMA)
@@ -91,7 +93,7 @@ class IngestJob:
         self.strict = strict
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             good, bad = scored_batch(batch, self.sets, self.keywords)
             if self.strict:
@@ -138,7 +140,7 @@ class CellIngestJob:
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        good, _ = scored_batch(batch, self.sets)
+        good, _ = scored_batch(spread(batch), self.sets)
         puts = cells_source.encode(good, carry=["seq"])
         (
             puts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

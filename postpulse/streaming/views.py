@@ -68,9 +68,16 @@ def _latest_changes_fn():
     return latest_changes
 
 
-def changelog(stream: DataFrame, sets: WordSets) -> DataFrame:
-    """Signed changes of current posts: ``id, sign, date, score, text``."""
-    parsed = ingest.status_messages(stream.where(F.col("topic") == STATUS_TOPIC))
+def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None) -> DataFrame:
+    """Signed changes of current posts: ``id, sign, date, score, text``.
+
+    ``tasks`` spreads a source with few partitions (a landed file) over
+    that many tasks before parsing.
+    """
+    status = stream.where(F.col("topic") == STATUS_TOPIC)
+    if tasks:
+        status = status.repartition(tasks)
+    parsed = ingest.status_messages(status)
     scored = ingest.accepted(parsed).select(
         "id", "date", "text",
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
