@@ -38,3 +38,15 @@ def lexicon_expansion(spark: SparkSession, tables_dir: str, min_posts: int = 5,
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/postpulse/checkpoints")
     inputs = TopicInputs(spark, tables_dir)
     return expansion.expand(inputs.current(), inputs.words, min_posts=min_posts, max_rounds=max_rounds)
+
+
+def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polarity word table used for scoring: one row per distinct line, positive winning."""
+    apply_job_settings(spark)
+    return lexicon_source.polarity_words(read_table(spark, tables_dir, "lexicon_lines"))
+
+
+LEXICON_LOAD_SQL = """
+SELECT line AS word, CASE WHEN bool_or(list = 'positive') THEN 1.0 ELSE -1.0 END AS polarity
+FROM lexicon_lines WHERE list IN ('positive', 'negative') AND line <> '' GROUP BY line
+"""

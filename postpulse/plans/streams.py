@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.plans.topic import (
     DAILY_SENTIMENT_SPLIT_SQL, KEYWORD_DAILY_VOLUME_SQL, TopicInputs,
 )
-from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, STATUS_CHECKED_CTE, STOP_CTE, terms_expr
+from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE, STATUS_CHECKED_CTE, STOP_CTE, terms_expr
+from postpulse.plans.topic import _keyword_words_cte
 from postpulse.session import new_work_dir
 from postpulse.streaming import ingest as stream_ingest
 from postpulse.streaming import views
@@ -63,6 +64,18 @@ def keyword_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
     return job.current()
 
 
+KEYWORD_STREAM_INGEST_SQL = "WITH " + SCORED_CTE + _keyword_words_cte() + """,
+matched AS (
+  SELECT DISTINCT s.id, s.text, s.date, s.score, s."partition", s."offset"
+  FROM scored s JOIN kw_words k
+    ON contains(' ' || array_to_string(regexp_extract_all(lower(s.text), '[\\p{L}\\p{N}_]+'), ' ') || ' ', k.pat)
+)
+SELECT id, text, date, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "partition" DESC, "offset" DESC) AS rn FROM matched
+) WHERE rn = 1
+"""
+
+
 def stream_cells_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic into a key-value cell store; return the newest cell of each post field."""
     inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, "cells_ingest")

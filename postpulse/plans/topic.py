@@ -153,26 +153,26 @@ SELECT "partition", "offset", id, text, date, score FROM scored
 """
 
 
-def ingest_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+def ingest_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                       strict: bool = False) -> DataFrame:
-    """Status messages that ingest rejects, with the reason, written as a quarantine table.
-
-    Reasons: ``no_value`` (tombstone), ``not_json`` (not one well-formed
-    JSON object after UTF-8 repair) and ``bad_fields`` (Id, Text or
-    CreatedAt missing, null or of the wrong type).  With ``strict`` the job
-    fails on the first rejection instead.
+    """Status messages that ingest rejects, with the reason: the quarantine table of the ingest stream.
+
+    The topic is streamed into the keyed table, and each micro-batch writes
+    its rejected messages to the quarantine table beside it.  Reasons:
+    ``no_value`` (tombstone), ``not_json`` (not one well-formed JSON object
+    after UTF-8 repair) and ``bad_fields`` (Id, Text or CreatedAt missing,
+    null or of the wrong type).  With ``strict`` the run fails on the first
+    rejection instead.
     """
+    from postpulse.plans.streams import landed_topic
+    from postpulse.streaming import ingest as stream_ingest
+
     inputs = TopicInputs(spark, tables_dir)
-    bad = ingest.rejected(ingest.status_messages(inputs.messages))
-    if strict:
-        first = bad.select("partition", "offset", "reason").first()
-        if first is not None:
-            raise ValueError(
-                f"rejected message at partition {first['partition']} offset {first['offset']}: {first['reason']}"
-            )
-    out_dir = out_dir or new_work_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    work_dir = work_dir or new_work_dir(spark, "ingest")
+    job = stream_ingest.IngestJob(spark, inputs.sets, f"{work_dir}/posts", f"{work_dir}/quarantine",
+                                  f"{work_dir}/checkpoint", strict=strict)
+    job.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
+    return job.quarantine()
 
 
 INGEST_QUARANTINE_SQL = "WITH " + STATUS_CHECKED_CTE + """
@@ -336,7 +336,7 @@ def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_KEYWORD_MATCH_CTE = """,
+_KEYWORD_WORDS_CTE = """,
 kw AS (
   SELECT DISTINCT lower(regexp_replace(keyword, {space}, '', 'g')) AS keyword
   FROM tracked_keywords WHERE active
@@ -344,7 +344,9 @@ kw AS (
 kw_words AS (
   SELECT keyword, ' ' || array_to_string(regexp_extract_all(keyword, '[\\p{{L}}\\p{{N}}_]+'), ' ') || ' ' AS pat
   FROM kw WHERE len(regexp_extract_all(keyword, '[\\p{{L}}\\p{{N}}_]+')) > 0
-),
+)"""
+
+_KEYWORD_MATCH_CTE = _KEYWORD_WORDS_CTE + """,
 post_words AS (
   SELECT id, date, score, ' ' || array_to_string(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+'), ' ') || ' ' AS txt
   FROM current_posts
@@ -360,6 +362,12 @@ def _keyword_cte() -> str:
     return _KEYWORD_MATCH_CTE.format(space=OUTER_SPACE_REGEX)
 
 
+def _keyword_words_cte() -> str:
+    from postpulse.plans.reference_sql import OUTER_SPACE_REGEX
+
+    return _KEYWORD_WORDS_CTE.format(space=OUTER_SPACE_REGEX)
+
+
 KEYWORD_DAILY_VOLUME_SQL = "WITH " + CURRENT_POSTS_CTE + _keyword_cte() + """
 SELECT keyword, date, COUNT(*) AS n_posts FROM matched GROUP BY keyword, date
 """

@@ -486,3 +486,80 @@ def label_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None
     return scored.groupBy("id").agg(F.avg(positive).alias("_p")).select(
         "id", F.when(F.col("_p") >= 0.5, "4").otherwise("0").alias("predicted")
     )
+
+
+# --------------------------------------------------------- analysis building blocks
+
+def count_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per score text of the warehouse table; the missing group (null or ``'None'``) is dropped."""
+    apply_job_settings(spark)
+    buckets = score_buckets(read_table(spark, tables_dir, "warehouse_posts"))
+    return buckets.where(missing_as_null(F.col("score_text")).isNotNull()).select(
+        F.col("score_text").alias("score"), "count"
+    )
+
+
+COUNT_BY_SCORE_SQL = """
+SELECT tweet_score AS score, COUNT(*) AS count FROM warehouse_posts
+WHERE tweet_score IS NOT NULL AND tweet_score <> 'None' GROUP BY tweet_score
+"""
+
+
+def count_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per date text of the warehouse table; the missing group is dropped, empty days have no row."""
+    apply_job_settings(spark)
+    posts = read_table(spark, tables_dir, "warehouse_posts")
+    return posts.where(missing_as_null(F.col("tweet_date")).isNotNull()).groupBy(
+        F.col("tweet_date").alias("date")
+    ).agg(F.count(F.lit(1)).alias("count"))
+
+
+COUNT_BY_DATE_SQL = """
+SELECT tweet_date AS date, COUNT(*) AS count FROM warehouse_posts
+WHERE tweet_date IS NOT NULL AND tweet_date <> 'None' GROUP BY tweet_date
+"""
+
+
+def _texts_by_sign(spark: SparkSession, tables_dir: str, positive: bool) -> DataFrame:
+    apply_job_settings(spark)
+    posts = read_table(spark, tables_dir, "warehouse_posts")
+    score = decimal_or_null(F.col("tweet_score"))
+    keep = score > 0 if positive else score <= 0
+    return posts.where(keep).select(F.col("tweet_text").alias("text"))
+
+
+def texts_nonpositive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of warehouse posts whose score is zero or below (the negative word cloud's input)."""
+    return _texts_by_sign(spark, tables_dir, positive=False)
+
+
+def texts_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of warehouse posts whose score is above zero (the positive word cloud's input)."""
+    return _texts_by_sign(spark, tables_dir, positive=True)
+
+
+TEXTS_NONPOSITIVE_SQL = f"""
+SELECT tweet_text AS text FROM warehouse_posts
+WHERE regexp_matches(tweet_score, {DECIMAL_REGEX}) AND CAST(tweet_score AS DOUBLE) <= 0
+"""
+
+TEXTS_POSITIVE_SQL = f"""
+SELECT tweet_text AS text FROM warehouse_posts
+WHERE regexp_matches(tweet_score, {DECIMAL_REGEX}) AND CAST(tweet_score AS DOUBLE) > 0
+"""
+
+
+def texts_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of labelled posts whose label reads as the number 0 or 4, with that label."""
+    apply_job_settings(spark)
+    posts = read_table(spark, tables_dir, "labelled_posts")
+    value = decimal_or_null(F.col("tweet_score"))
+    label = F.when(value == 0, F.lit("0")).when(value == 4, F.lit("4"))
+    return posts.select(label.alias("label"), F.col("tweet_text").alias("text")).where(F.col("label").isNotNull())
+
+
+TEXTS_BY_LABEL_SQL = f"""
+SELECT CASE WHEN CAST(tweet_score AS DOUBLE) = 0 THEN '0' ELSE '4' END AS label, tweet_text AS text
+FROM labelled_posts
+WHERE regexp_matches(tweet_score, {DECIMAL_REGEX}) AND CAST(tweet_score AS DOUBLE) IN (0, 4)
+"""
