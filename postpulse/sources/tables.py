@@ -57,9 +57,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tables whose rows feed CPU-heavy work (JSON parsing, regular expressions,
+# scoring); the small lookup tables (word lists, keywords) are read as they are.
+HEAVY_TABLES = {"post_messages", "post_versions", "post_cells", "warehouse_posts", "labelled_posts"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table (``<tables_dir>/<name>.parquet``), spread over the cores."""
+    """Read one landed table (``<tables_dir>/<name>.parquet``); heavy tables are spread over the cores."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return spread(reader.parquet(table_path(tables_dir, name)))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread(df) if name in HEAVY_TABLES else df

@@ -44,26 +44,25 @@ def _latest_changes_fn():
 
     def latest_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Emit (-1 old, +1 new) when a newer version of the post arrives; keep it in state."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows["seq"].idxmax()]
-        seq = int(best["seq"])
-        out_sign, out_date, out_score, out_text = [], [], [], []
+        best_seq, best = -1, None
+        for pdf in batches:
+            seqs = pdf["seq"].to_numpy()
+            i = int(seqs.argmax())
+            if int(seqs[i]) > best_seq:
+                best_seq = int(seqs[i])
+                best = (pdf["date"].iat[i], float(pdf["score"].iat[i]), pdf["text"].iat[i])
+        if best is None:
+            return
         if state.exists:
             old_seq, old_date, old_score, old_text = state.get
-            if seq <= old_seq:
+            if best_seq <= old_seq:
                 return
-            out_sign.append(-1)
-            out_date.append(old_date)
-            out_score.append(old_score)
-            out_text.append(old_text)
-        out_sign.append(1)
-        out_date.append(best["date"])
-        out_score.append(float(best["score"]))
-        out_text.append(best["text"])
-        state.update((seq, best["date"], float(best["score"]), best["text"]))
-        yield pd.DataFrame(
-            {"id": [key[0]] * len(out_sign), "sign": out_sign, "date": out_date, "score": out_score, "text": out_text}
-        )
+            rows = {"id": [key[0], key[0]], "sign": [-1, 1], "date": [old_date, best[0]],
+                    "score": [old_score, best[1]], "text": [old_text, best[2]]}
+        else:
+            rows = {"id": [key[0]], "sign": [1], "date": [best[0]], "score": [best[1]], "text": [best[2]]}
+        state.update((best_seq, best[0], best[1], best[2]))
+        yield pd.DataFrame(rows)
 
     return latest_changes
 
