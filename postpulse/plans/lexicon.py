@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import expansion
 from postpulse.plans.reference_sql import OUTER_SPACE_REGEX
-from postpulse.session import apply_job_settings, work_root
+from postpulse.session import apply_job_settings, ensure_checkpoint_dir
 from postpulse.sources import lexicon as lexicon_source
 from postpulse.sources.tables import read_table
 
@@ -34,8 +34,7 @@ def lexicon_expansion(spark: SparkSession, tables_dir: str, min_posts: int = 5,
     """
     from postpulse.plans.topic import TopicInputs
 
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/postpulse/checkpoints")
+    ensure_checkpoint_dir(spark)
     inputs = TopicInputs(spark, tables_dir)
     return expansion.expand(inputs.current(), inputs.words, min_posts=min_posts, max_rounds=max_rounds)
 

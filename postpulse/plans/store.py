@@ -16,7 +16,7 @@ from postpulse.operators import store as store_ops
 from postpulse.operators.ingest import latest_per_id
 from postpulse.operators.scoring import WordSets, token_polarity as token_polarity_op
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, POLARITY_CTE, STORE_CURRENT_CTE
-from postpulse.session import apply_job_settings, new_work_dir, work_root
+from postpulse.session import apply_job_settings, ensure_checkpoint_dir, new_work_dir, work_root
 from postpulse.sources import cells as cells_source
 from postpulse.sources import csvfiles
 from postpulse.sources import lexicon as lexicon_source
@@ -392,6 +392,4 @@ FROM decoded_posts
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the shared work folder when the context has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/postpulse/checkpoints")
+    ensure_checkpoint_dir(spark)

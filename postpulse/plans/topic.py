@@ -23,7 +23,7 @@ from postpulse.operators import ingest, keywords, ranking, terms
 from postpulse.operators.scoring import WordSets
 from postpulse.operators.sizing import broadcast_if_small
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE, STATUS_CHECKED_CTE
-from postpulse.session import apply_job_settings, new_work_dir
+from postpulse.session import apply_job_settings, materialize, new_work_dir
 from postpulse.sources import lexicon as lexicon_source
 from postpulse.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def extreme_posts_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     Ties go to the smaller id.  A busy day is ranked in hash buckets of ids
     first, so no day is sorted whole in one task.
     """
-    current = topic_current_posts(spark, tables_dir, ("date", "score"))
+    current = materialize(topic_current_posts(spark, tables_dir, ("date", "score")))
     top = ranking.top_k_per_group(current, ["date"], [F.desc("score"), F.asc("id")], k, bucket_key=["id"])
     bottom = ranking.top_k_per_group(current, ["date"], [F.asc("score"), F.asc("id")], k, bucket_key=["id"])
     cols = ["date", "side", F.col("rank").cast("int").alias("rank"), "id", "score"]

@@ -24,7 +24,7 @@ from postpulse.operators import terms
 from postpulse.operators.scoring import WordSets
 from postpulse.operators.sizing import broadcast_if_small
 from postpulse.plans.reference_sql import DECIMAL_REGEX, POLARITY_CTE, STOP_CTE, terms_expr
-from postpulse.session import apply_job_settings, new_work_dir, unique_name
+from postpulse.session import apply_job_settings, materialize, new_work_dir, unique_name
 from postpulse.sources import lexicon as lexicon_source
 from postpulse.sources.tables import SCHEMAS, read_table, table_path
 
@@ -249,9 +249,13 @@ CLASS_TERM_FOLD_SQL = SIGN_COUNTS_CTE + _FOLD_TAIL + "\nSELECT cls AS sentiment,
 
 
 def class_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjacent word pairs per sign class frequent enough together to show as one term."""
+    """Adjacent word pairs per sign class frequent enough together to show as one term.
+
+    The term counts are read three times (totals, first and second word),
+    so they are materialized once.
+    """
     inputs = TermInputs(spark, tables_dir, "sign")
-    return terms.collocations(inputs.texts, inputs.counts(), inputs.stops, inputs.cls)
+    return terms.collocations(inputs.texts, materialize(inputs.counts()), inputs.stops, inputs.cls)
 
 
 _COLLOCATION_TAIL = f""",
@@ -303,9 +307,9 @@ SELECT cls AS sentiment, rank, term, n, weight FROM ranked WHERE rank <= 200
 
 def _word_clouds(spark: SparkSession, tables_dir: str, rule: str, k: int) -> DataFrame:
     inputs = TermInputs(spark, tables_dir, rule)
-    counts = inputs.counts()
+    counts = materialize(inputs.counts())
     pairs = terms.collocations(inputs.texts, counts, inputs.stops, inputs.cls).select(inputs.cls, "term", "n")
-    return terms.word_cloud(counts, pairs, inputs.cls, k)
+    return terms.word_cloud(counts, materialize(pairs), inputs.cls, k)
 
 
 def sign_word_clouds(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:

@@ -58,6 +58,24 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/postpulse/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point RDD checkpoints at the shared work folder when the context has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/postpulse/checkpoints")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for intermediates that a job reads several times (term counts,
+    current posts): later branches start from the written result instead of
+    recomputing it, and the plan (lineage) is cut, so a lost executor never
+    forces a recomputation from the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def unique_name(label: str) -> str:
     """A catalog name that no earlier run used."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
