@@ -89,6 +89,11 @@ def current_posts(scored: DataFrame, columns: tuple[str, ...] = ("text", "date",
     return out.select("id", *cols)
 
 
+def latest_seq(scored: DataFrame) -> DataFrame:
+    """``id, seq`` of each post's latest delivery: a hash aggregation over fixed-width values."""
+    return scored.groupBy("id").agg(F.max("seq").alias("seq"))
+
+
 def delete_notices(messages: DataFrame) -> DataFrame:
     """Delete notices with an integer ``StatusId``: ``status_id`` (as digits), ``timestamp``."""
     notices = messages.where(F.col("topic") == DELETE_TOPIC).withColumn(

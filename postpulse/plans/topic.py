@@ -315,20 +315,28 @@ FROM entries e LEFT JOIN hits h ON h.word = e.word
 
 # ------------------------------------------------------------------ keywords
 
+def current_keyword_matches(inputs: TopicInputs) -> DataFrame:
+    """``id, date, score, keyword`` for current posts matching an active keyword.
+
+    Keywords are matched per delivery (a narrow step against the broadcast
+    keyword table), and only the matches of each post's latest delivery are
+    kept by joining on ``(id, seq)``: post text never crosses a shuffle.
+    """
+    scored = inputs.scored()
+    matches = keywords.keyword_matches(scored, inputs.keywords(), key="seq", carry=["id", "date", "score"])
+    return matches.join(ingest.latest_seq(scored), ["id", "seq"]).select("id", "date", "score", "keyword")
+
+
 def keyword_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (keyword, date): current posts matching the keyword."""
-    inputs = TopicInputs(spark, tables_dir)
-    current = inputs.current()
-    matches = keywords.keyword_matches(current, inputs.keywords(), carry=["date"])
+    matches = current_keyword_matches(TopicInputs(spark, tables_dir))
     return matches.groupBy("keyword", "date").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword: matching current posts, negative and positive counts, mean score."""
-    inputs = TopicInputs(spark, tables_dir)
-    current = inputs.current()
-    scored = keywords.keyword_matches(current, inputs.keywords(), carry=["score"])
-    return scored.groupBy("keyword").agg(
+    matches = current_keyword_matches(TopicInputs(spark, tables_dir))
+    return matches.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.sum((F.col("score") <= 0).cast("long")).alias("n_negative"),
         F.sum((F.col("score") > 0).cast("long")).alias("n_positive"),
