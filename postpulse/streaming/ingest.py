@@ -63,13 +63,15 @@ def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: st
     return reader.parquet(path)
 
 
-def scored_batch(batch: DataFrame, sets: WordSets, keywords: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def scored_batch(batch: DataFrame, sets: WordSets, keywords: DataFrame | None = None,
+                 parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted and scored rows, rejected rows) of one micro-batch.
 
     With ``keywords``, only accepted messages whose text matches an active
-    keyword are kept -- per message, before any upsert.
+    keyword are kept -- per message, before any upsert.  ``parsed`` may pass
+    an already parsed (and cached) batch.
     """
-    parsed = ingest.status_messages(batch)
+    parsed = parsed if parsed is not None else ingest.status_messages(batch)
     good = ingest.accepted(parsed).select(
         "partition", "offset", "timestamp", "id", "text", "created_at", "date",
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
@@ -93,9 +95,10 @@ class IngestJob:
         self.strict = strict
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        # Parse once; both the quarantine and the upsert read the cached result.
+        parsed = ingest.status_messages(spread(batch)).persist()
         try:
-            good, bad = scored_batch(batch, self.sets, self.keywords)
+            good, bad = scored_batch(batch, self.sets, self.keywords, parsed=parsed)
             if self.strict:
                 first = bad.select("partition", "offset", "reason").first()
                 if first is not None:
@@ -110,7 +113,7 @@ class IngestJob:
             latest = ingest.latest_per_id(good, ["seq"], ["text", "date", "score", "seq"])
             self.store.write_batch(as_versions(latest, batch_id, seq="seq"))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
