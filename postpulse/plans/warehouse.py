@@ -484,7 +484,7 @@ def label_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
     ])
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_dir or new_work_dir(spark, "label_model"))
+    model.write().save(model_dir or new_work_dir(spark, "label_model"))
     scored = model.transform(test.select("id", "text"))
     positive = F.get(vector_to_array(F.col("probability")), 1)
     return scored.groupBy("id").agg(F.avg(positive).alias("_p")).select(

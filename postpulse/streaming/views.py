@@ -184,10 +184,12 @@ def reject_rate(stream: DataFrame) -> DataFrame:
 
 
 class RejectRateMonitor:
-    """Keeps the per-hour reject counts in a small result table, rewritten every micro-batch.
+    """Keeps the per-hour reject counts in a small result table, one version per micro-batch.
 
-    The aggregation state (one row per hour) is checkpointed; late messages
-    still count in their own hour.
+    Each micro-batch writes the complete per-hour table under its own batch
+    id (a replay replaces only that version); readers take the latest
+    version.  The aggregation state (one row per hour) is checkpointed, and
+    late messages still count in their own hour.
     """
 
     def __init__(self, spark: SparkSession, result_dir: str, checkpoint_dir: str):
@@ -196,7 +198,14 @@ class RejectRateMonitor:
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, counts: DataFrame, batch_id: int) -> None:
-        counts.coalesce(1).write.mode("overwrite").parquet(self.result_dir)
+        (
+            counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.result_dir)
+        )
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "1 minute"):
         writer = (
@@ -207,4 +216,8 @@ class RejectRateMonitor:
         return writer.start()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema("hour TIMESTAMP, n_messages BIGINT, n_rejected BIGINT").parquet(self.result_dir)
+        versions = self.spark.read.schema("hour TIMESTAMP, n_messages BIGINT, n_rejected BIGINT, batch_id BIGINT").parquet(
+            self.result_dir
+        )
+        latest = versions.agg(F.max("batch_id")).first()[0]
+        return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
