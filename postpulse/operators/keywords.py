@@ -59,27 +59,75 @@ def _ngrams(words, lengths: list[int]):
     return F.array_distinct(F.concat(*arrays)) if len(arrays) > 1 else F.array_distinct(arrays[0])
 
 
+# Keyword tables up to this size are shipped inside the expression.
+INLINE_KEYWORD_LIMIT = 10_000
+
+
 def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
                     carry: list[str] | None = None) -> DataFrame:
     """``(key, *carry, keyword)`` for each post whose ``text`` matches a keyword.
 
     ``key`` must be unique in ``posts``; ``carry`` columns ride along so
-    that callers need no join back to the posts.  Each post is read once:
-    it emits its distinct grams of every keyword length, joined to the
-    keywords on the gram.
+    that callers need no join back to the posts.  Each post is read once and
+    emits its distinct word grams of every keyword length.  A keyword table
+    of proven small size is intersected with the grams inside the row (a
+    hash-set intersection), so only matching grams are exploded and joined
+    to the broadcast keywords; a larger table is joined on every gram.
     """
+    from postpulse.operators.scoring import sql_string
+
     carry = [c for c in (carry or []) if c != key]
-    lengths = sorted(r["n_words"] for r in keywords.select("n_words").distinct().collect())
-    if not lengths:
+    small = keywords.select("keyword", "key", "n_words").limit(INLINE_KEYWORD_LIMIT + 1).collect()
+    if not small:
         return posts.select(key, *carry, F.lit(None).cast("string").alias("keyword")).limit(0)
-    kws = broadcast_if_small(keywords.select("keyword", F.col("key").alias("_gram")))
     # Words are extracted once into a column; the gram lambdas then index that array.
     with_words = posts.select(key, *carry, keyword_words(F.col("text")).alias("_words"))
-    grams = with_words.select(key, *carry, F.explode(_ngrams(F.col("_words"), lengths)).alias("_gram"))
+    if len(small) <= INLINE_KEYWORD_LIMIT:
+        lengths = sorted({r["n_words"] for r in small})
+        keys = sorted({r["key"] for r in small})
+        wanted = F.expr("array(" + ", ".join(sql_string(k) for k in keys) + ")")
+        hits = F.array_intersect(_ngrams(F.col("_words"), lengths), wanted)
+        kws = F.broadcast(keywords.select("keyword", F.col("key").alias("_gram")))
+    else:
+        lengths = sorted(r["n_words"] for r in keywords.select("n_words").distinct().collect())
+        hits = _ngrams(F.col("_words"), lengths)
+        kws = broadcast_if_small(keywords.select("keyword", F.col("key").alias("_gram")))
+    grams = with_words.select(key, *carry, F.explode(hits).alias("_gram"))
     # Keywords are distinct and grams are distinct per post, so pairs are unique.
     return grams.join(kws, "_gram").select(key, *carry, "keyword")
 
 
+def small_keyword_table(keywords: DataFrame, limit: int = INLINE_KEYWORD_LIMIT):
+    """The keyword rows when there are at most ``limit`` of them, else None."""
+    rows = keywords.select("keyword", "key", "n_words").limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
+
+
+def matched_keywords(words, rows) -> "F.Column":
+    """Array of the keywords (from a small keyword table) whose words occur consecutively in ``words``.
+
+    ``words`` must be a column holding the lower-cased word array.  The
+    grams are intersected with the keyword keys as hash sets, and each hit
+    maps to the keywords sharing that key.
+    """
+    from postpulse.operators.scoring import sql_string
+
+    if not rows:
+        return F.array().cast("array<string>")
+    lengths = sorted({r["n_words"] for r in rows})
+    by_key: dict[str, list[str]] = {}
+    for r in rows:
+        by_key.setdefault(r["key"], []).append(r["keyword"])
+    wanted = F.expr("array(" + ", ".join(sql_string(k) for k in sorted(by_key)) + ")")
+    mapping = F.expr(
+        "map(" + ", ".join(
+            f"{sql_string(k)}, array({', '.join(sql_string(v) for v in sorted(vs))})" for k, vs in sorted(by_key.items())
+        ) + ")"
+    )
+    hits = F.array_intersect(_ngrams(words, lengths), wanted)
+    return F.flatten(F.transform(hits, lambda h: F.element_at(mapping, h)))
+
+
 def matching_posts(posts: DataFrame, keywords: DataFrame, key: str = "id") -> DataFrame:
     """Rows of ``posts`` whose text matches at least one keyword."""
     matched = keyword_matches(posts, keywords, key).select(key)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.messages import MS_PER_DAY, MS_PER_HOUR
 from postpulse.functions.sentiment import by_sign
-from postpulse.functions.text import raw_terms, space_pieces
+from postpulse.functions.text import keyword_words, raw_terms, space_pieces
 from postpulse.operators import ingest, keywords, ranking, terms
 from postpulse.operators.scoring import WordSets
 from postpulse.operators.sizing import broadcast_if_small
@@ -318,13 +318,27 @@ FROM entries e LEFT JOIN hits h ON h.word = e.word
 def current_keyword_matches(inputs: TopicInputs) -> DataFrame:
     """``id, date, score, keyword`` for current posts matching an active keyword.
 
-    Keywords are matched per delivery (a narrow step against the broadcast
-    keyword table), and only the matches of each post's latest delivery are
-    kept by joining on ``(id, seq)``: post text never crosses a shuffle.
+    Keywords are matched per delivery, so post text never crosses a
+    shuffle.  With a keyword table of proven small size, each delivery
+    carries the array of keywords it matches through one aggregation per
+    id (a single pass over the topic); otherwise the matches are joined to
+    each post's latest delivery on ``(id, seq)``.
     """
     scored = inputs.scored()
-    matches = keywords.keyword_matches(scored, inputs.keywords(), key="seq", carry=["id", "date", "score"])
-    return matches.join(ingest.latest_seq(scored), ["id", "seq"]).select("id", "date", "score", "keyword")
+    kws = inputs.keywords()
+    rows = keywords.small_keyword_table(kws)
+    if rows is None:
+        matches = keywords.keyword_matches(scored, kws, key="seq", carry=["id", "date", "score"])
+        return matches.join(ingest.latest_seq(scored), ["id", "seq"]).select("id", "date", "score", "keyword")
+    with_words = scored.select("id", "seq", "day", "score", keyword_words(F.col("text")).alias("_words"))
+    with_hits = with_words.select("id", "seq", "day", "score",
+                                  keywords.matched_keywords(F.col("_words"), rows).alias("_kws"))
+    latest = with_hits.groupBy("id").agg(
+        F.max_by("_kws", "seq").alias("_kws"), F.max_by("day", "seq").alias("_day"), F.max_by("score", "seq").alias("score")
+    )
+    return latest.select(
+        "id", F.date_from_unix_date("_day").cast("string").alias("date"), "score", F.explode("_kws").alias("keyword")
+    )
 
 
 def keyword_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
