@@ -106,18 +106,26 @@ def as_versions(posts: DataFrame, batch_id: int, seq: str | None = None) -> Data
     )
 
 
+SNAPSHOT_SCHEMA = VERSIONS_SCHEMA + ", upto BIGINT"
+
+
 class KeyedStore:
-    """A keyed post store made of read-only base tables plus a folder of appended batches.
+    """A keyed post store: read-only base tables, a folder of appended batches, and snapshots.
 
     ``base`` are Parquet paths of earlier versions (for example a landed
-    change log or a compacted snapshot); ``log_dir`` receives new batches,
-    partitioned by ``batch_id``.
+    change log); ``log_dir`` receives new batches, partitioned by
+    ``batch_id``.  :meth:`compact` folds everything up to a batch into a
+    snapshot under ``<log_dir>/_snapshots/upto=<batch>`` (hidden from the
+    batch folder's own listing); reads then take the newest snapshot plus
+    the batches after it, so their cost follows the live data, not the
+    whole history.
     """
 
     def __init__(self, spark: SparkSession, log_dir: str, base: list[str] | None = None,
                  order: list[str] | None = None):
         self.spark = spark
         self.log_dir = log_dir
+        self.snapshot_dir = f"{log_dir}/_snapshots"
         self.base = list(base or [])
         self.order = order or VERSION_ORDER
         self._initialised = False
@@ -125,23 +133,45 @@ class KeyedStore:
     def _ensure_log(self) -> None:
         if self._initialised:
             return
+        # Creates the folders if they are missing; existing data is left untouched.
         empty = self.spark.createDataFrame([], VERSIONS_SCHEMA)
-        # Creates the folder if it is missing; an existing log is left untouched.
         empty.write.mode("append").partitionBy("batch_id").parquet(self.log_dir)
+        snapshots = self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        snapshots.write.mode("append").partitionBy("upto").parquet(self.snapshot_dir)
         self._initialised = True
 
     def log(self) -> DataFrame:
         self._ensure_log()
         return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.log_dir).select(*VERSION_COLUMNS)
 
-    def versions(self) -> DataFrame:
-        frames = [self.spark.read.schema(VERSIONS_SCHEMA).parquet(p).select(*VERSION_COLUMNS) for p in self.base]
-        frames.append(self.log())
+    def _snapshots(self) -> DataFrame:
+        self._ensure_log()
+        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_dir)
+
+    def snapshot_points(self) -> list[int]:
+        """Batches up to which snapshots exist (a read of partition values only)."""
+        return sorted(int(r[0]) for r in self._snapshots().select("upto").distinct().collect())
+
+    def _versions(self, snapshot_below: int | None = None, batches_upto: int | None = None) -> DataFrame:
+        points = [u for u in self.snapshot_points() if snapshot_below is None or u < snapshot_below]
+        if points:
+            upto = points[-1]
+            snapshot = self._snapshots().where(F.col("upto") == upto).select(*VERSION_COLUMNS)
+            frames = [snapshot, self.log().where(F.col("batch_id") > upto)]
+        else:
+            frames = [self.spark.read.schema(VERSIONS_SCHEMA).parquet(p).select(*VERSION_COLUMNS) for p in self.base]
+            frames.append(self.log())
+        if batches_upto is not None:
+            frames = [f.where(F.col("batch_id") <= batches_upto) for f in frames]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
+    def versions(self) -> DataFrame:
+        """Every version still needed to resolve current rows."""
+        return self._versions()
+
     def current(self) -> DataFrame:
         return current_rows(self.versions(), self.order)
 
@@ -160,6 +190,32 @@ class KeyedStore:
             .parquet(self.log_dir)
         )
 
+    def compact(self, upto: int | None = None) -> int | None:
+        """Fold every version of batches up to ``upto`` (default: all) into a snapshot.
+
+        The snapshot keeps the current version of each live id with its
+        ``batch_id`` and ``seq``, so resolving it together with later
+        batches gives the same current rows as the full history.  It is
+        built from older snapshots only, and written with dynamic partition
+        overwrite, so compacting the same batch again (a replay) is harmless.
+        Returns the batch compacted up to, or None for an empty store.
+        """
+        if upto is None:
+            top = self.versions().agg(F.max("batch_id")).first()[0]
+            if top is None:
+                return None
+            upto = int(top)
+        live = current_versions(self._versions(snapshot_below=upto, batches_upto=upto), self.order)
+        (
+            live.where(~F.col("deleted"))
+            .withColumn("upto", F.lit(upto).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(self.snapshot_dir)
+        )
+        return upto
+
     def upsert(self, posts: DataFrame, seq: str | None = None) -> int:
         """Append posts as one new batch; returns its batch id."""
         batch_id = self.next_batch_id()

@@ -15,7 +15,9 @@ Each micro-batch (``foreachBatch``):
 Every write replaces the partition of its own micro-batch id (dynamic
 partition overwrite), so a micro-batch replayed after a failure leaves
 the tables unchanged, and the checkpoint lets a stopped query resume where
-it left off.  The keyed table is resolved on read by the greatest
+it left off.  Every ``compact_every`` micro-batches the keyed table is
+compacted into a snapshot, so reading it stays proportional to the live
+posts rather than to the whole history.  The keyed table is resolved on read by the greatest
 ``seq`` (= partition * 2^40 + offset) per id, which is the latest delivery
 whatever the micro-batch cuts.
 """
@@ -85,8 +87,10 @@ class IngestJob:
     """Upsert every micro-batch of the topic into a keyed post table, with a quarantine table."""
 
     def __init__(self, spark: SparkSession, sets: WordSets, table_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str, keywords: DataFrame | None = None, strict: bool = False):
+                 checkpoint_dir: str, keywords: DataFrame | None = None, strict: bool = False,
+                 compact_every: int | None = 100):
         self.spark = spark
+        self.compact_every = compact_every
         self.sets = sets
         self.store = KeyedStore(spark, table_dir, order=STREAM_ORDER)
         self.quarantine_dir = quarantine_dir
@@ -112,6 +116,9 @@ class IngestJob:
             )
             latest = ingest.latest_per_id(good, ["seq"], ["text", "date", "score", "seq"])
             self.store.write_batch(as_versions(latest, batch_id, seq="seq"))
+            if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+                # Keeps reads of the keyed table proportional to the live posts.
+                self.store.compact(batch_id)
         finally:
             parsed.unpersist()
 

@@ -88,3 +88,32 @@ def test_csv_round_trip_is_lossless(spark):
     csvfiles.write_posts_csv(df, folder)
     back = csvfiles.read_posts_csv(spark, folder).collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows * 2, key=str)
+
+
+def test_compaction_keeps_current_rows_and_is_replay_safe(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    compacted = store_ops.KeyedStore(spark, f"{folder}/a")
+    plain = store_ops.KeyedStore(spark, f"{folder}/b")
+    schema = "id string, text string, date string, score double"
+    batches = [
+        [("x", "one", "d1", 1.0), ("y", "two", "d1", 2.0)],
+        [("x", "three", "d2", 3.0)],
+        None,  # delete y
+        [("z", "four", "d3", 4.0)],
+        [("y", "five", "d4", 5.0)],  # revives y
+    ]
+    for b, rows in enumerate(batches):
+        for st in (compacted, plain):
+            if rows is None:
+                st.write_batch(store_ops.delete_markers(spark.createDataFrame([("y",)], "id string"), b))
+            else:
+                st.write_batch(store_ops.as_versions(spark.createDataFrame(rows, schema), b))
+        if b in (1, 2, 3):
+            compacted.compact(b)
+        if b == 3:
+            compacted.compact(3)  # the same compaction again, as after a replayed batch
+        want = sorted(map(tuple, plain.current().collect()))
+        assert sorted(map(tuple, compacted.current().collect())) == want
+    assert compacted.snapshot_points() == [1, 2, 3]
+    # Reads after compaction touch the newest snapshot and the later batch only.
+    assert compacted.versions().count() == 3

@@ -75,3 +75,21 @@ def test_published_messages_parse_back_to_posts(spark, tables_root):
             assert r["p"]["score"] == post["score"]
         else:
             assert r["p"]["score"] is None
+
+
+def test_managed_table_saves_fail_if_the_table_exists(spark, tables_root):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from postpulse.plans import warehouse
+    from postpulse.session import unique_name
+
+    tables_dir = f"{tables_root}/sf0.001"
+    name = unique_name("default.labelled_posts")
+    warehouse.label_sentiment_bars(spark, tables_dir, table=name)
+    with pytest.raises(AnalysisException):
+        warehouse.label_sentiment_bars(spark, tables_dir, table=name)
+    loaded = unique_name("default.loaded")
+    store.warehouse_load(spark, tables_dir, table=loaded)
+    with pytest.raises(AnalysisException):
+        store.warehouse_load(spark, tables_dir, table=loaded)

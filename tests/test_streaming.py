@@ -31,7 +31,8 @@ def test_ingest_stream_equals_batch_across_restart_and_replay(spark, tables_root
     tables_dir = f"{tables_root}/sf0.001"
     inputs = TopicInputs(spark, tables_dir)
     folder, src, files = _split_topic(tables_dir, 4)
-    job = stream_ingest.IngestJob(spark, inputs.sets, f"{folder}/posts", f"{folder}/quarantine", f"{folder}/cp")
+    job = stream_ingest.IngestJob(spark, inputs.sets, f"{folder}/posts", f"{folder}/quarantine", f"{folder}/cp",
+                                  compact_every=2)
     # First run sees two files, one per micro-batch, then stops.
     for f in files[:2]:
         os.rename(f, os.path.join(src, os.path.basename(f)))
@@ -60,3 +61,16 @@ def test_live_daily_split_counts_each_post_once(spark, tables_root):
     changes = views.changelog(stream_ingest.topic_stream(spark, src, files_per_trigger=1), inputs.sets)
     view.start(changes).awaitTermination()
     assert_same_rows(view.result().toPandas(), daily_sentiment(inputs.current()).toPandas())
+
+
+def test_strict_ingest_fails_on_first_rejection(spark, tables_root):
+    from pyspark.errors import StreamingQueryException
+
+    from postpulse.plans.topic import ingest_quarantine
+
+    try:
+        ingest_quarantine(spark, f"{tables_root}/sf0.001", strict=True)
+    except StreamingQueryException as e:
+        assert "rejected message" in str(e)
+    else:
+        raise AssertionError("strict ingest accepted a topic with rejected messages")
