@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import raw_terms
-from postpulse.operators.sizing import broadcast_if_small
+from postpulse.operators.terms import as_stop_list
 
 DEFAULT_COUNTERS = 2000
 
@@ -60,14 +60,13 @@ def _summaries(counters: int):
     return summarise
 
 
-def frequent_terms(texts: DataFrame, stops: DataFrame, cls: str, support: float = 0.002,
+def frequent_terms(texts: DataFrame, stops, cls: str, support: float = 0.002,
                    counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """``cls, term, n_est`` for the terms whose estimated count reaches ``support`` of the class total."""
     occurrences = texts.where(F.col("text").isNotNull()).select(
         F.col(cls).alias("cls"), F.explode(raw_terms(F.col("text"))).alias("term")
     )
-    small = broadcast_if_small(stops)
-    kept = occurrences.join(small, F.lower(F.col("term")) == small["stop"], "left_anti")
+    kept = as_stop_list(stops).drop(occurrences, "term")
     summaries = kept.mapInPandas(_summaries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("cls", "term").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     totals = merged.where(F.col("term").isNull()).select("cls", F.col("total").alias("_total"))

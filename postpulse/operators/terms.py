@@ -2,7 +2,8 @@
 
 Input is a DataFrame of texts with a class column (sentiment or label).
 Terms come from :func:`postpulse.functions.text.raw_terms`; stop words are
-compared ignoring case.  Every statistic is a ``groupBy`` with partial
+compared ignoring case (pass a :class:`StopList`, or the stop-word
+DataFrame).  Every statistic is a ``groupBy`` with partial
 aggregation, so a very frequent term is summed on the map side before it is
 shuffled.  Stop words and other small lookup tables are broadcast only
 after a size check.
@@ -30,12 +31,46 @@ COLLOCATION_THRESHOLD = 30.0
 LOG_FLOOR = 1e-10
 
 
-def _drop_stop(df: DataFrame, term: str, stops: DataFrame) -> DataFrame:
-    small = broadcast_if_small(stops)
-    return df.join(small, F.lower(F.col(term)) == small["stop"], "left_anti")
+# Largest stop list filtered inside the expression (words).
+INLINE_STOP_LIMIT = 50_000
 
 
-def term_counts(texts: DataFrame, stops: DataFrame, cls: str) -> DataFrame:
+class StopList:
+    """Stop words (column ``stop``, lower-case) collected once per job when the list is small.
+
+    A small list filters terms inside the expression (``NOT IN``, a hash
+    set after optimization): no join and no repeated size checks.  A list
+    over the bound stays a DataFrame and is joined (anti join, broadcast
+    only when its size is proven small).
+    """
+
+    def __init__(self, stops: DataFrame, limit: int = INLINE_STOP_LIMIT):
+        from postpulse.operators.scoring import sql_string
+
+        self.frame = stops
+        rows = stops.limit(limit + 1).collect()
+        self.words = tuple(sorted(r["stop"] for r in rows)) if len(rows) <= limit else None
+        self._in_list = "(" + ", ".join(sql_string(w) for w in self.words) + ")" if self.words else None
+
+    def drop(self, df: DataFrame, term: str) -> DataFrame:
+        """Rows of ``df`` whose ``term`` column is not a stop word (ignoring case)."""
+        if self.words is not None:
+            if not self.words:
+                return df
+            return df.where(F.expr(f"NOT (lower(`{term}`) IN {self._in_list})"))
+        small = broadcast_if_small(self.frame)
+        return df.join(small, F.lower(F.col(term)) == small["stop"], "left_anti")
+
+
+def as_stop_list(stops) -> StopList:
+    return stops if isinstance(stops, StopList) else StopList(stops)
+
+
+def _drop_stop(df: DataFrame, term: str, stops) -> DataFrame:
+    return as_stop_list(stops).drop(df, term)
+
+
+def term_counts(texts: DataFrame, stops, cls: str) -> DataFrame:
     """``cls, term, n``: occurrences of each non-stop term in the texts of each class."""
     terms = texts.where(F.col("text").isNotNull()).select(cls, F.explode(raw_terms(F.col("text"))).alias("term"))
     counts = terms.groupBy(cls, "term").agg(F.count(F.lit(1)).alias("n"))
@@ -50,21 +85,25 @@ def term_fold(counts: DataFrame, cls: str) -> DataFrame:
     in the class.  Each group shows its commonest spelling (ties to the
     smallest in binary order) with the group's total count.
     """
-    lowered = counts.withColumn("_lower", F.lower("term"))
-    forms = lowered.select(cls, F.col("_lower").alias("_form")).distinct()
+    groups = spelling_groups(counts, cls).withColumnRenamed("_word", "term")
+    joined = counts.join(groups, [cls, "term"])
+    return joined.groupBy(cls, "_group").agg(
+        F.min_by("term", F.struct((-F.col("n")).alias("_neg_n"), F.col("term").alias("_t"))).alias("term"),
+        F.sum("n").alias("n"),
+    ).select(cls, "term", "n")
+
+
+def spelling_groups(counts: DataFrame, cls: str) -> DataFrame:
+    """``cls, _word, _group``: the fold group (a lower-case key) of every spelling of a class."""
+    lowered = counts.select(cls, F.col("term").alias("_word"), F.lower("term").alias("_lower"))
+    forms = lowered.select(F.col(cls).alias("_cls"), F.col("_lower").alias("_form")).distinct()
     singular = F.when(
         F.col("_lower").endswith("s") & ~F.col("_lower").endswith("ss"),
         F.expr("substring(_lower, 1, char_length(_lower) - 1)"),
     )
-    with_single = lowered.withColumn("_single", singular)
-    joined = with_single.join(
-        forms, (with_single[cls] == forms[cls]) & (with_single["_single"] == forms["_form"]), "left"
-    ).select(with_single["*"], forms["_form"])
-    grouped = joined.withColumn("_group", F.coalesce(F.col("_form"), F.col("_lower")))
-    return grouped.groupBy(cls, "_group").agg(
-        F.min_by("term", F.struct((-F.col("n")).alias("_neg_n"), F.col("term").alias("_t"))).alias("term"),
-        F.sum("n").alias("n"),
-    ).select(cls, "term", "n")
+    withs = lowered.withColumn("_single", singular)
+    joined = withs.join(forms, (withs[cls] == forms["_cls"]) & (withs["_single"] == forms["_form"]), "left")
+    return joined.select(withs[cls], "_word", F.coalesce(F.col("_form"), F.col("_lower")).alias("_group"))
 
 
 def _log_l(k: Column, n: Column, x: Column) -> Column:
@@ -96,7 +135,7 @@ def adjacent_pairs(texts: DataFrame, cls: str) -> DataFrame:
     )
 
 
-def collocations(texts: DataFrame, counts: DataFrame, stops: DataFrame, cls: str,
+def collocations(texts: DataFrame, counts: DataFrame, stops, cls: str,
                  threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
     """``cls, term, n, llr``: pairs ``'first second'`` with llr above the threshold.
 
@@ -104,6 +143,7 @@ def collocations(texts: DataFrame, counts: DataFrame, stops: DataFrame, cls: str
     the number of kept terms in the class, c1 and c2 the counts of the two
     words, c12 the count of the pair (pairs holding a stop word dropped).
     """
+    stops = as_stop_list(stops)
     pairs = _drop_stop(_drop_stop(adjacent_pairs(texts, cls), "first", stops), "second", stops)
     totals = counts.groupBy(cls).agg(F.sum("n").alias("_total"))
     first = counts.select(F.col(cls), F.col("term").alias("first"), F.col("n").alias("_c1"))
@@ -136,9 +176,8 @@ def word_cloud(counts: DataFrame, pairs: DataFrame, cls: str, k: int = 200) -> D
     left with zero or less are dropped.  Columns ``cls, rank, term, n,
     weight, kind`` where kind is ``word`` or ``pair``.
     """
-    folded = term_fold(counts, cls).withColumn("_key", F.lower("term"))
-    # Which folded entry each spelling belongs to: fold a spelling alone gives its group key.
-    spelling_group = _spelling_groups(counts, cls)
+    folded = term_fold(counts, cls)
+    spelling_group = spelling_groups(counts, cls)
     members = pairs.select(cls, "n", F.explode(F.split("term", " ")).alias("_word"))
     taken = (
         members.join(spelling_group, [cls, "_word"])
@@ -158,16 +197,3 @@ def word_cloud(counts: DataFrame, pairs: DataFrame, cls: str, k: int = 200) -> D
         cls, F.col("rank").cast("int").alias("rank"), "term", "n",
         (F.col("n") / F.col("_top")).alias("weight"), "kind",
     )
-
-
-def _spelling_groups(counts: DataFrame, cls: str) -> DataFrame:
-    """``cls, _word, _group``: the fold group (lower-case key) of every spelling."""
-    lowered = counts.select(cls, F.col("term").alias("_word"), F.lower("term").alias("_lower"))
-    forms = lowered.select(cls, F.col("_lower").alias("_form")).distinct()
-    single = F.when(
-        F.col("_lower").endswith("s") & ~F.col("_lower").endswith("ss"),
-        F.expr("substring(_lower, 1, char_length(_lower) - 1)"),
-    )
-    withs = lowered.withColumn("_single", single)
-    joined = withs.join(forms, (withs[cls] == forms[cls]) & (withs["_single"] == forms["_form"]), "left")
-    return joined.select(withs[cls], "_word", F.coalesce(F.col("_form"), F.col("_lower")).alias("_group"))

@@ -54,8 +54,8 @@ class TopicInputs:
     def current(self, columns: tuple[str, ...] = ("text", "date", "score")) -> DataFrame:
         return ingest.current_posts(self.scored(), columns)
 
-    def stops(self) -> DataFrame:
-        return lexicon_source.stop_words(self.lexicon)
+    def stops(self) -> terms.StopList:
+        return terms.StopList(lexicon_source.stop_words(self.lexicon))
 
     def keywords(self) -> DataFrame:
         return keywords.active_keywords(read_table(self.spark, self.tables_dir, "tracked_keywords"))

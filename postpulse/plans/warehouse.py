@@ -22,7 +22,6 @@ from postpulse.functions.sentiment import by_label, by_sign, missing_as_null
 from postpulse.functions.text import decimal_or_null, raw_terms, space_pieces
 from postpulse.operators import terms
 from postpulse.operators.scoring import WordSets
-from postpulse.operators.sizing import broadcast_if_small
 from postpulse.plans.reference_sql import DECIMAL_REGEX, POLARITY_CTE, STOP_CTE, terms_expr
 from postpulse.session import apply_job_settings, materialize, new_work_dir, unique_name
 from postpulse.sources import lexicon as lexicon_source
@@ -162,7 +161,7 @@ class TermInputs:
         apply_job_settings(spark)
         self.spark = spark
         lexicon = read_table(spark, tables_dir, "lexicon_lines")
-        self.stops = lexicon_source.stop_words(lexicon)
+        self.stops = terms.StopList(lexicon_source.stop_words(lexicon))
         if rule == "sign":
             posts = read_table(spark, tables_dir, "warehouse_posts")
             self.cls = "sentiment"
@@ -334,8 +333,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     """
     inputs = TermInputs(spark, tables_dir, "sign")
     occ = inputs.texts.select(inputs.cls, F.explode(raw_terms(F.col("text"))).alias("term"))
-    small = broadcast_if_small(inputs.stops)
-    kept = occ.join(small, F.lower(F.col("term")) == small["stop"], "left_anti")
+    kept = inputs.stops.drop(occ, "term")
     return kept.groupBy(inputs.cls).agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
 
 

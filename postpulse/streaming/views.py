@@ -33,7 +33,6 @@ from postpulse.functions.sentiment import by_sign
 from postpulse.functions.text import raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
 from postpulse.operators.scoring import WordSets
-from postpulse.operators.sizing import broadcast_if_small
 
 CHANGE_SCHEMA = "id string, sign int, date string, score double, text string"
 STATE_SCHEMA = "seq long, date string, score double, text string"
@@ -105,14 +104,15 @@ def daily_report(deltas: DataFrame) -> DataFrame:
     )
 
 
-def term_deltas(stops: DataFrame):
+def term_deltas(stops):
+    stop_list = terms.as_stop_list(stops)
+
     def deltas(changes: DataFrame) -> DataFrame:
         occ = changes.select(
             by_sign(F.col("score")).alias("sentiment"), F.col("sign").cast("long").alias("sign"),
             F.explode(raw_terms(F.col("text"))).alias("term"),
         )
-        small = broadcast_if_small(stops)
-        kept = occ.join(small, F.lower(F.col("term")) == small["stop"], "left_anti")
+        kept = stop_list.drop(occ, "term")
         return kept.groupBy("sentiment", "term").agg(F.sum("sign").alias("n"))
 
     return deltas
