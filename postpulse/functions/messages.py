@@ -77,10 +77,16 @@ def epoch_ms_to_date(ms: Column) -> Column:
     """UTC calendar day of epoch milliseconds as ``yyyy-MM-dd``.
 
     Pure integer arithmetic, so the result does not depend on the session
-    time zone; negative instants fall on the days before 1970-01-01.
+    time zone; negative instants fall on the days before 1970-01-01.  An
+    instant beyond the calendar's range gives null instead of failing the
+    batch.
     """
-    days = F.floor(ms / F.lit(MS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days).cast("string")
+    return F.date_from_unix_date(epoch_ms_to_day(ms)).cast("string")
+
+
+def epoch_ms_to_day(ms: Column) -> Column:
+    """Day number (days since 1970-01-01, UTC) of epoch milliseconds; null when out of range."""
+    return F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int")
 
 
 def parse_status(df, value_col: str = "value"):

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.messages import DELETE_TOPIC, MS_PER_DAY, STATUS_TOPIC, parse_status, seq_number
+from postpulse.functions.messages import DELETE_TOPIC, STATUS_TOPIC, epoch_ms_to_day, parse_status, seq_number
 from postpulse.operators.scoring import WordSets, score_posts
 
 SCORED_COLUMNS = ["partition", "offset", "id", "text", "date", "score"]
@@ -46,7 +46,7 @@ def score_messages(messages: DataFrame, polarity_words: DataFrame, sets: WordSet
     """
     good = accepted(status_messages(messages)).select(
         "partition", "offset", "timestamp", "id", "text", "created_at", "date",
-        F.floor(F.col("created_at") / F.lit(MS_PER_DAY)).cast("int").alias("day"),
+        epoch_ms_to_day(F.col("created_at")).alias("day"),
         seq_number(F.col("partition"), F.col("offset")).alias("seq"),
     )
     if sets is not None:

@@ -218,7 +218,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     delays are kept as they are.
     """
     accepted = ingest.accepted(ingest.status_messages(TopicInputs(spark, tables_dir).messages))
-    delay = F.unix_millis(F.col("timestamp")) - F.col("created_at")
+    # An absurd CreatedAt gives a null delay rather than an overflow that fails the job.
+    delay = F.try_subtract(F.unix_millis(F.col("timestamp")), F.col("created_at"))
     return (
         accepted.withColumn("_delay", delay)
         .groupBy("date")
