@@ -90,7 +90,7 @@ def epoch_ms_to_day(ms: Column) -> Column:
 
 
 def parse_status(df, value_col: str = "value"):
-    """Add ``value_text``, ``reason``, ``id``, ``text``, ``created_at``, ``date``.
+    """Add ``value_text``, ``reason``, ``id``, ``text``, ``created_at``, ``author``, ``date``.
 
     ``reason`` is null for accepted messages; the field columns are only
     meaningful for accepted ones.  The JSON is parsed once per message: the
@@ -105,8 +105,9 @@ def parse_status(df, value_col: str = "value"):
         F.try_variant_get(parsed, "$.Id", "string").alias("id"),
         F.try_variant_get(parsed, "$.Text", "string").alias("text"),
         F.try_variant_get(parsed, "$.CreatedAt", "bigint").alias("created_at"),
+        F.try_variant_get(parsed, "$.User.Id", "string").alias("author"),
     )
-    rest = [c for c in df.columns if c not in ("value_text", "reason", "id", "text", "created_at", "date")]
+    rest = [c for c in df.columns if c not in ("value_text", "reason", "id", "text", "created_at", "author", "date")]
     return (
         df.withColumn("value_text", utf8_text(value))
         .withColumn("_parsed", json_value(text))

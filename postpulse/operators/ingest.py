@@ -42,10 +42,11 @@ def score_messages(messages: DataFrame, polarity_words: DataFrame, sets: WordSet
     """Every accepted status message scored, one row per delivery.
 
     Columns: ``partition, offset, id, text, date, score`` plus
-    ``created_at``, ``timestamp`` and ``seq`` (the total message order).
+    ``created_at``, ``timestamp``, ``author`` (the account id, if any),
+    ``day`` and ``seq`` (the total message order).
     """
     good = accepted(status_messages(messages)).select(
-        "partition", "offset", "timestamp", "id", "text", "created_at", "date",
+        "partition", "offset", "timestamp", "id", "text", "created_at", "author", "date",
         epoch_ms_to_day(F.col("created_at")).alias("day"),
         seq_number(F.col("partition"), F.col("offset")).alias("seq"),
     )

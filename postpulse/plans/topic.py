@@ -404,6 +404,49 @@ FROM matched GROUP BY keyword
 """
 
 
+# ------------------------------------------------------------------- accounts
+
+def account_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author account: current posts, sentiment split, mean score and distinct texts.
+
+    One account posting many near-identical promotional texts skews every
+    volume and sentiment report; this shows each account's weight.  The
+    account is taken from the post's latest delivery.  Two aggregations
+    with map-side merging: per (account, text), then per account, so a
+    very active account is spread over many tasks before it is summed.
+    """
+    current = TopicInputs(spark, tables_dir).current(("text", "score", "author"))
+    per_text = current.groupBy(F.col("author").alias("account"), "text").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum((F.col("score") <= 0).cast("long")).alias("_neg"),
+        F.sum(F.col("score")).alias("_sum"),
+    )
+    return per_text.groupBy("account").agg(
+        F.sum("_n").alias("n_posts"),
+        F.sum("_neg").alias("n_negative"),
+        (F.sum("_n") - F.sum("_neg")).alias("n_positive"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_score"),
+        F.count(F.lit(1)).alias("n_distinct_texts"),
+    )
+
+
+ACCOUNT_SENTIMENT_SQL = "WITH " + SCORED_CTE.replace(
+    "json_extract_string(value_text, '$.Text') AS text,",
+    "json_extract_string(value_text, '$.Text') AS text, json_extract_string(value_text, '$.User.Id') AS author,",
+) + """,
+latest AS (
+  SELECT author, text, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "partition" DESC, "offset" DESC) AS rn FROM scored
+  ) WHERE rn = 1
+)
+SELECT author AS account, COUNT(*) AS n_posts,
+       CAST(SUM(CASE WHEN score <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_negative,
+       CAST(SUM(CASE WHEN score > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_positive,
+       AVG(score) AS mean_score, COUNT(DISTINCT text) AS n_distinct_texts
+FROM latest GROUP BY author
+"""
+
+
 # ------------------------------------------------------------- approximations
 
 def approx_daily_distinct_posts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
