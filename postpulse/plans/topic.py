@@ -262,7 +262,7 @@ notices AS (
     AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
     AND json_type(decode(value), '$.StatusId') IN ('UBIGINT', 'BIGINT')
 )
-SELECT n.id, COUNT(*) AS n_notices, MAX(n."timestamp") AS last_notice_at
+SELECT n.id, COUNT(*) AS n_notices, MAX(n."timestamp") AT TIME ZONE 'UTC' AS last_notice_at
 FROM notices n WHERE n.id IN (SELECT id FROM current_posts)
 GROUP BY n.id
 """
