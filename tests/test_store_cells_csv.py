@@ -117,3 +117,19 @@ def test_compaction_keeps_current_rows_and_is_replay_safe(spark):
     assert compacted.snapshot_points() == [1, 2, 3]
     # Reads after compaction touch the newest snapshot and the later batch only.
     assert compacted.versions().count() == 3
+
+
+def test_bar_rules_on_string_scores(spark):
+    from postpulse.plans.warehouse import _label_of_text, _sign_of_text, score_buckets, sentiment_bars
+
+    def bars(scores, rule):
+        df = spark.createDataFrame([(str(i), s) for i, s in enumerate(scores)], "tweet_id string, tweet_score string")
+        return {r["sentiment"]: (r["n_posts"], r["n_buckets"], round(r["mean_bucket_count"], 4))
+                for r in sentiment_bars(score_buckets(df), rule).collect()}
+
+    signed = ["-3.0", "-1.0", "0.0", "0.0", "2.0", "2.0", "2.0", "None", None, "NaN", "2"]
+    assert bars(signed, _sign_of_text) == {"negative": (4, 3, 1.3333), "positive": (4, 2, 2.0)}
+    # The label rule calls only the text '0' negative, so signed scores are all positive.
+    assert bars(signed, _label_of_text) == {"positive": (9, 6, 1.5)}
+    labels = ["0", "0", "2", "4", "4", "4", "None", " 0", "0.0"]
+    assert bars(labels, _label_of_text) == {"negative": (2, 1, 2.0), "positive": (6, 4, 1.5)}
