@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.session import ensure_folder
 from postpulse.sources.tables import VERSIONS_SCHEMA
 
 POST_COLUMNS = ["id", "text", "date", "score"]
@@ -133,11 +134,8 @@ class KeyedStore:
     def _ensure_log(self) -> None:
         if self._initialised:
             return
-        # Creates the folders if they are missing; existing data is left untouched.
-        empty = self.spark.createDataFrame([], VERSIONS_SCHEMA)
-        empty.write.mode("append").partitionBy("batch_id").parquet(self.log_dir)
-        snapshots = self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        snapshots.write.mode("append").partitionBy("upto").parquet(self.snapshot_dir)
+        ensure_folder(self.spark, self.log_dir, VERSIONS_SCHEMA, "batch_id")
+        ensure_folder(self.spark, self.snapshot_dir, SNAPSHOT_SCHEMA, "upto")
         self._initialised = True
 
     def log(self) -> DataFrame:

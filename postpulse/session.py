@@ -76,6 +76,11 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def ensure_folder(spark: SparkSession, path: str, schema, partition_by: str) -> None:
+    """Create a partitioned Parquet folder if it is missing; existing data is left untouched."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
 def unique_name(label: str) -> str:
     """A catalog name that no earlier run used."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -32,6 +32,7 @@ from postpulse.operators import ingest, keywords as keyword_ops
 from postpulse.operators.scoring import WordSets
 from postpulse.operators.store import KeyedStore, as_versions
 from postpulse.sources import cells as cells_source
+from postpulse.session import ensure_folder
 from postpulse.sources.tables import MESSAGES_SCHEMA, spread
 
 # Latest delivery wins, whatever batch carried it.
@@ -123,6 +124,7 @@ class IngestJob:
             parsed.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
+        ensure_folder(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA, "batch_id")
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
@@ -161,6 +163,7 @@ class CellIngestJob:
         )
 
     def start(self, stream: DataFrame):
+        ensure_folder(self.spark, self.cells_dir, CELL_LOG_SCHEMA, "batch_id")
         return (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint_dir)

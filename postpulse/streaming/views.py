@@ -33,6 +33,7 @@ from postpulse.functions.sentiment import by_sign
 from postpulse.functions.text import raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
 from postpulse.operators.scoring import WordSets
+from postpulse.session import ensure_folder
 
 CHANGE_SCHEMA = "id string, sign int, date string, score double, text string"
 STATE_SCHEMA = "seq long, date string, score double, text string"
@@ -149,7 +150,8 @@ class LiveView:
         self.report = report
         self.delta_dir = delta_dir
         self.checkpoint_dir = checkpoint_dir
-        self._schema = None
+        empty_changes = spark.createDataFrame([], CHANGE_SCHEMA)
+        self.schema = deltas(empty_changes).withColumn("batch_id", F.lit(0).cast("bigint")).schema
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         (
@@ -162,12 +164,13 @@ class LiveView:
         )
 
     def start(self, changes: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
+        ensure_folder(self.spark, self.delta_dir, self.schema, "batch_id")
         writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
     def result(self) -> DataFrame:
-        return self.report(self.spark.read.parquet(self.delta_dir).drop("batch_id"))
+        return self.report(self.spark.read.schema(self.schema).parquet(self.delta_dir).drop("batch_id"))
 
 
 # ---------------------------------------------------------------- reject monitor
@@ -183,6 +186,9 @@ def reject_rate(stream: DataFrame) -> DataFrame:
     )
 
 
+RESULT_SCHEMA = "hour TIMESTAMP, n_messages BIGINT, n_rejected BIGINT, batch_id BIGINT"
+
+
 class RejectRateMonitor:
     """Keeps the per-hour reject counts in a small result table, one version per micro-batch.
 
@@ -208,6 +214,7 @@ class RejectRateMonitor:
         )
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "1 minute"):
+        ensure_folder(self.spark, self.result_dir, RESULT_SCHEMA, "batch_id")
         writer = (
             reject_rate(stream).writeStream.outputMode("complete").foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint_dir)
@@ -216,8 +223,6 @@ class RejectRateMonitor:
         return writer.start()
 
     def result(self) -> DataFrame:
-        versions = self.spark.read.schema("hour TIMESTAMP, n_messages BIGINT, n_rejected BIGINT, batch_id BIGINT").parquet(
-            self.result_dir
-        )
+        versions = self.spark.read.schema(RESULT_SCHEMA).parquet(self.result_dir)
         latest = versions.agg(F.max("batch_id")).first()[0]
         return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
