@@ -74,3 +74,15 @@ def test_strict_ingest_fails_on_first_rejection(spark, tables_root):
         assert "rejected message" in str(e)
     else:
         raise AssertionError("strict ingest accepted a topic with rejected messages")
+
+
+def test_stream_jobs_on_an_empty_topic_return_empty_tables(spark, tables_root):
+    from postpulse.plans import streams
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("post_messages", "lexicon_lines", "tracked_keywords"):
+        table = pq.read_table(f"{tables_root}/sf0.001/{name}.parquet")
+        pq.write_table(table.slice(0, 0) if name == "post_messages" else table, f"{folder}/{name}.parquet")
+    for job in (streams.stream_ingest_posts, streams.stream_reject_rate, streams.stream_daily_sentiment,
+                streams.stream_cells_ingest):
+        assert job(spark, folder).count() == 0
