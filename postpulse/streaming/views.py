@@ -35,6 +35,10 @@ from postpulse.operators import ingest, keywords as keyword_ops, terms
 from postpulse.operators.scoring import WordSets
 from postpulse.session import ensure_folder
 
+# Per-post state can reach one entry per post ever seen: RocksDB keeps it on
+# local disk (checkpointed to the shared folder) instead of the JVM heap.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 CHANGE_SCHEMA = "id string, sign int, date string, score double, text string"
 STATE_SCHEMA = "seq long, date string, score double, text string"
 
@@ -73,6 +77,7 @@ def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None) -> Da
     ``tasks`` spreads a source with few partitions (a landed file) over
     that many tasks before parsing.
     """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     status = stream.where(F.col("topic") == STATUS_TOPIC)
     if tasks:
         status = status.repartition(tasks)
