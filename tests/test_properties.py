@@ -1,4 +1,4 @@
-"""Generated inputs checked against plain-Python reference versions (all inputs are made up for the tests)."""
+"""Generated inputs checked against plain-Python brute-force versions (all inputs are made up for the tests)."""
 
 import json
 import tempfile
@@ -10,7 +10,7 @@ from postpulse.functions.messages import parse_status
 from postpulse.sources import csvfiles
 
 
-def reference_reason(value: bytes | None) -> str | None:
+def brute_force_reason(value: bytes | None) -> str | None:
     """Brute-force rejection rule: strict JSON parse of the repaired text and exact field types."""
     if value is None:
         return "no_value"
@@ -56,12 +56,12 @@ def messages(draw):
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(messages(), min_size=50, max_size=150))
-def test_validation_matches_reference(spark, batch):
+def test_validation_matches_brute_force(spark, batch):
     rows = [(v, "posts_status", 0, i) for i, v in enumerate(batch)]
     df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
     got = {r["offset"]: r for r in parse_status(df).collect()}
     for i, value in enumerate(batch):
-        want = reference_reason(value)
+        want = brute_force_reason(value)
         assert got[i]["reason"] == want, (value, got[i]["reason"], want)
         if want is None:
             obj = json.loads(value.decode("utf-8", errors="replace"))
