@@ -93,3 +93,39 @@ def test_managed_table_saves_fail_if_the_table_exists(spark, tables_root):
     store.warehouse_load(spark, tables_dir, table=loaded)
     with pytest.raises(AnalysisException):
         store.warehouse_load(spark, tables_dir, table=loaded)
+
+
+def _csv_files(folder):
+    return sorted(glob.glob(f"{folder}/*.csv"))
+
+
+def test_full_export_ascends_by_id_within_and_across_files(spark, tables_root):
+    import csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/full"
+    store.full_csv_export(spark, f"{tables_root}/sf0.01", out_dir=folder)
+    ids = []
+    files = _csv_files(folder)
+    assert len(files) >= 1
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as f:
+            rows = list(csv.reader(f))
+        assert rows[0] == ["id", "text", "date", "score"]
+        ids.extend(r[0] for r in rows[1:])
+    assert ids == sorted(ids, key=lambda i: i.encode("utf-8"))
+    assert len(ids) == store.store_current(spark, f"{tables_root}/sf0.01").count()
+
+
+def test_bounded_export_appends_one_file_per_run(spark, tables_root):
+    import csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/exports"
+    first = store.export_store_csv(spark, f"{tables_root}/sf0.001", export_dir=folder)
+    assert len(_csv_files(folder)) == 1
+    store.export_store_csv(spark, f"{tables_root}/sf0.001", export_dir=folder)
+    files = _csv_files(folder)
+    assert len(files) == 2
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as f:
+            rows = list(csv.reader(f))
+        assert rows[0] == ["id", "text", "date", "score"] and len(rows) - 1 == first.count()
