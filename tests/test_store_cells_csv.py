@@ -133,3 +133,16 @@ def test_bar_rules_on_string_scores(spark):
     assert bars(signed, _label_of_text) == {"positive": (9, 6, 1.5)}
     labels = ["0", "0", "2", "4", "4", "4", "None", " 0", "0.0"]
     assert bars(labels, _label_of_text) == {"negative": (2, 1, 2.0), "positive": (6, 4, 1.5)}
+
+
+def test_decoding_encoded_current_posts_gives_them_back(spark, tables_root):
+    from postpulse.plans.store import store_current
+
+    posts = store_current(spark, f"{tables_root}/sf0.001")
+    dump = cells.encode(posts).select(
+        "row_key", "family", "qualifier", F.encode("value", "UTF-8").alias("value"), F.current_timestamp().alias("version_ts")
+    )
+    back = {r["id"]: (r["text"], r["date"], r["score"]) for r in cells.decode(dump).collect()}
+    for r in posts.collect():
+        score = None if r["score"] is not None and r["score"] != r["score"] else r["score"]  # NaN reads back as null
+        assert back[r["id"]] == (r["text"], r["date"], score)
