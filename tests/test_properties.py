@@ -89,3 +89,30 @@ def test_csv_round_trip_is_exact(spark, rows):
         r = back[i]
         assert (r["text"], r["date"]) == (text, date)
         assert (r["score"] == score) or (score is None and r["score"] is None) or (score != score and r["score"] != r["score"])
+
+
+def brute_force_terms(text: str) -> list[str]:
+    """Terms by the plain rule: letter/digit/underscore runs with inner apostrophes, final 's cut, numbers dropped."""
+    import regex
+
+    out = []
+    for run in regex.findall(r"[\p{L}\p{N}_][\p{L}\p{N}_']*", text):
+        if run.endswith("'s"):
+            run = run[:-2]
+        if not regex.fullmatch(r"\p{Nd}+", run):
+            out.append(run)
+    return out
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab Zé'_s9 #!.,-😀\n\tß") + ["ﬁ", "٣", "’"]), max_size=25),
+                min_size=30, max_size=80))
+def test_terms_match_brute_force(spark, texts):
+    from pyspark.sql import functions as F
+
+    from postpulse.functions.text import raw_terms
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r["i"]: r["t"] for r in df.select("i", raw_terms(F.col("text")).alias("t")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == brute_force_terms(text), text
