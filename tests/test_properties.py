@@ -116,3 +116,39 @@ def test_terms_match_brute_force(spark, texts):
     got = {r["i"]: r["t"] for r in df.select("i", raw_terms(F.col("text")).alias("t")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == brute_force_terms(text), text
+
+
+def brute_force_keywords(text: str, keywords: list[str]) -> set[str]:
+    """Keywords whose words occur as consecutive words of the lower-cased text."""
+    import regex
+
+    words = regex.findall(r"[\p{L}\p{N}_]+", text.lower())
+    hits = set()
+    for kw in keywords:
+        kw_words = regex.findall(r"[\p{L}\p{N}_]+", kw)
+        n = len(kw_words)
+        if n and any(words[i:i + n] == kw_words for i in range(len(words) - n + 1)):
+            hits.add(kw)
+    return hits
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.sampled_from(["food", "Food!", "#food", "street", "STREET", "seafood", "foods", "café",
+                                          "cafe", "noodles", "x", ",", " ", "\n"]), max_size=8).map("".join),
+                min_size=30, max_size=80))
+def test_keyword_matches_match_brute_force(spark, texts):
+    from pyspark.sql import functions as F
+
+    from postpulse.operators import keywords
+
+    tracked = spark.createDataFrame(
+        [("food", True), (" Food ", True), ("street food", True), ("#Café", True), ("noodles", False), ("!!", True)],
+        "keyword string, active boolean",
+    ).withColumn("added_at", F.current_timestamp())
+    active = keywords.active_keywords(tracked)
+    posts = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, text string")
+    got: dict[str, set] = {}
+    for r in keywords.keyword_matches(posts, active).collect():
+        got.setdefault(r["id"], set()).add(r["keyword"])
+    for i, text in enumerate(texts):
+        assert got.get(str(i), set()) == brute_force_keywords(text, ["food", "street food", "#café"]), text
