@@ -30,6 +30,7 @@ def status_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """Status messages that ingest accepts."""
     return parsed.where(F.col("reason").isNull())
 
 

@@ -139,6 +139,7 @@ class KeyedStore:
         self._initialised = True
 
     def log(self) -> DataFrame:
+        """Every version in the appended-batch folder."""
         self._ensure_log()
         return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.log_dir).select(*VERSION_COLUMNS)
 
@@ -171,9 +172,11 @@ class KeyedStore:
         return self._versions()
 
     def current(self) -> DataFrame:
+        """Current rows: ``id, text, date, score``."""
         return current_rows(self.versions(), self.order)
 
     def next_batch_id(self) -> int:
+        """The batch id after the greatest one written so far."""
         top = self.versions().agg(F.max("batch_id")).first()[0]
         return 0 if top is None else int(top) + 1
 

@@ -63,6 +63,7 @@ class StopList:
 
 
 def as_stop_list(stops) -> StopList:
+    """A :class:`StopList` from a stop list or a stop-word DataFrame."""
     return stops if isinstance(stops, StopList) else StopList(stops)
 
 

@@ -106,4 +106,5 @@ DECIMAL_REGEX = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
 
 
 def terms_expr(text: str) -> str:
+    """DuckDB expression for the terms of the named text column."""
     return TERMS_EXPR.format(text=text)

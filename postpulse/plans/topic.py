@@ -43,21 +43,26 @@ class TopicInputs:
 
     @property
     def sets(self) -> WordSets | None:
+        """The word lists as in-memory sets, loaded once (None when too large)."""
         if not self._sets_loaded:
             self._sets = WordSets.load(self.words)
             self._sets_loaded = True
         return self._sets
 
     def scored(self) -> DataFrame:
+        """Every accepted status message, scored."""
         return ingest.score_messages(self.messages, self.words, self.sets)
 
     def current(self, columns: tuple[str, ...] = ("text", "date", "score")) -> DataFrame:
+        """Current posts with the requested columns."""
         return ingest.current_posts(self.scored(), columns)
 
     def stops(self) -> terms.StopList:
+        """The stop words, collected once."""
         return terms.StopList(lexicon_source.stop_words(self.lexicon))
 
     def keywords(self) -> DataFrame:
+        """The active tracked keywords."""
         return keywords.active_keywords(read_table(self.spark, self.tables_dir, "tracked_keywords"))
 
 
@@ -496,5 +501,6 @@ def class_terms(current: DataFrame) -> DataFrame:
 
 
 def topic_term_counts(inputs: TopicInputs) -> DataFrame:
+    """Term counts of the current posts per sign class."""
     texts = inputs.current().select(by_sign(F.col("score")).alias("sentiment"), "text")
     return terms.term_counts(texts, inputs.stops(), "sentiment")

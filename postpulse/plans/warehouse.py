@@ -176,6 +176,7 @@ class TermInputs:
         )
 
     def counts(self) -> DataFrame:
+        """Term counts per class of this table's texts."""
         return terms.term_counts(self.texts, self.stops, self.cls)
 
 

@@ -24,6 +24,7 @@ JOB_SETTINGS = {
 
 
 def apply_job_settings(spark: SparkSession) -> SparkSession:
+    """Set the session options every job relies on (see ``JOB_SETTINGS``)."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
     return spark

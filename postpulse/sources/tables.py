@@ -40,6 +40,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a landed table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

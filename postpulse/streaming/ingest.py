@@ -100,6 +100,7 @@ class IngestJob:
         self.strict = strict
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """One micro-batch: quarantine the rejects, upsert the latest accepted version of each id."""
         # Parse once; both the quarantine and the upsert read the cached result.
         parsed = ingest.status_messages(spread(batch)).persist()
         try:
@@ -124,6 +125,7 @@ class IngestJob:
             parsed.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
+        """Start the query: drain what is available and stop, or run every ``interval``."""
         ensure_folder(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA, "batch_id")
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -134,6 +136,7 @@ class IngestJob:
         return self.store.current()
 
     def quarantine(self) -> DataFrame:
+        """Rejected messages: ``partition, offset, reason, value_text``."""
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_dir).drop("batch_id")
 
 
@@ -152,6 +155,7 @@ class CellIngestJob:
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """One micro-batch: four cell puts per accepted message, versioned by its ``seq``."""
         good, _ = scored_batch(spread(batch), self.sets)
         puts = cells_source.encode(good, carry=["seq"])
         (
@@ -163,6 +167,7 @@ class CellIngestJob:
         )
 
     def start(self, stream: DataFrame):
+        """Start the query; it drains what is available and stops."""
         ensure_folder(self.spark, self.cells_dir, CELL_LOG_SCHEMA, "batch_id")
         return (
             stream.writeStream.foreachBatch(self.process)
@@ -172,6 +177,7 @@ class CellIngestJob:
         )
 
     def newest(self) -> DataFrame:
+        """The newest value of every cell: ``row_key, family, qualifier, value``."""
         log = self.spark.read.schema(CELL_LOG_SCHEMA).parquet(self.cells_dir)
         best = F.max_by("value", F.struct("seq", "batch_id")).alias("value")
         return log.groupBy("row_key", "family", "qualifier").agg(best)

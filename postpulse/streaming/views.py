@@ -94,6 +94,7 @@ def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None) -> Da
 # ----------------------------------------------------------------- report deltas
 
 def daily_deltas(changes: DataFrame) -> DataFrame:
+    """Signed per-date changes of posts, negatives, positives and the score sum."""
     s = F.col("sign").cast("long")
     return changes.groupBy("date").agg(
         F.sum(s).alias("n_posts"),
@@ -104,6 +105,7 @@ def daily_deltas(changes: DataFrame) -> DataFrame:
 
 
 def daily_report(deltas: DataFrame) -> DataFrame:
+    """The daily split from summed deltas (dates with posts only)."""
     sums = deltas.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("n_posts", "n_negative", "n_positive", "score_sum")])
     return sums.where(F.col("n_posts") > 0).select(
         "date", "n_posts", "n_negative", "n_positive", (F.col("score_sum") / F.col("n_posts")).alias("mean_score")
@@ -111,6 +113,7 @@ def daily_report(deltas: DataFrame) -> DataFrame:
 
 
 def term_deltas(stops):
+    """Delta function: signed term counts per sentiment, stop words removed."""
     stop_list = terms.as_stop_list(stops)
 
     def deltas(changes: DataFrame) -> DataFrame:
@@ -125,6 +128,7 @@ def term_deltas(stops):
 
 
 def top_terms_report(k: int = 200):
+    """Report function: the top k terms per sentiment from summed term deltas."""
     def report(deltas: DataFrame) -> DataFrame:
         counts = deltas.groupBy("sentiment", "term").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
         return terms.top_terms(counts, "sentiment", k).select("sentiment", "rank", "term", "n", "weight")
@@ -133,6 +137,7 @@ def top_terms_report(k: int = 200):
 
 
 def keyword_deltas(keywords: DataFrame):
+    """Delta function: signed post counts per (keyword, date)."""
     def deltas(changes: DataFrame) -> DataFrame:
         keyed = changes.withColumn("_k", F.concat_ws(":", F.col("id"), F.col("sign").cast("string")))
         matched = keyword_ops.keyword_matches(keyed, keywords, key="_k", carry=["date", "sign"])
@@ -142,6 +147,7 @@ def keyword_deltas(keywords: DataFrame):
 
 
 def keyword_report(deltas: DataFrame) -> DataFrame:
+    """Per (keyword, date) counts from summed deltas (positive counts only)."""
     sums = deltas.groupBy("keyword", "date").agg(F.sum("n_posts").alias("n_posts"))
     return sums.where(F.col("n_posts") > 0)
 
@@ -159,6 +165,7 @@ class LiveView:
         self.schema = deltas(empty_changes).withColumn("batch_id", F.lit(0).cast("bigint")).schema
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
+        """Write this micro-batch's summed changes under its batch id."""
         (
             self.deltas(changes)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -169,12 +176,14 @@ class LiveView:
         )
 
     def start(self, changes: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
+        """Start the query over the changelog stream."""
         ensure_folder(self.spark, self.delta_dir, self.schema, "batch_id")
         writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
     def result(self) -> DataFrame:
+        """The report as of the last micro-batch."""
         return self.report(self.spark.read.schema(self.schema).parquet(self.delta_dir).drop("batch_id"))
 
 
@@ -209,6 +218,7 @@ class RejectRateMonitor:
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, counts: DataFrame, batch_id: int) -> None:
+        """Write the complete per-hour table as this micro-batch's version."""
         (
             counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .coalesce(1)
@@ -219,6 +229,7 @@ class RejectRateMonitor:
         )
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "1 minute"):
+        """Start the monitor query over the topic stream."""
         ensure_folder(self.spark, self.result_dir, RESULT_SCHEMA, "batch_id")
         writer = (
             reject_rate(stream).writeStream.outputMode("complete").foreachBatch(self.process)
@@ -228,6 +239,7 @@ class RejectRateMonitor:
         return writer.start()
 
     def result(self) -> DataFrame:
+        """The per-hour counts of the latest micro-batch."""
         versions = self.spark.read.schema(RESULT_SCHEMA).parquet(self.result_dir)
         latest = versions.agg(F.max("batch_id")).first()[0]
         return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
