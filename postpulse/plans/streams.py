@@ -19,6 +19,7 @@ from postpulse.plans.topic import (
 )
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE, STATUS_CHECKED_CTE, STOP_CTE, terms_expr
 from postpulse.plans.topic import _keyword_words_cte
+from postpulse.operators import keywords as keyword_ops
 from postpulse.session import new_work_dir
 from postpulse.streaming import ingest as stream_ingest
 from postpulse.streaming import views
@@ -111,18 +112,21 @@ FROM status_checked GROUP BY 1
 """
 
 
-def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, deltas, report) -> DataFrame:
+def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, deltas, report,
+          payload: tuple[str, ...] = views.FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
     inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, label)
     view = views.LiveView(spark, deltas(inputs), report, f"{work_dir}/deltas", f"{work_dir}/checkpoint")
     changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), sets,
-                              tasks=spark.sparkContext.defaultParallelism)
+                              tasks=spark.sparkContext.defaultParallelism, payload=payload,
+                              keyword_rows=keyword_rows)
     view.start(changes).awaitTermination()
     return view.result()
 
 
 def stream_daily_sentiment(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily sentiment split kept current while the topic streams in."""
-    return _live(spark, tables_dir, work_dir, "live_daily", lambda i: views.daily_deltas, views.daily_report)
+    return _live(spark, tables_dir, work_dir, "live_daily", lambda i: views.daily_deltas, views.daily_report,
+                 payload=("date", "score"))
 
 
 STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_SPLIT_SQL
@@ -131,7 +135,7 @@ STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_SPLIT_SQL
 def stream_top_terms(spark: SparkSession, tables_dir: str, work_dir: str | None = None, k: int = 200) -> DataFrame:
     """Top terms of negative and positive current posts kept current while the topic streams in."""
     return _live(spark, tables_dir, work_dir, "live_terms", lambda i: views.term_deltas(i.stops()),
-                 views.top_terms_report(k))
+                 views.top_terms_report(k), payload=("score", "text"))
 
 
 STREAM_TOP_TERMS_SQL = "WITH " + CURRENT_POSTS_CTE + "," + STOP_CTE + f""",
@@ -147,8 +151,14 @@ SELECT sentiment, rank, term, n, weight FROM ranked WHERE rank <= 200
 
 def stream_keyword_daily_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily per-keyword counts of current posts kept current while the topic streams in."""
-    return _live(spark, tables_dir, work_dir, "live_keywords",
-                 lambda i: views.keyword_deltas(i.keywords().cache()), views.keyword_report)
+    rows = keyword_ops.small_keyword_table(TopicInputs(spark, tables_dir).keywords())
+    if rows is None:
+        return _live(spark, tables_dir, work_dir, "live_keywords",
+                     lambda i: views.keyword_deltas(i.keywords().cache()), views.keyword_report,
+                     payload=("date", "text"))
+    # Each message's matched keywords are computed in the row, so the state keeps no text.
+    return _live(spark, tables_dir, work_dir, "live_keywords", lambda i: views.matched_keyword_deltas,
+                 views.keyword_report, payload=("date", "keywords"), keyword_rows=rows)
 
 
 STREAM_KEYWORD_DAILY_VOLUME_SQL = KEYWORD_DAILY_VOLUME_SQL

@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.sentiment import by_sign
-from postpulse.functions.text import raw_terms
+from postpulse.functions.text import keyword_words, raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
 from postpulse.operators.scoring import WordSets
 from postpulse.session import ensure_folder
@@ -39,13 +39,25 @@ from postpulse.session import ensure_folder
 # local disk (checkpointed to the shared folder) instead of the JVM heap.
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-CHANGE_SCHEMA = "id string, sign int, date string, score double, text string"
-STATE_SCHEMA = "seq long, date string, score double, text string"
+# Columns a changelog can carry, with their types.
+PAYLOAD_TYPES = {"date": "string", "score": "double", "text": "string", "keywords": "array<string>"}
+FULL_PAYLOAD = ("date", "score", "text")
 
 
-def _latest_changes_fn():
+def change_schema(payload: tuple[str, ...]) -> str:
+    return ", ".join(["id string", "sign int"] + [f"{c} {PAYLOAD_TYPES[c]}" for c in payload])
+
+
+def _state_schema(payload: tuple[str, ...]) -> str:
+    return ", ".join(["seq long"] + [f"{c} {PAYLOAD_TYPES[c]}" for c in payload])
+
+
+def _latest_changes_fn(payload: tuple[str, ...]):
     """The per-post state function, built as a closure so it ships to workers by value."""
 
+    def plain(value):
+        return value.tolist() if hasattr(value, "tolist") else value
+
     def latest_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Emit (-1 old, +1 new) when a newer version of the post arrives; keep it in state."""
         best_seq, best = -1, None
@@ -54,28 +66,33 @@ def _latest_changes_fn():
             i = int(seqs.argmax())
             if int(seqs[i]) > best_seq:
                 best_seq = int(seqs[i])
-                best = (pdf["date"].iat[i], float(pdf["score"].iat[i]), pdf["text"].iat[i])
+                best = tuple(plain(pdf[c].iat[i]) for c in payload)
         if best is None:
             return
         if state.exists:
-            old_seq, old_date, old_score, old_text = state.get
-            if best_seq <= old_seq:
+            old = tuple(state.get)
+            if best_seq <= old[0]:
                 return
-            rows = {"id": [key[0], key[0]], "sign": [-1, 1], "date": [old_date, best[0]],
-                    "score": [old_score, best[1]], "text": [old_text, best[2]]}
+            rows = {"id": [key[0], key[0]], "sign": [-1, 1]}
+            rows.update({c: [old[j + 1], best[j]] for j, c in enumerate(payload)})
         else:
-            rows = {"id": [key[0]], "sign": [1], "date": [best[0]], "score": [best[1]], "text": [best[2]]}
-        state.update((best_seq, best[0], best[1], best[2]))
+            rows = {"id": [key[0]], "sign": [1]}
+            rows.update({c: [best[j]] for j, c in enumerate(payload)})
+        state.update((best_seq, *best))
         yield pd.DataFrame(rows)
 
     return latest_changes
 
 
-def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None) -> DataFrame:
-    """Signed changes of current posts: ``id, sign, date, score, text``.
+def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None,
+              payload: tuple[str, ...] = FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
+    """Signed changes of current posts: ``id, sign`` and the ``payload`` columns.
 
-    ``tasks`` spreads a source with few partitions (a landed file) over
-    that many tasks before parsing.
+    Only the payload is kept in the per-post state, so a report that needs
+    no text keeps none.  ``keywords`` (the keywords a post matches, from
+    ``keyword_rows`` of a small keyword table) is computed per message
+    before the state.  ``tasks`` spreads a source with few partitions (a
+    landed file) over that many tasks before parsing.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     status = stream.where(F.col("topic") == STATUS_TOPIC)
@@ -86,8 +103,12 @@ def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None) -> Da
         "id", "date", "text",
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
     ).withColumn("score", sets.score("text"))
-    return scored.groupBy("id").applyInPandasWithState(
-        _latest_changes_fn(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    if "keywords" in payload:
+        with_words = scored.withColumn("_words", keyword_words(F.col("text")))
+        scored = with_words.withColumn("keywords", keyword_ops.matched_keywords(F.col("_words"), keyword_rows))
+    return scored.select("id", "seq", *payload).groupBy("id").applyInPandasWithState(
+        _latest_changes_fn(payload), change_schema(payload), _state_schema(payload), "append",
+        GroupStateTimeout.NoTimeout,
     )
 
 
@@ -137,7 +158,7 @@ def top_terms_report(k: int = 200):
 
 
 def keyword_deltas(keywords: DataFrame):
-    """Delta function: signed post counts per (keyword, date)."""
+    """Delta function: signed post counts per (keyword, date), matching the text of each change."""
     def deltas(changes: DataFrame) -> DataFrame:
         keyed = changes.withColumn("_k", F.concat_ws(":", F.col("id"), F.col("sign").cast("string")))
         matched = keyword_ops.keyword_matches(keyed, keywords, key="_k", carry=["date", "sign"])
@@ -146,6 +167,12 @@ def keyword_deltas(keywords: DataFrame):
     return deltas
 
 
+def matched_keyword_deltas(changes: DataFrame) -> DataFrame:
+    """Signed post counts per (keyword, date) from changes that carry their matched keywords."""
+    hits = changes.select("date", F.col("sign").cast("long").alias("sign"), F.explode("keywords").alias("keyword"))
+    return hits.groupBy("keyword", "date").agg(F.sum("sign").alias("n_posts"))
+
+
 def keyword_report(deltas: DataFrame) -> DataFrame:
     """Per (keyword, date) counts from summed deltas (positive counts only)."""
     sums = deltas.groupBy("keyword", "date").agg(F.sum("n_posts").alias("n_posts"))
@@ -161,7 +188,7 @@ class LiveView:
         self.report = report
         self.delta_dir = delta_dir
         self.checkpoint_dir = checkpoint_dir
-        empty_changes = spark.createDataFrame([], CHANGE_SCHEMA)
+        empty_changes = spark.createDataFrame([], change_schema(FULL_PAYLOAD + ("keywords",)))
         self.schema = deltas(empty_changes).withColumn("batch_id", F.lit(0).cast("bigint")).schema
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
