@@ -30,11 +30,20 @@ def landed_topic(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/post_messages.parque[t]"
 
 
-def _setup(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str):
+def _setup(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, in_memory: bool = False):
+    """Inputs, word lists and work folder of a stream job.
+
+    Ingest jobs score inside ``foreachBatch`` and fall back to the word
+    table (join form) when the lists are too large to hold in memory; the
+    live reports score inside the streaming plan and need the in-memory
+    form.
+    """
     inputs = TopicInputs(spark, tables_dir)
     sets = inputs.sets
     if sets is None:
-        raise ValueError("word lists too large to score inside the stream")
+        if in_memory:
+            raise ValueError("word lists too large to score inside a streaming plan")
+        sets = inputs.words
     return inputs, sets, work_dir or new_work_dir(spark, label)
 
 
@@ -114,7 +123,7 @@ FROM status_checked GROUP BY 1
 
 def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, deltas, report,
           payload: tuple[str, ...] = views.FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
-    inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, label)
+    inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, label, in_memory=True)
     view = views.LiveView(spark, deltas(inputs), report, f"{work_dir}/deltas", f"{work_dir}/checkpoint")
     changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), sets,
                               tasks=spark.sparkContext.defaultParallelism, payload=payload,

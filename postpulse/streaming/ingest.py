@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.operators import ingest, keywords as keyword_ops
-from postpulse.operators.scoring import WordSets
+from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.operators.store import KeyedStore, as_versions
 from postpulse.sources import cells as cells_source
 from postpulse.session import ensure_folder
@@ -66,19 +66,26 @@ def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: st
     return reader.parquet(path)
 
 
-def scored_batch(batch: DataFrame, sets: WordSets, keywords: DataFrame | None = None,
+def scored_batch(batch: DataFrame, sets: WordSets | DataFrame, keywords: DataFrame | None = None,
                  parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted and scored rows, rejected rows) of one micro-batch.
 
-    With ``keywords``, only accepted messages whose text matches an active
-    keyword are kept -- per message, before any upsert.  ``parsed`` may pass
-    an already parsed (and cached) batch.
+    ``sets`` are the word lists in memory, or the word table itself for
+    lists too large for that (scored by a join; a micro-batch is a static
+    DataFrame, so the join form works here).  With ``keywords``, only
+    accepted messages whose text matches an active keyword are kept -- per
+    message, before any upsert.  ``parsed`` may pass an already parsed (and
+    cached) batch.
     """
     parsed = parsed if parsed is not None else ingest.status_messages(batch)
     good = ingest.accepted(parsed).select(
         "partition", "offset", "timestamp", "id", "text", "created_at", "date",
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-    ).withColumn("score", sets.score("text"))
+    )
+    if isinstance(sets, WordSets):
+        good = good.withColumn("score", sets.score("text"))
+    else:
+        good = score_posts(good, sets, key="seq")
     if keywords is not None:
         good = keyword_ops.matching_posts(good, keywords, key="seq")
     return good, ingest.rejected(parsed)
@@ -87,7 +94,7 @@ def scored_batch(batch: DataFrame, sets: WordSets, keywords: DataFrame | None =
 class IngestJob:
     """Upsert every micro-batch of the topic into a keyed post table, with a quarantine table."""
 
-    def __init__(self, spark: SparkSession, sets: WordSets, table_dir: str, quarantine_dir: str,
+    def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, table_dir: str, quarantine_dir: str,
                  checkpoint_dir: str, keywords: DataFrame | None = None, strict: bool = False,
                  compact_every: int | None = 100):
         self.spark = spark
@@ -148,7 +155,7 @@ class CellIngestJob:
     newest cells.
     """
 
-    def __init__(self, spark: SparkSession, sets: WordSets, cells_dir: str, checkpoint_dir: str):
+    def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, cells_dir: str, checkpoint_dir: str):
         self.spark = spark
         self.sets = sets
         self.cells_dir = cells_dir

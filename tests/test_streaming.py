@@ -86,3 +86,15 @@ def test_stream_jobs_on_an_empty_topic_return_empty_tables(spark, tables_root):
     for job in (streams.stream_ingest_posts, streams.stream_reject_rate, streams.stream_daily_sentiment,
                 streams.stream_cells_ingest):
         assert job(spark, folder).count() == 0
+
+
+def test_ingest_scores_with_the_word_table_when_lists_are_large(spark, tables_root):
+    tables_dir = f"{tables_root}/sf0.001"
+    inputs = TopicInputs(spark, tables_dir)
+    folder, src, files = _split_topic(tables_dir, 2)
+    for f in files:
+        os.rename(f, os.path.join(src, os.path.basename(f)))
+    # Passing the word table instead of in-memory sets uses the join form.
+    job = stream_ingest.IngestJob(spark, inputs.words, f"{folder}/posts", f"{folder}/quarantine", f"{folder}/cp")
+    job.start(stream_ingest.topic_stream(spark, src, files_per_trigger=1)).awaitTermination()
+    assert_same_rows(job.current().toPandas(), inputs.current().toPandas())
