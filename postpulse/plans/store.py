@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import store as store_ops
 from postpulse.operators.ingest import latest_per_id
-from postpulse.operators.scoring import WordSets, token_polarity as token_polarity_op
+from postpulse.operators.scoring import WordSets, score_posts, token_polarity as token_polarity_op
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, POLARITY_CTE, STORE_CURRENT_CTE
 from postpulse.session import apply_job_settings, ensure_checkpoint_dir, new_work_dir, work_root
 from postpulse.sources import cells as cells_source
@@ -215,11 +215,12 @@ FROM pieces p LEFT JOIN polarity w ON w.word = p.token
 """
 
 
-def rescore(current: DataFrame, sets: WordSets) -> DataFrame:
+def rescore(current: DataFrame, sets: WordSets | DataFrame) -> DataFrame:
     """``id, text, date, stored_score, new_score, changed`` for current rows.
 
-    ``changed`` is false when both scores are null or equal numbers; NaN
-    never equals anything.
+    ``sets`` are the word lists in memory, or the word table (scored by a
+    join per id) when the lists are too large.  ``changed`` is false when
+    both scores are null or equal numbers; NaN never equals anything.
     """
     stored, new = F.col("stored_score"), F.col("new_score")
     changed = (
@@ -227,21 +228,21 @@ def rescore(current: DataFrame, sets: WordSets) -> DataFrame:
         .when(stored.isNull() | new.isNull() | F.isnan(stored), F.lit(True))
         .otherwise(stored != new)
     )
-    return (
-        current.withColumnRenamed("score", "stored_score")
-        .withColumn("new_score", sets.score("text"))
-        .withColumn("changed", changed)
-    )
+    renamed = current.withColumnRenamed("score", "stored_score")
+    if isinstance(sets, WordSets):
+        scored = renamed.withColumn("new_score", sets.score("text"))
+    else:
+        scored = score_posts(renamed, sets, key="id", out="new_score")
+    return scored.withColumn("changed", changed)
 
 
 def rescore_store(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """Rescore every current post with the current word lists; append changed rows as one batch."""
     ensure_checkpoint_dir(spark)
     store = landed_store(spark, tables_dir, log_dir)
-    sets = WordSets.load(_words(spark, tables_dir))
-    if sets is None:
-        raise ValueError("word lists too large to rescore in place; use token_polarity sums")
-    rescored = rescore(store.current(), sets).checkpoint(eager=True)
+    words = _words(spark, tables_dir)
+    sets = WordSets.load(words)
+    rescored = rescore(store.current(), sets if sets is not None else words).checkpoint(eager=True)
     changed = rescored.where(F.col("changed")).select("id", "text", "date", F.col("new_score").alias("score"))
     store.upsert(changed)
     return rescored.select("id", "stored_score", "new_score", "changed")

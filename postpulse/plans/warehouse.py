@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.sentiment import by_label, by_sign, missing_as_null
 from postpulse.functions.text import decimal_or_null, raw_terms, space_pieces
 from postpulse.operators import terms
-from postpulse.operators.scoring import WordSets
+from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.plans.reference_sql import DECIMAL_REGEX, POLARITY_CTE, STOP_CTE, terms_expr
 from postpulse.session import apply_job_settings, materialize, new_work_dir, unique_name
 from postpulse.sources import lexicon as lexicon_source
@@ -381,18 +381,26 @@ SELECT token, n0, n4, ln((n4 + 1) / (t4 + v)) - ln((n0 + 1) / (t0 + v)) AS log_o
 
 
 def sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the sign of the lexicon score agrees with the 0/4 label: ``label, predicted, n``."""
+    """How often the sign of the lexicon score agrees with the 0/4 label: ``label, predicted, n``.
+
+    Identical (label, text) rows are merged first and scored once; word
+    lists too large for memory are applied by a join on the distinct texts.
+    """
     apply_job_settings(spark)
     rows = _usable_labelled(spark, tables_dir)
     words = lexicon_source.polarity_words(read_table(spark, tables_dir, "lexicon_lines"))
-    sets = WordSets.load(words)
-    if sets is None:
-        raise ValueError("word lists too large for in-memory scoring")
-    scored = rows.select(
+    texts = rows.groupBy(
         F.when(F.col("tweet_score") == "0", "negative").otherwise("positive").alias("label"),
-        by_sign(sets.score("tweet_text")).alias("predicted"),
-    )
-    return scored.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+        F.col("tweet_text").alias("text"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    sets = WordSets.load(words)
+    if sets is not None:
+        scored = texts.withColumn("score", sets.score("text"))
+    else:
+        distinct = texts.select(F.col("text").alias("_key"), "text").distinct()
+        scores = score_posts(distinct, words, key="_key").select(F.col("_key").alias("text"), "score")
+        scored = texts.join(scores, "text")
+    return scored.groupBy("label", by_sign(F.col("score")).alias("predicted")).agg(F.sum("_n").alias("n"))
 
 
 SENTIMENT_AGREEMENT_SQL = "WITH " + POLARITY_CTE + """,

@@ -129,3 +129,22 @@ def test_bounded_export_appends_one_file_per_run(spark, tables_root):
         with open(path, newline="", encoding="utf-8") as f:
             rows = list(csv.reader(f))
         assert rows[0] == ["id", "text", "date", "score"] and len(rows) - 1 == first.count()
+
+
+def test_join_form_scoring_gives_the_same_answers(spark, tables_root, monkeypatch):
+    from postpulse.operators.scoring import WordSets
+    from postpulse.plans import warehouse
+    from postpulse.sources.lexicon import polarity_words
+    from postpulse.sources.tables import read_table
+
+    tables_dir = f"{tables_root}/sf0.001"
+    words = polarity_words(read_table(spark, tables_dir, "lexicon_lines"))
+    current = store.store_current(spark, tables_dir)
+    inline = sorted(map(tuple, store.rescore(current, WordSets.load(words)).collect()), key=str)
+    joined = sorted(map(tuple, store.rescore(current, words).collect()), key=str)
+    assert inline == joined
+    before = sorted(map(tuple, warehouse.sentiment_agreement(spark, tables_dir).collect()))
+    # Word lists that do not fit in memory are applied by a join instead.
+    monkeypatch.setattr(WordSets, "load", staticmethod(lambda *args, **kwargs: None))
+    after = sorted(map(tuple, warehouse.sentiment_agreement(spark, tables_dir).collect()))
+    assert before == after
