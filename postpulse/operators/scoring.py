@@ -62,6 +62,21 @@ class WordSets:
         neg = tuple(sorted(r["word"] for r in rows if r["polarity"] < 0))
         return WordSets(pos, neg)
 
+    @staticmethod
+    def from_lines(lexicon_lines: DataFrame, limit: int = INLINE_WORD_LIMIT) -> "WordSets | None":
+        """Build the sets from raw word-list lines (at most ``limit`` polarity lines), without a shuffle.
+
+        Same rule as :func:`postpulse.sources.lexicon.polarity_words`: exact
+        lines, positive wins, the empty line is left out.
+        """
+        lines = lexicon_lines.where(F.col("list").isin("positive", "negative") & (F.col("line") != ""))
+        rows = lines.select("list", "line").limit(limit + 1).collect()
+        if len(rows) > limit:
+            return None
+        positive = {r["line"] for r in rows if r["list"] == "positive"}
+        negative = {r["line"] for r in rows if r["list"] == "negative"} - positive
+        return WordSets(tuple(sorted(positive)), tuple(sorted(negative)))
+
     def piece_polarity_sql(self, piece: str) -> str:
         """SQL for the polarity of one piece (a SQL expression or lambda variable)."""
         return (

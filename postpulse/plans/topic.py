@@ -45,7 +45,7 @@ class TopicInputs:
     def sets(self) -> WordSets | None:
         """The word lists as in-memory sets, loaded once (None when too large)."""
         if not self._sets_loaded:
-            self._sets = WordSets.load(self.words)
+            self._sets = WordSets.from_lines(self.lexicon)
             self._sets_loaded = True
         return self._sets
 

@@ -86,3 +86,11 @@ def test_score_of_joined_texts_is_sum_of_scores(spark):
 
 def test_stop_words_are_trimmed_and_lower_case(spark):
     assert [r["stop"] for r in stop_words(_lexicon(spark)).collect()] == ["the"]
+
+
+def test_word_sets_from_lines_equal_those_from_the_word_table(spark, tables_root):
+    from postpulse.sources.tables import read_table
+
+    lines = read_table(spark, f"{tables_root}/odd", "lexicon_lines")
+    assert WordSets.from_lines(lines) == WordSets.load(polarity_words(lines))
+    assert WordSets.from_lines(lines, limit=10) is None
