@@ -13,7 +13,7 @@ Two physical forms compute the same value:
 * the **join form** explodes pieces and joins them to the word table.  It
   has no limit on lexicon size and also explains each score token by token.
 
-``WordSets.load`` only returns the inline form for lexicons under a size
+``WordSets.load`` and ``WordSets.from_lines`` only return the inline form for lexicons under a size
 bound; beyond it callers use the join form.
 """
 

@@ -241,7 +241,7 @@ def rescore_store(spark: SparkSession, tables_dir: str, log_dir: str | None = No
     ensure_checkpoint_dir(spark)
     store = landed_store(spark, tables_dir, log_dir)
     words = _words(spark, tables_dir)
-    sets = WordSets.load(words)
+    sets = WordSets.from_lines(read_table(spark, tables_dir, "lexicon_lines"))
     rescored = rescore(store.current(), sets if sets is not None else words).checkpoint(eager=True)
     changed = rescored.where(F.col("changed")).select("id", "text", "date", F.col("new_score").alias("score"))
     store.upsert(changed)

@@ -388,12 +388,13 @@ def sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     rows = _usable_labelled(spark, tables_dir)
-    words = lexicon_source.polarity_words(read_table(spark, tables_dir, "lexicon_lines"))
+    lines = read_table(spark, tables_dir, "lexicon_lines")
+    words = lexicon_source.polarity_words(lines)
     texts = rows.groupBy(
         F.when(F.col("tweet_score") == "0", "negative").otherwise("positive").alias("label"),
         F.col("tweet_text").alias("text"),
     ).agg(F.count(F.lit(1)).alias("_n"))
-    sets = WordSets.load(words)
+    sets = WordSets.from_lines(lines)
     if sets is not None:
         scored = texts.withColumn("score", sets.score("text"))
     else:

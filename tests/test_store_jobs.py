@@ -146,5 +146,6 @@ def test_join_form_scoring_gives_the_same_answers(spark, tables_root, monkeypatc
     before = sorted(map(tuple, warehouse.sentiment_agreement(spark, tables_dir).collect()))
     # Word lists that do not fit in memory are applied by a join instead.
     monkeypatch.setattr(WordSets, "load", staticmethod(lambda *args, **kwargs: None))
+    monkeypatch.setattr(WordSets, "from_lines", staticmethod(lambda *args, **kwargs: None))
     after = sorted(map(tuple, warehouse.sentiment_agreement(spark, tables_dir).collect()))
     assert before == after
