@@ -19,7 +19,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans import lexicon, store, streams, topic, warehouse
 
@@ -27,16 +27,17 @@ MODULES = (topic, streams, store, warehouse, lexicon)
 
 
 def jobs() -> dict:
-    """Every job of the plans modules taking ``(spark, tables_dir)``."""
+    """Every job of the plans modules taking ``(spark, tables_dir)`` and returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters.values())
-            if len(params) >= 2 and [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
-                p.default is not inspect.Parameter.empty for p in params[2:]
-            ):
+            returns = fn.__annotations__.get("return")
+            if returns in ("DataFrame", DataFrame) and len(params) >= 2 and [p.name for p in params[:2]] == [
+                "spark", "tables_dir"
+            ] and all(p.default is not inspect.Parameter.empty for p in params[2:]):
                 found[name] = fn
     return found
 
