@@ -29,8 +29,10 @@ FOLDED_BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") +
 _POSITION_VALUES = _random.integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 # Words are maximal runs of bytes other than space, tab, LF, VT, FF and CR.
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# The same, with ASCII punctuation and control characters between words too.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -108,12 +110,14 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Words:
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, between: np.ndarray = WHITE_SPACE
+) -> Words:
     """Hash every word of a slice; ASCII capitals count as small letters unless told otherwise."""
     if len(data) == 0:
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, dtype=np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64))
-    space = _IS_SPACE[data]
+    space = between[data]
     after_space = np.empty_like(space)
     after_space[0], after_space[1:] = True, space[:-1]
     after_space[offsets[:-1][offsets[:-1] < len(data)]] = True
