@@ -14,6 +14,7 @@ from postpulse.llm.language import language_column, train_language_model
 from postpulse.llm.mixing import mix_documents
 from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.personal_data import KINDS, spans_column
+from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.url_rules import judge_urls, url_parts
 from postpulse.session import materialize, new_work_dir
 from postpulse.sources.tables import read_table
@@ -114,3 +115,11 @@ def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have flatter token shares, with their probabilities."""
     return mix_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")).drop("text")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that occur more than once."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"), length=400, keep_first=False)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
