@@ -14,7 +14,10 @@ the same anchor form a block.  Equal passages have equal anchors, wherever they
 
 * a block whose anchor occurs nowhere else holds no repeat;
 * a block that occurs as a whole elsewhere is all repeats;
-* only the rest is compared passage by passage, once for each distinct block.
+* of the rest, one copy of each distinct block is cut into cells of ``CELL`` passages, at
+  fixed distances from the anchor, and treated alike: a cell that occurs elsewhere is all
+  repeats, one whose inner bytes (those common to its passages) do not is none, and only
+  the few cells in between are compared passage by passage.
 """
 
 from __future__ import annotations
@@ -27,10 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.tables import write_table
 from postpulse.llm.words import RangeHash, as_long, text_slices
-from postpulse.session import materialize
 
 GRAM = 64
+CELL = 32
 # A slice's positions take the low bits of a sort key; longer documents are cut with an overlap.
 _POSITION_BITS = 24
 _PIECE = 1 << 23
@@ -47,10 +51,12 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Blocks of a slice: (text, start in the text, number of passages, anchor hash, hash of the block's bytes)."""
+    """Blocks of a slice: one array each for the text, the start in
+    the text, the number of passages, the anchor's distance from the start, the anchor's
+    hash and the hash of the block's bytes."""
     empty = np.zeros(0, dtype=np.int64)
     if len(data) < length:
-        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+        return empty, empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
     hashes = RangeHash(data)
     places = np.arange(len(data) - GRAM + 1)
     grams = hashes.of(places, places + GRAM)
@@ -59,11 +65,11 @@ def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchors)]
     inside = np.flatnonzero(np.arange(len(anchors)) + length <= offsets[text + 1])
     if not len(inside):
-        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+        return empty, empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
     cut = np.flatnonzero((np.diff(inside) != 1) | (np.diff(anchors[inside]) != 0) | (np.diff(text[inside]) != 0)) + 1
     first = inside[np.concatenate([[0], cut])]
     last = inside[np.concatenate([cut, [len(inside)]]) - 1]
-    return (text[first], first - offsets[text[first]], last - first + 1, grams[anchors[first]],
+    return (text[first], first - offsets[text[first]], last - first + 1, anchors[first] - first, grams[anchors[first]],
             hashes.of(first, last + length))
 
 
@@ -82,34 +88,74 @@ def _blocks_of(length: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, before, data, offsets in _pieces(batch.column("text"), length):
-                text, start, n, anchor, cover = find_blocks(data, offsets, length)
+                text, start, n, lead, anchor, cover = find_blocks(data, offsets, length)
                 rows = pa.array(first + text)
                 yield pa.record_batch({
                     **{c: batch.column(c).take(rows) for c in ("id", "k1", "k2")},
-                    "start": pa.array(start + before, pa.int64()), "n": pa.array(n, pa.int64()),
-                    "anchor": pa.array(as_long(anchor)), "cover": pa.array(as_long(cover))})
+                    "start": pa.array(start + before, pa.int64()), "n": pa.array(n, pa.int32()),
+                    "lead": pa.array(lead, pa.int32()), "anchor": pa.array(as_long(anchor)),
+                    "cover": pa.array(as_long(cover))})
     return blocks
 
 
+def _bytes_of(length: int):
+    """The bytes of each listed block of a text."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                data = batch.column("text")[row].as_py().encode()
+                blocks = pa.RecordBatch.from_struct_array(batch.column("blocks")[row].values)
+                found = [data[a : a + n + length - 1] for a, n in zip(*(blocks.column(c).to_pylist() for c in ("start", "n")))]
+                same = {c: pa.array([batch.column(c)[row].as_py()] * len(found), pa.int64()) for c in ("id", "k1", "k2")}
+                yield pa.record_batch({**same, **{c: blocks.column(c) for c in ("start", "n", "lead", "anchor", "cover")},
+                                       "bytes": pa.array(found, pa.binary())})
+    return cut
+
+
+def _cells_of(length: int):
+    """Cells of each block: passages ``a`` to ``b`` of it, with hashes of all their bytes and of those they share."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_all, lead_all = (batch.column(c).to_numpy().astype(np.int64) for c in ("n", "lead"))
+            for first, end, data, offsets in text_slices(batch.column("bytes")):
+                n, lead = n_all[first:end], lead_all[first:end]
+                lowest, highest = -lead // CELL, (n - 1 - lead) // CELL
+                many = highest - lowest + 1
+                block = np.repeat(np.arange(end - first), many)
+                cell = np.arange(len(block)) - np.repeat(np.cumsum(many) - many, many) + lowest[block]
+                start = cell * CELL + lead[block]
+                a, b = np.maximum(start, 0), np.minimum(start + CELL, n[block]) - 1
+                hashes, base = RangeHash(data), offsets[block]
+                rows = pa.array(first + block)
+                yield pa.record_batch({
+                    **{c: batch.column(c).take(rows) for c in ("id", "k1", "k2", "start", "anchor", "cover")},
+                    "cell": pa.array(cell, pa.int32()), "a": pa.array(a, pa.int32()), "b": pa.array(b, pa.int32()),
+                    "inner": pa.array(as_long(hashes.of(base + start + CELL - 1, base + start + length))),
+                    "whole": pa.array(as_long(hashes.of(base + a, base + b + length)))})
+    return cells
+
+
 def _passages_of(length: int):
-    """Hashes of all passages of the listed blocks, with their place."""
+    """Hashes of the single passages of the listed cells of each block."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                data = np.frombuffer(batch.column("text")[row].as_py().encode(), dtype=np.uint8)
-                blocks = batch.column("blocks")[row].values.flatten()
-                start, n, anchor, cover = (b.to_numpy() for b in blocks)
+            for first, end, data, offsets in text_slices(batch.column("bytes")):
                 hashes = RangeHash(data)
-                for some in np.array_split(np.arange(len(n)), max(1, int(n.sum()) >> 18)):
-                    which = np.repeat(some, n[some])
-                    at = np.arange(len(which)) - np.repeat(np.cumsum(n[some]) - n[some], n[some])
-                    place = start[which] + at
-                    yield pa.record_batch({
-                        "anchor": pa.array(anchor[which]), "cover": pa.array(cover[which]), "at": pa.array(at, pa.int64()),
-                        "passage": pa.array(as_long(hashes.of(place, place + length))),
-                        **{c: pa.array([batch.column(c)[row].as_py()] * len(which), pa.int64()) for c in ("id", "k1", "k2")},
-                        "place": pa.array(place, pa.int64())})
+                part = batch.column("cells").slice(first, end - first)
+                ranges = part.flatten()
+                block = np.repeat(np.arange(end - first), part.value_lengths().to_numpy())
+                a, b = (ranges.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+                n = b - a + 1
+                which = np.repeat(block, n)
+                at = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(a, n)
+                place = offsets[which] + at
+                rows = pa.array(first + which)
+                yield pa.record_batch({
+                    **{c: batch.column(c).take(rows) for c in ("id", "k1", "k2", "start", "anchor", "cover")},
+                    "at": pa.array(at, pa.int32()), "passage": pa.array(as_long(hashes.of(place, place + length)))})
     return passages
 
 
@@ -125,35 +171,56 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def repeated_ranges(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Byte ranges (array of start, end) to remove from each text that has any, by the text's keys k1 and k2."""
-    blocks = materialize(docs.select("id", "k1", "k2", "text").mapInArrow(
-        _blocks_of(length), "id long, k1 long, k2 long, start long, n long, anchor long, cover long"))
+    """Passages to remove from each text that has any, by the text's keys k1 and k2.
+
+    ``marks`` lists ranges (first and last) of passage starts, in bytes.
+    """
+    place = "id long, k1 long, k2 long, start long"
+    blocks = write_table(docs.select("id", "k1", "k2", "text").mapInArrow(
+        _blocks_of(length), f"{place}, n int, lead int, anchor long, cover long"), "repeat-blocks")
+    here = F.struct("id", "k1", "k2", "start")
     distinct = blocks.groupBy("anchor", "cover").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "k1", "k2", "start", "n")).alias("first"))
+        F.count("*").alias("copies"), F.min(F.struct("id", "k1", "k2", "start", "n", "lead")).alias("first"))
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("covers"), F.sum("copies").alias("uses")).filter("uses > 1")
-    shared = materialize(distinct.join(anchors, "anchor"))
+    shared = write_table(distinct.join(anchors, "anchor"), "repeat-anchors")
 
-    # Passage by passage, for one copy of each block that shares its anchor with different blocks.
+    # One copy of each block that shares its anchor with different blocks, with its bytes.
     wanted = (shared.filter("covers > 1").select("anchor", "cover", "first.*").groupBy("k1", "k2")
-              .agg(F.collect_list(F.struct("start", "n", "anchor", "cover")).alias("blocks")))
-    texts = docs.select("id", "k1", "k2", "text")
-    passages = materialize(
-        texts.join(wanted, ["k1", "k2"]).dropDuplicates(["k1", "k2"]).mapInArrow(
-            _passages_of(length),
-            "anchor long, cover long, at long, passage long, id long, k1 long, k2 long, place long"))
-    position = F.struct("id", "k1", "k2", "place")
+              .agg(F.collect_list(F.struct("start", "n", "lead", "anchor", "cover")).alias("blocks")))
+    pieces = write_table(
+        docs.select("id", "k1", "k2", "text").join(wanted, ["k1", "k2"]).dropDuplicates(["k1", "k2"])
+        .mapInArrow(_bytes_of(length), f"{place}, n int, lead int, anchor long, cover long, bytes binary"), "repeat-pieces")
+    cells = write_table(pieces.mapInArrow(
+        _cells_of(length), f"{place}, anchor long, cover long, cell int, a int, b int, inner long, whole long"), "repeat-cells")
+    kinds = cells.groupBy("anchor", "cell", "inner", "whole").agg(
+        F.count("*").alias("n_whole"), F.min(F.struct("id", "k1", "k2", "start", "cover")).alias("one"))
+    mixed = kinds.groupBy("anchor", "cell", "inner").agg(F.count("*").alias("n_kinds"))
+    judged = cells.join(kinds.join(mixed, ["anchor", "cell", "inner"]).filter("n_whole > 1 or n_kinds > 1"),
+                        ["anchor", "cell", "inner", "whole"])
+    is_one = F.col("cover") == F.col("one.cover")
+    repeats = judged.filter(~is_one if keep_first else F.col("n_whole") > 1).select("anchor", "cover", "a", "b")
+
+    listed = judged.filter(is_one & (F.col("n_kinds") > 1)).groupBy("anchor", "cover").agg(
+        F.collect_list(F.struct("a", "b")).alias("cells"))
+    passages = write_table(
+        pieces.join(listed, ["anchor", "cover"])
+        .mapInArrow(_passages_of(length), f"{place}, anchor long, cover long, at int, passage long"), "repeat-passages")
+    position = F.struct("id", "k1", "k2", F.col("start") + F.col("at"))
     classes = passages.groupBy("anchor", "passage").agg(F.count("*").alias("n"), F.min(position).alias("earliest")).filter("n > 1")
     again = passages.join(classes, ["anchor", "passage"])
     if keep_first:
         again = again.filter(position > F.col("earliest"))
-    partly = again.groupBy("anchor", "cover").agg(F.collect_list("at").alias("places"))
+    partly = (repeats.union(again.select("anchor", "cover", "at", "at")).groupBy("anchor", "cover")
+              .agg(F.collect_set(F.struct("a", "b")).alias("ranges")))
 
-    here = F.struct("id", "k1", "k2", "start", "n")
-    whole = (here > F.col("first")) if keep_first else (F.col("copies") > 1)
-    marked = (blocks.join(shared.select("anchor", "cover", "copies", "first"), ["anchor", "cover"])
-              .join(partly, ["anchor", "cover"], "left").filter(whole | F.col("places").isNotNull())
-              .select("k1", "k2", "start", "n", F.when(~whole, F.col("places")).alias("places")))
-    return marked.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "n", "places")).alias("marks"))
+    whole = (here > F.struct("first.id", "first.k1", "first.k2", "first.start")) if keep_first else F.col("copies") > 1
+    all_of_it = F.array(F.struct(F.lit(0).alias("a"), (F.col("n") - 1).alias("b")))
+    ranges = F.when(whole, all_of_it).otherwise(F.col("ranges"))
+    return (blocks.join(shared.select("anchor", "cover", "copies", "first"), ["anchor", "cover"])
+            .join(partly, ["anchor", "cover"], "left").filter(whole | F.col("ranges").isNotNull())
+            .select("k1", "k2", "start", F.explode(ranges).alias("r"))
+            .groupBy("k1", "k2").agg(F.collect_set(F.struct(
+                (F.col("start") + F.col("r.a")).alias("first"), (F.col("start") + F.col("r.b")).alias("last"))).alias("marks")))
 
 
 def remove_repeats(
@@ -182,13 +249,7 @@ def remove_repeats(
             sizes, spans, kept = [], [], []
             for item, found in zip(batch.column("text"), batch.column("marks").to_pylist()):
                 data = item.as_py().encode()
-                ranges = []
-                for mark in found or ():
-                    if mark["places"] is None:
-                        ranges.append((mark["start"], mark["start"] + mark["n"] - 1 + length))
-                    else:
-                        ranges += [(mark["start"] + at, mark["start"] + at + length) for at in mark["places"]]
-                ranges = _merged(ranges)
+                ranges = _merged([(mark["first"], mark["last"] + length) for mark in found or ()])
                 edges = [0, *(edge for r in ranges for edge in r), len(data)]
                 sizes.append(len(data))
                 spans.append([{"start": a, "end": b} for a, b in ranges])

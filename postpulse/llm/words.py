@@ -36,7 +36,7 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``max_bytes``.
+    """Cut a string or binary column into runs of rows of about ``max_bytes``.
 
     Yields (first row, end row, bytes, offsets); row ``first + i`` is
     ``bytes[offsets[i]:offsets[i + 1]]``.  Nulls are empty texts.  A text
@@ -44,7 +44,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if len(column) == 0:
         return
     _, offset_buffer, data_buffer = column.buffers()
