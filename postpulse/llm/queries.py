@@ -11,6 +11,7 @@ from postpulse.llm.archives import merge_captures, read_captures, write_archives
 from postpulse.llm.decontamination import find_leaks
 from postpulse.llm.fertility import VOCABULARY, judge_fertility
 from postpulse.llm.language import language_column, train_language_model
+from postpulse.llm.licenses import find_licenses
 from postpulse.llm.mixing import mix_documents
 from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.personal_data import KINDS, spans_column
@@ -123,3 +124,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that the documents state or quote, with the place of the best match."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
