@@ -169,7 +169,7 @@ def judge_fertility(
 
     def limit(measure: str, sign: int) -> Column:
         q = F.col(f"q_{measure}")
-        width = F.greatest(fence * (q[2] - q[0]), 0.01 * q[1]) * F.greatest(F.lit(1.0), F.sqrt(200 / words))
+        width = F.greatest(fence * (q[2] - q[0]), 0.01 * q[1]) * F.greatest(F.lit(1.0), F.sqrt(200 / F.greatest(words, F.lit(1))))
         return q[0] - width if sign < 0 else q[2] + width
 
     inside = ((F.col("chars_per_token") >= limit("chars_per_token", -1))

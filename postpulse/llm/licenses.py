@@ -27,10 +27,14 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def template_pairs(templates: Mapping[str, tuple[str, ...]]) -> list[tuple[str, np.ndarray]]:
-    """Licence name and sorted word pairs of each template, smallest first."""
+    """Licence name and sorted word pairs of each template, smallest first.
+
+    The first paragraph of a longer template counts on its own too, so that a header is
+    found at the top of a file of any length.
+    """
     out = []
     for name, texts in templates.items():
-        for text in texts:
+        for text in sorted({part for text in texts for part in (text, text.partition("\n\n")[0])}):
             data = np.frombuffer(text.encode(), dtype=np.uint8)
             out.append((name, np.unique(_pairs(hash_words(data, np.array([0, len(data)]), between=PUNCTUATION))[0])))
     return sorted(out, key=lambda t: (len(t[1]), t[0]))

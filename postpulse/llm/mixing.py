@@ -25,6 +25,7 @@ from postpulse.session import materialize
 # Values of one margin with a target of their own; all others share one cell value.
 MAX_VALUES = 1000
 OTHER = "(other)"
+ADDED = ("mix_topic", "mix_tokens", "mix_probability")
 SKETCH_SIZE = 64
 
 
@@ -95,8 +96,7 @@ def sketch_column(text_col: str = "text") -> Column:
 
 
 def _pooled(column: str, values: list[str]) -> Column:
-    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    return F.when(text.isin(values), text).otherwise(F.lit(OTHER)) if values else F.lit(OTHER)
+    return F.when(F.col(column).isin(values), F.col(column)).otherwise(F.lit(OTHER)) if values else F.lit(OTHER)
 
 
 def mix_documents(
@@ -128,19 +128,22 @@ def mix_documents(
     n_docs = docs.count()
     if n_docs == 0:
         return docs.withColumns({"mix_topic": F.lit("0"), "mix_tokens": F.lit(0).cast("long"), "mix_probability": F.lit(share)})
+    docs = docs.drop(*ADDED)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     few = docs.filter(draw < topic_texts / n_docs) if n_docs > topic_texts else docs
     learning = materialize(few.select(array_to_vector(sketch_column(text_col)["sketch"]).alias("features")))
     topics = KMeans(k=n_topics, seed=seed, maxIter=10).fit(learning).setPredictionCol("_topic")
 
     def described(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("_s", sketch_column(text_col))
-        named = named.withColumns({"mix_tokens": F.col("_s.tokens"), "features": array_to_vector("_s.sketch")})
-        return topics.transform(named).withColumn("mix_topic", F.col("_topic").cast("string"))
+        """Each row whole in ``row``, with its tokens, topic and margin values beside it."""
+        beside = rows.select(F.struct("*").alias("row"), sketch_column(text_col).alias("s")).select(
+            "row", F.col("s.tokens").alias("mix_tokens"), array_to_vector("s.sketch").alias("features"),
+            *(F.coalesce(F.col("row")[m].cast("string"), F.lit("")).alias(m) for m in margins))
+        return topics.transform(beside).withColumn("mix_topic", F.col("_topic").cast("string")).drop("features", "_topic")
 
-    slim = materialize(described(docs.select(*{m: docs[m] for m in margins}.values(), id_col, text_col))
+    slim = materialize(described(docs.select(*dict.fromkeys([*margins, text_col])))
                        .groupBy(*margins, "mix_topic").agg(F.sum("mix_tokens").alias("tokens")))
-    values = {m: [r[0] for r in slim.groupBy(F.coalesce(F.col(m).cast("string"), F.lit("")).alias(m))
+    values = {m: [r[0] for r in slim.groupBy(m)
                   .agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), m).limit(MAX_VALUES).collect()] for m in margins}
     keys = {f"_{m}": _pooled(m, values[m]) for m in margins}
     cells = slim.withColumns(keys).groupBy(*keys, "mix_topic").agg(F.sum("tokens").alias("tokens")).toPandas()
@@ -149,7 +152,7 @@ def mix_documents(
     raked = rake(cells, targets or tempered_targets(cells, [*names.values()], power), share)
     chances = docs.sparkSession.createDataFrame(
         raked.cells.rename(columns={v: k for k, v in names.items()})[[*names, "probability"]])
-    return (described(docs).withColumns(keys).join(F.broadcast(chances), [*names], "left")
-            .withColumn("mix_probability", F.coalesce("probability", F.lit(share)))
-            .filter(draw < F.col("mix_probability"))
-            .select(*[c for c in docs.columns if not c.startswith("mix_")], "mix_topic", "mix_tokens", "mix_probability"))
+    drawn = (described(docs.withColumn("_draw", draw)).withColumns(keys).join(F.broadcast(chances), [*names], "left")
+             .withColumn("mix_probability", F.coalesce("probability", F.lit(share)))
+             .filter(F.col("row._draw") < F.col("mix_probability")))
+    return drawn.select(*(F.col("row")[c].alias(c) for c in docs.columns), *ADDED)

@@ -197,7 +197,7 @@ def near_duplicate_classes(
     chosen = dealt.join(reps.select("rep", "n_copies", "k1", "k2"), "rep")
     named = texts.select(F.col("id").alias("rep"), "text", F.xxhash64("text").alias("k1"),
                          F.xxhash64(F.lit(1), "text").alias("k2"))
-    with_text = (chosen.join(named, ["rep", "k1", "k2"])
+    with_text = (chosen.join(named, ["rep", "k1", "k2"]).dropDuplicates(["rep", "k1", "k2", "first", "second"])
                  .select("root", "first", "second", "block", "rep", "n_copies", "text"))
     compared = materialize(
         with_text.groupBy("root", "first", "second")
