@@ -25,9 +25,8 @@ MAX_BITS_PER_BYTE = 6.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that have no letter or are in no language that the labelled documents teach."""
     model = train_language_model(language_fold(docs).filter("not held_out"))
-    guess = docs.withColumn("_guess", language_column(model))
-    return guess.filter((F.col("_guess.lang") != UNKNOWN) & (F.col("_guess.bits_per_byte") <= MAX_BITS_PER_BYTE)).select(
-        *map(docs.__getitem__, docs.columns))
+    guess = language_column(model)
+    return docs.filter((guess["lang"] != UNKNOWN) & (guess["bits_per_byte"] <= MAX_BITS_PER_BYTE))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; a document without an id can't be named and stays."""
     leaks = write_table(find_leaks(docs, split_items(read_table(spark, tables_dir, "benchmark"))).select("doc_id"), "leaks")
     return docs.join(leaks, "doc_id", "left_anti")
 
