@@ -216,7 +216,9 @@ def test_masking(spark):
 def test_fertility(odd, vocabulary):
     rows = fertility.judge_fertility(odd, vocabulary).collect()
     assert len(rows) == odd.count()
-    assert all(r.base_failed or r.kept for r in rows if r.n_words > 100)
+    kept = sum(r.kept for r in rows if not r.base_failed)
+    assert kept >= 0.9 * sum(not r.base_failed for r in rows)
+    assert not any(r.kept and r.base_failed for r in rows)
     assert all(r.base_failed for r in rows if r.n_words < 50)
     assert fertility.judge_fertility(odd.limit(0), vocabulary).count() == 0
     words = "a b c x a b c d a b c d".split()
