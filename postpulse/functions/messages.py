@@ -12,6 +12,8 @@ and in Structured Streaming.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 _JSON_SPACE = "[ \\t\\r\\n]*"
+# Stands behind every message while it is parsed; no message can contain it.
+_END = uuid.uuid4().hex
 
 
 def utf8_text(value: Column) -> Column:
@@ -36,16 +40,24 @@ def utf8_text(value: Column) -> Column:
 
 
 def json_value(text: Column) -> Column:
-    """The text parsed as one JSON value (VARIANT), or null if malformed."""
-    return F.try_parse_json(text)
+    """The text parsed as JSON (VARIANT), for the functions below; null if malformed.
+
+    Spark's parser stops after the first value and ignores what follows.  So the text is
+    parsed as the first element of a list that ends with a mark of our own: the mark is
+    the second element only if the text is exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def json_field(parsed: Column, name: str, kind: str) -> Column:
+    """A field of the parsed object (a dotted path), or null if it is absent or of another type."""
+    return F.try_variant_get(parsed, f"$[0].{name}", kind)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is a single well-formed JSON object."""
-    return (
-        parsed.isNotNull()
-        & text.rlike("^" + _JSON_SPACE + "\\{")
-        & text.rlike("\\}" + _JSON_SPACE + "$")
+    """True when the text is exactly one well-formed JSON object."""
+    return F.coalesce(
+        (F.try_variant_get(parsed, "$[1]", "string") == _END) & text.rlike("^" + _JSON_SPACE + "\\{"), F.lit(False)
     )
 
 
@@ -54,7 +66,7 @@ def json_field_type(parsed: Column, name: str) -> Column:
 
     Null when the field is absent.  Field names are matched exactly.
     """
-    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    return F.schema_of_variant(json_field(parsed, name, "variant"))
 
 
 def rejection_reason(value: Column, text: Column, parsed: Column) -> Column:
@@ -102,10 +114,10 @@ def parse_status(df, value_col: str = "value"):
     parsed = F.col("_parsed")
     fields = F.struct(
         rejection_reason(value, text, parsed).alias("reason"),
-        F.try_variant_get(parsed, "$.Id", "string").alias("id"),
-        F.try_variant_get(parsed, "$.Text", "string").alias("text"),
-        F.try_variant_get(parsed, "$.CreatedAt", "bigint").alias("created_at"),
-        F.try_variant_get(parsed, "$.User.Id", "string").alias("author"),
+        json_field(parsed, "Id", "string").alias("id"),
+        json_field(parsed, "Text", "string").alias("text"),
+        json_field(parsed, "CreatedAt", "bigint").alias("created_at"),
+        json_field(parsed, "User.Id", "string").alias("author"),
     )
     rest = [c for c in df.columns if c not in ("value_text", "reason", "id", "text", "created_at", "author", "date")]
     return (

@@ -7,8 +7,7 @@ other.  Listed words keep their polarity (+1 / -1).  Each round:
 2. an unlisted word's value is the mean value of the posts that contain
    it (only words seen in at least ``min_posts`` posts take part).
 
-Rounds repeat until no unlisted value moves by more than ``tolerance`` or
-``max_rounds`` is reached.  Every round is two joins and two partially
+Rounds repeat until no unlisted value moves by more than ``tolerance``.  Every round is two joins and two partially
 merged aggregations; no pairs of words are ever formed, so a word that
 occurs in a third of all posts costs no more than any other.  The value
 table is checkpointed every round to keep the plan short.
@@ -24,6 +23,9 @@ from postpulse.functions.text import space_pieces
 # A candidate word: letters, with inner hyphens or apostrophes.
 CANDIDATE_PATTERN = "^\\p{L}+([-'’]\\p{L}+)*$"
 
+# Propagation settles within tens of rounds; far more mean that it never will.
+MAX_ROUNDS = 500
+
 
 def post_words(posts: DataFrame) -> DataFrame:
     """Distinct ``(id, word)``: the space-separated pieces of each post that look like words."""
@@ -35,12 +37,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df
 
 
-def expand(posts: DataFrame, polarity_words: DataFrame, min_posts: int = 5, max_rounds: int = 8,
-           tolerance: float = 1e-2, min_weight: float = 0.1) -> DataFrame:
+def expand(posts: DataFrame, polarity_words: DataFrame, min_posts: int = 1,
+           tolerance: float = 1e-2, min_weight: float = 0.0) -> DataFrame:
     """``word, polarity, weight, n_posts, rounds, converged`` for newly found words.
 
     ``weight`` is the propagated value in [-1, 1]; ``polarity`` its sign.
-    Only unlisted words with ``|weight| >= min_weight`` are returned.
+    Only unlisted words that got a weight, of at least ``min_weight``
+    either way, are returned.  Values still moving after ``MAX_ROUNDS``
+    rounds are an error, never a result.
     """
     edges = _checkpoint(post_words(posts))
     support = edges.groupBy("word").agg(F.count(F.lit(1)).alias("n_posts"))
@@ -53,8 +57,10 @@ def expand(posts: DataFrame, polarity_words: DataFrame, min_posts: int = 5, max_
     candidate_edges = _checkpoint(edges.join(candidates.select("word"), "word", "left_semi"))
     values = candidates.select("word", F.lit(0.0).alias("value"))
     rounds, converged = 0, False
-    while rounds < max_rounds and not converged:
+    while not converged:
         rounds += 1
+        if rounds > MAX_ROUNDS:
+            raise RuntimeError(f"word values still move after {MAX_ROUNDS} rounds; try a larger tolerance")
         known = seeds.unionByName(values)
         post_value = edges.join(known, "word").groupBy("id").agg(F.avg("value").alias("post_value"))
         new_values = candidate_edges.join(post_value, "id").groupBy("word").agg(F.avg("post_value").alias("value"))
@@ -69,7 +75,7 @@ def expand(posts: DataFrame, polarity_words: DataFrame, min_posts: int = 5, max_
         converged = moved is None or moved <= tolerance
     return (
         values.join(candidates, "word")
-        .where(F.abs(F.col("value")) >= min_weight)
+        .where((F.col("value") != 0) & (F.abs(F.col("value")) >= min_weight))
         .select(
             "word",
             F.when(F.col("value") > 0, 1.0).otherwise(-1.0).alias("polarity"),

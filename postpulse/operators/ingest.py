@@ -18,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.messages import DELETE_TOPIC, STATUS_TOPIC, epoch_ms_to_day, parse_status, seq_number
+from postpulse.functions.messages import (
+    DELETE_TOPIC, STATUS_TOPIC, epoch_ms_to_day, is_json_object, json_field, json_field_type, json_value, parse_status,
+    seq_number, utf8_text,
+)
 from postpulse.operators.scoring import WordSets, score_posts
 
 SCORED_COLUMNS = ["partition", "offset", "id", "text", "date", "score"]
@@ -98,10 +101,7 @@ def latest_seq(scored: DataFrame) -> DataFrame:
 
 def delete_notices(messages: DataFrame) -> DataFrame:
     """Delete notices with an integer ``StatusId``: ``status_id`` (as digits), ``timestamp``."""
-    notices = messages.where(F.col("topic") == DELETE_TOPIC).withColumn(
-        "_v", F.try_parse_json(F.make_valid_utf8(F.col("value").cast("string")))
-    )
-    status_type = F.schema_of_variant(F.try_variant_get("_v", "$.StatusId", "variant"))
-    return notices.where(status_type == "BIGINT").select(
-        F.try_variant_get("_v", "$.StatusId", "string").alias("status_id"), "timestamp"
-    )
+    notices = messages.where(F.col("topic") == DELETE_TOPIC).withColumn("_text", utf8_text(F.col("value")))
+    notices = notices.withColumn("_v", json_value(F.col("_text")))
+    is_notice = is_json_object(F.col("_text"), F.col("_v")) & (json_field_type(F.col("_v"), "StatusId") == "BIGINT")
+    return notices.where(is_notice).select(json_field(F.col("_v"), "StatusId", "string").alias("status_id"), "timestamp")

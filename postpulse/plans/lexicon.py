@@ -26,7 +26,7 @@ FROM lexicon_lines WHERE list IN ('positive', 'negative') GROUP BY line
 """
 
 
-def lexicon_expansion(spark: SparkSession, tables_dir: str, min_posts: int = 5, max_rounds: int = 8) -> DataFrame:
+def lexicon_expansion(spark: SparkSession, tables_dir: str, min_posts: int = 1) -> DataFrame:
     """Candidate new list entries: unlisted words whose co-occurrence with listed words gives them a polarity.
 
     Runs over the current posts of the topic; see
@@ -36,7 +36,7 @@ def lexicon_expansion(spark: SparkSession, tables_dir: str, min_posts: int = 5,
 
     ensure_checkpoint_dir(spark)
     inputs = TopicInputs(spark, tables_dir)
-    return expansion.expand(inputs.current(), inputs.words, min_posts=min_posts, max_rounds=max_rounds)
+    return expansion.expand(inputs.current(), inputs.words, min_posts=min_posts)
 
 
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,21 +30,14 @@ def landed_topic(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/post_messages.parque[t]"
 
 
-def _setup(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, in_memory: bool = False):
+def _setup(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str):
     """Inputs, word lists and work folder of a stream job.
 
-    Ingest jobs score inside ``foreachBatch`` and fall back to the word
-    table (join form) when the lists are too large to hold in memory; the
-    live reports score inside the streaming plan and need the in-memory
-    form.
+    The word lists are in-memory sets, or the word table itself when they are
+    too large for that; jobs then score with a join inside ``foreachBatch``.
     """
     inputs = TopicInputs(spark, tables_dir)
-    sets = inputs.sets
-    if sets is None:
-        if in_memory:
-            raise ValueError("word lists too large to score inside a streaming plan")
-        sets = inputs.words
-    return inputs, sets, work_dir or new_work_dir(spark, label)
+    return inputs, inputs.sets or inputs.words, work_dir or new_work_dir(spark, label)
 
 
 def stream_ingest_posts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -123,9 +116,13 @@ FROM status_checked GROUP BY 1
 
 def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, deltas, report,
           payload: tuple[str, ...] = views.FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
-    inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, label, in_memory=True)
-    view = views.LiveView(spark, deltas(inputs), report, f"{work_dir}/deltas", f"{work_dir}/checkpoint")
-    changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), sets,
+    inputs, _, work_dir = _setup(spark, tables_dir, work_dir, label)
+    words = None
+    if "score" in payload and inputs.sets is None:
+        # Keep the text instead of the score, which the view adds per micro-batch.
+        payload, words = tuple(dict.fromkeys([*(c for c in payload if c != "score"), "text"])), inputs.words
+    view = views.LiveView(spark, deltas(inputs), report, f"{work_dir}/deltas", f"{work_dir}/checkpoint", words)
+    changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), inputs.sets,
                               tasks=spark.sparkContext.defaultParallelism, payload=payload,
                               keyword_rows=keyword_rows)
     view.start(changes).awaitTermination()

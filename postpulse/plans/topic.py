@@ -174,7 +174,7 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     inputs = TopicInputs(spark, tables_dir)
     work_dir = work_dir or new_work_dir(spark, "ingest")
-    job = stream_ingest.IngestJob(spark, inputs.sets, f"{work_dir}/posts", f"{work_dir}/quarantine",
+    job = stream_ingest.IngestJob(spark, inputs.sets or inputs.words, f"{work_dir}/posts", f"{work_dir}/quarantine",
                                   f"{work_dir}/checkpoint", strict=strict)
     job.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
     return job.quarantine()

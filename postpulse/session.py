@@ -20,6 +20,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A field that occurs twice does not make a message malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

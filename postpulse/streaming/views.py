@@ -32,7 +32,7 @@ from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.sentiment import by_sign
 from postpulse.functions.text import keyword_words, raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
-from postpulse.operators.scoring import WordSets
+from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.session import ensure_folder
 
 # Per-post state can reach one entry per post ever seen: RocksDB keeps it on
@@ -84,14 +84,15 @@ def _latest_changes_fn(payload: tuple[str, ...]):
     return latest_changes
 
 
-def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None,
+def changelog(stream: DataFrame, sets: WordSets | None, tasks: int | None = None,
               payload: tuple[str, ...] = FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
     """Signed changes of current posts: ``id, sign`` and the ``payload`` columns.
 
     Only the payload is kept in the per-post state, so a report that needs
     no text keeps none.  ``keywords`` (the keywords a post matches, from
     ``keyword_rows`` of a small keyword table) is computed per message
-    before the state.  ``tasks`` spreads a source with few partitions (a
+    before the state.  ``sets`` are only needed for a payload with the score.
+    ``tasks`` spreads a source with few partitions (a
     landed file) over that many tasks before parsing.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
@@ -102,7 +103,9 @@ def changelog(stream: DataFrame, sets: WordSets, tasks: int | None = None,
     scored = ingest.accepted(parsed).select(
         "id", "date", "text",
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-    ).withColumn("score", sets.score("text"))
+    )
+    if "score" in payload:
+        scored = scored.withColumn("score", sets.score("text"))
     if "keywords" in payload:
         with_words = scored.withColumn("_words", keyword_words(F.col("text")))
         scored = with_words.withColumn("keywords", keyword_ops.matched_keywords(F.col("_words"), keyword_rows))
@@ -180,9 +183,15 @@ def keyword_report(deltas: DataFrame) -> DataFrame:
 
 
 class LiveView:
-    """A report kept current from the changelog, one delta partition per micro-batch."""
+    """A report kept current from the changelog, one delta partition per micro-batch.
+
+    With ``words`` (a word table too large to hold in memory) the changes
+    come without a score and are scored here, by a join per micro-batch.
+    """
 
-    def __init__(self, spark: SparkSession, deltas, report, delta_dir: str, checkpoint_dir: str):
+    def __init__(self, spark: SparkSession, deltas, report, delta_dir: str, checkpoint_dir: str,
+                 words: DataFrame | None = None):
+        self.words = words
         self.spark = spark
         self.deltas = deltas
         self.report = report
@@ -193,6 +202,19 @@ class LiveView:
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Write this micro-batch's summed changes under its batch id."""
+        if self.words is not None:
+            # The join reads the changes twice; the state must only be asked once.
+            changes = changes.withColumn("_key", F.concat_ws(":", "sign", "id")).persist()
+            scored = score_posts(changes, self.words, key="_key")
+        else:
+            scored = changes
+        try:
+            self._write(scored, batch_id)
+        finally:
+            if self.words is not None:
+                changes.unpersist()
+
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
         (
             self.deltas(changes)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -40,7 +40,7 @@ objects = st.dictionaries(names, field_values, max_size=5)
 def messages(draw):
     obj = draw(objects)
     raw = json.dumps(obj).encode()
-    how = draw(st.sampled_from(["plain", "plain", "plain", "cut", "bytes", "array", "envelope", "none"]))
+    how = draw(st.sampled_from(["plain", "plain", "plain", "cut", "bytes", "array", "envelope", "none", "tail", "repeat"]))
     if how == "cut" and len(raw) > 2:
         raw = raw[: draw(st.integers(1, len(raw) - 1))]
     elif how == "bytes":
@@ -51,6 +51,10 @@ def messages(draw):
         raw = json.dumps({"schema": {}, "payload": obj}).encode()
     elif how == "none":
         raw = None
+    elif how == "tail":
+        raw += draw(st.sampled_from([b" junk }", b'{"x":2}', b', {"x":2}', b"]", b"}", b' \n', b',"a"]']))
+    elif how == "repeat":
+        raw = b'{"extra":1,"extra":2' + (b"," if obj else b"") + raw[1:]
     return raw
 
 
