@@ -27,9 +27,9 @@ from postpulse.operators.scoring import WordSets, score_posts
 SCORED_COLUMNS = ["partition", "offset", "id", "text", "date", "score"]
 
 
-def status_messages(messages: DataFrame) -> DataFrame:
-    """Messages of the status topic with parse results (see ``parse_status``)."""
-    return parse_status(messages.where(F.col("topic") == STATUS_TOPIC))
+def status_messages(messages: DataFrame, topics: tuple[str, ...] = (STATUS_TOPIC,)) -> DataFrame:
+    """Messages of the status topics with parse results (see ``parse_status``)."""
+    return parse_status(messages.where(F.col("topic").isin(*topics)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

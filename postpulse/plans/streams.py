@@ -23,6 +23,7 @@ from postpulse.operators import keywords as keyword_ops
 from postpulse.session import new_work_dir
 from postpulse.streaming import ingest as stream_ingest
 from postpulse.streaming import views
+from postpulse.streaming.topics import TopicsIngestJob
 
 
 def landed_topic(tables_dir: str) -> str:
@@ -168,3 +169,26 @@ def stream_keyword_daily_volume(spark: SparkSession, tables_dir: str, work_dir:
 
 
 STREAM_KEYWORD_DAILY_VOLUME_SQL = KEYWORD_DAILY_VOLUME_SQL
+
+
+def stream_topics_ingest(spark: SparkSession, tables_dir: str, topics: str = "feed_street,feed_sweets,feed_noodles",
+                         work_dir: str | None = None) -> DataFrame:
+    """Stream the listed status topics of ``feed_messages`` into one keyed post table; return its current rows."""
+    _, words, work_dir = _setup(spark, tables_dir, work_dir, "topics_ingest")
+    job = TopicsIngestJob(spark, topics, words, f"{work_dir}/posts", f"{work_dir}/quarantine", f"{work_dir}/checkpoint")
+    job.start(stream_ingest.topic_stream(spark, f"{tables_dir.rstrip('/')}/feed_messages.parque[t]")).awaitTermination()
+    return job.current()
+
+
+# The rules for post_messages, over the listed topics of feed_messages and in their order.
+STREAM_TOPICS_INGEST_SQL = "WITH " + (
+    SCORED_CTE.replace("post_messages", "feed_messages")
+    .replace("topic = 'posts_status'", "topic IN ('feed_street', 'feed_sweets', 'feed_noodles')")
+    .replace('"partition", "offset"', 'topic, "partition", "offset"')
+    .replace('p."partition", p."offset"', 'p.topic, p."partition", p."offset"')
+) + """
+SELECT id, text, date, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM scored
+) WHERE rn = 1
+"""

@@ -30,6 +30,7 @@ POSTS_SCHEMA = "id STRING, text STRING, date STRING, score DOUBLE"
 
 SCHEMAS = {
     "post_messages": MESSAGES_SCHEMA,
+    "feed_messages": MESSAGES_SCHEMA,
     "post_versions": VERSIONS_SCHEMA,
     "post_cells": CELLS_SCHEMA,
     "warehouse_posts": WAREHOUSE_SCHEMA,
@@ -60,7 +61,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 # Tables whose rows feed CPU-heavy work (JSON parsing, regular expressions,
 # scoring); the small lookup tables (word lists, keywords) are read as they are.
-HEAVY_TABLES = {"post_messages", "post_versions", "post_cells", "warehouse_posts", "labelled_posts"}
+HEAVY_TABLES = {"post_messages", "feed_messages", "post_versions", "post_cells", "warehouse_posts", "labelled_posts"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

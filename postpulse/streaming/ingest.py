@@ -96,8 +96,9 @@ class IngestJob:
 
     def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, table_dir: str, quarantine_dir: str,
                  checkpoint_dir: str, keywords: DataFrame | None = None, strict: bool = False,
-                 compact_every: int | None = 100):
+                 compact_every: int | None = 100, topic: str = STATUS_TOPIC):
         self.spark = spark
+        self.topic = topic
         self.compact_every = compact_every
         self.sets = sets
         self.store = KeyedStore(spark, table_dir, order=STREAM_ORDER)
@@ -109,7 +110,7 @@ class IngestJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: quarantine the rejects, upsert the latest accepted version of each id."""
         # Parse once; both the quarantine and the upsert read the cached result.
-        parsed = ingest.status_messages(spread(batch)).persist()
+        parsed = ingest.status_messages(spread(batch), (self.topic,)).persist()
         try:
             good, bad = scored_batch(batch, self.sets, self.keywords, parsed=parsed)
             if self.strict:

@@ -85,7 +85,7 @@ def _latest_changes_fn(payload: tuple[str, ...]):
 
 
 def changelog(stream: DataFrame, sets: WordSets | None, tasks: int | None = None,
-              payload: tuple[str, ...] = FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
+              payload: tuple[str, ...] = FULL_PAYLOAD, keyword_rows=None, topic: str = STATUS_TOPIC) -> DataFrame:
     """Signed changes of current posts: ``id, sign`` and the ``payload`` columns.
 
     Only the payload is kept in the per-post state, so a report that needs
@@ -96,10 +96,10 @@ def changelog(stream: DataFrame, sets: WordSets | None, tasks: int | None = None
     landed file) over that many tasks before parsing.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
-    status = stream.where(F.col("topic") == STATUS_TOPIC)
+    status = stream.where(F.col("topic") == topic)
     if tasks:
         status = status.repartition(tasks)
-    parsed = ingest.status_messages(status)
+    parsed = ingest.status_messages(status, (topic,))
     scored = ingest.accepted(parsed).select(
         "id", "date", "text",
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),

@@ -10,7 +10,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLES = ["post_messages", "post_versions", "post_cells", "warehouse_posts", "labelled_posts",
+TABLES = ["post_messages", "feed_messages", "post_versions", "post_cells", "warehouse_posts", "labelled_posts",
           "lexicon_lines", "tracked_keywords"]
 
 

@@ -98,3 +98,25 @@ def test_ingest_scores_with_the_word_table_when_lists_are_large(spark, tables_ro
     job = stream_ingest.IngestJob(spark, inputs.words, f"{folder}/posts", f"{folder}/quarantine", f"{folder}/cp")
     job.start(stream_ingest.topic_stream(spark, src, files_per_trigger=1)).awaitTermination()
     assert_same_rows(job.current().toPandas(), inputs.current().toPandas())
+
+
+def test_topics_ingest_ignores_batch_cuts_and_list_order(spark, tables_root):
+    """The topic read file by file over two runs, with the list turned around, gives the same table."""
+    from postpulse.plans import streams
+    from postpulse.session import new_work_dir
+    from postpulse.streaming.ingest import topic_stream
+    from postpulse.streaming.topics import TopicsIngestJob
+
+    tables_dir = f"{tables_root}/sf0.001"
+    want = sorted(map(str, streams.stream_topics_ingest(spark, tables_dir).collect()))
+    inputs = streams.TopicInputs(spark, tables_dir)
+    work, landed = new_work_dir(spark, "topics-test"), new_work_dir(spark, "topics-landed")
+    messages = spark.read.parquet(f"{tables_dir}/feed_messages.parquet")
+    for part in range(2):
+        messages.where(f"offset % 2 = {part}").repartition(2).write.mode("append").parquet(landed)
+        job = TopicsIngestJob(spark, "feed_noodles, feed_sweets,feed_street", inputs.sets, f"{work}/posts", f"{work}/rejects",
+                              f"{work}/checkpoint")
+        job.start(topic_stream(spark, landed, files_per_trigger=1)).awaitTermination()
+    assert sorted(map(str, job.current().collect())) == want
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert {r[0] for r in rejects.select("topic").distinct().collect()} <= set(job.topics) and rejects.count() > 0
