@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.sizing import broadcast_if_small
 from postpulse.session import materialize
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -175,6 +176,8 @@ def judge_fertility(
     inside = ((F.col("chars_per_token") >= limit("chars_per_token", -1))
               & (F.col("fallback_share") <= limit("fallback_share", 1))
               & (F.col("token_entropy") >= limit("token_entropy", -1)))
+    # A few languages hold all rows, so the small side is sent along once its size is known.
+    quartiles = broadcast_if_small(materialize(quartiles), 10_000)
     return (measured.join(quartiles, "band", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
             .select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
