@@ -102,7 +102,7 @@ def epoch_ms_to_day(ms: Column) -> Column:
 
 
 def parse_status(df, value_col: str = "value"):
-    """Add ``value_text``, ``reason``, ``id``, ``text``, ``created_at``, ``author``, ``date``.
+    """Add ``value_text``, ``reason``, ``id``, ``text``, ``created_at``, ``author``, ``reply_to``, ``date``.
 
     ``reason`` is null for accepted messages; the field columns are only
     meaningful for accepted ones.  The JSON is parsed once per message: the
@@ -118,8 +118,10 @@ def parse_status(df, value_col: str = "value"):
         json_field(parsed, "Text", "string").alias("text"),
         json_field(parsed, "CreatedAt", "bigint").alias("created_at"),
         json_field(parsed, "User.Id", "string").alias("author"),
+        json_field(parsed, "InReplyToStatusId", "string").alias("reply_to"),
     )
-    rest = [c for c in df.columns if c not in ("value_text", "reason", "id", "text", "created_at", "author", "date")]
+    added = ("value_text", "reason", "id", "text", "created_at", "author", "reply_to", "date")
+    rest = [c for c in df.columns if c not in added]
     return (
         df.withColumn("value_text", utf8_text(value))
         .withColumn("_parsed", json_value(text))

@@ -47,10 +47,10 @@ def score_messages(messages: DataFrame, polarity_words: DataFrame, sets: WordSet
 
     Columns: ``partition, offset, id, text, date, score`` plus
     ``created_at``, ``timestamp``, ``author`` (the account id, if any),
-    ``day`` and ``seq`` (the total message order).
+    ``reply_to`` (the id of the post it answers, if any), ``day`` and ``seq`` (the total message order).
     """
     good = accepted(status_messages(messages)).select(
-        "partition", "offset", "timestamp", "id", "text", "created_at", "author", "date",
+        "partition", "offset", "timestamp", "id", "text", "created_at", "author", "reply_to", "date",
         epoch_ms_to_day(F.col("created_at")).alias("day"),
         seq_number(F.col("partition"), F.col("offset")).alias("seq"),
     )

@@ -18,7 +18,9 @@ pushed below the aggregation into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.session import ensure_folder
@@ -66,6 +68,24 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def change_feed(versions: DataFrame) -> DataFrame:
+    """Per batch, the ids whose state it changed: ``batch_id, id, change, text, date, score``.
+
+    ``change`` is ``insert``, ``update`` or ``delete`` (values null then).  Writing equal
+    values again or deleting an absent id is no change.  Versions are first reduced to one
+    per id and batch, so an id's history is as long as the number of batches at most.
+    """
+    values = F.struct("text", "date", "score", "deleted")
+    states = versions.groupBy("id", "batch_id").agg(F.max_by(values, "seq").alias("now"))
+    before = F.lag("now").over(Window.partitionBy("id").orderBy("batch_id"))
+    steps = states.withColumn("old", before).withColumn("was_absent", F.coalesce(F.col("old.deleted"), F.lit(True)))
+    gone = F.col("now.deleted")
+    change = (F.when(gone & F.col("was_absent"), None).when(gone, "delete").when(F.col("was_absent"), "insert")
+              .when(~F.col("now").eqNullSafe(F.col("old")), "update"))
+    return steps.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "batch_id", "id", "change", *[F.when(~gone, F.col(f"now.{c}")).alias(c) for c in POST_COLUMNS[1:]])
+
+
 def key_get(current: DataFrame, key: str) -> DataFrame:
     """The current row of one id as ``id, text``; no row when absent or deleted."""
     return current.where(F.col("id") == F.lit(key)).select("id", "text")
@@ -119,7 +139,8 @@ class KeyedStore:
     snapshot under ``<log_dir>/_snapshots/upto=<batch>`` (hidden from the
     batch folder's own listing); reads then take the newest snapshot plus
     the batches after it, so their cost follows the live data, not the
-    whole history.
+    whole history.  Batches with a negative id stand outside that sequence
+    (repaired messages written later) and are always read.
     """
 
     def __init__(self, spark: SparkSession, log_dir: str, base: list[str] | None = None,
@@ -148,15 +169,15 @@ class KeyedStore:
         return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_dir)
 
     def snapshot_points(self) -> list[int]:
-        """Batches up to which snapshots exist (a read of partition values only)."""
-        return sorted(int(r[0]) for r in self._snapshots().select("upto").distinct().collect())
+        """Batches up to which snapshots exist, by their folders' names; no row is read."""
+        return sorted({int(upto) for path in self._snapshots().inputFiles() for upto in re.findall(r"/upto=(\d+)/", path)})
 
     def _versions(self, snapshot_below: int | None = None, batches_upto: int | None = None) -> DataFrame:
         points = [u for u in self.snapshot_points() if snapshot_below is None or u < snapshot_below]
         if points:
             upto = points[-1]
             snapshot = self._snapshots().where(F.col("upto") == upto).select(*VERSION_COLUMNS)
-            frames = [snapshot, self.log().where(F.col("batch_id") > upto)]
+            frames = [snapshot, self.log().where((F.col("batch_id") > upto) | (F.col("batch_id") < 0))]
         else:
             frames = [self.spark.read.schema(VERSIONS_SCHEMA).parquet(p).select(*VERSION_COLUMNS) for p in self.base]
             frames.append(self.log())

@@ -13,12 +13,15 @@ after a size check.
   commonest spelling;
 * :func:`collocations` -- adjacent pairs whose log-likelihood ratio
   (Dunning 1993) shows they belong together;
-* :func:`top_terms` -- the k most frequent terms per class with weights.
+* :func:`top_terms` -- the k most frequent terms per class with weights;
+* :func:`frequent_terms` -- terms above a share of their class, estimated from a sketch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import raw_terms
@@ -143,13 +146,14 @@ def collocations(texts: DataFrame, counts: DataFrame, stops, cls: str,
     ``counts`` is the :func:`term_counts` result of the same texts; N is
     the number of kept terms in the class, c1 and c2 the counts of the two
     words, c12 the count of the pair (pairs holding a stop word dropped).
+    Classes are few (sentiments, labels), so their totals are sent to every task.
     """
     stops = as_stop_list(stops)
     pairs = _drop_stop(_drop_stop(adjacent_pairs(texts, cls), "first", stops), "second", stops)
     totals = counts.groupBy(cls).agg(F.sum("n").alias("_total"))
     first = counts.select(F.col(cls), F.col("term").alias("first"), F.col("n").alias("_c1"))
     second = counts.select(F.col(cls), F.col("term").alias("second"), F.col("n").alias("_c2"))
-    stats = pairs.join(first, [cls, "first"]).join(second, [cls, "second"]).join(totals, cls)
+    stats = pairs.join(first, [cls, "first"]).join(second, [cls, "second"]).join(F.broadcast(totals), cls)
     scored = stats.withColumn("llr", llr(F.col("_c1"), F.col("_c2"), F.col("c12"), F.col("_total")))
     return scored.where(F.col("llr") > threshold).select(
         cls, F.concat_ws(" ", "first", "second").alias("term"), F.col("c12").alias("n"), "llr"
@@ -163,10 +167,26 @@ def top_terms(counts: DataFrame, cls: str, k: int = 200) -> DataFrame:
     the n of rank 1.
     """
     ranked = top_k_per_group(counts, [cls], [F.desc("n"), F.asc("term")], k, bucket_key=["term"])
-    best = ranked.where(F.col("rank") == 1).select(cls, F.col("n").alias("_top"))
-    return ranked.join(best, cls).select(
-        cls, F.col("rank").cast("int").alias("rank"), "term", "n", (F.col("n") / F.col("_top")).alias("weight")
-    )
+    return ranked.select(cls, F.col("rank").cast("int").alias("rank"), "term", "n", _weight(cls).alias("weight"))
+
+
+def _weight(cls: str) -> Column:
+    return F.col("n") / F.max("n").over(Window.partitionBy(cls))
+
+
+def frequent_terms(texts: DataFrame, stops, cls: str, support: float = 0.002, tracked: int = 10_000) -> DataFrame:
+    """``cls, term, n_est`` for the terms whose estimated count reaches ``support`` of the class total.
+
+    One frequent-items sketch per class follows ``tracked`` terms.  With T terms in the
+    class, an estimate is never too low and at most 2.7 T / ``tracked`` too high, so no
+    term of ``support`` or more is missed.
+    """
+    occurrences = texts.where(F.col("text").isNotNull()).select(cls, F.explode(raw_terms(F.col("text"))).alias("term"))
+    k = min(tracked, math.ceil(2 / support))
+    sketched = _drop_stop(occurrences, "term", stops).groupBy(cls).agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(term, {k}, {tracked})").alias("_top"))
+    return sketched.select(cls, "_total", F.inline("_top")).where(F.col("count") >= F.lit(support) * F.col("_total")).select(
+        cls, F.col("item").alias("term"), F.col("count").cast("double").alias("n_est"))
 
 
 def word_cloud(counts: DataFrame, pairs: DataFrame, cls: str, k: int = 200) -> DataFrame:
@@ -193,8 +213,4 @@ def word_cloud(counts: DataFrame, pairs: DataFrame, cls: str, k: int = 200) -> D
     )
     entries = words.unionByName(pairs.select(cls, "term", "n", F.lit("pair").alias("kind")))
     ranked = top_k_per_group(entries, [cls], [F.desc("n"), F.asc("term")], k, bucket_key=["term"])
-    best = ranked.where(F.col("rank") == 1).select(cls, F.col("n").alias("_top"))
-    return ranked.join(best, cls).select(
-        cls, F.col("rank").cast("int").alias("rank"), "term", "n",
-        (F.col("n") / F.col("_top")).alias("weight"), "kind",
-    )
+    return ranked.select(cls, F.col("rank").cast("int").alias("rank"), "term", "n", _weight(cls).alias("weight"), "kind")

@@ -16,7 +16,7 @@ from postpulse.operators import store as store_ops
 from postpulse.operators.ingest import latest_per_id
 from postpulse.operators.scoring import WordSets, score_posts, token_polarity as token_polarity_op
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, POLARITY_CTE, STORE_CURRENT_CTE
-from postpulse.session import apply_job_settings, ensure_checkpoint_dir, new_work_dir, work_root
+from postpulse.session import apply_job_settings, ensure_checkpoint_dir, materialize, new_work_dir, work_root
 from postpulse.sources import cells as cells_source
 from postpulse.sources import csvfiles
 from postpulse.sources import lexicon as lexicon_source
@@ -77,12 +77,11 @@ SELECT id, text, date, score FROM store_current ORDER BY id LIMIT 1000
 def full_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every current post as CSV files in a new folder, ascending by id within and across files.
 
-    A global sort range-partitions by id, so file k holds the k-th id range;
-    the write fails if the folder already exists.
+    File k holds the k-th range of ids; the write fails if the folder already exists.
     """
     current = store_current(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "full_export")
-    csvfiles.write_posts_csv(current.orderBy("id"), out_dir, mode="errorifexists", files=None)
+    csvfiles.write_sorted_posts_csv(materialize(current), out_dir)
     return csvfiles.read_posts_csv(spark, out_dir)
 
 
@@ -97,7 +96,7 @@ def csv_scan(spark: SparkSession, tables_dir: str, folder: str | None = None) ->
     """
     if folder is None:
         folder = new_work_dir(spark, "csv_scan")
-        current = store_current(spark, tables_dir)
+        current = materialize(store_current(spark, tables_dir))
         csvfiles.write_posts_csv(current, folder, mode="append", files=None)
         csvfiles.write_posts_csv(current, folder, mode="append", files=None)
     return csvfiles.read_posts_csv(spark, folder)
@@ -161,13 +160,16 @@ def store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     The snapshot keeps each row's ``batch_id`` and ``seq``, so current rows
     of snapshot plus later batches equal those of the full history; the
-    last (batch_id, seq) included is recorded in ``_last_included``.
+    last (batch_id, seq) included is recorded in ``_last_included``.  The
+    folders are named by a copy of the date, as a folder name can't tell an
+    empty date from a missing one.
     """
     apply_job_settings(spark)
     versions = read_table(spark, tables_dir, "post_versions")
     snapshot = store_ops.current_versions(versions).where(~F.col("deleted"))
     out_dir = out_dir or new_work_dir(spark, "snapshot")
-    snapshot.write.mode("errorifexists").partitionBy("date").parquet(out_dir)
+    (snapshot.hint("rebalance", "date").withColumn("day", F.col("date"))
+     .write.mode("errorifexists").partitionBy("day").parquet(out_dir))
     last = versions.agg(F.max(F.struct("batch_id", "seq")).alias("last"))
     last.select("last.batch_id", "last.seq").coalesce(1).write.mode("errorifexists").json(f"{out_dir}/_last_included")
     return spark.read.schema(VERSIONS_SCHEMA).parquet(out_dir).select("id", "text", "date", "score")
@@ -192,6 +194,32 @@ FROM v JOIN last USING (id) GROUP BY v.id
 """
 
 
+def store_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each batch changed in the store: ``batch_id, id, change, text, date, score``."""
+    apply_job_settings(spark)
+    return store_ops.change_feed(read_table(spark, tables_dir, "post_versions"))
+
+
+STORE_CHANGE_FEED_SQL = """
+WITH b AS (
+  SELECT id, batch_id, text, date, score, deleted FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, batch_id ORDER BY seq DESC) AS rn FROM post_versions
+  ) WHERE rn = 1
+),
+p AS (
+  SELECT *, lag(text) OVER w AS old_text, lag(date) OVER w AS old_date, lag(score) OVER w AS old_score,
+         COALESCE(lag(deleted) OVER w, true) AS was_absent
+  FROM b WINDOW w AS (PARTITION BY id ORDER BY batch_id)
+)
+SELECT batch_id, id, CASE WHEN deleted THEN 'delete' WHEN was_absent THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN NOT deleted THEN text END AS text, CASE WHEN NOT deleted THEN date END AS date,
+       CASE WHEN NOT deleted THEN score END AS score
+FROM p
+WHERE (deleted AND NOT was_absent) OR (NOT deleted AND (was_absent OR text IS DISTINCT FROM old_text OR date IS DISTINCT FROM old_date
+                                                 OR score IS DISTINCT FROM old_score))
+"""
+
+
 def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexicon_source.polarity_words(read_table(spark, tables_dir, "lexicon_lines"))
 

@@ -42,7 +42,7 @@ def _setup(spark: SparkSession, tables_dir: str, work_dir: str | None, label: st
 
 
 def stream_ingest_posts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int = 100) -> DataFrame:
     """Stream the status topic into the keyed post table; return its current rows.
 
     Rejected messages go to the quarantine table beside it; delete notices
@@ -61,7 +61,8 @@ STREAM_INGEST_POSTS_SQL = "WITH " + CURRENT_POSTS_CTE + "\nSELECT id, text, date
 def keyword_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ingest keeping only messages whose text matches an active tracked keyword."""
     inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, "keyword_ingest")
-    kws = inputs.keywords().cache()
+    kws = inputs.keywords()
+    kws = keyword_ops.small_keyword_table(kws) or kws
     job = stream_ingest.IngestJob(spark, sets, f"{work_dir}/posts", f"{work_dir}/quarantine",
                                   f"{work_dir}/checkpoint", keywords=kws)
     job.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()

@@ -148,7 +148,8 @@ def scored_messages(spark: SparkSession, tables_dir: str, out_dir: str | None =
     inputs = TopicInputs(spark, tables_dir)
     rows = inputs.scored().select(*ingest.SCORED_COLUMNS)
     out_dir = out_dir or new_work_dir(spark, "scored_messages")
-    rows.write.mode("errorifexists").partitionBy("date").parquet(out_dir)
+    # Rows of a date go to few tasks of even size, so a date has few files.
+    rows.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(out_dir)
     schema = "partition INT, offset BIGINT, id STRING, text STRING, date STRING, score DOUBLE"
     return spark.read.schema(schema).parquet(out_dir).select(*ingest.SCORED_COLUMNS)
 
@@ -485,14 +486,12 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 def approx_top_terms(spark: SparkSession, tables_dir: str, support: float = 0.002) -> DataFrame:
     """Frequent terms per sentiment class of current posts, with bounded count error.
 
-    See :func:`postpulse.operators.heavy_hitters.frequent_terms`.
+    See :func:`postpulse.operators.terms.frequent_terms`.
     """
-    from postpulse.operators import heavy_hitters
-
     inputs = TopicInputs(spark, tables_dir)
     current = inputs.current()
     texts = current.select(by_sign(F.col("score")).alias("sentiment"), "text")
-    return heavy_hitters.frequent_terms(texts, inputs.stops(), "sentiment", support=support)
+    return terms.frequent_terms(texts, inputs.stops(), "sentiment", support=support)
 
 
 def class_terms(current: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ behind word clouds.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,7 +231,7 @@ LABEL_TERM_COUNTS_SQL = LABEL_COUNTS_CTE + "\nSELECT cls AS label, term, n FROM
 def class_term_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class terms with case variants and plurals merged under their commonest spelling."""
     inputs = TermInputs(spark, tables_dir, "sign")
-    return terms.term_fold(inputs.counts(), inputs.cls)
+    return terms.term_fold(materialize(inputs.counts()), inputs.cls)
 
 
 _FOLD_TAIL = """,
@@ -357,10 +361,10 @@ def label_word_log_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = rows.select("tweet_score", F.explode(space_pieces(F.col("tweet_text"))).alias("token")).where(
         F.col("token") != ""
     )
-    counts = tokens.groupBy("token").agg(
+    counts = materialize(tokens.groupBy("token").agg(
         F.sum((F.col("tweet_score") == "0").cast("long")).alias("n0"),
         F.sum((F.col("tweet_score") == "4").cast("long")).alias("n4"),
-    )
+    ))
     totals = counts.agg(F.sum("n0"), F.sum("n4"), F.count(F.lit(1))).first()
     t0, t4, v = (int(x or 0) for x in totals)
     return counts.select(
@@ -383,17 +387,17 @@ SELECT token, n0, n4, ln((n4 + 1) / (t4 + v)) - ln((n0 + 1) / (t0 + v)) AS log_o
 def sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the sign of the lexicon score agrees with the 0/4 label: ``label, predicted, n``.
 
-    Identical (label, text) rows are merged first and scored once; word
-    lists too large for memory are applied by a join on the distinct texts.
+    Each row is scored in place; word lists too large for memory are applied
+    by a join on the distinct texts.
     """
     apply_job_settings(spark)
     rows = _usable_labelled(spark, tables_dir)
     lines = read_table(spark, tables_dir, "lexicon_lines")
     words = lexicon_source.polarity_words(lines)
-    texts = rows.groupBy(
+    texts = rows.select(
         F.when(F.col("tweet_score") == "0", "negative").otherwise("positive").alias("label"),
         F.col("tweet_text").alias("text"),
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    )
     sets = WordSets.from_lines(lines)
     if sets is not None:
         scored = texts.withColumn("score", sets.score("text"))
@@ -401,7 +405,7 @@ def sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         distinct = texts.select(F.col("text").alias("_key"), "text").distinct()
         scores = score_posts(distinct, words, key="_key").select(F.col("_key").alias("text"), "score")
         scored = texts.join(scores, "text")
-    return scored.groupBy("label", by_sign(F.col("score")).alias("predicted")).agg(F.sum("_n").alias("n"))
+    return scored.groupBy("label", by_sign(F.col("score")).alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
 
 
 SENTIMENT_AGREEMENT_SQL = "WITH " + POLARITY_CTE + """,
@@ -461,41 +465,52 @@ SELECT 'labelled', tweet_score, COUNT(*) FROM labelled_posts GROUP BY tweet_scor
 TEST_FROM_DATE = "2026-03-25"
 
 
+def train_classifier(rows: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit naive Bayes on hashed word counts of ``text`` for ``label`` (0.0 or 1.0), save it and load it back.
+
+    Training is one distributed aggregation and needs no vocabulary on the driver.
+    """
+    pipeline = Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[\\p{L}\\p{N}_'#@-]+", gaps=False, toLowercase=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
+    ])
+    pipeline.fit(rows).write().save(model_dir)
+    return PipelineModel.load(model_dir)
+
+
+def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for :func:`train_classifier`: texts labelled 0 and 4."""
+    return _usable_labelled(spark, tables_dir).select(
+        F.col("tweet_text").alias("text"), F.when(F.col("tweet_score") == "4", 1.0).otherwise(0.0).alias("label"))
+
+
+def with_positive_share(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``positive_share``: the model's probability of label 1.0 for their ``text``."""
+    share = F.get(vector_to_array(F.col("probability")), 1)
+    return model.transform(rows).select(*rows.columns, share.alias("positive_share"))
+
+
 def label_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                      test_from: str = TEST_FROM_DATE) -> DataFrame:
     """Train a text classifier on the 0/4 labelled posts and predict held-out posts.
 
     Rows dated ``test_from`` or later (a ``yyyy-MM-dd`` date text) are held
-    out; all others may train.  The model (tokens -> hashed term
-    frequencies -> IDF -> logistic regression) is distributed end to end,
-    needs no vocabulary on the driver, and is saved for later scoring.
+    out; all others train (see :func:`train_classifier`), and the model is saved for later scoring.
     Output: one prediction ('0' or '4') per distinct held-out id, from the
     mean positive probability of that id's rows.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, RegexTokenizer
-    from pyspark.ml.functions import vector_to_array
-
     apply_job_settings(spark)
     rows = _usable_labelled(spark, tables_dir).select(
         F.col("tweet_id").alias("id"),
         F.col("tweet_text").alias("text"),
         F.when(F.col("tweet_score") == "4", 1.0).otherwise(0.0).alias("label"),
-        (F.col("tweet_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.col("tweet_date") >= test_from)).alias("_test"),
+        F.coalesce(F.col("tweet_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.col("tweet_date") >= test_from),
+                   F.lit(False)).alias("_test"),
     )
-    train = rows.where(~F.col("_test"))
-    test = rows.where(F.col("_test"))
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[\\p{L}\\p{N}_'#@-]+", gaps=False, toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
-    ])
-    model = pipeline.fit(train)
-    model.write().save(model_dir or new_work_dir(spark, "label_model"))
-    scored = model.transform(test.select("id", "text"))
-    positive = F.get(vector_to_array(F.col("probability")), 1)
-    return scored.groupBy("id").agg(F.avg(positive).alias("_p")).select(
+    model = train_classifier(rows.where(~F.col("_test")), model_dir or new_work_dir(spark, "label_model"))
+    scored = with_positive_share(model, rows.where(F.col("_test")).select("id", "text"))
+    return scored.groupBy("id").agg(F.avg("positive_share").alias("_p")).select(
         "id", F.when(F.col("_p") >= 0.5, "4").otherwise("0").alias("predicted")
     )
 

@@ -2,10 +2,9 @@
 
 Format: a header ``id,text,date,score``; comma-separated; fields holding a
 comma, quote, CR or LF are quoted with quotes doubled; null is ``\\N``; the
-empty string is ``""``; outer white space is kept as it is.  Reading uses
-the same settings plus ``multiLine`` so quoted line breaks come back.  (A
-text that is exactly ``\\N`` reads back as null, as in any format that
-spells null that way.)
+empty string is ``""``; outer white space is kept as it is.  A text that is
+itself ``\\N`` gets one more backslash (as do ``\\\\N`` and so on), which
+reading takes off again.
 
 Exports append: every run adds files beside the earlier ones and never
 overwrites them.
@@ -13,10 +12,16 @@ overwrites them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.sources.tables import POSTS_SCHEMA
 
+# Rows per file of a large export; at a few hundred bytes each, a few hundred MB.
+ROWS_PER_FILE = 1_000_000
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -30,6 +35,14 @@ _COMMON = {
 WRITE_OPTIONS = {**_COMMON, "emptyValue": '""'}
 READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST"}
 
+_LOOKS_NULL = r"\A\\+N\z"
+
+
+def _change_text(posts: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``posts`` with ``change`` made to texts that look like the null marker."""
+    return posts.withColumns({name: F.when(F.col(name).rlike(_LOOKS_NULL), change(F.col(name))).otherwise(F.col(name))
+                              for name, kind in posts.dtypes if kind == "string"})
+
 
 def write_posts_csv(posts: DataFrame, path: str, mode: str = "append", files: int | None = 1) -> None:
     """Write posts as CSV files into ``path``.
@@ -38,12 +51,19 @@ def write_posts_csv(posts: DataFrame, path: str, mode: str = "append", files: in
     ``files=None`` keeps the DataFrame's partitioning, one file per
     partition, for exports of any size.
     """
-    out = posts.select("id", "text", "date", "score")
+    out = _change_text(posts.select("id", "text", "date", "score"), lambda text: F.concat(F.lit("\\"), text))
     if files is not None:
         out = out.coalesce(files)
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
+def write_sorted_posts_csv(posts: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write posts into a new folder, ascending by id within and across files of about ``rows_per_file``."""
+    files = max(1, -(-posts.count() // rows_per_file))
+    write_posts_csv(posts.repartitionByRange(files, "id").sortWithinPartitions("id"), path, "errorifexists", None)
+
+
 def read_posts_csv(spark: SparkSession, path: str, schema: str = POSTS_SCHEMA) -> DataFrame:
     """Read every CSV file of an export folder with the declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _change_text(rows, lambda text: F.substring(text, 2, 1 << 30))

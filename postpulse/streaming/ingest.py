@@ -15,19 +15,20 @@ Each micro-batch (``foreachBatch``):
 Every write replaces the partition of its own micro-batch id (dynamic
 partition overwrite), so a micro-batch replayed after a failure leaves
 the tables unchanged, and the checkpoint lets a stopped query resume where
-it left off.  Every ``compact_every`` micro-batches the keyed table is
-compacted into a snapshot, so reading it stays proportional to the live
-posts rather than to the whole history.  The keyed table is resolved on read by the greatest
-``seq`` (= partition * 2^40 + offset) per id, which is the latest delivery
+it left off.  A separate job compacts the keyed table now and then
+(``IngestJob.store.compact()``, at any time between micro-batches), so
+reading it stays proportional to the live posts rather than to the whole
+history.  The keyed table is resolved on read by the greatest ``seq`` (= partition * 2^40 + offset) per id, which is the latest delivery
 whatever the micro-batch cuts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.messages import STATUS_TOPIC
+from postpulse.functions.text import keyword_words
 from postpulse.operators import ingest, keywords as keyword_ops
 from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.operators.store import KeyedStore, as_versions
@@ -43,13 +44,15 @@ CELL_LOG_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING
 
 
 def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: str | None = None,
-                 topics: str = STATUS_TOPIC, files_per_trigger: int | None = None) -> DataFrame:
+                 topics: str = STATUS_TOPIC, files_per_trigger: int = 100,
+                 messages_per_trigger: int = 10_000_000) -> DataFrame:
     """The topic as a streaming DataFrame.
 
     With ``kafka_servers`` it subscribes to the comma-separated ``topics``
     from the earliest offset, splitting topic partitions into at least one
     task per core; otherwise it reads landed topic files from ``path`` (a
-    folder or a glob), ``files_per_trigger`` files per batch.
+    folder or a glob).  The last two arguments bound a micro-batch, so a first
+    start works through a long topic in steps.
     """
     if kafka_servers:
         return (
@@ -57,16 +60,14 @@ def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: st
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topics)
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", messages_per_trigger)
             .option("minPartitions", spark.sparkContext.defaultParallelism)
             .load()
         )
-    reader = spark.readStream.schema(MESSAGES_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def scored_batch(batch: DataFrame, sets: WordSets | DataFrame, keywords: DataFrame | None = None,
+def scored_batch(batch: DataFrame, sets: WordSets | DataFrame, keywords: DataFrame | list[Row] | None = None,
                  parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted and scored rows, rejected rows) of one micro-batch.
 
@@ -74,7 +75,8 @@ def scored_batch(batch: DataFrame, sets: WordSets | DataFrame, keywords: DataFra
     lists too large for that (scored by a join; a micro-batch is a static
     DataFrame, so the join form works here).  With ``keywords``, only
     accepted messages whose text matches an active keyword are kept -- per
-    message, before any upsert.  ``parsed`` may pass an already parsed (and
+    message, before any upsert; keywords given as rows are matched in place,
+    a keyword table by a join.  ``parsed`` may pass an already parsed (and
     cached) batch.
     """
     parsed = parsed if parsed is not None else ingest.status_messages(batch)
@@ -86,7 +88,10 @@ def scored_batch(batch: DataFrame, sets: WordSets | DataFrame, keywords: DataFra
         good = good.withColumn("score", sets.score("text"))
     else:
         good = score_posts(good, sets, key="seq")
-    if keywords is not None:
+    if isinstance(keywords, list):
+        words = good.withColumn("_words", keyword_words(F.col("text")))
+        good = words.where(F.size(keyword_ops.matched_keywords(F.col("_words"), keywords)) > 0).drop("_words")
+    elif keywords is not None:
         good = keyword_ops.matching_posts(good, keywords, key="seq")
     return good, ingest.rejected(parsed)
 
@@ -95,11 +100,10 @@ class IngestJob:
     """Upsert every micro-batch of the topic into a keyed post table, with a quarantine table."""
 
     def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, table_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str, keywords: DataFrame | None = None, strict: bool = False,
-                 compact_every: int | None = 100, topic: str = STATUS_TOPIC):
+                 checkpoint_dir: str, keywords: DataFrame | list[Row] | None = None, strict: bool = False,
+                 topic: str = STATUS_TOPIC):
         self.spark = spark
         self.topic = topic
-        self.compact_every = compact_every
         self.sets = sets
         self.store = KeyedStore(spark, table_dir, order=STREAM_ORDER)
         self.quarantine_dir = quarantine_dir
@@ -109,8 +113,9 @@ class IngestJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: quarantine the rejects, upsert the latest accepted version of each id."""
-        # Parse once; both the quarantine and the upsert read the cached result.
-        parsed = ingest.status_messages(spread(batch), (self.topic,)).persist()
+        # Parse once; both the quarantine and the upsert read the cached result.  Only rejects need their raw text.
+        parsed = ingest.status_messages(spread(batch), (self.topic,)).drop("key", "value").withColumn(
+            "value_text", F.when(F.col("reason").isNotNull(), F.col("value_text"))).persist()
         try:
             good, bad = scored_batch(batch, self.sets, self.keywords, parsed=parsed)
             if self.strict:
@@ -126,9 +131,6 @@ class IngestJob:
             )
             latest = ingest.latest_per_id(good, ["seq"], ["text", "date", "score", "seq"])
             self.store.write_batch(as_versions(latest, batch_id, seq="seq"))
-            if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-                # Keeps reads of the keyed table proportional to the live posts.
-                self.store.compact(batch_id)
         finally:
             parsed.unpersist()
 

@@ -40,6 +40,18 @@ def test_filters_on_other_columns_stay_above_version_resolution(spark, tables_ro
     assert "text" not in scan.split("PushedFilters")[1].split("]")[0]
 
 
+@pytest.mark.parametrize("job", [warehouse.sign_top_terms, topic.approx_top_terms, store.store_change_feed],
+                         ids=lambda f: f.__name__)
+def test_tables_are_read_once_and_stay_in_the_jvm(spark, tables_root, job):
+    plan = _plan(job(spark, f"{tables_root}/sf0.001"))
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "InPandas" not in plan
+
+
+def test_agreement_shuffles_no_text(spark, tables_root):
+    plan = _plan(warehouse.sentiment_agreement(spark, f"{tables_root}/sf0.001"))
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "text" in line]
+
+
 def test_scans_read_only_the_needed_columns(spark, tables_root):
     plan = _plan(topic.daily_sentiment_split(spark, f"{tables_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan" in line and "post_messages" in line][0]

@@ -76,7 +76,8 @@ def test_validation_matches_brute_force(spark, batch):
 
 awkward_text = st.one_of(
     st.none(),
-    st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t\\\'é😀;|')), max_size=12).filter(lambda t: t != "\\N"),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t\\\'é😀;|')), max_size=12),
+    st.sampled_from(["\\N", "\\\\N", "\u00a0x", "#x"]),
 )
 
 

@@ -1,5 +1,6 @@
 """Keyed store, cells and CSV on small hand-made rows (all rows are made up for the tests)."""
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -90,6 +91,22 @@ def test_csv_round_trip_is_lossless(spark):
     assert sorted(map(tuple, back), key=str) == sorted(rows * 2, key=str)
 
 
+def test_csv_tells_null_from_a_text_like_its_marker(spark):
+    df = spark.createDataFrame([("1", " a ", None, 2.0), ("2", "\\N", "", None)], "id string, text string, date string, score double")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
+    csvfiles.write_posts_csv(df, folder)
+    assert [r[0] for r in spark.read.text(folder).collect()] == ["id,text,date,score", '1, a ,\\N,2.0', '2,\\\\N,"",\\N']
+    assert sorted(map(tuple, csvfiles.read_posts_csv(spark, folder).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_sorted_export_is_cut_into_files_of_a_bounded_size(spark):
+    posts = spark.range(1000).selectExpr("CAST(id AS STRING) AS id", "'x' AS text", "'d' AS date", "1.0D AS score")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
+    csvfiles.write_sorted_posts_csv(posts, folder, rows_per_file=100)
+    assert 5 <= len(glob.glob(f"{folder}/*.csv")) <= 10
+    assert csvfiles.read_posts_csv(spark, folder).count() == 1000
+
+
 def test_compaction_keeps_current_rows_and_is_replay_safe(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     compacted = store_ops.KeyedStore(spark, f"{folder}/a")

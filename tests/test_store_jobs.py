@@ -20,7 +20,7 @@ def test_snapshot_plus_later_batches_equals_full_history(spark, tables_root):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     snap_dir = f"{folder}/snapshot"
     store.store_compaction(spark, tables_dir, out_dir=snap_dir)
-    snapshot = spark.read.schema(VERSIONS_SCHEMA).parquet(snap_dir)
+    snapshot = spark.read.schema(VERSIONS_SCHEMA).parquet(snap_dir).drop("day")
     versions = spark.read.schema(VERSIONS_SCHEMA).parquet(table_path(tables_dir, "post_versions"))
     top = versions.agg(F.max("batch_id")).first()[0]
     # Later batches: a rewrite, a delete and a revival.
@@ -95,6 +95,12 @@ def test_managed_table_saves_fail_if_the_table_exists(spark, tables_root):
         store.warehouse_load(spark, tables_dir, table=loaded)
 
 
+def test_snapshot_tells_an_empty_date_from_a_missing_one(spark, tmp_path):
+    rows = [("1", "a", "", 1.0, 0, 0, False), ("2", "b", None, 1.0, 0, 1, False)]
+    spark.createDataFrame(rows, VERSIONS_SCHEMA).write.parquet(f"{tmp_path}/post_versions.parquet")
+    assert {r["id"]: r["date"] for r in store.store_compaction(spark, str(tmp_path)).collect()} == {"1": "", "2": None}
+
+
 def _csv_files(folder):
     return sorted(glob.glob(f"{folder}/*.csv"))
 

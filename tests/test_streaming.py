@@ -31,12 +31,12 @@ def test_ingest_stream_equals_batch_across_restart_and_replay(spark, tables_root
     tables_dir = f"{tables_root}/sf0.001"
     inputs = TopicInputs(spark, tables_dir)
     folder, src, files = _split_topic(tables_dir, 4)
-    job = stream_ingest.IngestJob(spark, inputs.sets, f"{folder}/posts", f"{folder}/quarantine", f"{folder}/cp",
-                                  compact_every=2)
+    job = stream_ingest.IngestJob(spark, inputs.sets, f"{folder}/posts", f"{folder}/quarantine", f"{folder}/cp")
     # First run sees two files, one per micro-batch, then stops.
     for f in files[:2]:
         os.rename(f, os.path.join(src, os.path.basename(f)))
     job.start(stream_ingest.topic_stream(spark, src, files_per_trigger=1)).awaitTermination()
+    job.store.compact()
     # The rest arrives later; the restarted query resumes from its checkpoint.
     for f in files[2:]:
         os.rename(f, os.path.join(src, os.path.basename(f)))

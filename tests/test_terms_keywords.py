@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import raw_terms
-from postpulse.operators import heavy_hitters, keywords, ranking, terms
+from postpulse.operators import keywords, ranking, terms
 from postpulse.plans.topic import TopicInputs
 
 
@@ -62,11 +62,11 @@ def test_frequent_terms_within_error_bound(spark, tables_root):
     totals = {}
     for (c, _t), n in exact.items():
         totals[c] = totals.get(c, 0) + n
-    # Few counters force the summaries to drop terms, so the bound is exercised.
-    est = {(r["c"], r["term"]): r["n_est"] for r in heavy_hitters.frequent_terms(texts, inputs.stops(), "c", support=0.002, counters=300).collect()}
+    # A sketch this small has to drop terms, so the bound is exercised.
+    est = {(r["c"], r["term"]): r["n_est"] for r in terms.frequent_terms(texts, inputs.stops(), "c", support=0.002, tracked=1000).collect()}
     for (c, t), n in exact.items():
-        bound = totals[c] / 301
+        bound = 2.7 * totals[c] / 1000
         if (c, t) in est:
-            assert n - bound <= est[(c, t)] <= n
-        if n >= 0.002 * totals[c] + bound:
+            assert n <= est[(c, t)] <= n + bound
+        if n >= 0.002 * totals[c]:
             assert (c, t) in est
