@@ -21,9 +21,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.plans import lexicon, store, streams, topic, warehouse
+from postpulse.plans import drills, lexicon, store, streams, topic, trends, warehouse
 
-MODULES = (topic, streams, store, warehouse, lexicon)
+MODULES = (topic, trends, streams, drills, store, warehouse, lexicon)
 
 
 def jobs() -> dict:
