@@ -95,15 +95,25 @@ def test_csv_tells_null_from_a_text_like_its_marker(spark):
     df = spark.createDataFrame([("1", " a ", None, 2.0), ("2", "\\N", "", None)], "id string, text string, date string, score double")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
     csvfiles.write_posts_csv(df, folder)
-    assert [r[0] for r in spark.read.text(folder).collect()] == ["id,text,date,score", '1, a ,\\N,2.0', '2,\\\\N,"",\\N']
+    assert [r[0] for r in spark.read.text(folder).collect()] == ["id,text,date,score", '1," a ",\\N,2.0', '2,\\\\N,"",\\N']
     assert sorted(map(tuple, csvfiles.read_posts_csv(spark, folder).collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_csv_of_no_posts_is_one_file_with_a_header(spark):
+    none = spark.createDataFrame([], "id string, text string, date string, score double")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    csvfiles.write_posts_csv(none, f"{folder}/bounded")
+    csvfiles.write_sorted_posts_csv(none, f"{folder}/full")
+    for export in ("bounded", "full"):
+        assert [r[0] for r in spark.read.text(f"{folder}/{export}").collect()] == ["id,text,date,score"]
+        assert csvfiles.read_posts_csv(spark, f"{folder}/{export}").count() == 0
+
+
 def test_sorted_export_is_cut_into_files_of_a_bounded_size(spark):
     posts = spark.range(1000).selectExpr("CAST(id AS STRING) AS id", "'x' AS text", "'d' AS date", "1.0D AS score")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
     csvfiles.write_sorted_posts_csv(posts, folder, rows_per_file=100)
-    assert 5 <= len(glob.glob(f"{folder}/*.csv")) <= 10
+    assert 5 <= len(glob.glob(f"{folder}/part-*")) <= 10
     assert csvfiles.read_posts_csv(spark, folder).count() == 1000
 
 

@@ -102,7 +102,7 @@ def test_snapshot_tells_an_empty_date_from_a_missing_one(spark, tmp_path):
 
 
 def _csv_files(folder):
-    return sorted(glob.glob(f"{folder}/*.csv"))
+    return sorted(glob.glob(f"{folder}/part-*"))
 
 
 def test_full_export_ascends_by_id_within_and_across_files(spark, tables_root):
