@@ -5,7 +5,7 @@ terms to its new ones, even when the copies arrive in different
 micro-batches days apart.  Streaming aggregations cannot take rows back,
 so the stream is first turned into a changelog:
 
-* a stateful operator keyed by post id (``applyInPandasWithState``) keeps
+* a stateful operator keyed by post id (``transformWithState``) keeps
   the latest version of every post in the state store; for a newer
   delivery it emits a retraction of the old version (sign -1) and the new
   version (sign +1), and nothing for an older or repeated one;
@@ -23,10 +23,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.sentiment import by_sign
@@ -52,36 +51,31 @@ def _state_schema(payload: tuple[str, ...]) -> str:
     return ", ".join(["seq long"] + [f"{c} {PAYLOAD_TYPES[c]}" for c in payload])
 
 
-def _latest_changes_fn(payload: tuple[str, ...]):
-    """The per-post state function, built as a closure so it ships to workers by value."""
-
-    def plain(value):
-        return value.tolist() if hasattr(value, "tolist") else value
-
-    def latest_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit (-1 old, +1 new) when a newer version of the post arrives; keep it in state."""
-        best_seq, best = -1, None
-        for pdf in batches:
-            seqs = pdf["seq"].to_numpy()
-            i = int(seqs.argmax())
-            if int(seqs[i]) > best_seq:
-                best_seq = int(seqs[i])
-                best = tuple(plain(pdf[c].iat[i]) for c in payload)
-        if best is None:
-            return
-        if state.exists:
-            old = tuple(state.get)
-            if best_seq <= old[0]:
+def _latest_changes(payload: tuple[str, ...]) -> StatefulProcessor:
+    """The per-post state step, of a class built here so that it ships to workers by value."""
+    change = Row("id", "sign", *payload)
+
+    class LatestChanges(StatefulProcessor):
+        """Emits (-1 old, +1 new) when a newer version of the post arrives, and keeps it as the state."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.latest = handle.getValueState("latest", _state_schema(payload))
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            best = max(rows, key=lambda row: row["seq"])
+            old = self.latest.get()
+            if old is not None and best["seq"] <= old[0]:
                 return
-            rows = {"id": [key[0], key[0]], "sign": [-1, 1]}
-            rows.update({c: [old[j + 1], best[j]] for j, c in enumerate(payload)})
-        else:
-            rows = {"id": [key[0]], "sign": [1]}
-            rows.update({c: [best[j]] for j, c in enumerate(payload)})
-        state.update((best_seq, *best))
-        yield pd.DataFrame(rows)
+            new = tuple(best[c] for c in payload)
+            self.latest.update((best["seq"], *new))
+            if old is not None:
+                yield change(key[0], -1, *old[1:])
+            yield change(key[0], 1, *new)
+
+        def close(self) -> None:
+            pass
 
-    return latest_changes
+    return LatestChanges()
 
 
 def changelog(stream: DataFrame, sets: WordSets | None, tasks: int | None = None,
@@ -109,10 +103,8 @@ def changelog(stream: DataFrame, sets: WordSets | None, tasks: int | None = None
     if "keywords" in payload:
         with_words = scored.withColumn("_words", keyword_words(F.col("text")))
         scored = with_words.withColumn("keywords", keyword_ops.matched_keywords(F.col("_words"), keyword_rows))
-    return scored.select("id", "seq", *payload).groupBy("id").applyInPandasWithState(
-        _latest_changes_fn(payload), change_schema(payload), _state_schema(payload), "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    return scored.select("id", "seq", *payload).groupBy("id").transformWithState(
+        _latest_changes(payload), change_schema(payload), "append", "none")
 
 
 # ----------------------------------------------------------------- report deltas

@@ -4,9 +4,11 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duck
+from postpulse.plans import streams
 from postpulse.plans.topic import TopicInputs, daily_sentiment
 from postpulse.sources.tables import MESSAGES_SCHEMA
 from postpulse.streaming import ingest as stream_ingest
@@ -63,6 +65,21 @@ def test_live_daily_split_counts_each_post_once(spark, tables_root):
     assert_same_rows(view.result().toPandas(), daily_sentiment(inputs.current()).toPandas())
 
 
+@pytest.mark.parametrize("name", ["stream_daily_sentiment", "stream_top_terms", "stream_keyword_daily_volume"])
+def test_live_reports_take_edits_back_across_restarts(spark, tables_root, name):
+    """The topic arrives in three parts; the job stops after each, and later versions of posts replace earlier ones."""
+    tables_dir = f"{tables_root}/sf0.001"
+    folder, _, files = _split_topic(tables_dir, 3)
+    landed = os.path.join(folder, "tables")
+    os.makedirs(f"{landed}/post_messages.parquet")
+    for table in ("lexicon_lines", "tracked_keywords"):
+        pq.write_table(pq.read_table(f"{tables_dir}/{table}.parquet"), f"{landed}/{table}.parquet")
+    for part in files:
+        os.rename(part, f"{landed}/post_messages.parquet/{os.path.basename(part)}")
+        report = getattr(streams, name)(spark, landed, work_dir=f"{folder}/work")
+    assert_same_rows(report.toPandas(), duck(tables_dir, getattr(streams, f"{name.upper()}_SQL")))
+
+
 def test_strict_ingest_fails_on_first_rejection(spark, tables_root):
     from pyspark.errors import StreamingQueryException
 
@@ -77,8 +94,6 @@ def test_strict_ingest_fails_on_first_rejection(spark, tables_root):
 
 
 def test_stream_jobs_on_an_empty_topic_return_empty_tables(spark, tables_root):
-    from postpulse.plans import streams
-
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("post_messages", "lexicon_lines", "tracked_keywords"):
         table = pq.read_table(f"{tables_root}/sf0.001/{name}.parquet")
@@ -102,7 +117,6 @@ def test_ingest_scores_with_the_word_table_when_lists_are_large(spark, tables_ro
 
 def test_topics_ingest_ignores_batch_cuts_and_list_order(spark, tables_root):
     """The topic read file by file over two runs, with the list turned around, gives the same table."""
-    from postpulse.plans import streams
     from postpulse.session import new_work_dir
     from postpulse.streaming.ingest import topic_stream
     from postpulse.streaming.topics import TopicsIngestJob
