@@ -7,7 +7,8 @@ divided by the score that the item has to reach, so that 1 means a hit.  Items
 stand in blocks of similar length, and each term keeps its greatest weight
 within a block: only blocks whose sum of greatest weights reaches 1 are scored
 item by item.  No candidate above the threshold is lost.  Hits are then verified
-on the words themselves, question and answer apart.
+on the words themselves, question and answer apart.  Punctuation is no part of a word,
+so that an item is found whatever stands around it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import Words, hash_words, shingles, text_slices
+from postpulse.llm.words import Words, hash_bare_words, shingles, text_slices
 
 BLOCK_ITEMS = 64
 K1, B = 1.2, 0.75
@@ -33,6 +34,8 @@ class ItemIndex:
 
     ids: np.ndarray
     parts: list[list[tuple[int, np.ndarray]]]  # per item: (shingle length, shingles) of question and answer
+    wholes: list[tuple[int, np.ndarray, list[slice | None]]]  # per item: the same of all its words, in order, and
+    # which of them touch the question and the answer, where these are short
     terms: np.ndarray  # sorted word hashes
     bounds: tuple[np.ndarray, np.ndarray, np.ndarray]  # per term: offsets, block, greatest weight
     postings: tuple[np.ndarray, np.ndarray, np.ndarray]  # per block and term: offsets, item in block, weight
@@ -42,7 +45,7 @@ class ItemIndex:
 def _words_of(texts: list[str]) -> Words:
     data = [t.encode() for t in texts]
     offsets = np.concatenate([[0], np.cumsum([len(d) for d in data])]).astype(np.int64)
-    return hash_words(np.frombuffer(b"".join(data), dtype=np.uint8), offsets)
+    return hash_bare_words(np.frombuffer(b"".join(data), dtype=np.uint8), offsets)
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -76,15 +79,20 @@ def build_index(items: pd.DataFrame, retrieve: float, shingle_words: int) -> Ite
     by_term = np.argsort(filled % max(len(terms), 1), kind="stable")
     bounds = (np.searchsorted((filled % max(len(terms), 1))[by_term], np.arange(len(terms) + 1)),
               (filled // max(len(terms), 1))[by_term], greatest[by_term])
-    parts = []
+    parts, wholes = [], []
     for question, answer in zip(items["question"], items["answer"]):
-        both = []
+        both, touching = [], []
         for part in (question, answer):
             own = _words_of([part]).hashes
             size = min(shingle_words, len(own))
             both.append((size, np.unique(_runs(own, size)) if size else own))
+            place = slice(-len(own), None) if touching else slice(len(own))
+            touching.append(place if 0 < len(own) < 2 * shingle_words else None)
         parts.append(both)
-    return ItemIndex(items["item_id"].to_numpy(), parts, terms, bounds, postings, int(length.max()))
+        own = _words_of([question + "\n" + answer]).hashes
+        size = min(shingle_words, len(own))
+        wholes.append((size, _runs(own, size) if size else own, touching))
+    return ItemIndex(items["item_id"].to_numpy(), parts, wholes, terms, bounds, postings, int(length.max()))
 
 
 def _expand(offsets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,11 +140,21 @@ def _retrieve(index: ItemIndex, words: Words) -> Iterator[tuple[int, int, int, i
 
 
 def _overlaps(index: ItemIndex, item: int, passage: np.ndarray) -> list[float]:
-    """Share of the item's question and answer shingles that the passage holds; 1 for an empty part."""
+    """Share of the item's question and answer shingles that the passage holds; 1 for an empty part.
+
+    A short part has so few shingles that one changed word at its edge would hide it.  If half
+    of the item's shingles that touch it are there, it is judged together with the other part.
+    """
     out = []
     for size, wanted in index.parts[item]:
         found = np.isin(wanted, _runs(passage, size)).mean() if size and len(passage) >= size else float(not size)
         out.append(float(found))
+    size, wanted, touching = index.wholes[item]
+    if min(out) < 1 and len(passage) >= size:
+        found = np.isin(wanted, _runs(passage, size))
+        for i, place in enumerate(touching):
+            if place and found[place].mean() >= 0.5:
+                out[i] = max(out[i], float(found.mean()))
     return out
 
 
@@ -155,7 +173,8 @@ def find_leaks(
 
     ``items`` has item_id, question and answer.  A passage is retrieved if its BM25
     score reaches ``retrieve`` times the item's score with itself, and counts if it
-    holds at least ``overlap`` of the question's word shingles and of the answer's.
+    holds at least ``overlap`` of the question's word shingles and of the answer's; a
+    part of few words may instead reach it together with the other part.
     Returns ``id_col``, item_id, score (BM25 over the item's own), question_overlap
     and answer_overlap, one row per text and item with the best passage.
 
@@ -176,7 +195,7 @@ def find_leaks(
             for batch in batches:
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
                 for first, _, data, offsets in text_slices(batch.column("text")):
-                    words = hash_words(data, offsets)
+                    words = hash_bare_words(data, offsets)
                     for text, start, end, item, score in _retrieve(index, words):
                         question, answer = _overlaps(index, item, words.hashes[start:end])
                         if question >= overlap and answer >= overlap:

@@ -8,6 +8,7 @@ any byte range, and so of every word, in a few array operations.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 # The same, with ASCII punctuation and control characters between words too.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Punctuation, symbols and spaces by code point; there are none above.
+_SEPARATORS = np.array([unicodedata.category(chr(c))[0] in "PSZ" for c in range(0x20000)])
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -129,6 +132,22 @@ def hash_words(
     return Words(RangeHash(data, fold_case).of(starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
+def hash_bare_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Hash the words of a slice without any punctuation, also that outside ASCII, such as quotes and dashes."""
+    lead = np.flatnonzero(data >= 0xC2)
+    if len(lead):
+        width = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        code = data[lead].astype(np.int64) & (0x7F >> width)
+        for i in range(1, 4):
+            more = data[np.minimum(lead + i, len(data) - 1)] & 0x3F
+            code = np.where(width > i, code << 6 | more, code)
+        apart = _SEPARATORS[np.minimum(code, len(_SEPARATORS) - 1)]
+        lead, width, data = lead[apart], width[apart], data.copy()
+        for i in range(4):
+            data[np.minimum(lead[width > i] + i, len(data) - 1)] = 0x20
+    return hash_words(data, offsets, between=PUNCTUATION)
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and the offsets of each text's shingles.
 

@@ -124,6 +124,18 @@ def test_leaks_are_found_whole_and_edited(spark, docs, texts):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_whatever_stands_around_them(spark):
+    # Made-up items and texts.
+    poem = "Die. Ber enachver als lichgete erachein schau.", "Keitein schge tzkeit bech erauung."
+    sum_up = "What do you get if you multiply six by seven", "42"
+    items = spark.createDataFrame([(1, *poem), (2, *sum_up)], "item_id long, question string, answer string")
+    texts = ["\n".join(poem) + "%%%", "(" + "\n".join(poem) + ")", "\n".join(poem)[:-1] + "en und so weiter", f"“{sum_up[0]}”? – «42».",
+             f"{sum_up[0]}? It is 42.", f"{sum_up[0]}? It is 43.", poem[0] + " Sonst nichts."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)}
+
+
 def test_retrieval_equals_plain_bm25():
     rng = random.Random(3)
     items = pd.DataFrame({"item_id": range(150), "question": [prose(rng, rng.randint(5, 40)) for _ in range(150)], "answer": ""})
