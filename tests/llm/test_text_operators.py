@@ -293,6 +293,20 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license, r.dice) for r in sorted(got)] == [(1, "MIT", 1.0), (2, "Apache-2.0", 1.0)]
 
 
+def test_licenses_inside_sentences(spark):
+    mit = licenses.TEMPLATES["MIT"][2].partition("\n\n")[0]
+    notices = [("This project is ", "released under the MIT License", ".", "MIT"),
+               ("Copyright 2020 Jane Roe. ", "Licensed under the Apache License, Version 2.0", ".", "Apache-2.0"),
+               ("é " * 50 + "All of it is “", "licensed under the\n# ISC License", "”, as of the first of the month.", "ISC"),
+               ("print(1) of the software " * 30, mit[:-1], ". And so on " * 90, "MIT")]
+    rows = [(i, before + notice + after) for i, (before, notice, after, _) in enumerate(notices)]
+    rows += [(8, "The project is under the same license as the rest of the software."), (9, "MIT")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license, r.dice) for r in sorted(got)] == [(i, n[3], 1.0) for i, n in enumerate(notices)]
+    for r in got:
+        assert rows[r.doc_id][1].encode()[r.start_byte : r.end_byte].decode() == notices[r.doc_id][1]
+
+
 def test_raking_meets_targets():
     cells = pd.DataFrame({"source": list("aabbcc"), "lang": ["x", "y"] * 3, "topic": ["0"] * 6, "tokens": [900, 100, 300, 200, 50, 60]})
     targets = mixing.tempered_targets(cells, ["source", "lang"], 0.7)
