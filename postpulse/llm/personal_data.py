@@ -11,6 +11,7 @@ back, so every span refers to the text as it was given.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from dataclasses import dataclass
 
@@ -38,9 +39,15 @@ _GREEK = {
     "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P",
     "Τ": "T", "Υ": "Y", "Χ": "X", "ο": "o", "ν": "v",
 }
-_LOOKALIKES = str.maketrans(_CYRILLIC | _GREEK)
 # Soft hyphen, zero-width characters, word joiner and byte order mark.
-_INVISIBLE = frozenset([0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# All characters that the first transducer changes, with the plain one they stand for; invisible ones for none.
+_PLAIN = (
+    {ch: str(unicodedata.decimal(ch)) for ch in map(chr, range(128, sys.maxunicode + 1)) if ch.isdecimal()}
+    | {chr(code): chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}
+    | _CYRILLIC | _GREEK | dict.fromkeys(_INVISIBLE, "")
+)
+_CHANGED = frozenset(_PLAIN)
 # Number words of English, German, French and Spanish.
 _DIGIT_WORDS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
@@ -65,8 +72,6 @@ _REWRITES = re.compile(
 _BARE_PART = re.compile(rf" ?\b({_AT_WORD}|{_DOT_WORD})\b ", re.I)
 # Cheap test for texts that hold nothing to rewrite.
 _HINT = re.compile(rf"[\[({{<] ?(?:@|\.|{_AT_WORD}\b|{_DOT_WORD}\b)| {_DOT_WORD} |\b{_DIGIT_WORD}[ -]{_DIGIT_WORD}[ -]{_DIGIT_WORD}\b", re.I)
-# Invisible, full-width, Greek and Cyrillic characters, and digits of other scripts.
-_SPECIAL = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e\u0370-\u052f\u0660-\u0669\u06f0-\u06f9\u0966-\u096f]")
 
 
 def _luhn(digits: str) -> bool:
@@ -126,19 +131,11 @@ def _unify_characters(text: str) -> Rewritten:
     out = Rewritten("", [], [], [])
     chars = []
     for i, ch in enumerate(text):
-        code = ord(ch)
-        plain = ch
-        if code > 127:
-            if code in _INVISIBLE:
-                if chars:
-                    out.changed[-1] = True
-                continue
-            if 0xFF01 <= code <= 0xFF5E:
-                plain = chr(code - 0xFEE0)
-            elif (digit := unicodedata.decimal(ch, None)) is not None:
-                plain = str(digit)
-            else:
-                plain = ch.translate(_LOOKALIKES)
+        plain = _PLAIN.get(ch, ch)
+        if not plain:
+            if chars:
+                out.changed[-1] = True
+            continue
         chars.append(plain)
         out.starts.append(i)
         out.ends.append(i + 1)
@@ -194,7 +191,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         return []
     plain = plain_spans(text)
     hidden: dict[str, list[tuple[int, int]]] = {}
-    if _HINT.search(text) or (not text.isascii() and _SPECIAL.search(text)):
+    if _HINT.search(text) or not (text.isascii() or _CHANGED.isdisjoint(text)):
         rewritten = _unfold_words(_unify_characters(text))
         for kind, spans in plain_spans(rewritten.text).items():
             taken = plain[kind]

@@ -206,6 +206,9 @@ HIDDEN = [
     ("call plus one five five five zero one two three four now", "phone", "plus one five five five zero one two three four"),
     ("pay 4539\u200b578763621486 today", "card", "4539\u200b578763621486"),
     ("host １９２.168.0.7 is up", "ip", "１９２.168.0.7"),
+    ("call +৪৯ ৩০ ৫৫৫ ০১২৩ now", "phone", "+৪৯ ৩০ ৫৫৫ ০১২৩"),
+    ("call +๔๙ ๓๐ ๕๕๕ ๐๑๒๓ now", "phone", "+๔๙ ๓๐ ๕๕๕ ๐๑๒๓"),
+    ("pay 𝟒𝟓𝟑𝟗𝟓𝟕𝟖𝟕𝟔𝟑𝟔𝟐𝟏𝟒𝟖𝟔 today", "card", "𝟒𝟓𝟑𝟗𝟓𝟕𝟖𝟕𝟔𝟑𝟔𝟐𝟏𝟒𝟖𝟔"),
 ]
 
 
