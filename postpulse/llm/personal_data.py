@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -63,15 +64,40 @@ _AT_WORD = r"(?:at|arroba|arobase|ät)"
 _DOT_WORD = r"(?:dot|punkt|point|punto)"
 _OPEN, _CLOSE = r"[ ]?[\[({<][ ]?", r"[ ]?[\])}>][ ]?"
 # Top-level domains that end a disguised address written without brackets.
-_ENDINGS = "com|org|net|edu|gov|info|io|de|fr|es|uk|eu"
+_ENDINGS = "|".join("""
+    com org net edu gov mil int info biz mobi aero coop museum eu io ai dev app xyz
+    ac ad ae af ag al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca cc cd cf cg ch ci ck
+    cl cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp
+    gq gr gs gt gu gw gy hk hm hn hr ht hu ie il im iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr
+    ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe
+    pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn sr ss st su sv sx sy sz
+    tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
+# Those that are also common words: they count after "dot" only, and not in phrases like "at the dot in".
+_WORD_ENDINGS = "|".join("""
+    am as at be do id in is it me my no so to us name pro jobs travel cat tel post asia page blog shop store online site
+    website web space tech cloud digital agency email company group team work works world life live news media press
+    studio design art club fun link bank law health care academy school science support systems solutions services
+    network software global international center berlin hamburg koeln wien paris london nyc amsterdam top vip wiki
+    """.split())
+_ARTICLE = "(?:the|this|that|a|an|any|some|one|each|every|what|which|my|your|his|her|its|our|their)"
+_HOST = r"[a-z0-9-]++(?:\.[a-z0-9-]+)*+"
+_SPELLED_HOST = (rf"(?:{_HOST}(?: {_DOT_WORD} {_HOST})* {_DOT_WORD} (?:{_ENDINGS})\b"
+                 rf"|(?!{_ARTICLE} ){_HOST}(?: {_DOT_WORD} {_HOST})* dot (?:{_WORD_ENDINGS})\b)")
+_LOCAL = r"[a-z0-9._%+-]++"
 _REWRITES = re.compile(
     rf"(?P<at>{_OPEN}(?:{_AT_WORD}|@){_CLOSE})"
     rf"|(?P<dot>{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE})"
-    rf"|(?P<bare>(?<= ){_AT_WORD} [a-z0-9-]+(?: {_DOT_WORD} [a-z0-9-]+)*? {_DOT_WORD} (?:{_ENDINGS})\b)"
-    rf"|(?P<digits>\b(?:plus )?{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD}){{6,}}\b)", re.I)
-_BARE_PART = re.compile(rf" ?\b({_AT_WORD}|{_DOT_WORD})\b ", re.I)
-# Cheap test for texts that hold nothing to rewrite.
-_HINT = re.compile(rf"[\[({{<] ?(?:@|\.|{_AT_WORD}\b|{_DOT_WORD}\b)| {_DOT_WORD} |\b{_DIGIT_WORD}[ -]{_DIGIT_WORD}[ -]{_DIGIT_WORD}\b", re.I)
+    rf"|(?P<bare> (?:{_AT_WORD}|@) {_SPELLED_HOST})"
+    rf"|@(?P<host>{_SPELLED_HOST})"
+    # Between two numbers, or inside the name before an address.
+    rf"|(?P<joint> {_DOT_WORD} (?:(?<=[0-9] dot )|(?<=[0-9] punkt )|(?<=[0-9] point )|(?<=[0-9] punto ))(?=[0-9]))"
+    rf"|(?P<name> {_DOT_WORD} (?={_LOCAL}(?: {_DOT_WORD} {_LOCAL}){{0,5}}"
+    rf"(?:@| (?:{_AT_WORD}|@) {_SPELLED_HOST}|{_OPEN}(?:{_AT_WORD}|@){_CLOSE})))", re.I)
+_DIGIT_RUN = re.compile(rf"\b(?:plus )?{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD})*\b", re.I)
+_NUMBER_BEFORE = re.compile(rf"(?:[0-9+][ ().-]{{0,3}}|(?:[0-9]|\b{_DIGIT_WORD}) {_DOT_WORD} )\Z", re.I)
+_NUMBER_AFTER = re.compile(rf"[ ().-]{{1,3}}[0-9]| {_DOT_WORD} (?:[0-9]|{_DIGIT_WORD}\b)", re.I)
+# Seven spelled digits are a number on their own; fewer are part of one only next to other digits or a plus.
+_LONE_DIGITS = 7
 
 
 def _luhn(digits: str) -> bool:
@@ -144,8 +170,17 @@ def _unify_characters(text: str) -> Rewritten:
     return out
 
 
-def _unfold_words(source: Rewritten) -> Rewritten:
-    """Second transducer: spelled digits and at/dot words to the characters they stand for."""
+def _spelled_digits(text: str) -> Iterator[re.Match[str]]:
+    """Runs of spelled digits that are a number or a part of one."""
+    for m in _DIGIT_RUN.finditer(text):
+        a, b = m.span()
+        if (_NUMBER_AFTER.match(text, b) or _NUMBER_BEFORE.search(text[max(0, a - 16) : a])
+                or len(re.findall(r"\w+", m[0].lower().removeprefix("plus "))) >= _LONE_DIGITS):
+            yield m
+
+
+def _replace(source: Rewritten, changes: Iterable[tuple[int, int, str]]) -> Rewritten:
+    """``source`` with a single character or none in place of some ranges, which come in order."""
     out = Rewritten("", [], [], [])
     parts: list[str] = []
 
@@ -155,43 +190,61 @@ def _unfold_words(source: Rewritten) -> Rewritten:
         out.ends += source.ends[a:b]
         out.changed += source.changed[a:b]
 
-    def put(ch: str, a: int, b: int) -> None:
-        parts.append(ch)
-        out.starts.append(source.starts[a])
-        out.ends.append(source.ends[b - 1])
-        out.changed.append(True)
-
     done = 0
-    for m in _REWRITES.finditer(source.text):
-        a, b = m.span()
-        if m["bare"]:
-            a -= 1  # the space before the word belongs to the disguise
+    for a, b, ch in changes:
         keep(done, a)
-        if m["at"] or m["dot"]:
-            put("@" if m["at"] else ".", a, b)
-        elif m["bare"]:
-            at = a
-            for n, word in enumerate(_BARE_PART.finditer(source.text, a, b)):
-                keep(at, word.start())
-                put("." if n else "@", *word.span())
-                at = word.end()
-            keep(at, b)
-        else:
-            for word in re.finditer(r"\w+", source.text[a:b]):
-                put(_DIGIT_WORDS.get(word[0].lower(), "+"), a + word.start(), a + word.end())
+        if ch:
+            parts.append(ch)
+            out.starts.append(source.starts[a])
+            out.ends.append(source.ends[b - 1])
+            out.changed.append(True)
         done = b
     keep(done, len(source.text))
     out.text = "".join(parts)
     return out
 
 
+def _digit_changes(text: str) -> Iterator[tuple[int, int, str]]:
+    for m in _spelled_digits(text):
+        words = list(re.finditer(r"\w+", m[0]))
+        for n, word in enumerate(words):
+            if n:
+                yield m.start() + words[n - 1].end(), m.start() + word.start(), ""
+            yield m.start() + word.start(), m.start() + word.end(), _DIGIT_WORDS.get(word[0].lower(), "+")
+
+
+def _sign_changes(text: str) -> Iterator[tuple[int, int, str]]:
+    for m in _REWRITES.finditer(text):
+        if m["bare"] or m["host"]:
+            # Signs and names take turns; a bare address begins with its sign.
+            start = m.start("bare") if m["bare"] else m.start("host")
+            words = list(re.finditer(r"[^ ]+", text[start : m.end()]))
+            for n, word in enumerate(words):
+                if n % 2 == (not m["bare"]):
+                    yield start + word.start() - 1, start + word.end() + 1, "@" if m["bare"] and n == 0 else "."
+        else:
+            yield *m.span(), "@" if m["at"] else "."
+
+
+def _unfold_words(source: Rewritten) -> Rewritten:
+    """Second transducer: spelled digits, then at/dot words, to the characters they stand for."""
+    digits = _replace(source, _digit_changes(source.text))
+    return _replace(digits, _sign_changes(digits.text))
+
+
+def _is_disguised(text: str) -> bool:
+    """Whether the transducers would change anything."""
+    return (not (text.isascii() or _CHANGED.isdisjoint(text)) or _REWRITES.search(text) is not None
+            or next(_spelled_digits(text), None) is not None)
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All personal data of a text: (kind, start, end, disguised), by kind as in ``KINDS``, then start."""
     if not text:
         return []
     plain = plain_spans(text)
     hidden: dict[str, list[tuple[int, int]]] = {}
-    if _HINT.search(text) or not (text.isascii() or _CHANGED.isdisjoint(text)):
+    if _is_disguised(text):
         rewritten = _unfold_words(_unify_characters(text))
         for kind, spans in plain_spans(rewritten.text).items():
             taken = plain[kind]

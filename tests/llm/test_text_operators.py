@@ -206,6 +206,12 @@ HIDDEN = [
     ("call plus one five five five zero one two three four now", "phone", "plus one five five five zero one two three four"),
     ("pay 4539\u200b578763621486 today", "card", "4539\u200b578763621486"),
     ("host １９２.168.0.7 is up", "ip", "１９２.168.0.7"),
+    ("write to jane at firm dot nl now", "email", "jane at firm dot nl"),
+    ("write to jane dot roe at mail dot firm dot co dot uk now", "email", "jane dot roe at mail dot firm dot co dot uk"),
+    ("write to jane@firm dot com now", "email", "jane@firm dot com"),
+    ("host 192 dot 168 dot 0 dot 1 is up", "ip", "192 dot 168 dot 0 dot 1"),
+    ("host one nine two dot 168 dot zero dot one is up", "ip", "one nine two dot 168 dot zero dot one"),
+    ("call +49 30 five five one 2345 now", "phone", "+49 30 five five one 2345"),
     ("call +৪৯ ৩০ ৫৫৫ ০১২৩ now", "phone", "+৪৯ ৩০ ৫৫৫ ০১২৩"),
     ("call +๔๙ ๓๐ ๕๕๕ ๐๑๒๓ now", "phone", "+๔๙ ๓๐ ๕๕๕ ๐๑๒๓"),
     ("pay 𝟒𝟓𝟑𝟗𝟓𝟕𝟖𝟕𝟔𝟑𝟔𝟐𝟏𝟒𝟖𝟔 today", "card", "𝟒𝟓𝟑𝟗𝟓𝟕𝟖𝟕𝟔𝟑𝟔𝟐𝟏𝟒𝟖𝟔"),
@@ -218,7 +224,8 @@ def test_disguised_data_keeps_source_positions(text, kind, span):
     assert found == [(kind, span, True)]
 
 
-@pytest.mark.parametrize("text", ["he looked at the dot on the map", "one at a time", "a.b@c", "300.1.1.1", "+12 34", None, ""])
+@pytest.mark.parametrize("text", ["he looked at the dot on the map", "one at a time", "at the dot in the middle",
+                                  "look at this point in time", "we were at one point to go", "3 point 5 or one of 2 at most", "a.b@c", "300.1.1.1", "+12 34", None, ""])
 def test_plain_text_has_no_personal_data(text):
     assert personal_data.find_spans(text) == []
 
