@@ -1,8 +1,16 @@
-"""Templates of common licences: usual one-line notices, file headers and short full texts.
+"""Templates of common licences: usual one-line notices, file headers and full texts.
 
-Copyright lines are left out, since they differ from holder to holder.
+Copyright lines are left out, since they differ from holder to holder.  Long texts stand in
+the folder ``full_licenses``, one file per licence.
 """
 
+from importlib.resources import files
+
+
+def _full(name: str) -> str:
+    return (files("postpulse.llm") / "full_licenses" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -34,25 +42,81 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-later version.
+def _gnu_header(license: str, version: str, work: str = "program", address: bool = False) -> str:
+    """Header of a file under a GNU licence, as it reads since version 3 or, with the postal address, before."""
+    stop = ";" if address else ":"
+    end = ("; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+           if address else ". If not, see <https://www.gnu.org/licenses/>.")
+    return f"""This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the {license} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {license} for more details.
+
+You should have received a copy of the {license} along with this {work}{end}"""
+
+
+def _gnu_notices(license: str, short: str, version: str) -> tuple[str, ...]:
+    return (f"This work is licensed under the {license}, version {version}.", f"Licensed under the {license} v{version}.",
+            f"Licensed under the {license} v{version}.0." if "." not in version else f"Licensed under the {license} {version}.",
+            f"Licensed under the {short} version {version}.", f"Released under the {short}v{version} license.")
+
 
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+_GPL, _LGPL, _AGPL = (f"GNU {kind}General Public License" for kind in ("", "Lesser ", "Affero "))
+
+# One paragraph each, since both begin with the same one.
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_3 = _BSD_2 + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 
-You should have received a copy of the GNU General Public License along with this program. If not, see
-<https://www.gnu.org/licenses/>."""
+For more information, please refer to <https://unlicense.org>"""
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", _MIT),
     "ISC": ("Licensed under the ISC License.", _ISC),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE_HEADER),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License v3.0.", _GPL_HEADER),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.",),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE_HEADER, _full("Apache-2.0")),
+    "GPL-2.0": (*_gnu_notices(_GPL, "GPL", "2"), _gnu_header(_GPL, "2", address=True), _full("GPL-2.0")),
+    "GPL-3.0": (*_gnu_notices(_GPL, "GPL", "3"), _gnu_header(_GPL, "3"), _full("GPL-3.0")),
+    "LGPL-2.1": (*_gnu_notices(_LGPL, "LGPL", "2.1"), _gnu_header(_LGPL, "2.1", "library", address=True), _full("LGPL-2.1")),
+    "LGPL-3.0": (*_gnu_notices(_LGPL, "LGPL", "3"), _gnu_header(_LGPL, "3"), _full("LGPL-3.0")),
+    "AGPL-3.0": (*_gnu_notices(_AGPL, "AGPL", "3"), _gnu_header(_AGPL, "3")),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_2 + _BSD_WARRANTY),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", _BSD_3 + _BSD_WARRANTY),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "Licensed under the Mozilla Public License 2.0."),
+                "Licensed under the Mozilla Public License 2.0.", _MPL_HEADER, _full("MPL-2.0")),
+    "Unlicense": ("Released under the Unlicense license.", _UNLICENSE),
     "CC0-1.0": ("Released under CC0 1.0.", "Dedicated to the public domain under CC0 1.0 Universal."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."),

@@ -12,7 +12,9 @@ a template's size, wherever they start, are compared with that template too.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -52,20 +54,21 @@ def _passage_bounds(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarra
     yield np.unique(offsets)
 
 
-def _best_window(pairs: np.ndarray, wanted: np.ndarray, starts: np.ndarray, longest: int) -> tuple[float, int, int]:
-    """Dice coefficient, start and end of the run of pairs closest to ``wanted`` that begins at one of ``starts``."""
+def _best_window(pairs: np.ndarray, wanted: np.ndarray, starts: np.ndarray, longest: int) -> tuple[float, int, int, int]:
+    """Dice coefficient, number of shared pairs, start and end of the run of pairs closest to ``wanted`` that begins at one of ``starts``."""
     order = np.argsort(pairs, kind="stable")
     earlier = np.full(len(pairs), -1)
     same = pairs[order[1:]] == pairs[order[:-1]]
     earlier[order[1:][same]] = order[:-1][same]
     shared = np.isin(pairs, wanted)
-    best = (0.0, 0, 0)
+    best = (0.0, 0, 0, 0)
     for start in starts.tolist():
         new = earlier[start : start + longest] < start
-        dice = 2 * np.cumsum(new & shared[start : start + longest]) / (np.cumsum(new) + len(wanted))
+        n_shared = np.cumsum(new & shared[start : start + longest])
+        dice = 2 * n_shared / (np.cumsum(new) + len(wanted))
         end = int(np.argmax(dice))
         if dice[end] > best[0]:
-            best = (float(dice[end]), start, start + end + 1)
+            best = (float(dice[end]), int(n_shared[end]), start, start + end + 1)
         if best[0] == 1:
             break
     return best
@@ -74,8 +77,8 @@ def _best_window(pairs: np.ndarray, wanted: np.ndarray, starts: np.ndarray, long
 def _windows(
     pairs: np.ndarray, at: np.ndarray, hits: np.ndarray, places: np.ndarray,
     known: list[tuple[str, np.ndarray, int]], members: list[np.ndarray], threshold: float,
-) -> Iterator[tuple[str, float, int, int, int]]:
-    """(licence, dice, text, first pair, end pair) of runs of pairs that match a template.
+) -> Iterator[tuple[str, float, int, int, int, int]]:
+    """(licence, dice, shared pairs, text, first pair, end pair) of runs of pairs that match a template.
 
     ``hits`` are the positions of pairs that occur in any template, ``places`` their places among all
     templates' pairs, and ``members`` tells for each template which of those pairs it has.
@@ -94,14 +97,37 @@ def _windows(
         while i < len(starts):
             begin, text = int(starts[i]), int(texts[i])
             stop = int(np.searchsorted(starts, min(begin + longest, at[text + 1])))
-            dice, start, end = _best_window(pairs[begin : min(begin + 2 * longest, at[text + 1])], wanted,
-                                            starts[i:stop] - begin, longest)
+            dice, n_shared, start, end = _best_window(pairs[begin : min(begin + 2 * longest, at[text + 1])], wanted,
+                                                      starts[i:stop] - begin, longest)
             if dice >= threshold:
-                yield name, dice, text, begin + start, begin + end
+                yield name, dice, n_shared, text, begin + start, begin + end
                 stop = int(np.searchsorted(starts, begin + end))
             i = max(stop, i + 1)
 
 
+def _closest(matches: list[tuple[str, float, int, int, int]]) -> dict[str, tuple[float, int, int]]:
+    """Best match (dice, start, end) of each licence among a text's (licence, dice, shared pairs, start, end).
+
+    Where matches of several licences overlap, as those of two versions do, only the one that
+    shares most with its template counts; equally good ones all count.
+    """
+    if len({name for name, *_ in matches}) > 1:
+        taken = np.full(max(end for *_, end in matches), -1)
+        names = {name: i for i, name in enumerate(sorted({name for name, *_ in matches}))}
+        kept = set()
+        for _, group in groupby(sorted(matches, key=lambda m: (-m[2], -m[1])), key=lambda m: (m[2], m[1])):
+            free = [m for m in group if np.isin(taken[m[3] : m[4]], (-1, names[m[0]])).all()]
+            for name, _, _, start, end in free:
+                taken[start:end] = names[name]
+            kept.update(free)
+        matches = [m for m in matches if m in kept]
+    best: dict[str, tuple[float, int, int]] = {}
+    for name, dice, _, start, end in matches:
+        if dice > best.get(name, (0.0,))[0]:
+            best[name] = (dice, start, end)
+    return best
+
+
 def find_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -113,7 +139,8 @@ def find_licenses(
     """Licences named or quoted in each text, where, and how closely.
 
     Returns ``id_col``, license, dice, and the byte range of the best matching passage;
-    one row per text and licence, none for texts without a licence.  Of equally good
+    one row per text and licence, none for texts without a licence.  Where several licences
+    fit the same words, only the closest counts.  Of equally good
     passages the first counts, a line before its paragraph, and both before a part of a line.  Case, punctuation and line
     breaks are ignored.  Null and empty texts have no licence; repeated rows repeat their
     results; other columns are ignored.
@@ -127,7 +154,7 @@ def find_licenses(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            matches: dict[int, list[tuple[str, float, int, int, int]]] = defaultdict(list)
             for first, _, data, offsets in text_slices(batch.column("text")):
                 hit = np.zeros(0, dtype=bool)
                 for bounds in _passage_bounds(data, offsets):
@@ -147,20 +174,22 @@ def find_licenses(
                         low, high = np.searchsorted(sizes, [len(own) * threshold / (2 - threshold) - 1e-9,
                                                             len(own) * (2 - threshold) / threshold + 1e-9])
                         for name, wanted, _ in known[low:high]:
-                            dice = 2 * np.isin(own, wanted, assume_unique=True).sum() / (len(own) + len(wanted))
-                            row = int(np.searchsorted(offsets, bounds[p], side="right")) - 1
-                            if dice >= threshold and dice > best.get((first + row, name), (0.0,))[0]:
-                                best[first + row, name] = (float(dice), int(bounds[p] - offsets[row]),
-                                                           int(bounds[p + 1] - offsets[row]))
+                            n_shared = int(np.isin(own, wanted, assume_unique=True).sum())
+                            dice = 2 * n_shared / (len(own) + len(wanted))
+                            if dice >= threshold:
+                                row = int(np.searchsorted(offsets, bounds[p], side="right")) - 1
+                                matches[first + row].append((name, dice, n_shared, int(bounds[p] - offsets[row]),
+                                                             int(bounds[p + 1] - offsets[row])))
                 # The last bounds are those of whole texts.
                 if hit.any():
                     hit = np.flatnonzero(hit)
-                    for name, dice, text, start, end in _windows(pairs, at, hit, place[hit], known, members, threshold):
+                    for name, dice, n_shared, text, start, end in _windows(
+                            pairs, at, hit, place[hit], known, members, threshold):
                         row = int(np.searchsorted(offsets, bounds[text], side="right")) - 1
-                        if dice > best.get((first + row, name), (0.0,))[0]:
-                            word = words.offsets[text] - at[text]
-                            best[first + row, name] = (dice, int(words.starts[word + start] - offsets[row]),
-                                                       int(words.ends[word + end] - offsets[row]))
+                        word = words.offsets[text] - at[text]
+                        matches[first + row].append((name, dice, n_shared, int(words.starts[word + start] - offsets[row]),
+                                                     int(words.ends[word + end] - offsets[row])))
+            best = {(row, name): match for row, own in matches.items() for name, match in _closest(own).items()}
             found = sorted(best)
             yield pa.record_batch({
                 "id": batch.column("id").take(pa.array([r for r, _ in found], pa.int64())),

@@ -317,6 +317,16 @@ def test_licenses_inside_sentences(spark):
         assert rows[r.doc_id][1].encode()[r.start_byte : r.end_byte].decode() == notices[r.doc_id][1]
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    texts = [(name, f"Copyright 2020 X\n\n{text}\n\n{'code here ' * 50}") for name, all_texts in licenses.TEMPLATES.items()
+             for text in all_texts]
+    names = {name for name, _ in texts}
+    assert names >= {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"}
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def test_raking_meets_targets():
     cells = pd.DataFrame({"source": list("aabbcc"), "lang": ["x", "y"] * 3, "topic": ["0"] * 6, "tokens": [900, 100, 300, 200, 50, 60]})
     targets = mixing.tempered_targets(cells, ["source", "lang"], 0.7)
