@@ -109,16 +109,14 @@ def mix_documents(
     share: float = 0.5,
     power: float = 0.7,
     n_topics: int = 8,
-    topic_texts: int = 5000,
     seed: int = 1,
 ) -> DataFrame:
     """Sample of ``docs`` whose token shares meet the targets per margin column and per topic.
 
     Keeps about ``share`` of all tokens (words).  ``targets`` gives shares per value of
     each margin and of ``topic`` ("0", "1", ...); without it the corpus is flattened
-    with ``power``.  Topics are clusters of word use, learnt from about ``topic_texts``
-    texts and given to all.  Returns the kept rows with all their columns and
-    ``mix_topic``, ``mix_tokens`` and ``mix_probability`` (columns of these names are replaced).
+    with ``power``.  Topics are clusters of word use, learnt from all texts.
+    Returns the kept rows with all their columns and ``mix_topic``, ``mix_tokens`` and ``mix_probability`` (columns of these names are replaced).
 
     A margin's ``MAX_VALUES`` largest values have cells of their own, the rest share one.
     Nulls count as an empty value.  Rows are drawn by a hash of id and text, so copies of
@@ -130,19 +128,20 @@ def mix_documents(
         return docs.withColumns({"mix_topic": F.lit("0"), "mix_tokens": F.lit(0).cast("long"), "mix_probability": F.lit(share)})
     docs = docs.drop(*ADDED)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    few = docs.filter(draw < topic_texts / n_docs) if n_docs > topic_texts else docs
-    learning = materialize(few.select(array_to_vector(sketch_column(text_col)["sketch"]).alias("features")))
-    topics = KMeans(k=n_topics, seed=seed, maxIter=10).fit(learning).setPredictionCol("_topic")
-
-    def described(rows: DataFrame) -> DataFrame:
-        """Each row whole in ``row``, with its tokens, topic and margin values beside it."""
-        beside = rows.select(F.struct("*").alias("row"), sketch_column(text_col).alias("s")).select(
-            "row", F.col("s.tokens").alias("mix_tokens"), array_to_vector("s.sketch").alias("features"),
-            *(F.coalesce(F.col("row")[m].cast("string"), F.lit("")).alias(m) for m in margins))
-        return topics.transform(beside).withColumn("mix_topic", F.col("_topic").cast("string")).drop("features", "_topic")
-
-    slim = materialize(described(docs.select(*dict.fromkeys([*margins, text_col])))
-                       .groupBy(*margins, "mix_topic").agg(F.sum("mix_tokens").alias("tokens")))
+
+    def sketched(rows: DataFrame, *columns: Column) -> DataFrame:
+        """``columns`` with the tokens, word use and margin values of each row beside them."""
+        beside = rows.select(F.struct("*").alias("row"), sketch_column(text_col).alias("s"))
+        return beside.select(*columns, F.col("s.tokens").alias("mix_tokens"), array_to_vector("s.sketch").alias("features"),
+                             *(F.coalesce(F.col("row")[m].cast("string"), F.lit("")).alias(m) for m in margins))
+
+    slim = materialize(sketched(docs.select(*dict.fromkeys([*margins, text_col]))))
+    topics = KMeans(k=n_topics, seed=seed, maxIter=10).fit(slim.select("features")).setPredictionCol("_topic")
+
+    def with_topic(rows: DataFrame) -> DataFrame:
+        return topics.transform(rows).withColumn("mix_topic", F.col("_topic").cast("string")).drop("features", "_topic")
+
+    slim = materialize(with_topic(slim).groupBy(*margins, "mix_topic").agg(F.sum("mix_tokens").alias("tokens")))
     values = {m: [r[0] for r in slim.groupBy(m)
                   .agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), m).limit(MAX_VALUES).collect()] for m in margins}
     keys = {f"_{m}": _pooled(m, values[m]) for m in margins}
@@ -152,7 +151,7 @@ def mix_documents(
     raked = rake(cells, targets or tempered_targets(cells, [*names.values()], power), share)
     chances = docs.sparkSession.createDataFrame(
         raked.cells.rename(columns={v: k for k, v in names.items()})[[*names, "probability"]])
-    drawn = (described(docs.withColumn("_draw", draw)).withColumns(keys).join(F.broadcast(chances), [*names], "left")
+    drawn = (with_topic(sketched(docs.withColumn("_draw", draw), F.col("row"))).withColumns(keys).join(F.broadcast(chances), [*names], "left")
              .withColumn("mix_probability", F.coalesce("probability", F.lit(share)))
              .filter(F.col("row._draw") < F.col("mix_probability")))
     return drawn.select(*(F.col("row")[c].alias(c) for c in docs.columns), *ADDED)

@@ -347,6 +347,20 @@ def test_mix_keeps_columns_and_follows_probabilities(odd):
     assert mixing.mix_documents(odd.limit(0)).columns == mixed.columns
 
 
+def test_topics_are_learnt_from_all_texts(spark, monkeypatch):
+    learnt = []
+
+    class Recorder(mixing.KMeans):
+        def fit(self, dataset, params=None):
+            learnt.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(mixing, "KMeans", Recorder)
+    docs = spark.range(6000).selectExpr("id doc_id", "concat('word', id % 50, ' and more') text", "'a' source", "'en' lang")
+    mixing.mix_documents(docs)
+    assert learnt == [6000]
+
+
 @pytest.mark.parametrize("name", ["near_duplicates", "page_verdicts", "license_notices", "fertility_verdicts", "language_predictions",
                                   "source_mix", "repeated_passages", "personal_data", "benchmark_leaks", "archived_captures"])
 def test_queries_on_odd_tables(spark, tables_root, name):
