@@ -1,11 +1,10 @@
-"""Near-duplicate texts: a Jaccard join on word shingles through an LSH forest.
-
-Every distinct text gets ``trees`` MinHash signatures.  A tree keeps its texts
-in the order of their signatures, so that texts sharing a prefix of the
-signature, a node of the prefix trie, stand together.  A long shared prefix is
-selective but misses pairs near the threshold; the prefix is therefore
-shortened, value by value, until a pair that is just similar enough shares one
-in at least one tree with the target probability.  Texts that share a node are
+"""Near-duplicate texts: a Jaccard join on word shingles through MinHash bands.
+
+Every distinct text gets ``trees`` MinHash signatures.  Texts whose signatures
+begin with the same values, a node, are candidates.  A long shared prefix is
+selective but misses pairs near the threshold; its length, the same for all
+texts, is therefore the greatest at which a pair that is just similar enough
+shares a node with the target probability.  Texts that share a node are
 linked through the node's smallest member, the groups that arise are compared
 exactly, text by text, and only verified links count.
 
