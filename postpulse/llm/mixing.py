@@ -68,9 +68,10 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], share:
 def tempered_targets(cells: pd.DataFrame, margins: list[str], power: float) -> dict[str, dict[str, float]]:
     """Targets that flatten the corpus: each cell's token share to a power under 1, summed up per margin.
 
-    They come from one reweighted table, so one mix meets all of them.
+    They come from one reweighted table, so one mix meets all of them.  Cells that stand for
+    several bring the sum of their weights in a column ``weight``.
     """
-    flat = cells.assign(weight=np.power(cells["tokens"].to_numpy(dtype=np.float64), power))
+    flat = cells if "weight" in cells else cells.assign(weight=np.power(cells["tokens"].to_numpy(dtype=np.float64), power))
     return {m: (flat.groupby(m)["weight"].sum() / max(flat["weight"].sum(), 1e-300)).to_dict() for m in margins}
 
 
@@ -118,7 +119,8 @@ def mix_documents(
     with ``power``.  Topics are clusters of word use, learnt from all texts.
     Returns the kept rows with all their columns and ``mix_topic``, ``mix_tokens`` and ``mix_probability`` (columns of these names are replaced).
 
-    A margin's ``MAX_VALUES`` largest values have cells of their own, the rest share one.
+    A margin's ``MAX_VALUES`` largest values and those with a target have cells of their own.
+    The rest share one, whose weight is the sum of theirs.
     Nulls count as an empty value.  Rows are drawn by a hash of id and text, so copies of
     a row share its fate and reruns agree.  Texts without a word have no tokens to weigh;
     they are drawn like their cell, or with ``share`` if it is empty.
@@ -144,8 +146,11 @@ def mix_documents(
     slim = materialize(with_topic(slim).groupBy(*margins, "mix_topic").agg(F.sum("mix_tokens").alias("tokens")))
     values = {m: [r[0] for r in slim.groupBy(m)
                   .agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), m).limit(MAX_VALUES).collect()] for m in margins}
+    # A value with a target of its own is never pooled.
+    values = {m: [*dict.fromkeys([*own, *(targets or {}).get(m, {})])] for m, own in values.items()}
     keys = {f"_{m}": _pooled(m, values[m]) for m in margins}
-    cells = slim.withColumns(keys).groupBy(*keys, "mix_topic").agg(F.sum("tokens").alias("tokens")).toPandas()
+    cells = slim.withColumns(keys).groupBy(*keys, "mix_topic").agg(
+        F.sum("tokens").alias("tokens"), F.sum(F.pow("tokens", F.lit(float(power)))).alias("weight")).toPandas()
     names = {**{f"_{m}": m for m in margins}, "mix_topic": "topic"}
     cells = cells.rename(columns=names).sort_values([*names.values()]).reset_index(drop=True)
     raked = rake(cells, targets or tempered_targets(cells, [*names.values()], power), share)

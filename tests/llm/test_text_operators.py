@@ -347,6 +347,15 @@ def test_mix_keeps_columns_and_follows_probabilities(odd):
     assert mixing.mix_documents(odd.limit(0)).columns == mixed.columns
 
 
+def test_small_sources_keep_their_weight(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_VALUES", 1)
+    docs = spark.range(3000).selectExpr("id doc_id", "concat('one two three ', id) text", "concat('s', id % 30) source", "'en' lang")
+    even = {"source": {f"s{i}": 1 / 30 for i in range(30)}}
+    for targets in (even, None):
+        kept = mixing.mix_documents(docs, targets=targets, n_topics=2).groupBy("source").count().collect()
+        assert len(kept) == 30 and all(25 < r["count"] < 75 for r in kept)
+
+
 def test_topics_are_learnt_from_all_texts(spark, monkeypatch):
     learnt = []
 
