@@ -17,6 +17,7 @@ from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.personal_data import KINDS, spans_column
 from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.url_rules import judge_urls, url_parts
+from postpulse.llm.whitening import grid_vector, whiten_vectors
 from postpulse.session import materialize, new_work_dir
 from postpulse.sources.tables import read_table
 
@@ -129,3 +130,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that the documents state or quote, with the place of the best match."""
     return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding that has only finite entries."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", grid_vector(F.col("embedding")).alias("x"))
+    return whiten_vectors(vectors)
