@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from postpulse.functions.messages import BAD_FIELDS, STATUS_TOPIC
 from postpulse.operators import ingest
 from postpulse.operators.repair import repaired_messages
-from postpulse.operators.store import as_versions, current_versions
+from postpulse.operators.keyed_table import KeyedTable
+from postpulse.plans.reference_sql import CURRENT_POSTS_CTE
 from postpulse.plans.streams import STREAM_INGEST_POSTS_SQL, landed_topic, stream_ingest_posts
-from postpulse.plans.topic import TopicInputs
+from postpulse.plans.topic import DELETE_NOTICES_CTE, TopicInputs
 from postpulse.plans.warehouse import labelled_texts, train_classifier, with_positive_share
-from postpulse.session import ensure_folder, materialize, new_work_dir
-from postpulse.streaming.ingest import STREAM_ORDER, IngestJob, scored_batch, topic_stream
+from postpulse.session import materialize, new_work_dir
+from postpulse.streaming.ingest import IngestJob, scored_batch, topic_stream
 
 PARTS = 4
 
@@ -33,13 +34,13 @@ def require_same_posts(got: DataFrame, want: DataFrame) -> None:
         raise ValueError(f"tables differ: {wrong}")
 
 
-def _ingest_job(inputs: TopicInputs, work_dir: str) -> IngestJob:
+def _ingest_job(inputs: TopicInputs, work_dir: str, **options) -> IngestJob:
     return IngestJob(inputs.spark, inputs.sets or inputs.words, f"{work_dir}/posts", f"{work_dir}/quarantine",
-                     f"{work_dir}/checkpoint")
+                     f"{work_dir}/checkpoint", **options)
 
 
 def _ingest_in_parts(spark: SparkSession, tables_dir: str, label: str,
-                     between: Callable[[IngestJob, int, DataFrame], None]) -> IngestJob:
+                     between: Callable[[IngestJob, int, DataFrame], None], **options) -> IngestJob:
     """Ingest the topic as it lands in parts, stopping the stream after each and resuming from its checkpoint.
 
     Messages are dealt to parts by a hash, so most redelivered posts lie on both sides of a
@@ -48,7 +49,7 @@ def _ingest_in_parts(spark: SparkSession, tables_dir: str, label: str,
     """
     inputs = TopicInputs(spark, tables_dir)
     work_dir = new_work_dir(spark, label)
-    job = _ingest_job(inputs, work_dir)
+    job = _ingest_job(inputs, work_dir, **options)
     part = F.pmod(F.xxhash64("partition", "offset"), F.lit(PARTS))
     for n in range(PARTS):
         inputs.messages.where(part == n).write.mode("append").parquet(f"{work_dir}/topic")
@@ -72,23 +73,37 @@ STREAM_RESTART_EQUIVALENCE_SQL = STREAM_INGEST_POSTS_SQL
 
 
 def store_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the ingest's appended batches into snapshots while the topic goes on; return the keyed table.
+    """Merge the ingest's appended runs into one while the topic goes on; return the keyed table.
 
-    The folder of a snapshot names the last batch it includes.  Compacting twice, or
-    receiving a batch again that a snapshot holds, changes nothing.
+    Compacting twice, or receiving a micro-batch again that was merged before, changes nothing.
     """
-    def compact(job: IngestJob, n: int, first: DataFrame) -> None:
-        if n in (1, 2):
-            job.store.compact()
-            job.store.compact()
-            job.process(first, 0)
+    return _ingest_in_parts(spark, tables_dir, "compaction", _compact_and_repeat).current()
+
 
-    return _ingest_in_parts(spark, tables_dir, "compaction", compact).current()
+def _compact_and_repeat(job: IngestJob, n: int, first: DataFrame) -> None:
+    if n in (1, 2):
+        job.posts.compact()
+        job.posts.compact()
+        job.process(first, 0)
 
 
 STORE_LOG_COMPACTION_SQL = STREAM_INGEST_POSTS_SQL
 
 
+def stream_apply_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest posts and authors' delete notices together; return the keyed table without the withdrawn posts.
+
+    A withdrawal holds whether its notice comes before or after the post, and through redeliveries, repeated
+    micro-batches, restarts and compactions, which also take withdrawn texts out of the table's files.
+    """
+    return _ingest_in_parts(spark, tables_dir, "deletes", _compact_and_repeat, apply_deletes=True).current()
+
+
+STREAM_APPLY_DELETES_SQL = "WITH " + CURRENT_POSTS_CTE + "," + DELETE_NOTICES_CTE + """
+SELECT id, text, date, score FROM current_posts WHERE id NOT IN (SELECT id FROM notices)
+"""
+
+
 def publish_ingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the keyed table elsewhere: publish all current posts as status messages and ingest those.
 
@@ -118,8 +133,7 @@ PUBLISH_INGEST_ROUNDTRIP_SQL = STREAM_INGEST_POSTS_SQL
 def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic, repair what was rejected for its fields, and replay it: ``id, text, date, score, replayed``.
 
-    Repaired messages compete with all others by partition and offset.  They are written as
-    batch -1, outside the stream's own numbers, so replaying again only replaces that batch.
+    Repaired messages compete with all others by partition and offset, so replaying again changes nothing.
     What can't be repaired is left in the table ``unrepaired`` beside the quarantine.
     """
     inputs = TopicInputs(spark, tables_dir)
@@ -128,38 +142,32 @@ def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     job.start(topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
     bad = job.quarantine().where(F.col("reason") == BAD_FIELDS)
     good, unrepaired = scored_batch(repaired_messages(bad), job.sets)
-    latest = ingest.latest_per_id(good, ["seq"], ["text", "date", "score", "seq"])
-    job.store.write_batch(as_versions(latest, -1, seq="seq"))
+    latest = materialize(ingest.latest_per_id(good, ["seq"], ["text", "date", "score", "seq"]))
+    job.posts.write(latest)
     others = job.quarantine().where(F.col("reason") != BAD_FIELDS)
     still_bad = bad.join(unrepaired.select("partition", "offset"), ["partition", "offset"], "left_semi")
     others.unionByName(still_bad).write.parquet(f"{work_dir}/unrepaired")
-    return current_versions(job.store.versions(), STREAM_ORDER).select(
-        "id", "text", "date", "score", (F.col("batch_id") < 0).alias("replayed"))
-
-
-LABELS_SCHEMA = "id STRING, score DOUBLE, predicted STRING, seq BIGINT, batch_id BIGINT"
+    repaired = latest.select("id", "seq", F.lit(True).alias("replayed"))
+    return (job.posts.latest().where("NOT deleted").join(repaired, ["id", "seq"], "left")
+            .select("id", "text", "date", "score", F.coalesce("replayed", F.lit(False)).alias("replayed")))
 
 
 def stream_classify_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label the live topic's posts with a classifier trained on the labelled posts: ``id, score, predicted``.
 
-    Every micro-batch is labelled with the saved model and appended under its own number; a
-    post's label is that of its latest message.
+    Every micro-batch is labelled with the saved model; a post's label is that of its latest message.
     """
     inputs = TopicInputs(spark, tables_dir)
     work_dir = new_work_dir(spark, "labels")
     model = train_classifier(labelled_texts(spark, tables_dir), f"{work_dir}/model")
+    posts = KeyedTable(spark, f"{work_dir}/posts", "score DOUBLE, predicted STRING")
 
     def label(batch: DataFrame, batch_id: int) -> None:
         good, _ = scored_batch(batch, inputs.sets or inputs.words)
         latest = ingest.latest_per_id(good, ["seq"], ["text", "score", "seq"])
-        labels = with_positive_share(model, latest).select(
-            "id", "score", F.when(F.col("positive_share") >= 0.5, "4").otherwise("0").alias("predicted"), "seq",
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (labels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{work_dir}/posts"))
+        posts.write(with_positive_share(model, latest).select(
+            "id", "score", F.when(F.col("positive_share") >= 0.5, "4").otherwise("0").alias("predicted"), "seq"))
 
-    ensure_folder(spark, f"{work_dir}/posts", LABELS_SCHEMA, "batch_id")
     (topic_stream(spark, landed_topic(tables_dir)).writeStream.foreachBatch(label)
      .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return ingest.latest_per_id(spark.read.schema(LABELS_SCHEMA).parquet(f"{work_dir}/posts"), ["seq"], ["score", "predicted"])
+    return posts.current()

@@ -260,14 +260,16 @@ def unapplied_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notices.join(current_ids, "id", "left_semi")
 
 
-UNAPPLIED_DELETES_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+DELETE_NOTICES_CTE = """
 notices AS (
   SELECT json_extract_string(decode(value), '$.StatusId') AS id, "timestamp"
   FROM post_messages
   WHERE topic = 'posts_deletes' AND value IS NOT NULL AND TRY(decode(value)) IS NOT NULL
     AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
     AND json_type(decode(value), '$.StatusId') IN ('UBIGINT', 'BIGINT')
-)
+)"""
+
+UNAPPLIED_DELETES_SQL = "WITH " + CURRENT_POSTS_CTE + "," + DELETE_NOTICES_CTE + """
 SELECT n.id, COUNT(*) AS n_notices, MAX(n."timestamp") AT TIME ZONE 'UTC' AS last_notice_at
 FROM notices n WHERE n.id IN (SELECT id FROM current_posts)
 GROUP BY n.id

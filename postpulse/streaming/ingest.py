@@ -7,19 +7,17 @@ subscription in production, or a folder of landed topic files.
 Each micro-batch (``foreachBatch``):
 
 1. parses and validates the status messages; delete notices are dropped
-   unapplied;
+   unapplied unless told otherwise;
 2. writes rejected messages to a quarantine table (or fails, in strict
    mode);
 3. scores accepted messages and upserts them into the keyed table.
 
-Every write replaces the partition of its own micro-batch id (dynamic
-partition overwrite), so a micro-batch replayed after a failure leaves
-the tables unchanged, and the checkpoint lets a stopped query resume where
-it left off.  A separate job compacts the keyed table now and then
-(``IngestJob.store.compact()``, at any time between micro-batches), so
-reading it stays proportional to the live posts rather than to the whole
-history.  The keyed table is resolved on read by the greatest ``seq`` (= partition * 2^40 + offset) per id, which is the latest delivery
-whatever the micro-batch cuts.
+Posts go to a :class:`~postpulse.operators.keyed_table.KeyedTable`, where the message with the
+greatest ``seq`` (= partition * 2^40 + offset) is a post's current one, whatever the micro-batches cut and
+however often one of them is written.  The table merges its files as it grows.  The quarantine has a partition per
+micro-batch, which a repeated one replaces.  The checkpoint lets a stopped query resume where it left off.
+
+With ``apply_deletes`` the job also reads delete notices and withdraws the posts that they name, for good.
 """
 
 from __future__ import annotations
@@ -31,16 +29,12 @@ from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.text import keyword_words
 from postpulse.operators import ingest, keywords as keyword_ops
 from postpulse.operators.scoring import WordSets, score_posts
-from postpulse.operators.store import KeyedStore, as_versions
+from postpulse.operators.keyed_table import KeyedTable
 from postpulse.sources import cells as cells_source
 from postpulse.session import ensure_folder
 from postpulse.sources.tables import MESSAGES_SCHEMA, spread
 
-# Latest delivery wins, whatever batch carried it.
-STREAM_ORDER = ["seq", "batch_id"]
-
 QUARANTINE_SCHEMA = "partition INT, offset BIGINT, reason STRING, value_text STRING, batch_id BIGINT"
-CELL_LOG_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING, seq BIGINT, batch_id BIGINT"
 
 
 def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: str | None = None,
@@ -101,11 +95,12 @@ class IngestJob:
 
     def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, table_dir: str, quarantine_dir: str,
                  checkpoint_dir: str, keywords: DataFrame | list[Row] | None = None, strict: bool = False,
-                 topic: str = STATUS_TOPIC):
+                 topic: str = STATUS_TOPIC, apply_deletes: bool = False):
         self.spark = spark
         self.topic = topic
         self.sets = sets
-        self.store = KeyedStore(spark, table_dir, order=STREAM_ORDER)
+        self.posts = KeyedTable(spark, table_dir, "text STRING, date STRING, score DOUBLE")
+        self.apply_deletes = apply_deletes
         self.quarantine_dir = quarantine_dir
         self.checkpoint_dir = checkpoint_dir
         self.keywords = keywords
@@ -130,7 +125,8 @@ class IngestJob:
                 .parquet(self.quarantine_dir)
             )
             latest = ingest.latest_per_id(good, ["seq"], ["text", "date", "score", "seq"])
-            self.store.write_batch(as_versions(latest, batch_id, seq="seq"))
+            notices = ingest.delete_notices(batch).select(F.col("status_id").alias("id")) if self.apply_deletes else None
+            self.posts.write(latest, withdrawn=notices)
         finally:
             parsed.unpersist()
 
@@ -143,7 +139,7 @@ class IngestJob:
 
     def current(self) -> DataFrame:
         """The keyed table's current rows: ``id, text, date, score``."""
-        return self.store.current()
+        return self.posts.current()
 
     def quarantine(self) -> DataFrame:
         """Rejected messages: ``partition, offset, reason, value_text``."""
@@ -159,26 +155,17 @@ class CellIngestJob:
     """
 
     def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, cells_dir: str, checkpoint_dir: str):
-        self.spark = spark
         self.sets = sets
-        self.cells_dir = cells_dir
+        self.cells = KeyedTable(spark, cells_dir, "value STRING", key="row_key STRING, family STRING, qualifier STRING")
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: four cell puts per accepted message, versioned by its ``seq``."""
         good, _ = scored_batch(spread(batch), self.sets)
-        puts = cells_source.encode(good, carry=["seq"])
-        (
-            puts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.cells_dir)
-        )
+        self.cells.write(cells_source.encode(good, carry=["seq"]))
 
     def start(self, stream: DataFrame):
         """Start the query; it drains what is available and stops."""
-        ensure_folder(self.spark, self.cells_dir, CELL_LOG_SCHEMA, "batch_id")
         return (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint_dir)
@@ -188,6 +175,4 @@ class CellIngestJob:
 
     def newest(self) -> DataFrame:
         """The newest value of every cell: ``row_key, family, qualifier, value``."""
-        log = self.spark.read.schema(CELL_LOG_SCHEMA).parquet(self.cells_dir)
-        best = F.max_by("value", F.struct("seq", "batch_id")).alias("value")
-        return log.groupBy("row_key", "family", "qualifier").agg(best)
+        return self.cells.current()

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import ingest
+from postpulse.operators.keyed_table import KeyedTable
 from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.session import ensure_folder
 from postpulse.sources.tables import spread
 
 ORDER = ("timestamp", "topic", "partition", "offset")
-POSTS_SCHEMA = ("id STRING, text STRING, date STRING, score DOUBLE, timestamp TIMESTAMP, topic STRING, partition INT, "
-                "offset BIGINT, batch_id BIGINT")
 REJECTS_SCHEMA = "topic STRING, partition INT, offset BIGINT, reason STRING, value_text STRING, batch_id BIGINT"
 
 
@@ -30,7 +29,8 @@ class TopicsIngestJob:
         self.spark = spark
         self.topics = tuple(sorted({t.strip() for t in topics.split(",") if t.strip()}))
         self.words = words
-        self.posts_dir = posts_dir
+        self.posts = KeyedTable(spark, posts_dir, "text STRING, date STRING, score DOUBLE",
+                                order="timestamp TIMESTAMP, topic STRING, partition INT, offset BIGINT")
         self.quarantine_dir = quarantine_dir
         self.checkpoint_dir = checkpoint_dir
 
@@ -38,24 +38,20 @@ class TopicsIngestJob:
         """One micro-batch; a repeated one replaces what it wrote before."""
         parsed = ingest.status_messages(spread(batch), self.topics).persist()
         try:
-            self._write(parsed.where("reason IS NOT NULL").select("topic", "partition", "offset", "reason", "value_text"),
-                        self.quarantine_dir, batch_id)
+            bad = parsed.where("reason IS NOT NULL").select("topic", "partition", "offset", "reason", "value_text")
+            (bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine_dir))
             latest = ingest.latest_per_id(ingest.accepted(parsed), [*ORDER], ["text", "date", *ORDER])
             if isinstance(self.words, WordSets):
                 latest = latest.withColumn("score", self.words.score("text"))
             else:
                 latest = score_posts(latest, self.words)
-            self._write(latest.select("id", "text", "date", "score", *ORDER), self.posts_dir, batch_id)
+            self.posts.write(latest.select("id", "text", "date", "score", *ORDER))
         finally:
             parsed.unpersist()
 
-    def _write(self, rows: DataFrame, folder: str, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
-
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
         """Start the query: drain what is available and stop, or run every ``interval``."""
-        ensure_folder(self.spark, self.posts_dir, POSTS_SCHEMA, "batch_id")
         ensure_folder(self.spark, self.quarantine_dir, REJECTS_SCHEMA, "batch_id")
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -63,5 +59,4 @@ class TopicsIngestJob:
 
     def current(self) -> DataFrame:
         """The newest row of every post: ``id, text, date, score``."""
-        rows = self.spark.read.schema(POSTS_SCHEMA).parquet(self.posts_dir)
-        return ingest.latest_per_id(rows, [*ORDER], ["text", "date", "score"])
+        return self.posts.current()

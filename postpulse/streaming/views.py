@@ -31,6 +31,7 @@ from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.sentiment import by_sign
 from postpulse.functions.text import keyword_words, raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
+from postpulse.operators.keyed_table import KeyedTable
 from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.session import ensure_folder
 
@@ -241,46 +242,31 @@ def reject_rate(stream: DataFrame) -> DataFrame:
     )
 
 
-RESULT_SCHEMA = "hour TIMESTAMP, n_messages BIGINT, n_rejected BIGINT, batch_id BIGINT"
-
-
 class RejectRateMonitor:
-    """Keeps the per-hour reject counts in a small result table, one version per micro-batch.
+    """Keeps the per-hour reject counts in a keyed table.
 
-    Each micro-batch writes the complete per-hour table under its own batch
-    id (a replay replaces only that version); readers take the latest
-    version.  The aggregation state (one row per hour) is checkpointed, and
-    late messages still count in their own hour.
+    Each micro-batch writes the hours that it changed, under its number; late messages still count in
+    their own hour.  The aggregation state (one row per hour) is checkpointed.
     """
 
     def __init__(self, spark: SparkSession, result_dir: str, checkpoint_dir: str):
-        self.spark = spark
-        self.result_dir = result_dir
+        self.hours = KeyedTable(spark, result_dir, "n_messages BIGINT, n_rejected BIGINT", key="hour TIMESTAMP",
+                                order="batch BIGINT", buckets=1)
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, counts: DataFrame, batch_id: int) -> None:
-        """Write the complete per-hour table as this micro-batch's version."""
-        (
-            counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.result_dir)
-        )
+        """Write the hours that this micro-batch changed."""
+        self.hours.write(counts.withColumn("batch", F.lit(batch_id)))
 
     def start(self, stream: DataFrame, available_now: bool = True, interval: str = "1 minute"):
         """Start the monitor query over the topic stream."""
-        ensure_folder(self.spark, self.result_dir, RESULT_SCHEMA, "batch_id")
         writer = (
-            reject_rate(stream).writeStream.outputMode("complete").foreachBatch(self.process)
+            reject_rate(stream).writeStream.outputMode("update").foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint_dir)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
     def result(self) -> DataFrame:
-        """The per-hour counts of the latest micro-batch."""
-        versions = self.spark.read.schema(RESULT_SCHEMA).parquet(self.result_dir)
-        latest = versions.agg(F.max("batch_id")).first()[0]
-        return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+        """The per-hour counts as of the last micro-batch."""
+        return self.hours.current()

@@ -38,7 +38,7 @@ def test_ingest_stream_equals_batch_across_restart_and_replay(spark, tables_root
     for f in files[:2]:
         os.rename(f, os.path.join(src, os.path.basename(f)))
     job.start(stream_ingest.topic_stream(spark, src, files_per_trigger=1)).awaitTermination()
-    job.store.compact()
+    job.posts.compact()
     # The rest arrives later; the restarted query resumes from its checkpoint.
     for f in files[2:]:
         os.rename(f, os.path.join(src, os.path.basename(f)))
