@@ -112,11 +112,15 @@ class KeyedTable:
 
     # ------------------------------------------------------------------ writes
 
+    def is_empty(self) -> bool:
+        """Whether this lane has written nothing yet."""
+        return not self._slots()
+
     def write(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
-        """Add rows (keys, values and order), and remove ``withdrawn`` keys for good."""
-        new = rows.select("*", F.lit(False).alias("final"), F.lit(0).alias("edit"), F.lit(False).alias("deleted"))
+        """Add rows (keys, values, order and perhaps ``deleted``), and remove ``withdrawn`` keys for good."""
+        new = self._typed(rows)
         if withdrawn is not None:
-            new = self._typed(new).unionByName(self._markers(withdrawn.select(*self.keys).distinct().withColumn("final", F.lit(True))))
+            new = new.unionByName(self._markers(withdrawn.select(*self.keys).distinct().withColumn("final", F.lit(True))))
         self._add(new)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -137,7 +141,7 @@ class KeyedTable:
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """All columns of the table in their types; those that are missing are null, marks false or 0."""
-        missing = {"final": False, "edit": 0}
+        missing = {"final": False, "edit": 0, "deleted": False}
         return rows.select(*[
             (F.col(f"`{c}`") if c in rows.columns else F.lit(missing.get(c))).cast(self.schema[c].dataType).alias(c)
             for c in self.columns])

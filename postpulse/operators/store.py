@@ -18,7 +18,7 @@ pushed below the aggregation into the Parquet scan.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,24 +86,6 @@ def change_feed(versions: DataFrame) -> DataFrame:
         "batch_id", "id", "change", *[F.when(~gone, F.col(f"now.{c}")).alias(c) for c in POST_COLUMNS[1:]])
 
 
-def key_get(current: DataFrame, key: str) -> DataFrame:
-    """The current row of one id as ``id, text``; no row when absent or deleted."""
-    return current.where(F.col("id") == F.lit(key)).select("id", "text")
-
-
-def key_prefix_scan(current: DataFrame, prefix: str) -> DataFrame:
-    """Current rows whose id starts with ``prefix`` (exact characters)."""
-    return current.where(F.col("id").startswith(F.lit(prefix))).select(*POST_COLUMNS)
-
-
-def key_multi_get(current: DataFrame, keys: DataFrame) -> DataFrame:
-    """Current rows for the ids in ``keys`` (column ``id``; repeats allowed)."""
-    from postpulse.operators.sizing import broadcast_if_small
-
-    wanted = broadcast_if_small(keys.select("id").distinct())
-    return current.join(wanted, "id", "left_semi").select(*POST_COLUMNS)
-
-
 def delete_markers(keys: DataFrame, batch_id: int) -> DataFrame:
     """Delete markers for the distinct ids in ``keys``, as one batch."""
     return keys.select("id").distinct().select(
@@ -127,74 +109,34 @@ def as_versions(posts: DataFrame, batch_id: int, seq: str | None = None) -> Data
     )
 
 
-SNAPSHOT_SCHEMA = VERSIONS_SCHEMA + ", upto BIGINT"
-
-
 class KeyedStore:
-    """A keyed post store: read-only base tables, a folder of appended batches, and snapshots.
-
-    ``base`` are Parquet paths of earlier versions (for example a landed
-    change log); ``log_dir`` receives new batches, partitioned by
-    ``batch_id``.  :meth:`compact` folds everything up to a batch into a
-    snapshot under ``<log_dir>/_snapshots/upto=<batch>`` (hidden from the
-    batch folder's own listing); reads then take the newest snapshot plus
-    the batches after it, so their cost follows the live data, not the
-    whole history.  Batches with a negative id stand outside that sequence
-    (repaired messages written later) and are always read.
+    """A landed change log with later batches beside it.
+
+    ``base`` are Parquet paths of earlier versions, which stay as they are; ``log_dir`` receives new
+    batches, partitioned by ``batch_id``.  Streams write to a
+    :class:`~postpulse.operators.keyed_table.KeyedTable` instead, which also merges its files.
     """
 
-    def __init__(self, spark: SparkSession, log_dir: str, base: list[str] | None = None,
-                 order: list[str] | None = None):
+    def __init__(self, spark: SparkSession, log_dir: str, base: list[str] | None = None):
         self.spark = spark
         self.log_dir = log_dir
-        self.snapshot_dir = f"{log_dir}/_snapshots"
         self.base = list(base or [])
-        self.order = order or VERSION_ORDER
         self._initialised = False
 
     def _ensure_log(self) -> None:
-        if self._initialised:
-            return
-        ensure_folder(self.spark, self.log_dir, VERSIONS_SCHEMA, "batch_id")
-        ensure_folder(self.spark, self.snapshot_dir, SNAPSHOT_SCHEMA, "upto")
-        self._initialised = True
-
-    def log(self) -> DataFrame:
-        """Every version in the appended-batch folder."""
-        self._ensure_log()
-        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.log_dir).select(*VERSION_COLUMNS)
-
-    def _snapshots(self) -> DataFrame:
-        self._ensure_log()
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_dir)
-
-    def snapshot_points(self) -> list[int]:
-        """Batches up to which snapshots exist, by their folders' names; no row is read."""
-        return sorted({int(upto) for path in self._snapshots().inputFiles() for upto in re.findall(r"/upto=(\d+)/", path)})
-
-    def _versions(self, snapshot_below: int | None = None, batches_upto: int | None = None) -> DataFrame:
-        points = [u for u in self.snapshot_points() if snapshot_below is None or u < snapshot_below]
-        if points:
-            upto = points[-1]
-            snapshot = self._snapshots().where(F.col("upto") == upto).select(*VERSION_COLUMNS)
-            frames = [snapshot, self.log().where((F.col("batch_id") > upto) | (F.col("batch_id") < 0))]
-        else:
-            frames = [self.spark.read.schema(VERSIONS_SCHEMA).parquet(p).select(*VERSION_COLUMNS) for p in self.base]
-            frames.append(self.log())
-        if batches_upto is not None:
-            frames = [f.where(F.col("batch_id") <= batches_upto) for f in frames]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        if not self._initialised:
+            ensure_folder(self.spark, self.log_dir, VERSIONS_SCHEMA, "batch_id")
+            self._initialised = True
 
     def versions(self) -> DataFrame:
-        """Every version still needed to resolve current rows."""
-        return self._versions()
+        """Every version, landed or written later."""
+        self._ensure_log()
+        frames = [self.spark.read.schema(VERSIONS_SCHEMA).parquet(p).select(*VERSION_COLUMNS) for p in [*self.base, self.log_dir]]
+        return reduce(DataFrame.unionByName, frames)
 
     def current(self) -> DataFrame:
         """Current rows: ``id, text, date, score``."""
-        return current_rows(self.versions(), self.order)
+        return current_rows(self.versions())
 
     def next_batch_id(self) -> int:
         """The batch id after the greatest one written so far."""
@@ -212,32 +154,6 @@ class KeyedStore:
             .parquet(self.log_dir)
         )
 
-    def compact(self, upto: int | None = None) -> int | None:
-        """Fold every version of batches up to ``upto`` (default: all) into a snapshot.
-
-        The snapshot keeps the current version of each live id with its
-        ``batch_id`` and ``seq``, so resolving it together with later
-        batches gives the same current rows as the full history.  It is
-        built from older snapshots only, and written with dynamic partition
-        overwrite, so compacting the same batch again (a replay) is harmless.
-        Returns the batch compacted up to, or None for an empty store.
-        """
-        if upto is None:
-            top = self.versions().agg(F.max("batch_id")).first()[0]
-            if top is None:
-                return None
-            upto = int(top)
-        live = current_versions(self._versions(snapshot_below=upto, batches_upto=upto), self.order)
-        (
-            live.where(~F.col("deleted"))
-            .withColumn("upto", F.lit(upto).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto")
-            .parquet(self.snapshot_dir)
-        )
-        return upto
-
     def upsert(self, posts: DataFrame, seq: str | None = None) -> int:
         """Append posts as one new batch; returns its batch id."""
         batch_id = self.next_batch_id()

@@ -39,7 +39,7 @@ def _ingest_job(inputs: TopicInputs, work_dir: str, **options) -> IngestJob:
                      f"{work_dir}/checkpoint", **options)
 
 
-def _ingest_in_parts(spark: SparkSession, tables_dir: str, label: str,
+def ingest_in_parts(spark: SparkSession, tables_dir: str, label: str,
                      between: Callable[[IngestJob, int, DataFrame], None], **options) -> IngestJob:
     """Ingest the topic as it lands in parts, stopping the stream after each and resuming from its checkpoint.
 
@@ -64,7 +64,7 @@ def stream_restart_equivalence(spark: SparkSession, tables_dir: str) -> DataFram
         if n == 1:
             job.process(first, 0)
 
-    posts = _ingest_in_parts(spark, tables_dir, "restart", redeliver).current()
+    posts = ingest_in_parts(spark, tables_dir, "restart", redeliver).current()
     require_same_posts(posts, stream_ingest_posts(spark, tables_dir))
     return posts
 
@@ -77,7 +77,7 @@ def store_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Compacting twice, or receiving a micro-batch again that was merged before, changes nothing.
     """
-    return _ingest_in_parts(spark, tables_dir, "compaction", _compact_and_repeat).current()
+    return ingest_in_parts(spark, tables_dir, "compaction", _compact_and_repeat).current()
 
 
 def _compact_and_repeat(job: IngestJob, n: int, first: DataFrame) -> None:
@@ -96,7 +96,7 @@ def stream_apply_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     A withdrawal holds whether its notice comes before or after the post, and through redeliveries, repeated
     micro-batches, restarts and compactions, which also take withdrawn texts out of the table's files.
     """
-    return _ingest_in_parts(spark, tables_dir, "deletes", _compact_and_repeat, apply_deletes=True).current()
+    return ingest_in_parts(spark, tables_dir, "deletes", _compact_and_repeat, apply_deletes=True).current()
 
 
 STREAM_APPLY_DELETES_SQL = "WITH " + CURRENT_POSTS_CTE + "," + DELETE_NOTICES_CTE + """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import store as store_ops
 from postpulse.operators.ingest import latest_per_id
+from postpulse.operators.keyed_table import KeyedTable
 from postpulse.operators.scoring import WordSets, score_posts, token_polarity as token_polarity_op
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, POLARITY_CTE, STORE_CURRENT_CTE
 from postpulse.session import apply_job_settings, ensure_checkpoint_dir, materialize, new_work_dir, work_root
@@ -265,12 +266,17 @@ def rescore(current: DataFrame, sets: WordSets | DataFrame) -> DataFrame:
 
 
 def rescore_store(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Rescore every current post with the current word lists; append changed rows as one batch."""
+    """Rescore every current post with the current word lists; append the rows whose score changed as one batch.
+
+    Only these keep their text in the intermediate result.
+    """
     ensure_checkpoint_dir(spark)
     store = landed_store(spark, tables_dir, log_dir)
     words = _words(spark, tables_dir)
     sets = WordSets.from_lines(read_table(spark, tables_dir, "lexicon_lines"))
-    rescored = rescore(store.current(), sets if sets is not None else words).checkpoint(eager=True)
+    changing = [F.when(F.col("changed"), F.col(c)).alias(c) for c in ("text", "date")]
+    rescored = rescore(store.current(), sets if sets is not None else words).select(
+        "id", *changing, "stored_score", "new_score", "changed").checkpoint(eager=True)
     changed = rescored.where(F.col("changed")).select("id", "text", "date", F.col("new_score").alias("score"))
     store.upsert(changed)
     return rescored.select("id", "stored_score", "new_score", "changed")
@@ -315,19 +321,33 @@ SELECT id, text, date, score FROM store_current WHERE id NOT IN (SELECT id FROM
 
 # ------------------------------------------------------------------- lookups
 
-def key_get(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+def keyed_posts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> KeyedTable:
+    """The landed change log as a keyed table in ``folder``, filled when it is first asked for.
+
+    Later lookups in the same folder open one bucket of keys instead of the whole log.
+    """
+    apply_job_settings(spark)
+    posts = KeyedTable(spark, folder or new_work_dir(spark, "keyed_posts"), "text STRING, date STRING, score DOUBLE",
+                       order="batch_id BIGINT, seq BIGINT")
+    if posts.is_empty():
+        posts.write(posts.latest(read_table(spark, tables_dir, "post_versions")
+                                 .select("*", F.lit(False).alias("final"), F.lit(0).alias("edit"))))
+    return posts
+
+
+def key_get(spark: SparkSession, tables_dir: str, key: str, folder: str | None = None) -> DataFrame:
     """The current row of one id as ``id, text``, or no row."""
-    return store_ops.key_get(store_current(spark, tables_dir), key)
+    return keyed_posts(spark, tables_dir, folder).get(key).select("id", "text")
 
 
-def key_prefix_scan(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
-    """Current rows whose id starts with ``prefix``."""
-    return store_ops.key_prefix_scan(store_current(spark, tables_dir), prefix)
+def key_prefix_scan(spark: SparkSession, tables_dir: str, prefix: str, folder: str | None = None) -> DataFrame:
+    """Current rows whose id starts with ``prefix`` (exact characters)."""
+    return keyed_posts(spark, tables_dir, folder).scan_prefix(prefix)
 
 
-def key_multi_get(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+def key_multi_get(spark: SparkSession, tables_dir: str, keys: DataFrame, folder: str | None = None) -> DataFrame:
     """Current rows for a list of ids (column ``id``; repeats and unknown ids allowed)."""
-    return store_ops.key_multi_get(store_current(spark, tables_dir), keys)
+    return keyed_posts(spark, tables_dir, folder).get_many(keys)
 
 
 def key_delete(spark: SparkSession, tables_dir: str, keys: DataFrame, log_dir: str | None = None) -> DataFrame:

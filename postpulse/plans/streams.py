@@ -13,6 +13,7 @@ which equals the batch computation of the same report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.plans.topic import (
     DAILY_SENTIMENT_SPLIT_SQL, KEYWORD_DAILY_VOLUME_SQL, TopicInputs,
@@ -20,9 +21,11 @@ from postpulse.plans.topic import (
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE, STATUS_CHECKED_CTE, STOP_CTE, terms_expr
 from postpulse.plans.topic import _keyword_words_cte
 from postpulse.operators import keywords as keyword_ops
-from postpulse.session import new_work_dir
+from postpulse.session import apply_job_settings, materialize, new_work_dir
+from postpulse.sources.tables import read_table
 from postpulse.streaming import ingest as stream_ingest
 from postpulse.streaming import views
+from postpulse.streaming.groups import ConsumerGroup
 from postpulse.streaming.topics import TopicsIngestJob
 
 
@@ -193,3 +196,49 @@ SELECT id, text, date, score FROM (
   FROM scored
 ) WHERE rn = 1
 """
+
+
+def consumer_group_lag(spark: SparkSession, tables_dir: str, topics: str = "feed_street,feed_sweets,feed_noodles",
+                       stopped_at: str = "2026-03-16 00:00:00") -> DataFrame:
+    """How far two consumer groups have read the feed topics: ``live`` reads all, ``nightly`` stopped on the way.
+
+    The topic lands in two parts: up to each partition's first message of ``stopped_at`` (UTC) or later, and the rest.
+    After its lag is taken, ``nightly`` goes on; the job fails unless it reads exactly what
+    waited and leaves ``live`` as it was.
+    """
+    apply_job_settings(spark)
+    work_dir = new_work_dir(spark, "groups")
+    landed = f"{work_dir}/topic"
+    messages = read_table(spark, tables_dir, "feed_messages")
+    is_late = F.col("timestamp") >= F.lit(stopped_at).cast("timestamp")
+    stops = messages.groupBy("topic", "partition").agg(F.min(F.when(is_late, F.col("offset"))).alias("stop"))
+    dated = messages.join(F.broadcast(stops), ["topic", "partition"])
+    first = F.coalesce(F.col("offset") < F.col("stop"), F.lit(True))
+    live, nightly = (ConsumerGroup(spark, name, topics, landed, f"{work_dir}/groups") for name in ("live", "nightly"))
+    dated.where(first).drop("stop").write.parquet(landed)
+    for group in (live, nightly):
+        group.start().awaitTermination()
+    dated.where(~first).drop("stop").write.mode("append").parquet(landed)
+    live.start().awaitTermination()
+
+    lag = materialize(live.lag().unionByName(nightly.lag()))
+    nightly.start().awaitTermination()
+    after = live.lag().unionByName(nightly.lag()).withColumnsRenamed({"n_read": "now_read", "n_waiting": "now_waiting"})
+    wrong = lag.join(after, ["group_id", "topic", "partition"]).where(
+        (F.col("now_read") != F.col("n_read") + F.col("n_waiting")) | (F.col("now_waiting") != 0)).first()
+    if wrong is not None:
+        raise ValueError(f"a restarted group missed or repeated messages: {wrong}")
+    return lag
+
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH f AS (SELECT topic, "partition", "offset", "timestamp" AS ts FROM feed_messages
+           WHERE topic IN ('feed_street', 'feed_sweets', 'feed_noodles')),
+stops AS (SELECT topic, "partition", MIN("offset") FILTER (ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00') AS stop FROM f GROUP BY 1, 2)
+SELECT 'live' AS group_id, topic, "partition", COUNT(*) AS n_read, CAST(0 AS BIGINT) AS n_waiting, MAX("offset") AS last_offset
+FROM f GROUP BY topic, "partition"
+UNION ALL
+SELECT 'nightly', topic, "partition", COUNT(*) FILTER (stop IS NULL OR "offset" < stop), COUNT(*) FILTER ("offset" >= stop),
+       MAX("offset") FILTER (stop IS NULL OR "offset" < stop)
+FROM f JOIN stops USING (topic, "partition") GROUP BY topic, "partition"
+"""

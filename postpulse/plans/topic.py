@@ -13,7 +13,7 @@ work folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.messages import MS_PER_DAY, MS_PER_HOUR
@@ -186,14 +186,20 @@ SELECT "partition", "offset", reason, value_text FROM status_checked WHERE reaso
 """
 
 
+def text_digest() -> Column:
+    """SHA-256 of the text, as 32 bytes."""
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts delivered more than once: deliveries, distinct texts, first and last offset.
 
-    Two aggregations: by (id, text) then by id.  Both merge partially on the
-    map side, and the first spreads a much-repeated id over many tasks.
+    Two aggregations: by id and text, then by id.  Both merge partially on the
+    map side, and the first spreads a much-repeated id over many tasks.  Texts
+    are told apart by their SHA-256, so none is shuffled.
     """
     accepted = ingest.accepted(ingest.status_messages(TopicInputs(spark, tables_dir).messages))
-    per_text = accepted.groupBy("id", "text").agg(
+    per_text = accepted.groupBy("id", text_digest()).agg(
         F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_first"), F.max("offset").alias("_last")
     )
     return (
@@ -421,10 +427,12 @@ def account_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     volume and sentiment report; this shows each account's weight.  The
     account is taken from the post's latest delivery.  Two aggregations
     with map-side merging: per (account, text), then per account, so a
-    very active account is spread over many tasks before it is summed.
+    very active account is spread over many tasks before it is summed.  Texts
+    are told apart by their SHA-256, so none is shuffled.
     """
-    current = TopicInputs(spark, tables_dir).current(("text", "score", "author"))
-    per_text = current.groupBy(F.col("author").alias("account"), "text").agg(
+    scored = TopicInputs(spark, tables_dir).scored().withColumn("digest", text_digest())
+    current = ingest.latest_per_id(scored, ["partition", "offset"], ["digest", "score", "author"])
+    per_text = current.groupBy(F.col("author").alias("account"), "digest").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum((F.col("score") <= 0).cast("long")).alias("_neg"),
         F.sum(F.col("score")).alias("_sum"),

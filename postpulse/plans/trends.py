@@ -69,9 +69,8 @@ def thread_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     A thread is named by its smallest id.  Posts that answer nothing known and are
     not answered have no row.
     """
-    current = materialize(ingest.current_posts(
-        TopicInputs(spark, tables_dir).scored().select("partition", "offset", "id", "text", "score", "reply_to"),
-        ("text", "score", "reply_to")).drop("text"))
+    current = materialize(ingest.latest_per_id(
+        TopicInputs(spark, tables_dir).scored(), ["partition", "offset"], ["score", "reply_to"]))
     replies = current.select(F.col("id").alias("a"), F.col("reply_to").alias("b")).where("b <> '-1' AND a <> b")
     links = replies.join(current.select(F.col("id").alias("b")), "b", "left_semi")
     members = connected_components(links).withColumnRenamed("node", "id")

@@ -77,6 +77,11 @@ def _label_of_text(score_text):
     return by_label(missing_as_null(score_text))
 
 
+def sign_bars(posts: DataFrame) -> DataFrame:
+    """Bar data of a warehouse table under the sign rule."""
+    return sentiment_bars(score_buckets(posts), _sign_of_text)
+
+
 def sign_sentiment_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar data of the warehouse table: posts per sign class and mean posts per distinct score.
 
@@ -84,8 +89,7 @@ def sign_sentiment_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     Scores are grouped by their text, so ``'2.0'`` and ``'2'`` are separate
     buckets; null, ``'None'`` and non-numeric buckets are dropped.
     """
-    table = register_table(spark, tables_dir, "warehouse_posts")
-    return sentiment_bars(score_buckets(spark.table(table)), _sign_of_text)
+    return sign_bars(spark.table(register_table(spark, tables_dir, "warehouse_posts")))
 
 
 SIGN_SENTIMENT_BARS_SQL = f"""
@@ -159,19 +163,22 @@ GROUP BY tweet_date
 # --------------------------------------------------------------------- terms
 
 class TermInputs:
-    """Texts of one analysis table with their class, and the stop words."""
+    """Texts of one analysis table with their class, and the stop words.
+
+    ``posts`` may stand for the landed table.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, rule: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, rule: str, posts: DataFrame | None = None):
         apply_job_settings(spark)
         self.spark = spark
         lexicon = read_table(spark, tables_dir, "lexicon_lines")
         self.stops = terms.StopList(lexicon_source.stop_words(lexicon))
         if rule == "sign":
-            posts = read_table(spark, tables_dir, "warehouse_posts")
+            posts = posts if posts is not None else read_table(spark, tables_dir, "warehouse_posts")
             self.cls = "sentiment"
             cls = _sign_of_text(F.col("tweet_score"))
         else:
-            posts = read_table(spark, tables_dir, "labelled_posts")
+            posts = posts if posts is not None else read_table(spark, tables_dir, "labelled_posts")
             self.cls = "label"
             value = decimal_or_null(F.col("tweet_score"))
             cls = F.when(value == 0, F.lit("0")).when(value == 4, F.lit("4"))

@@ -1,11 +1,14 @@
 """Plan shapes that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import ingest
-from postpulse.plans import lexicon, store, topic, warehouse
+from postpulse.plans import lexicon, store, topic, trends, warehouse
 from postpulse.plans.topic import TopicInputs
+from postpulse.session import materialize
 
 
 def _plan(df):
@@ -52,6 +55,18 @@ def test_agreement_shuffles_no_text(spark, tables_root):
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "text" in line]
 
 
+@pytest.mark.parametrize("job", [topic.redelivery_report, topic.account_sentiment, trends.thread_sentiment], ids=lambda f: f.__name__)
+def test_reports_without_texts_shuffle_none(spark, tables_root, job, monkeypatch):
+    plans = []
+    monkeypatch.setattr(trends, "materialize", lambda df: plans.append(_plan(df)) or materialize(df))
+    plans.append(_plan(job(spark, f"{tables_root}/sf0.001")))
+    for line in "\n".join(plans).splitlines():
+        assert "Exchange" not in line or "text" not in line
+    # What an exchange carries is the output of the partial aggregation below it.
+    below = [line for plan in plans for line in plan.splitlines() if "partial_" in line]
+    assert below and not [line for line in below if re.search(r"\btext#", re.sub(r"sha2\([^)]*\)", "", line))]
+
+
 def test_scans_read_only_the_needed_columns(spark, tables_root):
     plan = _plan(topic.daily_sentiment_split(spark, f"{tables_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan" in line and "post_messages" in line][0]

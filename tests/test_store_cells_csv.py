@@ -6,6 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from postpulse.operators import store as store_ops
+from postpulse.operators.keyed_table import KeyedTable
+from postpulse.session import new_work_dir
 from postpulse.sources import cells, csvfiles
 
 VERSIONS = [
@@ -27,11 +29,14 @@ def test_current_rows_latest_version_wins_and_deletes_hide(spark):
 
 
 def test_lookups(spark):
-    cur = store_ops.current_rows(_versions(spark))
-    assert [r["id"] for r in store_ops.key_prefix_scan(cur, "a").collect()] == ["a1"]
+    posts = KeyedTable(spark, new_work_dir(spark, "lookups"), "text STRING, date STRING, score DOUBLE",
+                       order="batch_id BIGINT, seq BIGINT")
+    posts.write(_versions(spark))
+    cur = posts.current()
+    assert [r["id"] for r in posts.scan_prefix("a").collect()] == ["a1"]
     keys = spark.createDataFrame([("b1",), ("zz",), ("b1",)], "id string")
-    assert [r["id"] for r in store_ops.key_multi_get(cur, keys).collect()] == ["b1"]
-    assert store_ops.key_get(cur, "a2").count() == 0
+    assert [r["id"] for r in posts.get_many(keys).collect()] == ["b1"]
+    assert posts.get("a2").count() == 0
     # A filter on another column sees current rows only: the old text never shows through.
     assert cur.where(F.col("text") == "old").count() == 0
 
@@ -118,9 +123,9 @@ def test_sorted_export_is_cut_into_files_of_a_bounded_size(spark):
 
 
 def test_compaction_keeps_current_rows_and_is_replay_safe(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    compacted = store_ops.KeyedStore(spark, f"{folder}/a")
-    plain = store_ops.KeyedStore(spark, f"{folder}/b")
+    plain = store_ops.KeyedStore(spark, new_work_dir(spark, "plain"))
+    compacted = KeyedTable(spark, new_work_dir(spark, "compacted"), "text STRING, date STRING, score DOUBLE",
+                           order="batch_id BIGINT, seq BIGINT")
     schema = "id string, text string, date string, score double"
     batches = [
         [("x", "one", "d1", 1.0), ("y", "two", "d1", 2.0)],
@@ -130,20 +135,21 @@ def test_compaction_keeps_current_rows_and_is_replay_safe(spark):
         [("y", "five", "d4", 5.0)],  # revives y
     ]
     for b, rows in enumerate(batches):
-        for st in (compacted, plain):
-            if rows is None:
-                st.write_batch(store_ops.delete_markers(spark.createDataFrame([("y",)], "id string"), b))
-            else:
-                st.write_batch(store_ops.as_versions(spark.createDataFrame(rows, schema), b))
+        if rows is None:
+            versions = store_ops.delete_markers(spark.createDataFrame([("y",)], "id string"), b)
+        else:
+            versions = store_ops.as_versions(spark.createDataFrame(rows, schema), b)
+        plain.write_batch(versions)
+        compacted.write(versions)
         if b in (1, 2, 3):
-            compacted.compact(b)
+            compacted.compact()
         if b == 3:
-            compacted.compact(3)  # the same compaction again, as after a replayed batch
+            compacted.compact()  # twice, and with a batch that comes again
+            compacted.write(versions)
         want = sorted(map(tuple, plain.current().collect()))
         assert sorted(map(tuple, compacted.current().collect())) == want
-    assert compacted.snapshot_points() == [1, 2, 3]
-    # Reads after compaction touch the newest snapshot and the later batch only.
-    assert compacted.versions().count() == 3
+    compacted.compact()
+    assert compacted.rows().count() == 3
 
 
 def test_bar_rules_on_string_scores(spark):
