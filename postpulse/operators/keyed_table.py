@@ -36,7 +36,7 @@ _PLACE = "lane STRING, level INT, slot INT"
 class KeyedTable:
     """Current rows per key, kept in ``folder``.
 
-    ``key``, ``values`` and ``order`` are column lists like ``id STRING``; keys are never null.
+    ``key``, ``values`` and ``order`` are column lists like ``id STRING``.
     ``buckets`` is fixed when the table is made; a task reads one bucket, so choose
     it such that a bucket's current rows fit in one.  Processes that write at the same time need a
     ``lane`` each; a lane's runs are merged by its own writer only.
@@ -78,7 +78,7 @@ class KeyedTable:
         """Every stored row, with the runs that other processes added."""
         self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).where(F.col(self.keys[0]).isNotNull())
+        return self.spark.table(self.name).where(F.col("edit").isNotNull())
 
     def latest(self, rows: DataFrame | None = None) -> DataFrame:
         """The newest row of every key, deletes included."""
@@ -178,7 +178,7 @@ class KeyedTable:
         self._empty(merged)
 
     def _empty(self, places: list[tuple[int, int]]) -> None:
-        """Replace the runs of slots by a row without a key."""
+        """Replace the runs of slots by a row of nulls."""
         nothing = [None] * len(self.columns)
         (self.spark.createDataFrame([(*nothing, self.lane, *place) for place in places], self.schema).coalesce(1)
          .write.mode("overwrite").insertInto(self.name))

@@ -12,7 +12,9 @@ which equals the batch computation of the same report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.plans.topic import (
@@ -119,25 +121,17 @@ FROM status_checked GROUP BY 1
 """
 
 
-def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str, deltas, report,
-          payload: tuple[str, ...] = views.FULL_PAYLOAD, keyword_rows=None) -> DataFrame:
-    inputs, _, work_dir = _setup(spark, tables_dir, work_dir, label)
-    words = None
-    if "score" in payload and inputs.sets is None:
-        # Keep the text instead of the score, which the view adds per micro-batch.
-        payload, words = tuple(dict.fromkeys([*(c for c in payload if c != "score"), "text"])), inputs.words
-    view = views.LiveView(spark, deltas(inputs), report, f"{work_dir}/deltas", f"{work_dir}/checkpoint", words)
-    changes = views.changelog(stream_ingest.topic_stream(spark, landed_topic(tables_dir)), inputs.sets,
-                              tasks=spark.sparkContext.defaultParallelism, payload=payload,
-                              keyword_rows=keyword_rows)
-    view.start(changes).awaitTermination()
-    return view.result()
+def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str,
+          report: Callable[[TopicInputs], views.Report], keyword_rows: list[Row] | None = None) -> DataFrame:
+    inputs, words, work_dir = _setup(spark, tables_dir, work_dir, label)
+    live = views.LiveReports(spark, words, {"report": report(inputs)}, work_dir, keyword_rows)
+    live.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
+    return live.result("report")
 
 
 def stream_daily_sentiment(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily sentiment split kept current while the topic streams in."""
-    return _live(spark, tables_dir, work_dir, "live_daily", lambda i: views.daily_deltas, views.daily_report,
-                 payload=("date", "score"))
+    return _live(spark, tables_dir, work_dir, "live_daily", lambda inputs: views.daily_sentiment())
 
 
 STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_SPLIT_SQL
@@ -145,8 +139,7 @@ STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_SPLIT_SQL
 
 def stream_top_terms(spark: SparkSession, tables_dir: str, work_dir: str | None = None, k: int = 200) -> DataFrame:
     """Top terms of negative and positive current posts kept current while the topic streams in."""
-    return _live(spark, tables_dir, work_dir, "live_terms", lambda i: views.term_deltas(i.stops()),
-                 views.top_terms_report(k), payload=("score", "text"))
+    return _live(spark, tables_dir, work_dir, "live_terms", lambda inputs: views.top_terms(inputs.stops(), k))
 
 
 STREAM_TOP_TERMS_SQL = "WITH " + CURRENT_POSTS_CTE + "," + STOP_CTE + f""",
@@ -162,14 +155,9 @@ SELECT sentiment, rank, term, n, weight FROM ranked WHERE rank <= 200
 
 def stream_keyword_daily_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily per-keyword counts of current posts kept current while the topic streams in."""
-    rows = keyword_ops.small_keyword_table(TopicInputs(spark, tables_dir).keywords())
-    if rows is None:
-        return _live(spark, tables_dir, work_dir, "live_keywords",
-                     lambda i: views.keyword_deltas(i.keywords().cache()), views.keyword_report,
-                     payload=("date", "text"))
-    # Each message's matched keywords are computed in the row, so the state keeps no text.
-    return _live(spark, tables_dir, work_dir, "live_keywords", lambda i: views.matched_keyword_deltas,
-                 views.keyword_report, payload=("date", "keywords"), keyword_rows=rows)
+    keywords = TopicInputs(spark, tables_dir).keywords()
+    rows = keyword_ops.small_keyword_table(keywords)
+    return _live(spark, tables_dir, work_dir, "live_keywords", lambda inputs: views.keyword_volume(rows or keywords), rows)
 
 
 STREAM_KEYWORD_DAILY_VOLUME_SQL = KEYWORD_DAILY_VOLUME_SQL

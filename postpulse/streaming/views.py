@@ -3,109 +3,50 @@
 A redelivered or edited post must move from its old date, sentiment or
 terms to its new ones, even when the copies arrive in different
 micro-batches days apart.  Streaming aggregations cannot take rows back,
-so the stream is first turned into a changelog:
-
-* a stateful operator keyed by post id (``transformWithState``) keeps
-  the latest version of every post in the state store; for a newer
-  delivery it emits a retraction of the old version (sign -1) and the new
-  version (sign +1), and nothing for an older or repeated one;
-* every micro-batch sums its signed changes per report key and appends the
-  sums to a delta table under its own batch id (a replay overwrites them);
-* a report is the sum of its deltas, keeping keys whose count is positive.
-
-The state lives in the checkpointed state store, partitioned by id over
-the cluster, so the job survives executor loss and resumes after a stop.
-A separate monitor counts rejected messages per arrival hour with a plain
-streaming aggregation.
+so each micro-batch is first turned into changes:
+
+* its posts are joined to a keyed table of the versions counted so far; a newer version gives a
+  retraction of the old one (sign -1) and the new one (sign +1), an older or repeated one gives nothing;
+* all reports share these changes; each sums them per report key and adds the sums to its totals;
+* then the new versions enter the table of posts.
+
+Totals carry the number of the micro-batch that last changed them.  If one is repeated, totals that it
+reached before are left alone, so every change counts once.
+
+The table of posts is sorted by id, and ids grow with time: the join opens the range of ids that the
+micro-batch holds, not the whole table.  A separate monitor counts rejected messages per arrival
+hour with a plain streaming aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StringType
 
-from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.sentiment import by_sign
 from postpulse.functions.text import keyword_words, raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
 from postpulse.operators.keyed_table import KeyedTable
-from postpulse.operators.scoring import WordSets, score_posts
-from postpulse.session import ensure_folder
+from postpulse.operators.scoring import WordSets
+from postpulse.sources.tables import spread
+from postpulse.streaming.ingest import scored_batch
 
-# Per-post state can reach one entry per post ever seen: RocksDB keeps it on
-# local disk (checkpointed to the shared folder) instead of the JVM heap.
-STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Columns a changelog can carry, with their types.
+# Columns that changes can carry, with their types.
 PAYLOAD_TYPES = {"date": "string", "score": "double", "text": "string", "keywords": "array<string>"}
-FULL_PAYLOAD = ("date", "score", "text")
-
-
-def change_schema(payload: tuple[str, ...]) -> str:
-    return ", ".join(["id string", "sign int"] + [f"{c} {PAYLOAD_TYPES[c]}" for c in payload])
-
-
-def _state_schema(payload: tuple[str, ...]) -> str:
-    return ", ".join(["seq long"] + [f"{c} {PAYLOAD_TYPES[c]}" for c in payload])
-
+# Stands for a missing report key, such as the date of a post without one.
+NO_KEY = "\x00"
 
-def _latest_changes(payload: tuple[str, ...]) -> StatefulProcessor:
-    """The per-post state step, of a class built here so that it ships to workers by value."""
-    change = Row("id", "sign", *payload)
 
-    class LatestChanges(StatefulProcessor):
-        """Emits (-1 old, +1 new) when a newer version of the post arrives, and keeps it as the state."""
+class Report(NamedTuple):
+    """A live report: the columns it needs of a post, signed sums of changes per key, and the result from the totals."""
 
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.latest = handle.getValueState("latest", _state_schema(payload))
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-            best = max(rows, key=lambda row: row["seq"])
-            old = self.latest.get()
-            if old is not None and best["seq"] <= old[0]:
-                return
-            new = tuple(best[c] for c in payload)
-            self.latest.update((best["seq"], *new))
-            if old is not None:
-                yield change(key[0], -1, *old[1:])
-            yield change(key[0], 1, *new)
-
-        def close(self) -> None:
-            pass
-
-    return LatestChanges()
-
-
-def changelog(stream: DataFrame, sets: WordSets | None, tasks: int | None = None,
-              payload: tuple[str, ...] = FULL_PAYLOAD, keyword_rows=None, topic: str = STATUS_TOPIC) -> DataFrame:
-    """Signed changes of current posts: ``id, sign`` and the ``payload`` columns.
-
-    Only the payload is kept in the per-post state, so a report that needs
-    no text keeps none.  ``keywords`` (the keywords a post matches, from
-    ``keyword_rows`` of a small keyword table) is computed per message
-    before the state.  ``sets`` are only needed for a payload with the score.
-    ``tasks`` spreads a source with few partitions (a
-    landed file) over that many tasks before parsing.
-    """
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
-    status = stream.where(F.col("topic") == topic)
-    if tasks:
-        status = status.repartition(tasks)
-    parsed = ingest.status_messages(status, (topic,))
-    scored = ingest.accepted(parsed).select(
-        "id", "date", "text",
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-    )
-    if "score" in payload:
-        scored = scored.withColumn("score", sets.score("text"))
-    if "keywords" in payload:
-        with_words = scored.withColumn("_words", keyword_words(F.col("text")))
-        scored = with_words.withColumn("keywords", keyword_ops.matched_keywords(F.col("_words"), keyword_rows))
-    return scored.select("id", "seq", *payload).groupBy("id").transformWithState(
-        _latest_changes(payload), change_schema(payload), "append", "none")
+    payload: tuple[str, ...]
+    deltas: Callable[[DataFrame], DataFrame]
+    result: Callable[[DataFrame], DataFrame]
 
 
 # ----------------------------------------------------------------- report deltas
@@ -175,58 +116,99 @@ def keyword_report(deltas: DataFrame) -> DataFrame:
     return sums.where(F.col("n_posts") > 0)
 
 
-class LiveView:
-    """A report kept current from the changelog, one delta partition per micro-batch.
+class Totals:
+    """Sums per key, each micro-batch added once.  Keys are the text columns of the sums that are added."""
+
+    def __init__(self, spark: SparkSession, folder: str, sums: DataFrame):
+        fields = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in sums.schema}
+        self.keys = [f.name for f in sums.schema if isinstance(f.dataType, StringType)]
+        self.sums = [c for c in fields if c not in self.keys]
+        self.table = KeyedTable(spark, folder, ", ".join(fields[c] for c in self.sums), key=", ".join(fields[k] for k in self.keys),
+                                order="batch BIGINT")
+
+    def add(self, sums: DataFrame, batch_id: int) -> None:
+        """Add sums to the totals of their keys, unless this micro-batch did so before."""
+        new = sums.withColumns({k: F.coalesce(k, F.lit(NO_KEY)) for k in self.keys})
+        known = self.table.latest().select(*self.keys, "batch", *[F.col(c).alias(f"_{c}") for c in self.sums])
+        joined = new.join(known, self.keys, "left").where(F.col("batch").isNull() | (F.col("batch") < batch_id))
+        self.table.write(joined.select(
+            *self.keys, *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in self.sums], F.lit(batch_id).alias("batch")))
+
+    def current(self) -> DataFrame:
+        return self.table.current().withColumns({k: F.nullif(F.col(k), F.lit(NO_KEY)) for k in self.keys})
+
 
-    With ``words`` (a word table too large to hold in memory) the changes
-    come without a score and are scored here, by a join per micro-batch.
+class LiveReports:
+    """Keeps any number of reports current from one pass over the topic.
+
+    ``words`` are the word lists in memory, or the word table when it is too large for that.
+    ``keyword_rows`` (a small keyword table) are needed by reports with the keywords of a post.
     """
 
-    def __init__(self, spark: SparkSession, deltas, report, delta_dir: str, checkpoint_dir: str,
-                 words: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, words: WordSets | DataFrame, reports: dict[str, Report], folder: str,
+                 keyword_rows: list[Row] | None = None):
         self.words = words
-        self.spark = spark
-        self.deltas = deltas
-        self.report = report
-        self.delta_dir = delta_dir
-        self.checkpoint_dir = checkpoint_dir
-        empty_changes = spark.createDataFrame([], change_schema(FULL_PAYLOAD + ("keywords",)))
-        self.schema = deltas(empty_changes).withColumn("batch_id", F.lit(0).cast("bigint")).schema
-
-    def process(self, changes: DataFrame, batch_id: int) -> None:
-        """Write this micro-batch's summed changes under its batch id."""
-        if self.words is not None:
-            # The join reads the changes twice; the state must only be asked once.
-            changes = changes.withColumn("_key", F.concat_ws(":", "sign", "id")).persist()
-            scored = score_posts(changes, self.words, key="_key")
-        else:
-            scored = changes
+        self.reports = reports
+        self.keyword_rows = keyword_rows
+        self.checkpoint_dir = f"{folder}/checkpoint"
+        self.payload = [c for c in PAYLOAD_TYPES if any(c in r.payload for r in reports.values())]
+        values = ", ".join(f"{c} {PAYLOAD_TYPES[c]}" for c in self.payload)
+        self.posts = KeyedTable(spark, f"{folder}/posts", values)
+        no_changes = spark.createDataFrame([], f"id string, sign int, {values}")
+        self.totals = {name: Totals(spark, f"{folder}/{name}", r.deltas(no_changes)) for name, r in reports.items()}
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Turn one micro-batch into changes, add them to every report, then remember its posts."""
+        good, _ = scored_batch(spread(batch), self.words)
+        if "keywords" in self.payload:
+            words = good.withColumn("_words", keyword_words(F.col("text")))
+            good = words.withColumn("keywords", keyword_ops.matched_keywords(F.col("_words"), self.keyword_rows))
+        latest = ingest.latest_per_id(good, ["seq"], ["seq", *self.payload]).persist()
         try:
-            self._write(scored, batch_id)
+            first, last = latest.agg(F.min("id"), F.max("id")).first()
+            if first is None:
+                return
+            changes = self._changes(latest, first, last).persist()
+            for name, report in self.reports.items():
+                self.totals[name].add(report.deltas(changes), batch_id)
+            self.posts.write(latest)
+            changes.unpersist()
         finally:
-            if self.words is not None:
-                changes.unpersist()
-
-    def _write(self, changes: DataFrame, batch_id: int) -> None:
-        (
-            self.deltas(changes)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.delta_dir)
-        )
-
-    def start(self, changes: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
-        """Start the query over the changelog stream."""
-        ensure_folder(self.spark, self.delta_dir, self.schema, "batch_id")
-        writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
+            latest.unpersist()
+
+    def _changes(self, latest: DataFrame, first: str, last: str) -> DataFrame:
+        """Signed versions of the posts that are new or newer than what was counted."""
+        known = self.posts.latest().where(F.col("id").between(first, last)).select(
+            "id", F.col("seq").alias("old_seq"), F.struct(F.lit(-1).alias("sign"), *self.payload).alias("old"))
+        newer = latest.join(known, "id", "left").where(F.col("old_seq").isNull() | (F.col("old_seq") < F.col("seq")))
+        new = F.struct(F.lit(1).alias("sign"), *self.payload)
+        both = F.when(F.col("old").isNull(), F.array(new)).otherwise(F.array("old", new))
+        return newer.select("id", F.inline(both))
+
+    def start(self, stream: DataFrame, available_now: bool = True, interval: str = "2 seconds"):
+        """Start the query: drain what is available and stop, or run every ``interval``."""
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
-    def result(self) -> DataFrame:
-        """The report as of the last micro-batch."""
-        return self.report(self.spark.read.schema(self.schema).parquet(self.delta_dir).drop("batch_id"))
+    def result(self, name: str) -> DataFrame:
+        """A report as of the last micro-batch."""
+        return self.reports[name].result(self.totals[name].current())
+
+
+def daily_sentiment() -> Report:
+    return Report(("date", "score"), daily_deltas, daily_report)
+
+
+def top_terms(stops, k: int = 200) -> Report:
+    return Report(("score", "text"), term_deltas(stops), top_terms_report(k))
+
+
+def keyword_volume(keywords: DataFrame | list[Row]) -> Report:
+    """Posts per keyword and date; rows of a small keyword table are matched once per post, a table by a join."""
+    if isinstance(keywords, list):
+        return Report(("date", "keywords"), matched_keyword_deltas, keyword_report)
+    return Report(("date", "text"), keyword_deltas(keywords), keyword_report)
 
 
 # ---------------------------------------------------------------- reject monitor

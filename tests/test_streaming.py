@@ -59,10 +59,25 @@ def test_live_daily_split_counts_each_post_once(spark, tables_root):
     folder, src, files = _split_topic(tables_dir, 3)
     for f in files:
         os.rename(f, os.path.join(src, os.path.basename(f)))
-    view = views.LiveView(spark, views.daily_deltas, views.daily_report, f"{folder}/deltas", f"{folder}/cp")
-    changes = views.changelog(stream_ingest.topic_stream(spark, src, files_per_trigger=1), inputs.sets)
-    view.start(changes).awaitTermination()
-    assert_same_rows(view.result().toPandas(), daily_sentiment(inputs.current()).toPandas())
+    live = views.LiveReports(spark, inputs.sets, {"daily": views.daily_sentiment(), "terms": views.top_terms(inputs.stops())},
+                             f"{folder}/live")
+    live.start(stream_ingest.topic_stream(spark, src, files_per_trigger=1)).awaitTermination()
+    want = daily_sentiment(inputs.current()).toPandas()
+    assert_same_rows(live.result("daily").toPandas(), want)
+    assert_same_rows(live.result("terms").toPandas(), duck(tables_dir, streams.STREAM_TOP_TERMS_SQL))
+    # A micro-batch that comes again changes nothing, whether it got as far as one report, all or the posts.
+    batch = spark.read.schema(MESSAGES_SCHEMA).parquet(src)
+    live.process(batch, 2)
+    half = views.LiveReports(spark, inputs.sets, live.reports, f"{folder}/half")
+    add = half.totals["terms"].add
+    half.totals["terms"].add = lambda sums, batch_id: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        half.process(batch, 0)
+    half.totals["terms"].add = add
+    half.process(batch, 0)
+    for reports in (live, half):
+        assert_same_rows(reports.result("daily").toPandas(), want)
+        assert_same_rows(reports.result("terms").toPandas(), duck(tables_dir, streams.STREAM_TOP_TERMS_SQL))
 
 
 @pytest.mark.parametrize("name", ["stream_daily_sentiment", "stream_top_terms", "stream_keyword_daily_volume"])
