@@ -30,9 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies; documents without an id stay."""
-    kept = near_duplicate_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """Keep the document with the smallest id of each class of near copies; documents without an id stay.
+
+    Rows that repeat both id and text are one document.  If different texts share an id, one of them is
+    compared with other documents and the others stay.
+    """
+    classes = near_duplicate_classes(docs).select("doc_id", F.struct("class_id", "text_hash").alias("_class"))
+    text_hash = F.xxhash64("text")
+    judged = docs.join(classes, "doc_id").filter((F.col("doc_id") == F.col("_class.class_id")) | (text_hash != F.col("_class.text_hash")))
+    kept = judged.withColumn("_class", text_hash).dropDuplicates(["doc_id", "_class"]).select(*docs.columns)
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from postpulse.session import materialize
 # Values of one margin with a target of their own; all others share one cell value.
 MAX_VALUES = 1000
 OTHER = "(other)"
-ADDED = ("mix_topic", "mix_tokens", "mix_probability")
+ADDED = ("mix_topic", "mix_tokens", "mix_probability", "mix_gap")
 SKETCH_SIZE = 64
 
 
@@ -111,13 +111,17 @@ def mix_documents(
     power: float = 0.7,
     n_topics: int = 8,
     seed: int = 1,
+    max_gap: float = 0.005,
 ) -> DataFrame:
     """Sample of ``docs`` whose token shares meet the targets per margin column and per topic.
 
     Keeps about ``share`` of all tokens (words).  ``targets`` gives shares per value of
     each margin and of ``topic`` ("0", "1", ...); without it the corpus is flattened
     with ``power``.  Topics are clusters of word use, learnt from all texts.
-    Returns the kept rows with all their columns and ``mix_topic``, ``mix_tokens`` and ``mix_probability`` (columns of these names are replaced).
+    Returns the kept rows with all their columns and ``mix_topic``, ``mix_tokens``, ``mix_probability`` and
+    ``mix_gap`` (columns of these names are replaced).  The gap is the largest difference between a target and the share
+    that the mix gives it.  With ``targets`` a gap over ``max_gap`` is an error: no documents, or too few,
+    have what is asked for, and a smaller ``share`` may help.
 
     A margin's ``MAX_VALUES`` largest values and those with a target have cells of their own.
     The rest share one, whose weight is the sum of theirs.
@@ -127,9 +131,11 @@ def mix_documents(
     """
     n_docs = docs.count()
     if n_docs == 0:
-        return docs.withColumns({"mix_topic": F.lit("0"), "mix_tokens": F.lit(0).cast("long"), "mix_probability": F.lit(share)})
+        return docs.withColumns({"mix_topic": F.lit("0"), "mix_tokens": F.lit(0).cast("long"), "mix_probability": F.lit(share),
+                                 "mix_gap": F.lit(0.0)})
     docs = docs.drop(*ADDED)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    hashed = F.xxhash64(F.lit(seed), F.col("row")[id_col], F.col("row")[text_col])
+    draw = F.pmod(hashed, F.lit(1 << 40)) / F.lit(float(1 << 40))
 
     def sketched(rows: DataFrame, *columns: Column) -> DataFrame:
         """``columns`` with the tokens, word use and margin values of each row beside them."""
@@ -154,9 +160,12 @@ def mix_documents(
     names = {**{f"_{m}": m for m in margins}, "mix_topic": "topic"}
     cells = cells.rename(columns=names).sort_values([*names.values()]).reset_index(drop=True)
     raked = rake(cells, targets or tempered_targets(cells, [*names.values()], power), share)
+    missing = [f"{m} {v!r}" for m, shares in (targets or {}).items() for v in shares if shares[v] > 0 and v not in set(cells[m])]
+    if targets and (raked.error > max_gap or missing):
+        raise ValueError(f"no mix meets the targets: shares are off by up to {raked.error:.3f}; without documents: {missing or 'none'}")
     chances = docs.sparkSession.createDataFrame(
         raked.cells.rename(columns={v: k for k, v in names.items()})[[*names, "probability"]])
-    drawn = (with_topic(sketched(docs.withColumn("_draw", draw), F.col("row"))).withColumns(keys).join(F.broadcast(chances), [*names], "left")
+    drawn = (with_topic(sketched(docs, F.col("row"))).withColumns(keys).join(F.broadcast(chances), [*names], "left")
              .withColumn("mix_probability", F.coalesce("probability", F.lit(share)))
-             .filter(F.col("row._draw") < F.col("mix_probability")))
+             .withColumn("mix_gap", F.lit(raked.error)).filter(draw < F.col("mix_probability")))
     return drawn.select(*(F.col("row")[c].alias(c) for c in docs.columns), *ADDED)

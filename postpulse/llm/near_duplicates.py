@@ -151,7 +151,8 @@ def near_duplicate_classes(
     Two texts are linked if the Jaccard similarity of their sets of word
     shingles reaches ``threshold``; a class is what links connect.  Returns one
     row per distinct id: ``id_col``, ``class_id`` (the smallest id of the class),
-    ``n_links`` (linked documents, copies of the same text included).
+    ``n_links`` (linked documents, copies of the same text included) and ``text_hash``
+    (``xxhash64`` of the text that was compared).
 
     Texts under ``shingle_words`` words have one shingle, all their words.  Null
     texts and texts without a word are in no class but their own.  Rows with a
@@ -211,4 +212,4 @@ def near_duplicate_classes(
     return (one_text.join(classes, ["k1", "k2"], "left")
             .select(F.col("id").alias(id_col),
                     F.when(own, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
-                    F.when(own, F.col("n_links")).otherwise(F.lit(0)).cast("long").alias("n_links")))
+                    F.when(own, F.col("n_links")).otherwise(F.lit(0)).cast("long").alias("n_links"), F.col("k1").alias("text_hash")))

@@ -27,7 +27,7 @@ FIRST_CAPTURE = 1_767_225_600
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
-    return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:

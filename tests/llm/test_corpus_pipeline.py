@@ -31,3 +31,12 @@ def test_stages(spark):
     assert ids == [*range(60), 65] and len(kept) == 62
     assert next(r.text for r in kept if r.doc_id == 65).startswith("mail <EMAIL> ")
     assert 0 < corpus_pipeline.run(spark, folder).count() <= 62
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    texts = ["one two three four five six", "a quite different text under the same id", "one two three four five six"]
+    docs = spark.createDataFrame([(7, t, "en", "s", 0, "n") for t in texts] + [(3, texts[1], "en", "s", 0, "n")], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.withColumn("class_id", docs.doc_id), "").collect()
+    assert sorted({(r.doc_id, r.text) for r in kept}) >= [(3, texts[1]), (7, texts[0])] and 2 <= len(kept) <= 3
+    other = docs.filter("doc_id = 7")
+    assert sorted(r.text for r in corpus_pipeline.keep_one_of_near_duplicates(spark, other, "").collect()) == sorted(texts[:2])

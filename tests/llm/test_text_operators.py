@@ -356,6 +356,26 @@ def test_small_sources_keep_their_weight(spark, monkeypatch):
         assert len(kept) == 30 and all(25 < r["count"] < 75 for r in kept)
 
 
+def test_targets_are_met_or_refused(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "concat('one two three ', id % 7) text", "if(id % 10 = 0, 'small', 'large') source",
+                                        "'en' lang", "id _draw")
+    fair = {"source": {"small": 0.3, "large": 0.7}}
+    kept = mixing.mix_documents(docs, targets=fair, share=0.3, n_topics=2).toPandas()
+    assert abs((kept["source"] == "small").mean() - 0.3) < 0.05 and (kept["mix_gap"] < 0.005).all()
+    assert (kept["_draw"] == kept["doc_id"]).all()
+    for share, targets in ((0.5, {"source": {"small": 0.9, "large": 0.1}}), (0.1, {"source": {"small": 0.5, "other": 0.5}})):
+        with pytest.raises(ValueError, match="no mix meets"):
+            mixing.mix_documents(docs, targets=targets, share=share, n_topics=2)
+
+
+def test_thousands_of_sources_keep_their_own_weight(spark):
+    docs = spark.range(50_000).selectExpr("id doc_id", "'one two three' text", "concat('s', id % 5000) source", "'en' lang")
+    weights = {f"s{i}": 1 + i % 2 for i in range(5000)}
+    targets = {"source": {s: w / 7500 for s, w in weights.items()}}
+    kept = mixing.mix_documents(docs, targets=targets, share=0.3, n_topics=2).groupBy("source").agg(F.first("mix_probability").alias("p")).collect()
+    assert len(kept) > 4000 and all(abs(r.p - 0.2 * weights[r.source]) < 0.01 for r in kept)
+
+
 def test_topics_are_learnt_from_all_texts(spark, monkeypatch):
     learnt = []
 
