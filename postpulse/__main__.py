@@ -21,9 +21,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.plans import drills, lexicon, store, streams, summaries, topic, trends, warehouse
+from postpulse.plans import causes, drills, lexicon, store, streams, summaries, topic, trends, warehouse
 
-MODULES = (topic, trends, streams, drills, store, warehouse, summaries, lexicon)
+MODULES = (topic, trends, causes, streams, drills, store, warehouse, summaries, lexicon)
 
 
 def jobs() -> dict:

@@ -15,7 +15,10 @@ join shuffles on the n-gram and adaptive execution splits hot n-grams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import keyword_words, strip_outer_space
@@ -63,6 +66,22 @@ def _ngrams(words, lengths: list[int]):
 INLINE_KEYWORD_LIMIT = 10_000
 
 
+# Hashes that a large keyword table is told by; one byte each goes to every task.
+HASHES = 1 << 22
+
+
+def known_hashes(keywords: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a word gram may be a keyword: never wrong for keywords, and right for most other grams."""
+    place = F.pmod(F.xxhash64("key"), F.lit(HASHES)) + 1  # bitmaps number bits and parts from 1
+    maps = keywords.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    flags = np.zeros((HASHES // 32768, 32768), dtype=np.uint8)
+    for row in maps:
+        flags[row["part"] - 1] = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
+    known = F.lit(bytearray(flags.tobytes()))
+    return lambda gram: F.substring(known, (F.pmod(F.xxhash64(gram), F.lit(HASHES)) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\x01"))
+
+
 def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
                     carry: list[str] | None = None) -> DataFrame:
     """``(key, *carry, keyword)`` for each post whose ``text`` matches a keyword.
@@ -72,7 +91,8 @@ def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
     emits its distinct word grams of every keyword length.  A keyword table
     of proven small size is intersected with the grams inside the row (a
     hash-set intersection), so only matching grams are exploded and joined
-    to the broadcast keywords; a larger table is joined on every gram.
+    to the broadcast keywords.  Of a larger table the row only knows which
+    hashes occur: grams with another hash are dropped there, the rest are joined.
     """
     from postpulse.operators.scoring import sql_string
 
@@ -90,7 +110,7 @@ def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "id",
         kws = F.broadcast(keywords.select("keyword", F.col("key").alias("_gram")))
     else:
         lengths = sorted(r["n_words"] for r in keywords.select("n_words").distinct().collect())
-        hits = _ngrams(F.col("_words"), lengths)
+        hits = F.filter(_ngrams(F.col("_words"), lengths), known_hashes(keywords))
         kws = broadcast_if_small(keywords.select("keyword", F.col("key").alias("_gram")))
     grams = with_words.select(key, *carry, F.explode(hits).alias("_gram"))
     # Keywords are distinct and grams are distinct per post, so pairs are unique.

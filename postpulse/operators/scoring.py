@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import space_pieces
-from postpulse.operators.sizing import broadcast_if_small
+from postpulse.operators.sizing import lookup
 
 # Largest lexicon shipped inside expressions (words).
 INLINE_WORD_LIMIT = 50_000
@@ -96,13 +96,11 @@ def token_polarity(posts: DataFrame, polarity_words: DataFrame, key: str = "id")
     ``pos`` counts from 0 and empty pieces are kept, so a text with k spaces
     gives k + 1 rows; null text gives none.  The word table is broadcast
     when its size is within bounds, otherwise the join shuffles on the
-    piece (adaptive execution splits hot pieces).
+    piece, apart from the commonest ones.
     """
     pieces = posts.select(key, F.posexplode(space_pieces(F.col("text"))).alias("pos", "token"))
-    words = broadcast_if_small(polarity_words.where(F.col("word") != ""))
-    return pieces.join(words, pieces["token"] == words["word"], "left").select(
-        key, "pos", "token", F.coalesce(F.col("polarity"), F.lit(0.0)).alias("polarity")
-    )
+    words = polarity_words.where(F.col("word") != "").select(F.col("word").alias("token"), "polarity")
+    return lookup(pieces, words, "token").select(key, "pos", "token", F.coalesce(F.col("polarity"), F.lit(0.0)).alias("polarity"))
 
 
 def score_posts(posts: DataFrame, polarity_words: DataFrame, key: str = "id", out: str = "score") -> DataFrame:

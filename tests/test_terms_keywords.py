@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import raw_terms
-from postpulse.operators import keywords, ranking, terms
+from postpulse.operators import keywords, ranking, sizing, terms
 from postpulse.plans.topic import TopicInputs
 
 
@@ -70,3 +70,27 @@ def test_frequent_terms_within_error_bound(spark, tables_root):
             assert n <= est[(c, t)] <= n + bound
         if n >= 0.002 * totals[c]:
             assert (c, t) in est
+
+
+def test_common_words_are_joined_apart(spark):
+    """A made-up word makes up half of all tokens; with a table too large to broadcast, only other words are shuffled."""
+    tokens = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 'the', concat('w', id)) AS token").unionByName(
+        spark.createDataFrame([(-1, None)], "id long, token string"))
+    words = spark.range(500).selectExpr("concat('w', id * 3) AS token", "1.0D AS polarity").union(
+        spark.createDataFrame([("the", -1.0)], "token string, polarity double"))
+    got = sizing.lookup(tokens, words, "token", limit=10)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "NOT coalesce((token" in plan and "= the" in plan
+    assert sorted(map(str, got.collect())) == sorted(map(str, tokens.join(words, "token", "left").collect()))
+
+
+def test_large_keyword_tables_shuffle_few_grams(spark, monkeypatch):
+    table = spark.range(3000).selectExpr("concat('key', id, if(id % 2 = 0, ' word', '')) AS keyword").selectExpr(
+        "keyword", "keyword AS key", "size(split(keyword, ' ')) AS n_words")
+    posts = spark.range(2000).selectExpr("id", "concat('Key', id * 5, ' word, and key', id, '; other ', id, ' words') AS text")
+    want = sorted(map(tuple, keywords.keyword_matches(posts, table).collect()))
+    monkeypatch.setattr(keywords, "INLINE_KEYWORD_LIMIT", 10)
+    assert sorted(map(tuple, keywords.keyword_matches(posts, table).collect())) == want and len(want) > 1000
+    maybe = keywords.known_hashes(table)
+    assert table.where(~maybe(F.col("key"))).count() == 0
+    assert spark.range(20_000).where(maybe(F.concat(F.lit("no keyword "), "id"))).count() < 100
