@@ -35,6 +35,8 @@ from postpulse.llm.words import RangeHash, as_long, text_slices
 
 GRAM = 64
 CELL = 32
+# A block that makes up more than this share of all that share an anchor is common; there are at most 1,000 such blocks.
+COMMON_SHARE = 0.001
 # A slice's positions take the low bits of a sort key; longer documents are cut with an overlap.
 _POSITION_BITS = 24
 _PIECE = 1 << 23
@@ -216,9 +218,16 @@ def repeated_ranges(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     whole = (here > F.struct("first.id", "first.k1", "first.k2", "first.start")) if keep_first else F.col("copies") > 1
     all_of_it = F.array(F.struct(F.lit(0).alias("a"), (F.col("n") - 1).alias("b")))
     ranges = F.when(whole, all_of_it).otherwise(F.col("ranges"))
-    return (blocks.join(shared.select("anchor", "cover", "copies", "first"), ["anchor", "cover"])
-            .join(partly, ["anchor", "cover"], "left").filter(whole | F.col("ranges").isNotNull())
-            .select("k1", "k2", "start", F.explode(ranges).alias("r"))
+    known = (shared.select("anchor", "cover", "copies", "first").join(partly, ["anchor", "cover"], "left")
+             .filter(whole | F.col("ranges").isNotNull()))
+    # The few common blocks are sent to all tasks; a join by key would put each one's copies in one task.
+    total = shared.agg(F.sum("copies")).first()[0] or 0
+    common = F.col("copies") > F.lit(total * COMMON_SHARE)
+    few = F.broadcast(known.filter(common))
+    everywhere = F.broadcast(shared.filter(common).select("anchor", "cover"))
+    hits = blocks.join(few, ["anchor", "cover"]).unionByName(
+        blocks.join(everywhere, ["anchor", "cover"], "left_anti").join(known.filter(~common), ["anchor", "cover"]))
+    return (hits.select("k1", "k2", "start", F.explode(ranges).alias("r"))
             .groupBy("k1", "k2").agg(F.collect_set(F.struct(
                 (F.col("start") + F.col("r.a")).alias("first"), (F.col("start") + F.col("r.b")).alias("last"))).alias("marks")))
 
