@@ -219,7 +219,7 @@ def repeated_ranges(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     all_of_it = F.array(F.struct(F.lit(0).alias("a"), (F.col("n") - 1).alias("b")))
     ranges = F.when(whole, all_of_it).otherwise(F.col("ranges"))
     known = (shared.select("anchor", "cover", "copies", "first").join(partly, ["anchor", "cover"], "left")
-             .filter(whole | F.col("ranges").isNotNull()))
+             .filter((F.col("copies") > 1) | F.col("ranges").isNotNull()))
     # The few common blocks are sent to all tasks; a join by key would put each one's copies in one task.
     total = shared.agg(F.sum("copies")).first()[0] or 0
     common = F.col("copies") > F.lit(total * COMMON_SHARE)
@@ -227,7 +227,7 @@ def repeated_ranges(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     everywhere = F.broadcast(shared.filter(common).select("anchor", "cover"))
     hits = blocks.join(few, ["anchor", "cover"]).unionByName(
         blocks.join(everywhere, ["anchor", "cover"], "left_anti").join(known.filter(~common), ["anchor", "cover"]))
-    return (hits.select("k1", "k2", "start", F.explode(ranges).alias("r"))
+    return (hits.filter(whole | F.col("ranges").isNotNull()).select("k1", "k2", "start", F.explode(ranges).alias("r"))
             .groupBy("k1", "k2").agg(F.collect_set(F.struct(
                 (F.col("start") + F.col("r.a")).alias("first"), (F.col("start") + F.col("r.b")).alias("last"))).alias("marks")))
 
