@@ -39,18 +39,21 @@ QUARANTINE_SCHEMA = "partition INT, offset BIGINT, reason STRING, value_text STR
 
 def topic_stream(spark: SparkSession, path: str | None = None, kafka_servers: str | None = None,
                  topics: str = STATUS_TOPIC, files_per_trigger: int = 100,
-                 messages_per_trigger: int = 10_000_000) -> DataFrame:
+                 messages_per_trigger: int = 10_000_000, group: str | None = None) -> DataFrame:
     """The topic as a streaming DataFrame.
 
     With ``kafka_servers`` it subscribes to the comma-separated ``topics``
     from the earliest offset, splitting topic partitions into at least one
     task per core; otherwise it reads landed topic files from ``path`` (a
-    folder or a glob).  The last two arguments bound a micro-batch, so a first
-    start works through a long topic in steps.
+    folder or a glob).  The two ``..._per_trigger`` arguments bound a micro-batch, so a first
+    start works through a long topic in steps.  ``group`` is the consumer group that Kafka sees.
     """
     if kafka_servers:
+        reader = spark.readStream.format("kafka")
+        if group:
+            reader = reader.option("kafka.group.id", group)
         return (
-            spark.readStream.format("kafka")
+            reader
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topics)
             .option("startingOffsets", "earliest")
