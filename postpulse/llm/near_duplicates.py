@@ -1,17 +1,20 @@
-"""Near-duplicate texts: a Jaccard join on word shingles through MinHash bands.
-
-Every distinct text gets ``trees`` MinHash signatures.  Texts whose signatures
-begin with the same values, a node, are candidates.  A long shared prefix is
-selective but misses pairs near the threshold; its length, the same for all
-texts, is therefore the greatest at which a pair that is just similar enough
-shares a node with the target probability.  Texts that share a node are
-linked through the node's smallest member, the groups that arise are compared
-exactly, text by text, and only verified links count.
-
-Scale: texts are shuffled once, to their own group, and only if some other text
-shares a node with them.  A group larger than ``block_rows`` is cut into blocks
-and every pair of blocks is a task of its own, which returns one row per text,
-never pairs; so no group has to fit one task and no link is lost.  Copies of
+"""Near-duplicate texts: a Jaccard join on word shingles through a MinHash forest.
+
+Every distinct text has a signature of ``longest_prefix`` MinHash values in each of
+``trees`` trees.  A tree is a trie: texts whose signatures begin with the same values lie
+under one node.  The search starts with whole signatures, where nearly all neighbours are
+true copies, and links those it finds.  Then prefixes are shortened, but only nodes whose
+texts aren't all linked yet are searched again.  It stops at the greatest length at which a pair
+that is just similar enough shares a node with the target probability.
+
+Sharing a node isn't enough to be linked: pages of one template often do.  The nodes' texts are
+therefore compared by sketches first, two bits of each MinHash value, which tell a
+similarity of 0.5 from one of 0.8.  Only groups that arise from such links are compared exactly, text by
+text, and only exact links count.
+
+Scale: sketches are shuffled for texts that share a node, texts once, to their own group.
+A node or group larger than a block is cut into blocks and every pair of blocks is dealt out by
+itself, which returns one row per text, never pairs; so none has to fit one task and no link is lost.  Copies of
 one text are counted, not compared.
 """
 
@@ -24,11 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import as_long, hash_words, mix, shingles, text_slices
+from postpulse.llm.words import hash_words, mix, shingles, text_slices
 from postpulse.operators.components import connected_components
 from postpulse.session import materialize
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Texts per task, on average, when sketches are compared.
+_TASK_ROWS = 20_000
 
 
 def prefix_length(threshold: float, recall: float, trees: int, longest: int) -> int:
@@ -39,27 +44,118 @@ def prefix_length(threshold: float, recall: float, trees: int, longest: int) ->
     return length
 
 
-def signature_nodes(column: pa.Array, shingle_words: int, trees: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Trie node of each text in each tree (texts x trees), and which texts have a word."""
-    nodes, filled = [], []
+def signatures(column: pa.Array, shingle_words: int, n_hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    """MinHash values of each text, cut to 16 bits (texts x hashes), and which texts have a word."""
+    rows, filled = [], []
     for first, end, data, offsets in text_slices(column):
         values, bounds = shingles(hash_words(data, offsets), shingle_words)
         has = np.diff(bounds) > 0
-        out = np.zeros((end - first, trees), dtype=np.uint64)
+        out = np.zeros((end - first, n_hashes), dtype=np.uint16)
         if has.any():
             starts = bounds[:-1][has]
-            for tree in range(trees):
-                key = np.full(len(starts), tree, dtype=np.uint64)
-                for step in range(length):
-                    # The high half of an odd multiple orders the shingles anew for each seed.
-                    least = np.minimum.reduceat(values * _SEEDS[tree * length + step], starts)
-                    key = mix(key ^ least)
-                out[has, tree] = key
-        nodes.append(out)
+            for i in range(n_hashes):
+                # The high half of an odd multiple orders the shingles anew for each seed.
+                out[has, i] = mix(np.minimum.reduceat(values * _SEEDS[i], starts)).astype(np.uint16)
+        rows.append(out)
         filled.append(has)
-    if not nodes:
-        return np.zeros((0, trees), dtype=np.uint64), np.zeros(0, dtype=bool)
-    return np.concatenate(nodes), np.concatenate(filled)
+    if not rows:
+        return np.zeros((0, n_hashes), dtype=np.uint16), np.zeros(0, dtype=bool)
+    return np.concatenate(rows), np.concatenate(filled)
+
+
+def sketches(values: np.ndarray) -> np.ndarray:
+    """Two bits of each value, 32 values to a word (texts x words)."""
+    padded = np.zeros((len(values), -(-values.shape[1] // 32) * 32), dtype=np.uint64)
+    padded[:, : values.shape[1]] = values & 3
+    shifts = np.arange(0, 64, 2, dtype=np.uint64)
+    return np.bitwise_or.reduce(padded.reshape(len(values), -1, 32) << shifts, axis=2)
+
+
+def most_differences(threshold: float, n_hashes: int) -> int:
+    """Differing values in the sketches of two texts at the threshold; one pair in 30,000 has more."""
+    differ = 0.75 * (1 - threshold)
+    return int(n_hashes * differ + 4 * (n_hashes * differ * (1 - differ)) ** 0.5)
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Each row's bytes."""
+    rows = np.ascontiguousarray(rows)
+    width = rows.shape[1] * rows.itemsize
+    return pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+
+
+def _join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Labels after the rows in ``left`` and ``right`` have been linked pair by pair; the smallest label stays."""
+    parent = np.arange(labels.max() + 1)
+    while len(left):
+        a, b = parent[labels[left]], parent[labels[right]]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        apart = parent[labels[left]] != parent[labels[right]]
+        left, right = left[apart], right[apart]
+    return parent[labels]
+
+
+def _sketch_linker(most: int):
+    """Links groups of texts that share a node and have similar sketches; one row per group that joins another.
+
+    In signature order, each text is compared with the next one, the one after it, and so on to the end of
+    the node, unless both are in one group by then.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("part", "ascending"), ("tail", "ascending")]).combine_chunks()
+        part, side = table["part"].to_numpy(), table["side"].to_numpy()
+        roots, labels = np.unique(table["root"].to_numpy(), return_inverse=True)
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+        start = labels
+        rows, step = np.arange(len(table)), 1
+        while len(rows := rows[rows + step < len(table)]) and len(rows := rows[part[rows] == part[rows + step]]):
+            # Side 0 is a block compared with itself, 1 and 2 are two blocks compared with each other.
+            new = rows[(labels[rows] != labels[rows + step]) & ((side[rows] == 0) | (side[rows] != side[rows + step]))]
+            bits = sketch[new] ^ sketch[new + step]
+            differ = np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1)
+            new = new[differ <= most]
+            if len(new):
+                labels = _join_labels(labels, new, new + step)
+            step += 1
+        edges = np.unique(np.stack([start, labels], axis=1)[start != labels], axis=0)
+        return pa.table({"a": pa.array(roots[edges[:, 0]], pa.int64()), "b": pa.array(roots[edges[:, 1]], pa.int64())})
+
+    return link
+
+
+def candidate_groups(reps: DataFrame, *, trees: int, longest: int, shortest: int, most: int, block_rows: int) -> DataFrame:
+    """Group (``root``) of each text (``node``) that has a similar sketch under one of its trie nodes.
+
+    ``reps`` has a row per text: rep, signature (``longest`` values of two bytes for each tree) and sketch.
+    """
+    links = groups = None
+    for length in sorted({longest, shortest}, reverse=True):
+        start = F.col("tree") * (2 * longest) + 1
+        known = reps.select("rep", "signature", F.col("rep").alias("root")) if groups is None else (
+            reps.select("rep", "signature").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+            .select("rep", "signature", F.coalesce("root", "rep").alias("root")))
+        placed = (known.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+                  .select("rep", "root", "tree", F.xxhash64("tree", F.substring("signature", start, F.lit(2 * length))).alias("trie")))
+        nodes = materialize(placed.groupBy("trie").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+                            .filter("low <> high").select("trie", F.ceil(F.col("n") / block_rows).cast("int").alias("n_blocks"), "n"))
+        # Blocks of one node meet in the last pass only; before it, other trees link most of them.
+        meets = F.sequence(F.lit(0), F.col("n_blocks") - 1) if length == shortest else F.array("block")
+        rows = nodes.agg(F.sum(F.col("n") * (F.col("n_blocks") if length == shortest else 1))).first()[0] or 0
+        first, second = F.least("block", "other"), F.greatest("block", "other")
+        dealt = (placed.join(nodes, "trie").withColumn("block", F.pmod(F.xxhash64("rep", "trie"), "n_blocks").cast("int"))
+                 .withColumn("other", F.explode(meets))
+                 .select("rep", "root", "tree", F.xxhash64("trie", first, second).alias("part"),
+                         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side")))
+        compared = (dealt.join(reps.select("rep", "signature", "sketch"), "rep")
+                    .select(F.pmod("part", F.lit(rows // _TASK_ROWS + 1)).alias("task"), "part", "side", "root", "sketch",
+                            F.substring("signature", start + 2 * length, F.lit(2 * (longest - length))).alias("tail"))
+                    .groupBy("task").applyInArrow(_sketch_linker(most), "a long, b long"))
+        links = materialize(compared if links is None else links.union(compared))
+        groups = materialize(connected_components(links))
+    return groups
 
 
 def _similar(left: list[str], right: list[str] | None, shingle_words: int, threshold: float) -> np.ndarray:
@@ -164,29 +260,23 @@ def near_duplicate_classes(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, filled = signature_nodes(batch.column("text"), shingle_words, trees, length)
-            flat = pa.array(as_long(nodes.reshape(-1)), pa.int64())
-            bounds = pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * trees, pa.int32())
+            values, filled = signatures(batch.column("text"), shingle_words, trees * longest_prefix)
             yield pa.record_batch({
-                "id": batch.column("id"), "k1": batch.column("k1"), "k2": batch.column("k2"),
-                "filled": pa.array(filled), "nodes": pa.ListArray.from_arrays(bounds, flat)})
+                **{c: batch.column(c) for c in ("id", "k1", "k2")},
+                "filled": pa.array(filled), "signature": _binary(values), "sketch": _binary(sketches(values))})
 
     signed = materialize(
         texts.select("id", "text", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
-        .mapInArrow(sign, "id long, k1 long, k2 long, filled boolean, nodes array<long>"))
+        .mapInArrow(sign, "id long, k1 long, k2 long, filled boolean, signature binary, sketch binary"))
     one_text = signed.groupBy("id").agg(F.min(F.struct("k1", "k2", "filled")).alias("t")).select("id", "t.*")
     groups = (one_text.filter("filled").groupBy("k1", "k2")
               .agg(F.min("id").alias("rep"), F.count("*").alias("n_copies")))
 
     # One text per set of copies takes part in the search.
-    reps = materialize(groups.join(signed.select(F.col("id").alias("rep"), "k1", "k2", "nodes"), ["k1", "k2", "rep"])
+    reps = materialize(groups.join(signed.select(F.col("id").alias("rep"), "k1", "k2", "signature", "sketch"), ["k1", "k2", "rep"])
                        .dropDuplicates(["rep"]))
-    placed = reps.select("rep", F.posexplode("nodes").alias("tree", "node"))
-    heads = placed.groupBy("tree", "node").agg(F.min("rep").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    candidates = connected_components(
-        placed.join(heads, ["tree", "node"]).select(F.col("rep").alias("a"), F.col("head").alias("b")).filter("a <> b"))
-
-    candidates = materialize(candidates)
+    candidates = candidate_groups(reps, trees=trees, longest=longest_prefix, shortest=length,
+                                  most=most_differences(threshold, trees * longest_prefix), block_rows=block_rows)
     sizes = candidates.groupBy("root").agg(F.ceil(F.count("*") / F.lit(block_rows)).cast("int").alias("n_blocks"))
     # A text of a group in n blocks meets each of them: n rows, one for n = 1.
     dealt = (candidates.join(sizes, "root")

@@ -80,6 +80,27 @@ def test_near_duplicates_of_odd_rows(docs, odd):
     assert classes(docs.limit(0)).count() == 0
 
 
+def test_pages_of_one_template_stay_apart(spark):
+    """Made-up pages that share half of their shingles; every hundredth has a near copy."""
+    rng = random.Random(3)
+    template = prose(rng, 204)
+    pages = [f"{template} {' '.join(str(rng.random()) for _ in range(98))}" for _ in range(3000)]
+    pages += [page.rsplit(" ", 1)[0] + " end" for page in pages[::100]]
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    seen = []
+    groups = near_duplicates.candidate_groups
+
+    def watched(reps, **settings):
+        seen.append(groups(reps, **settings))
+        return seen[0]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(near_duplicates, "candidate_groups", watched)
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i if i < 3000 else (i - 3000) * 100 for i in range(len(pages))}
+    assert max(r["count"] for r in seen[0].groupBy("root").count().collect()) == 2
+
+
 def brute_repeats(texts, length, keep_first):
     data = [(t or "").encode() for t in texts]
     seen, count = {}, {}
