@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.tables import write_table
 from postpulse.llm.words import hash_words, mix, shingles, text_slices
 from postpulse.operators.components import connected_components
 from postpulse.session import materialize
@@ -45,21 +46,21 @@ def prefix_length(threshold: float, recall: float, trees: int, longest: int) ->
 
 
 def signatures(column: pa.Array, shingle_words: int, n_hashes: int) -> tuple[np.ndarray, np.ndarray]:
-    """MinHash values of each text, cut to 16 bits (texts x hashes), and which texts have a word."""
+    """MinHash values of each text, cut to 8 bits (texts x hashes), and which texts have a word."""
     rows, filled = [], []
     for first, end, data, offsets in text_slices(column):
         values, bounds = shingles(hash_words(data, offsets), shingle_words)
         has = np.diff(bounds) > 0
-        out = np.zeros((end - first, n_hashes), dtype=np.uint16)
+        out = np.zeros((end - first, n_hashes), dtype=np.uint8)
         if has.any():
             starts = bounds[:-1][has]
             for i in range(n_hashes):
                 # The high half of an odd multiple orders the shingles anew for each seed.
-                out[has, i] = mix(np.minimum.reduceat(values * _SEEDS[i], starts)).astype(np.uint16)
+                out[has, i] = mix(np.minimum.reduceat(values * _SEEDS[i], starts)).astype(np.uint8)
         rows.append(out)
         filled.append(has)
     if not rows:
-        return np.zeros((0, n_hashes), dtype=np.uint16), np.zeros(0, dtype=bool)
+        return np.zeros((0, n_hashes), dtype=np.uint8), np.zeros(0, dtype=bool)
     return np.concatenate(rows), np.concatenate(filled)
 
 
@@ -129,32 +130,33 @@ def _sketch_linker(most: int):
 def candidate_groups(reps: DataFrame, *, trees: int, longest: int, shortest: int, most: int, block_rows: int) -> DataFrame:
     """Group (``root``) of each text (``node``) that has a similar sketch under one of its trie nodes.
 
-    ``reps`` has a row per text: rep, signature (``longest`` values of two bytes for each tree) and sketch.
+    ``reps`` has a row per text: rep, signature (``longest`` values of a byte for each tree) and sketch.
     """
     links = groups = None
     for length in sorted({longest, shortest}, reverse=True):
-        start = F.col("tree") * (2 * longest) + 1
+        start = F.col("tree") * longest + 1
         known = reps.select("rep", "signature", F.col("rep").alias("root")) if groups is None else (
             reps.select("rep", "signature").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
             .select("rep", "signature", F.coalesce("root", "rep").alias("root")))
         placed = (known.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                  .select("rep", "root", "tree", F.xxhash64("tree", F.substring("signature", start, F.lit(2 * length))).alias("trie")))
-        nodes = materialize(placed.groupBy("trie").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-                            .filter("low <> high").select("trie", F.ceil(F.col("n") / block_rows).cast("int").alias("n_blocks"), "n"))
+                  .select("rep", "root", F.xxhash64("tree", F.substring("signature", start, F.lit(length))).alias("trie"),
+                          F.substring("signature", start + length, F.lit(longest - length)).alias("tail")))
+        nodes = write_table(placed.groupBy("trie").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+                            .filter("low <> high").select("trie", F.ceil(F.col("n") / block_rows).cast("int").alias("n_blocks"), "n"),
+                            "near-nodes")
         # Blocks of one node meet in the last pass only; before it, other trees link most of them.
         meets = F.sequence(F.lit(0), F.col("n_blocks") - 1) if length == shortest else F.array("block")
         rows = nodes.agg(F.sum(F.col("n") * (F.col("n_blocks") if length == shortest else 1))).first()[0] or 0
         first, second = F.least("block", "other"), F.greatest("block", "other")
         dealt = (placed.join(nodes, "trie").withColumn("block", F.pmod(F.xxhash64("rep", "trie"), "n_blocks").cast("int"))
                  .withColumn("other", F.explode(meets))
-                 .select("rep", "root", "tree", F.xxhash64("trie", first, second).alias("part"),
+                 .select("rep", "root", "tail", F.xxhash64("trie", first, second).alias("part"),
                          F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side")))
-        compared = (dealt.join(reps.select("rep", "signature", "sketch"), "rep")
-                    .select(F.pmod("part", F.lit(rows // _TASK_ROWS + 1)).alias("task"), "part", "side", "root", "sketch",
-                            F.substring("signature", start + 2 * length, F.lit(2 * (longest - length))).alias("tail"))
+        compared = (dealt.join(reps.select("rep", "sketch"), "rep")
+                    .select(F.pmod("part", F.lit(rows // _TASK_ROWS + 1)).alias("task"), "part", "side", "root", "tail", "sketch")
                     .groupBy("task").applyInArrow(_sketch_linker(most), "a long, b long"))
-        links = materialize(compared if links is None else links.union(compared))
-        groups = materialize(connected_components(links))
+        links = write_table(compared if links is None else links.union(compared), "near-links")
+        groups = write_table(connected_components(links), "near-groups")
     return groups
 
 
@@ -265,16 +267,16 @@ def near_duplicate_classes(
                 **{c: batch.column(c) for c in ("id", "k1", "k2")},
                 "filled": pa.array(filled), "signature": _binary(values), "sketch": _binary(sketches(values))})
 
-    signed = materialize(
+    signed = write_table(
         texts.select("id", "text", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
-        .mapInArrow(sign, "id long, k1 long, k2 long, filled boolean, signature binary, sketch binary"))
+        .mapInArrow(sign, "id long, k1 long, k2 long, filled boolean, signature binary, sketch binary"), "near-signatures")
     one_text = signed.groupBy("id").agg(F.min(F.struct("k1", "k2", "filled")).alias("t")).select("id", "t.*")
     groups = (one_text.filter("filled").groupBy("k1", "k2")
               .agg(F.min("id").alias("rep"), F.count("*").alias("n_copies")))
 
     # One text per set of copies takes part in the search.
-    reps = materialize(groups.join(signed.select(F.col("id").alias("rep"), "k1", "k2", "signature", "sketch"), ["k1", "k2", "rep"])
-                       .dropDuplicates(["rep"]))
+    reps = write_table(groups.join(signed.select(F.col("id").alias("rep"), "k1", "k2", "signature", "sketch"), ["k1", "k2", "rep"])
+                       .dropDuplicates(["k1", "k2", "rep"]), "near-texts")
     candidates = candidate_groups(reps, trees=trees, longest=longest_prefix, shortest=length,
                                   most=most_differences(threshold, trees * longest_prefix), block_rows=block_rows)
     sizes = candidates.groupBy("root").agg(F.ceil(F.count("*") / F.lit(block_rows)).cast("int").alias("n_blocks"))
