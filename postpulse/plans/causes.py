@@ -1,4 +1,4 @@
-"""Why sentiment moves, and whom the conversation turns to."""
+"""Why sentiment moves, what people complain about, and whom the conversation turns to."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import ingest
 from postpulse.operators.scoring import token_polarity
+from postpulse.operators.terms import StopList
+from postpulse.operators.themes import assign_themes, describe_themes, shared_terms
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE
 from postpulse.plans.topic import TopicInputs
 from postpulse.session import materialize
@@ -57,6 +59,19 @@ FROM both_n
 """
 
 
+def complaint_themes(spark: SparkSession, tables_dir: str, k: int = 20, min_share: float = 0.001, n_terms: int = 10) -> DataFrame:
+    """Up to ``k`` themes of the current posts with a score below 0, with typical terms and an example post each.
+
+    Listed words set a post's tone, not its subject, so they are left out like stop words.  Posts that share no
+    term with others are counted in a row without a theme.
+    """
+    inputs = TopicInputs(spark, tables_dir)
+    posts = materialize(inputs.current(("text", "score")).where("score < 0"))
+    tone = inputs.words.select(F.lower("word").alias("stop"))
+    terms = shared_terms(posts, StopList(inputs.stops().frame.select("stop").union(tone).distinct()), min_share)
+    return describe_themes(posts, terms, materialize(assign_themes(terms, k)), n_terms)
+
+
 def influence(links: DataFrame, accounts: DataFrame) -> DataFrame:
     """Share of attention per account: ``account, influence``, adding up to 1.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.messages import BAD_FIELDS, STATUS_TOPIC
@@ -17,19 +17,38 @@ from postpulse.operators.repair import repaired_messages
 from postpulse.operators.keyed_table import KeyedTable
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE
 from postpulse.plans.streams import STREAM_INGEST_POSTS_SQL, landed_topic, stream_ingest_posts
-from postpulse.plans.topic import DELETE_NOTICES_CTE, TopicInputs
+from postpulse.plans.topic import DELETE_NOTICES_CTE, TopicInputs, text_digest
 from postpulse.plans.warehouse import labelled_texts, train_classifier, with_positive_share
 from postpulse.session import materialize, new_work_dir
 from postpulse.streaming.ingest import IngestJob, scored_batch, topic_stream
 
 PARTS = 4
+PROBLEMS = ("missing", "unexpected", "text", "date", "score")
+
+
+def post_differences(got: DataFrame, want: DataFrame) -> DataFrame:
+    """``id, date, problem`` of every post that two tables of ``id, text, date, score`` don't agree on.
+
+    Problems are ``missing`` (only in ``want``), ``unexpected`` (only in ``got``), ``text``, ``date`` and
+    ``score``, the first that applies; the date is that of ``want`` where it has the post.  Texts are compared
+    by their digests and aren't shuffled.
+    """
+    def side(posts: DataFrame, name: str) -> DataFrame:
+        return posts.select("id", F.struct(text_digest().alias("text"), "date", "score").alias(name))
+
+    def differs(column: str) -> Column:
+        return ~F.col(f"got.{column}").eqNullSafe(F.col(f"want.{column}"))
+
+    problem = (F.when(F.col("got").isNull(), "missing").when(F.col("want").isNull(), "unexpected")
+               .when(differs("text"), "text").when(differs("date"), "date").when(differs("score"), "score"))
+    return (side(got, "got").join(side(want, "want"), "id", "full_outer")
+            .select("id", F.when(F.col("want").isNull(), F.col("got.date")).otherwise(F.col("want.date")).alias("date"),
+                    problem.alias("problem")).where("problem IS NOT NULL"))
 
 
 def require_same_posts(got: DataFrame, want: DataFrame) -> None:
     """Fail unless both tables hold the same ids with the same text, date and score."""
-    values = F.struct("text", "date", "score")
-    both = got.select("id", values.alias("got")).join(want.select("id", values.alias("want")), "id", "full_outer")
-    wrong = both.where(~F.col("got").eqNullSafe(F.col("want"))).first()
+    wrong = post_differences(got, want).first()
     if wrong is not None:
         raise ValueError(f"tables differ: {wrong}")
 
@@ -72,6 +91,29 @@ def stream_restart_equivalence(spark: SparkSession, tables_dir: str) -> DataFram
 STREAM_RESTART_EQUIVALENCE_SQL = STREAM_INGEST_POSTS_SQL
 
 
+def keyed_table_audit(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Posts per date of the topic, and how many of them the stream's keyed table gets wrong.
+
+    ``table_dir`` is the keyed table to check; without it, the topic is first streamed into a new one, with
+    stops and restarts.  :func:`post_differences` lists the posts behind the numbers.
+    """
+    if table_dir is None:
+        posts = ingest_in_parts(spark, tables_dir, "audit", lambda job, n, first: None).current()
+    else:
+        posts = KeyedTable(spark, table_dir, "text STRING, date STRING, score DOUBLE").current()
+    topic = materialize(TopicInputs(spark, tables_dir).current())
+    rows = topic.select("date", F.lit("none").alias("problem")).union(post_differences(posts, topic).select("date", "problem"))
+    return rows.groupBy("date").agg(F.count_if(F.col("problem") == "none").alias("n_posts"),
+                                    *(F.count_if(F.col("problem") == p).alias(f"n_{p}") for p in PROBLEMS))
+
+
+KEYED_TABLE_AUDIT_SQL = "WITH " + CURRENT_POSTS_CTE + """
+SELECT date, COUNT(*) AS n_posts, 0::BIGINT AS n_missing, 0::BIGINT AS n_unexpected, 0::BIGINT AS n_text, 0::BIGINT AS n_date,
+       0::BIGINT AS n_score
+FROM current_posts GROUP BY date
+"""
+
+
 def store_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the ingest's appended runs into one while the topic goes on; return the keyed table.
 

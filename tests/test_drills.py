@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.operators.keyed_table import KeyedTable
 from postpulse.plans import drills
 from postpulse.plans.topic import topic_current_posts
 from postpulse.sources.tables import MESSAGES_SCHEMA
@@ -43,3 +44,21 @@ def test_a_changed_post_is_noticed(spark):
     for other in (posts.withColumn("date", F.lit("")), posts.limit(0)):
         with pytest.raises(ValueError, match="differ"):
             drills.require_same_posts(posts, other)
+
+
+def test_audit_counts_each_kind_of_damage(spark, tables_root, tmp_path):
+    tables_dir = f"{tables_root}/sf0.001"
+    topic = topic_current_posts(spark, tables_dir)
+    ids = [r["id"] for r in topic.where("text <> ''").orderBy("id").select("id").limit(4).collect()]
+    damaged = (topic.where(F.col("id") != ids[0])
+               .withColumn("text", F.when(F.col("id") == ids[1], "other").otherwise(F.col("text")))
+               .withColumn("date", F.when(F.col("id") == ids[2], None).otherwise(F.col("date")))
+               .withColumn("score", F.when(F.col("id") == ids[3], 99.0).otherwise(F.col("score")))
+               .union(spark.createDataFrame([("new", "text", None, 0.0)], topic.schema)))
+    found = drills.post_differences(damaged, topic).collect()
+    assert {(r["id"], r["problem"]) for r in found} == {*zip(ids, ("missing", "text", "date", "score")), ("new", "unexpected")}
+    table = KeyedTable(spark, str(tmp_path), "text STRING, date STRING, score DOUBLE")
+    table.write(damaged.withColumn("seq", F.lit(1).cast("long")))
+    rows = drills.keyed_table_audit(spark, tables_dir, str(tmp_path)).collect()
+    assert sum(r["n_posts"] for r in rows) == topic.count()
+    assert [sum(r[f"n_{p}"] for r in rows) for p in drills.PROBLEMS] == [1] * 5
