@@ -2,20 +2,22 @@
 
 Text that a public vocabulary was made for breaks into long, varied tokens.  Noise,
 markup and shouted or repeated text does not: it needs more tokens per character,
-falls back to single bytes, or uses few distinct tokens.  Three measures are taken
-with one vocabulary: characters per token, the share of byte-fallback tokens and
-the entropy of the tokens in bits.  Since vocabularies treat languages unequally,
-texts are judged against bands of their own language or script, set from the
-quartiles of all texts.
+falls back to single bytes, or uses few distinct tokens.  Three measures are taken:
+characters per token, the share of byte-fallback tokens and the entropy of the tokens in
+bits, each as the mean over several vocabularies, so that none decides alone.  Since
+vocabularies treat languages unequally, texts are judged against bands of their own
+language or script, set from the quartiles of all texts.
 """
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -25,12 +27,14 @@ from pyspark.sql import functions as F
 from postpulse.operators.sizing import broadcast_if_small
 from postpulse.session import materialize
 
-VOCABULARY = "piece_bpe_32k.model"
+VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
 _WORD = re.compile("[^ \t-\r]+")
 _SYMBOLS = "#*$%&|<>"
 _WHITE = " \t\n\v\f\r"
+# How texts are split before the rank files' merges apply.
+_RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words kept with their tokens; longer words and those beyond the number are tokenised again when they return.
 _CACHED_WORDS, _CACHED_LENGTH = 300_000, 40
 
@@ -71,14 +75,40 @@ def script_of(text: str) -> str | None:
     return min(scripts, key=lambda s: (-scripts[s], s)) if scripts else None
 
 
+def _is_part_of_character(token: bytes) -> bool:
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return True
+    return False
+
+
+def load_vocabulary(name: str, data: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bool]]:
+    """A function from words to their tokens, and for each token whether it stands for less than a character.
+
+    Files named ``.tiktoken`` list byte strings with their ranks, others are SentencePiece models.  Words are
+    encoded as they are inside a text, after a space.
+    """
+    if name.endswith(".tiktoken"):
+        import tiktoken
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+        model = tiktoken.Encoding(name, pat_str=_RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        partial = [False] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            partial[rank] = _is_part_of_character(token)
+        return lambda words: model.encode_ordinary_batch([f" {w}" for w in words], num_threads=1), partial
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_proto=data)
+    return lambda words: model.encode(words, num_threads=1), [model.is_byte(i) for i in range(model.vocab_size())]
+
+
 class TokenMeter:
     """Token statistics of texts, word by word, with the tokens of frequent words kept."""
 
-    def __init__(self, vocabulary: bytes):
-        import sentencepiece
-
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        self.is_byte = [self.model.is_byte(i) for i in range(self.model.vocab_size())]
+    def __init__(self, name: str, data: bytes):
+        self.encode, self.is_byte = load_vocabulary(name, data)
         self.known: dict[str, list[int]] = {}
 
     def measure(self, words: list[str]) -> tuple[float | None, float | None, float | None]:
@@ -90,7 +120,7 @@ class TokenMeter:
         new = [w for w in set(words) if w not in self.known]
         tokens = self.known
         if new:
-            found = dict(zip(new, self.model.encode(new, num_threads=1)))
+            found = dict(zip(new, self.encode(new)))
             self.known.update((w, t) for w, t in found.items() if len(w) <= _CACHED_LENGTH)
             tokens = self.known if all(len(w) <= _CACHED_LENGTH for w in new) else {**found, **{
                 w: self.known[w] for w in set(words) if w in self.known}}
@@ -102,30 +132,37 @@ class TokenMeter:
         return sum(map(len, words)) / n, sum(c for t, c in counts.items() if self.is_byte[t]) / n, max(0.0, entropy)
 
 
-def metrics_column(vocabulary_path: str, text_col: str = "text", name_script: Column | None = None) -> Column:
+def _mean(values: Sequence[float | None]) -> float | None:
+    known = [v for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
+def metrics_column(vocabulary_paths: Sequence[str], text_col: str = "text", name_script: Column | None = None) -> Column:
     """Struct of word, line, symbol and token statistics of each whole text; null texts count as empty.
 
     The script is only named where ``name_script`` is true (everywhere by default).
 
-    The vocabulary file (under 10 MB) is read here once and sent along with the
-    tasks, so executors need no copy of it.
+    The vocabulary files (under 10 MB together) are read here once and sent along with the
+    tasks, so executors need no copy of them.
     """
-    if os.path.getsize(vocabulary_path) > 10 << 20:
-        raise ValueError(f"vocabulary over 10 MB: {vocabulary_path}")
-    with open(vocabulary_path, "rb") as file:
-        vocabulary = file.read()
+    if sum(map(os.path.getsize, vocabulary_paths)) > 10 << 20:
+        raise ValueError(f"vocabularies over 10 MB: {', '.join(vocabulary_paths)}")
+    vocabularies = []
+    for path in vocabulary_paths:
+        with open(path, "rb") as file:
+            vocabularies.append((os.path.basename(path), file.read()))
     meters: list[TokenMeter] = []
 
     @F.arrow_udf(_METRICS_DDL)
     def metrics(column: pa.Array, wanted: pa.Array) -> pa.Array:
         if not meters:
-            meters.append(TokenMeter(vocabulary))
+            meters.extend(TokenMeter(*vocabulary) for vocabulary in vocabularies)
         rows = []
         for item, named in zip(column, wanted):
             text = item.as_py() or ""
             words = _WORD.findall(text)
             rows.append((len(words), sum(map(len, words)), sum(map(text.count, _SYMBOLS)), repeated_lines(text),
-                         repeated_words(words), *meters[0].measure(words), script_of(text) if named.as_py() else None))
+                         repeated_words(words), *map(_mean, zip(*(m.measure(words) for m in meters))), script_of(text) if named.as_py() else None))
         columns = zip(*rows) if rows else [[]] * len(_METRICS)
         return pa.StructArray.from_arrays(
             [pa.array(list(c), f.type) for c, f in zip(columns, _METRICS)], fields=list(_METRICS))
@@ -135,7 +172,7 @@ def metrics_column(vocabulary_path: str, text_col: str = "text", name_script: Co
 
 def judge_fertility(
     docs: DataFrame,
-    vocabulary_path: str,
+    vocabulary_paths: Sequence[str],
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str | None = "lang",
@@ -160,7 +197,7 @@ def judge_fertility(
     """
     lang = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
     measured = materialize(
-        docs.select(F.col(id_col), lang.alias("lang"), metrics_column(vocabulary_path, text_col, lang.isNull()).alias("m"))
+        docs.select(F.col(id_col), lang.alias("lang"), metrics_column(vocabulary_paths, text_col, lang.isNull()).alias("m"))
         .select(id_col, F.coalesce("lang", "m.script", F.lit("")).alias("band"), "m.*"))
     words = F.col("n_words")
     measured = measured.withColumn(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.archives import merge_captures, read_captures, write_archives
 from postpulse.llm.decontamination import find_leaks
-from postpulse.llm.fertility import VOCABULARY, judge_fertility
+from postpulse.llm.fertility import VOCABULARIES, judge_fertility
 from postpulse.llm.language import language_column, train_language_model
 from postpulse.llm.licenses import find_licenses
 from postpulse.llm.mixing import mix_documents
@@ -77,10 +77,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fertility_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, line and token statistics of every document, and whether the quality rules keep it.
 
-    The vocabulary is read from the folder that the environment variable TOKENIZER_DIR names.
+    The vocabularies are read from the folder that the environment variable TOKENIZER_DIR names.
     """
     return judge_fertility(read_table(spark, tables_dir, "documents"),
-                           os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+                           [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in VOCABULARIES])
 
 
 # Which hosts and sections of the web crawl are wanted.

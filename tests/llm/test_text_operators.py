@@ -50,8 +50,8 @@ def odd(spark, docs):
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return os.path.join(os.environ["TOKENIZER_DIR"], fertility.VOCABULARY)
+def vocabularies():
+    return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in fertility.VOCABULARIES]
 
 
 def shingle_set(text, n=5):
@@ -256,25 +256,29 @@ def test_masking(spark):
     assert [r[0] for r in personal_data.mask_personal_data(df).collect()] == ["mail <EMAIL> or <PHONE>.", None, "nothing"]
 
 
-def test_fertility(odd, vocabulary):
-    rows = fertility.judge_fertility(odd, vocabulary).collect()
+def test_fertility(odd, vocabularies):
+    rows = fertility.judge_fertility(odd, vocabularies).collect()
     assert len(rows) == odd.count()
     kept = sum(r.kept for r in rows if not r.base_failed)
     assert kept >= 0.9 * sum(not r.base_failed for r in rows)
     assert not any(r.kept and r.base_failed for r in rows)
     assert all(r.base_failed for r in rows if r.n_words < 50)
-    assert fertility.judge_fertility(odd.limit(0), vocabulary).count() == 0
+    assert fertility.judge_fertility(odd.limit(0), vocabularies).count() == 0
     words = "a b c x a b c d a b c d".split()
     runs = [tuple(words[i : i + 3]) for i in range(10)]
     inside = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
     assert fertility.repeated_words(words) == len(inside)
 
 
-def test_tokens_by_word_equal_tokens_of_the_text(vocabulary, texts):
-    meter = fertility.TokenMeter(open(vocabulary, "rb").read())
-    for text in texts[:10]:
-        per_token = meter.measure(text.split())[0]
-        assert round(len(text.replace(" ", "")) / per_token) == len(meter.model.encode(text))
+def test_tokens_by_word_equal_tokens_of_the_text(vocabularies, texts):
+    for path in vocabularies:
+        with open(path, "rb") as file:
+            meter = fertility.TokenMeter(os.path.basename(path), file.read())
+        for text in texts[:10]:
+            per_token = meter.measure(text.split())[0]
+            assert round(len(text.replace(" ", "")) / per_token) == len(meter.encode([text])[0])
+        # A made-up character that no vocabulary knows whole.
+        assert meter.measure(["\U0001fae8"])[1] > 0 and meter.measure(["word"])[1] == 0
 
 
 def test_url_rules_match_a_plain_scan(spark):
