@@ -97,7 +97,7 @@ def load_vocabulary(name: str, data: bytes) -> tuple[Callable[[list[str]], list[
         partial = [False] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             partial[rank] = _is_part_of_character(token)
-        return lambda words: model.encode_ordinary_batch([f" {w}" for w in words], num_threads=1), partial
+        return lambda words: [model.encode_ordinary(f" {w}") for w in words], partial
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=data)
