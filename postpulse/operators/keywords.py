@@ -51,15 +51,19 @@ def _ngrams(words, lengths: list[int]):
     lengths never collide and one join on the gram string matches all
     keywords at once.
     """
-    arrays = []
-    for n in lengths:
-        if n == 1:
-            arrays.append(words)
-            continue
-        starts = F.sequence(F.lit(1), F.size(words) - F.lit(n - 1))
-        grams = F.transform(starts, _gram_at(words, n))
-        arrays.append(F.when(F.size(words) >= n, grams).otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.concat(*arrays)) if len(arrays) > 1 else F.array_distinct(arrays[0])
+    def grams(words):
+        arrays = []
+        for n in lengths:
+            if n == 1:
+                arrays.append(words)
+                continue
+            starts = F.sequence(F.lit(1), F.size(words) - F.lit(n - 1))
+            arrays.append(F.when(F.size(words) >= n, F.transform(starts, _gram_at(words, n)))
+                          .otherwise(F.array().cast("array<string>")))
+        return F.array_distinct(F.concat(*arrays)) if len(arrays) > 1 else F.array_distinct(arrays[0])
+
+    # The lambda binds the words.  A filter may otherwise hold the expression behind them, and extract them anew for every gram.
+    return F.element_at(F.transform(F.array(words), grams), 1)
 
 
 # Keyword tables up to this size are shipped inside the expression.

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import raw_terms
+from postpulse.functions.text import keyword_words, raw_terms
 from postpulse.operators import keywords, ranking, sizing, terms
 from postpulse.plans.topic import TopicInputs
 
@@ -94,3 +94,13 @@ def test_large_keyword_tables_shuffle_few_grams(spark, monkeypatch):
     maybe = keywords.known_hashes(table)
     assert table.where(~maybe(F.col("key"))).count() == 0
     assert spark.range(20_000).where(maybe(F.concat(F.lit("no keyword "), "id"))).count() < 100
+
+
+def test_keyword_filter_extracts_the_words_of_a_text_once(spark):
+    posts = spark.createDataFrame([("a", "Taco truck!"), ("b", "truck taco"), ("c", "seafood"), ("d", None)], "id string, text string")
+    tracked = spark.createDataFrame([("taco truck", True), ("new taco truck", True), ("food", True)], "keyword string, active boolean")
+    rows = keywords.small_keyword_table(keywords.active_keywords(tracked))
+    words = posts.withColumn("words", keyword_words(F.col("text")))
+    hits = words.where(F.size(keywords.matched_keywords(F.col("words"), rows)) > 0).select("id")
+    assert [r.id for r in hits.collect()] == ["a"]
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
