@@ -29,16 +29,23 @@ from pyspark.sql.types import StructType
 
 BUCKETS = 8
 SLOTS = 8
+# Rows that a task sorts at a time, when it writes or reads a bucket.
+ROWS_PER_BUCKET = 500_000
 _MARKS = "final BOOLEAN, edit BIGINT, deleted BOOLEAN"
 _PLACE = "lane STRING, level INT, slot INT"
 
 
+def buckets_for(rows: int) -> int:
+    """Number of buckets for a table that is expected to hold so many rows."""
+    return max(BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
 class KeyedTable:
     """Current rows per key, kept in ``folder``.
 
     ``key``, ``values`` and ``order`` are column lists like ``id STRING``.
-    ``buckets`` is fixed when the table is made; a task reads one bucket, so choose
-    it such that a bucket's current rows fit in one.  Processes that write at the same time need a
+    ``buckets`` is fixed when the table is made; a task reads one bucket, so take
+    :func:`buckets_for` the rows that the table will hold.  Processes that write at the same time need a
     ``lane`` each; a lane's runs are merged by its own writer only.
     """
 

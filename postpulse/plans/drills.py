@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.messages import BAD_FIELDS, STATUS_TOPIC
 from postpulse.operators import ingest
 from postpulse.operators.repair import repaired_messages
-from postpulse.operators.keyed_table import KeyedTable
+from postpulse.operators.keyed_table import KeyedTable, buckets_for
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE
 from postpulse.plans.streams import STREAM_INGEST_POSTS_SQL, landed_topic, stream_ingest_posts
 from postpulse.plans.topic import DELETE_NOTICES_CTE, TopicInputs, text_digest
@@ -55,7 +55,7 @@ def require_same_posts(got: DataFrame, want: DataFrame) -> None:
 
 def _ingest_job(inputs: TopicInputs, work_dir: str, **options) -> IngestJob:
     return IngestJob(inputs.spark, inputs.sets or inputs.words, f"{work_dir}/posts", f"{work_dir}/quarantine",
-                     f"{work_dir}/checkpoint", **options)
+                     f"{work_dir}/checkpoint", expected=inputs.n_messages(), **options)
 
 
 def ingest_in_parts(spark: SparkSession, tables_dir: str, label: str,
@@ -202,7 +202,7 @@ def stream_classify_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = TopicInputs(spark, tables_dir)
     work_dir = new_work_dir(spark, "labels")
     model = train_classifier(labelled_texts(spark, tables_dir), f"{work_dir}/model")
-    posts = KeyedTable(spark, f"{work_dir}/posts", "score DOUBLE, predicted STRING")
+    posts = KeyedTable(spark, f"{work_dir}/posts", "score DOUBLE, predicted STRING", buckets=buckets_for(inputs.n_messages()))
 
     def label(batch: DataFrame, batch_id: int) -> None:
         good, _ = scored_batch(batch, inputs.sets or inputs.words)

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import store as store_ops
 from postpulse.operators.ingest import latest_per_id
-from postpulse.operators.keyed_table import KeyedTable
+from postpulse.operators.keyed_table import KeyedTable, buckets_for
 from postpulse.operators.scoring import WordSets, score_posts, token_polarity as token_polarity_op
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, POLARITY_CTE, STORE_CURRENT_CTE
 from postpulse.session import apply_job_settings, ensure_checkpoint_dir, materialize, new_work_dir, work_root
 from postpulse.sources import cells as cells_source
 from postpulse.sources import csvfiles
 from postpulse.sources import lexicon as lexicon_source
-from postpulse.sources.tables import VERSIONS_SCHEMA, read_table, table_path
+from postpulse.sources.tables import VERSIONS_SCHEMA, read_table, row_count, table_path
 
 EXPORT_LIMIT = 1000
 
@@ -328,7 +328,7 @@ def keyed_posts(spark: SparkSession, tables_dir: str, folder: str | None = None)
     """
     apply_job_settings(spark)
     posts = KeyedTable(spark, folder or new_work_dir(spark, "keyed_posts"), "text STRING, date STRING, score DOUBLE",
-                       order="batch_id BIGINT, seq BIGINT")
+                       order="batch_id BIGINT, seq BIGINT", buckets=buckets_for(row_count(spark, tables_dir, "post_versions")))
     if posts.is_empty():
         posts.write(posts.latest(read_table(spark, tables_dir, "post_versions")
                                  .select("*", F.lit(False).alias("final"), F.lit(0).alias("edit"))))

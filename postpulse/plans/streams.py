@@ -24,7 +24,7 @@ from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE, STATUS_
 from postpulse.plans.topic import _keyword_words_cte
 from postpulse.operators import keywords as keyword_ops
 from postpulse.session import apply_job_settings, materialize, new_work_dir
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, row_count
 from postpulse.streaming import ingest as stream_ingest
 from postpulse.streaming import views
 from postpulse.streaming.groups import ConsumerGroup
@@ -54,7 +54,8 @@ def stream_ingest_posts(spark: SparkSession, tables_dir: str, work_dir: str | No
     are dropped unapplied; every micro-batch is upserted by id.
     """
     inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, "ingest")
-    job = stream_ingest.IngestJob(spark, sets, f"{work_dir}/posts", f"{work_dir}/quarantine", f"{work_dir}/checkpoint")
+    job = stream_ingest.IngestJob(spark, sets, f"{work_dir}/posts", f"{work_dir}/quarantine", f"{work_dir}/checkpoint",
+                                  expected=inputs.n_messages())
     stream = stream_ingest.topic_stream(spark, landed_topic(tables_dir), files_per_trigger=files_per_trigger)
     job.start(stream).awaitTermination()
     return job.current()
@@ -69,7 +70,7 @@ def keyword_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
     kws = inputs.keywords()
     kws = keyword_ops.small_keyword_table(kws) or kws
     job = stream_ingest.IngestJob(spark, sets, f"{work_dir}/posts", f"{work_dir}/quarantine",
-                                  f"{work_dir}/checkpoint", keywords=kws)
+                                  f"{work_dir}/checkpoint", keywords=kws, expected=inputs.n_messages())
     job.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
     return job.current()
 
@@ -89,7 +90,8 @@ SELECT id, text, date, score FROM (
 def stream_cells_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic into a key-value cell store; return the newest cell of each post field."""
     inputs, sets, work_dir = _setup(spark, tables_dir, work_dir, "cells_ingest")
-    job = stream_ingest.CellIngestJob(spark, sets, f"{work_dir}/cells", f"{work_dir}/checkpoint")
+    job = stream_ingest.CellIngestJob(spark, sets, f"{work_dir}/cells", f"{work_dir}/checkpoint",
+                                      expected=inputs.n_messages())
     job.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
     return job.newest()
 
@@ -124,7 +126,7 @@ FROM status_checked GROUP BY 1
 def _live(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str,
           report: Callable[[TopicInputs], views.Report], keyword_rows: list[Row] | None = None) -> DataFrame:
     inputs, words, work_dir = _setup(spark, tables_dir, work_dir, label)
-    live = views.LiveReports(spark, words, {"report": report(inputs)}, work_dir, keyword_rows)
+    live = views.LiveReports(spark, words, {"report": report(inputs)}, work_dir, keyword_rows, inputs.n_messages())
     live.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
     return live.result("report")
 
@@ -167,7 +169,8 @@ def stream_topics_ingest(spark: SparkSession, tables_dir: str, topics: str = "fe
                          work_dir: str | None = None) -> DataFrame:
     """Stream the listed status topics of ``feed_messages`` into one keyed post table; return its current rows."""
     _, words, work_dir = _setup(spark, tables_dir, work_dir, "topics_ingest")
-    job = TopicsIngestJob(spark, topics, words, f"{work_dir}/posts", f"{work_dir}/quarantine", f"{work_dir}/checkpoint")
+    job = TopicsIngestJob(spark, topics, words, f"{work_dir}/posts", f"{work_dir}/quarantine", f"{work_dir}/checkpoint",
+                          row_count(spark, tables_dir, "feed_messages"))
     job.start(stream_ingest.topic_stream(spark, f"{tables_dir.rstrip('/')}/feed_messages.parque[t]")).awaitTermination()
     return job.current()
 

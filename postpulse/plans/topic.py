@@ -25,7 +25,7 @@ from postpulse.operators.sizing import broadcast_if_small
 from postpulse.plans.reference_sql import CURRENT_POSTS_CTE, SCORED_CTE, STATUS_CHECKED_CTE
 from postpulse.session import apply_job_settings, materialize, new_work_dir
 from postpulse.sources import lexicon as lexicon_source
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, row_count
 
 
 class TopicInputs:
@@ -49,6 +49,10 @@ class TopicInputs:
             self._sets_loaded = True
         return self._sets
 
+    def n_messages(self) -> int:
+        """Messages in the landed topic, which new keyed tables are laid out for."""
+        return row_count(self.spark, self.tables_dir, "post_messages")
+
     def scored(self) -> DataFrame:
         """Every accepted status message, scored."""
         return ingest.score_messages(self.messages, self.words, self.sets)
@@ -176,7 +180,7 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None
     inputs = TopicInputs(spark, tables_dir)
     work_dir = work_dir or new_work_dir(spark, "ingest")
     job = stream_ingest.IngestJob(spark, inputs.sets or inputs.words, f"{work_dir}/posts", f"{work_dir}/quarantine",
-                                  f"{work_dir}/checkpoint", strict=strict)
+                                  f"{work_dir}/checkpoint", strict=strict, expected=inputs.n_messages())
     job.start(stream_ingest.topic_stream(spark, landed_topic(tables_dir))).awaitTermination()
     return job.quarantine()
 

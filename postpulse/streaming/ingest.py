@@ -29,7 +29,7 @@ from postpulse.functions.messages import STATUS_TOPIC
 from postpulse.functions.text import keyword_words
 from postpulse.operators import ingest, keywords as keyword_ops
 from postpulse.operators.scoring import WordSets, score_posts
-from postpulse.operators.keyed_table import KeyedTable
+from postpulse.operators.keyed_table import KeyedTable, buckets_for
 from postpulse.sources import cells as cells_source
 from postpulse.session import ensure_folder
 from postpulse.sources.tables import MESSAGES_SCHEMA, spread
@@ -94,15 +94,18 @@ def scored_batch(batch: DataFrame, sets: WordSets | DataFrame, keywords: DataFra
 
 
 class IngestJob:
-    """Upsert every micro-batch of the topic into a keyed post table, with a quarantine table."""
+    """Upsert every micro-batch of the topic into a keyed post table, with a quarantine table.
+
+    ``expected`` is the number of messages that a new table should be laid out for.
+    """
 
     def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, table_dir: str, quarantine_dir: str,
                  checkpoint_dir: str, keywords: DataFrame | list[Row] | None = None, strict: bool = False,
-                 topic: str = STATUS_TOPIC, apply_deletes: bool = False):
+                 topic: str = STATUS_TOPIC, apply_deletes: bool = False, expected: int = 0):
         self.spark = spark
         self.topic = topic
         self.sets = sets
-        self.posts = KeyedTable(spark, table_dir, "text STRING, date STRING, score DOUBLE")
+        self.posts = KeyedTable(spark, table_dir, "text STRING, date STRING, score DOUBLE", buckets=buckets_for(expected))
         self.apply_deletes = apply_deletes
         self.quarantine_dir = quarantine_dir
         self.checkpoint_dir = checkpoint_dir
@@ -154,12 +157,13 @@ class CellIngestJob:
 
     The newest version of a cell is the one from the latest delivery
     (greatest ``seq``), so replays and any micro-batch cuts give the same
-    newest cells.
+    newest cells.  ``expected`` is the number of messages that a new log should be laid out for.
     """
 
-    def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, cells_dir: str, checkpoint_dir: str):
+    def __init__(self, spark: SparkSession, sets: WordSets | DataFrame, cells_dir: str, checkpoint_dir: str, expected: int = 0):
         self.sets = sets
-        self.cells = KeyedTable(spark, cells_dir, "value STRING", key="row_key STRING, family STRING, qualifier STRING")
+        self.cells = KeyedTable(spark, cells_dir, "value STRING", key="row_key STRING, family STRING, qualifier STRING",
+                                buckets=buckets_for(len(cells_source.QUALIFIERS) * expected))
         self.checkpoint_dir = checkpoint_dir
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

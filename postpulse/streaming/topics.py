@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import ingest
-from postpulse.operators.keyed_table import KeyedTable
+from postpulse.operators.keyed_table import KeyedTable, buckets_for
 from postpulse.operators.scoring import WordSets, score_posts
 from postpulse.session import ensure_folder
 from postpulse.sources.tables import spread
@@ -22,15 +22,18 @@ REJECTS_SCHEMA = "topic STRING, partition INT, offset BIGINT, reason STRING, val
 
 
 class TopicsIngestJob:
-    """Upserts the posts of a comma-separated list of topics; rejected messages go to a quarantine table."""
+    """Upserts the posts of a comma-separated list of topics; rejected messages go to a quarantine table.
+
+    ``expected`` is the number of messages that a new post table should be laid out for.
+    """
 
     def __init__(self, spark: SparkSession, topics: str, words: WordSets | DataFrame, posts_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str):
+                 checkpoint_dir: str, expected: int = 0):
         self.spark = spark
         self.topics = tuple(sorted({t.strip() for t in topics.split(",") if t.strip()}))
         self.words = words
         self.posts = KeyedTable(spark, posts_dir, "text STRING, date STRING, score DOUBLE",
-                                order="timestamp TIMESTAMP, topic STRING, partition INT, offset BIGINT")
+                                order="timestamp TIMESTAMP, topic STRING, partition INT, offset BIGINT", buckets=buckets_for(expected))
         self.quarantine_dir = quarantine_dir
         self.checkpoint_dir = checkpoint_dir
 

@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType
 from postpulse.functions.sentiment import by_sign
 from postpulse.functions.text import keyword_words, raw_terms
 from postpulse.operators import ingest, keywords as keyword_ops, terms
-from postpulse.operators.keyed_table import KeyedTable
+from postpulse.operators.keyed_table import KeyedTable, buckets_for
 from postpulse.operators.scoring import WordSets
 from postpulse.sources.tables import spread
 from postpulse.streaming.ingest import scored_batch
@@ -143,17 +143,18 @@ class LiveReports:
 
     ``words`` are the word lists in memory, or the word table when it is too large for that.
     ``keyword_rows`` (a small keyword table) are needed by reports with the keywords of a post.
+    ``expected`` is the number of messages that a new post table should be laid out for.
     """
 
     def __init__(self, spark: SparkSession, words: WordSets | DataFrame, reports: dict[str, Report], folder: str,
-                 keyword_rows: list[Row] | None = None):
+                 keyword_rows: list[Row] | None = None, expected: int = 0):
         self.words = words
         self.reports = reports
         self.keyword_rows = keyword_rows
         self.checkpoint_dir = f"{folder}/checkpoint"
         self.payload = [c for c in PAYLOAD_TYPES if any(c in r.payload for r in reports.values())]
         values = ", ".join(f"{c} {PAYLOAD_TYPES[c]}" for c in self.payload)
-        self.posts = KeyedTable(spark, f"{folder}/posts", values)
+        self.posts = KeyedTable(spark, f"{folder}/posts", values, buckets=buckets_for(expected))
         no_changes = spark.createDataFrame([], f"id string, sign int, {values}")
         self.totals = {name: Totals(spark, f"{folder}/{name}", r.deltas(no_changes)) for name, r in reports.items()}
 

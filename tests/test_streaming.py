@@ -149,3 +149,14 @@ def test_topics_ingest_ignores_batch_cuts_and_list_order(spark, tables_root):
     assert sorted(map(str, job.current().collect())) == want
     rejects = spark.read.parquet(f"{work}/rejects")
     assert {r[0] for r in rejects.select("topic").distinct().collect()} <= set(job.topics) and rejects.count() > 0
+
+
+def test_tables_of_a_stream_get_more_buckets_with_a_longer_topic(spark, tables_root, monkeypatch):
+    from postpulse.operators import keyed_table
+
+    tables_dir = f"{tables_root}/sf0.001"
+    n_messages = spark.read.parquet(f"{tables_dir}/post_messages.parquet").count()
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", n_messages // 10)
+    cells, posts = streams.stream_cells_ingest(spark, tables_dir), streams.stream_ingest_posts(spark, tables_dir)
+    assert cells.rdd.getNumPartitions() >= 40 and posts.rdd.getNumPartitions() >= 10
+    assert_same_rows(cells.toPandas(), duck(tables_dir, streams.STREAM_CELLS_INGEST_SQL))
