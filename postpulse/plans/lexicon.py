@@ -11,6 +11,10 @@ from postpulse.sources import lexicon as lexicon_source
 from postpulse.sources.tables import read_table
 
 
+# Posts whose words a task sorts at a time.
+POSTS_PER_BUCKET = 100_000
+
+
 def lexicon_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct polarity line with flags for entries that can never match or conflict."""
     apply_job_settings(spark)
@@ -36,7 +40,8 @@ def lexicon_expansion(spark: SparkSession, tables_dir: str, min_posts: int = 1)
 
     ensure_checkpoint_dir(spark)
     inputs = TopicInputs(spark, tables_dir)
-    return expansion.expand(inputs.current(), inputs.words, min_posts=min_posts)
+    return expansion.expand(inputs.current(), inputs.words, min_posts=min_posts,
+                            buckets=max(8, inputs.n_messages() // POSTS_PER_BUCKET))
 
 
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,3 +84,15 @@ def test_expansion_gives_co_occurring_words_the_polarity_of_their_company(spark)
     words = spark.createDataFrame([("good", 1.0), ("great", 1.0), ("bad", -1.0), ("awful", -1.0)], "word string, polarity double")
     got = {r["word"]: r["polarity"] for r in expansion.expand(posts, words, min_posts=3).collect()}
     assert got == {"zing": 1.0, "blah": -1.0}
+
+
+def test_expansion_keeps_posts_where_they_are(spark):
+    """Values per post need no shuffle; a vocabulary that isn't sent to every task gives the same words."""
+    posts = spark.createDataFrame([("a", "good zing zing"), ("b", "zing blah"), ("c", "bad blah 7"), ("a", "good zing")], "id string, text string")
+    words = spark.createDataFrame([("good", 1.0), ("bad", -1.0)], "word string, polarity double")
+    by_post = expansion.post_words(posts, buckets=3)
+    assert sorted(map(tuple, by_post.collect())) == [
+        ("a", "good"), ("a", "zing"), ("b", "blah"), ("b", "zing"), ("c", "bad"), ("c", "blah")]
+    assert "Exchange" not in by_post.groupBy("id").count()._jdf.queryExecution().toString()
+    sent, joined = (sorted(map(tuple, expansion.expand(posts, words, broadcast_limit=n).collect())) for n in (100, 0))
+    assert sent == joined and [row[:2] for row in sent] == [("blah", -1.0), ("zing", 1.0)]
