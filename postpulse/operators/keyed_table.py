@@ -85,7 +85,8 @@ class KeyedTable:
         """Every stored row, with the runs that other processes added."""
         self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).where(F.col("edit").isNotNull())
+        # Rows of emptied slots have no edit number.  Written this way, only filters on keys go to the files.
+        return self.spark.table(self.name).where(F.coalesce("edit", F.lit(-1)) >= 0)
 
     def latest(self, rows: DataFrame | None = None) -> DataFrame:
         """The newest row of every key, deletes included."""
