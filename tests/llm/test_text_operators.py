@@ -1,9 +1,11 @@
 """The text operators against brute-force versions, on small tables that the tests build."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -281,6 +283,24 @@ def test_tokens_by_word_equal_tokens_of_the_text(vocabularies, texts):
         assert meter.measure(["\U0001fae8"])[1] > 0 and meter.measure(["word"])[1] == 0
 
 
+def test_texts_measured_together_encode_each_word_once(vocabularies, texts):
+    split = [t.split() for t in [*texts[:20], "", "word", "\U0001fae8 word word", *texts[:3]]]
+    for path in vocabularies:
+        with open(path, "rb") as file:
+            meter = fertility.TokenMeter(os.path.basename(path), file.read())
+        encode, seen = meter.encode, []
+        meter.encode = lambda words: seen.extend(words) or encode(words)
+        got = meter.measure_all(*fertility.number_words(split))
+        assert sorted(seen) == sorted({w for words in split for w in words})
+        for words, measures in zip(split, got, strict=True):
+            tokens = Counter(t for word in encode(words) for t in word)
+            n = tokens.total()
+            assert measures == ((None,) * 3 if not n else pytest.approx((
+                len("".join(words)) / n, sum(c for t, c in tokens.items() if meter.is_byte[t]) / n,
+                -sum(c / n * math.log2(c / n) for c in tokens.values()))))
+        assert meter.measure_all(*fertility.number_words([[], []])) == [(None,) * 3] * 2
+
+
 def test_url_rules_match_a_plain_scan(spark):
     rng = random.Random(2)
     hosts, paths = ["org", "example.org", "a.example.org", "com", ""], ["/", "/en/", "/en/1", "/en/12/x", "/e", ""]
